@@ -1,0 +1,20 @@
+"""Folders that hold one `<table name>.parquet` file or directory per table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerspark.schema import Table
+
+
+def table_location(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Scan a table with its declared schema, which spares Spark a job to infer one."""
+    return spark.read.schema(table.ddl).parquet(table_location(data_dir, table))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in tables]

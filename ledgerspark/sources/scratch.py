@@ -1,0 +1,54 @@
+"""Intermediate results, written to the cluster's shared checkpoint folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerspark.sources.storage import Storage
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may fall back on a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
+    return context.getCheckpointDir()
+
+
+class Scratch:
+    """A new, private folder. It is removed at the end of its `with` block, or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+        parent = parent or shared_folder(spark)
+        self._storage = Storage(spark, parent)
+        self.folder = self._storage.absolute(f"{parent}/ledgerspark-{uuid4().hex}")
+        self._own_path = self._storage.path(self.folder)
+        self._storage.fs.mkdirs(self._own_path)
+        self._storage.fs.deleteOnExit(self._own_path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._storage.fs.delete(self._own_path, True)
+        self._storage.fs.cancelDeleteOnExit(self._own_path)
+
+    def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute `rows` once and read them back, which cuts their lineage and tells Spark their true size."""
+        location = f"{self.folder}/{uuid4().hex}"
+        rows.write.parquet(location, partitionBy=partition_by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Save `rows` for as long as the application runs, for results that are handed to the caller."""
+    return Scratch(rows.sparkSession).save(rows)

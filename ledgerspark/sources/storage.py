@@ -1,0 +1,56 @@
+"""Listings and small files on any file system that Spark can reach: HDFS, an object store or a local disk."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Storage:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
+        self.path = self._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, location: str) -> str:
+        return self.fs.makeQualified(self.path(location)).toString()
+
+    def exists(self, location: str) -> bool:
+        return self.fs.exists(self.path(location))
+
+    def is_file(self, location: str) -> bool:
+        return self.fs.isFile(self.path(location))
+
+    def names(self, folder: str) -> list[str]:
+        """A folder's entries in sorted order, without those that Spark treats as hidden. None if it is absent."""
+        if not self.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self.fs.listStatus(self.path(folder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def first_line(self, file: str) -> bytes:
+        java_io = self._jvm.java.io
+        with closing(self.fs.open(self.path(file))) as stream:
+            line = java_io.BufferedReader(java_io.InputStreamReader(stream, "ISO-8859-1")).readLine()
+        return (line or "").encode("latin-1")
+
+    def write_line(self, folder: str, name: str, line: str) -> None:
+        """Create a one-line file. It appears under its name only when it is complete, and never replaces another."""
+        draft, file = self.path(f"{folder}/_{uuid4().hex}"), self.path(f"{folder}/{name}")
+        with closing(self.fs.create(draft, False)) as stream:
+            stream.write(f"{line}\n".encode())
+        if self.fs.exists(file) or not self.fs.rename(draft, file):
+            raise FileExistsError(f"{folder}/{name} was written by someone else in the meantime")
+
+    def move_file(self, source: str, target: str) -> None:
+        """Give a file its final name in one step, taking the place of an earlier file of that name."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        rename = hadoop.Options.Rename
+        options = self._jvm.java.lang.reflect.Array.newInstance(rename.OVERWRITE.getClass(), 1)
+        options[0] = rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf())
+        context.rename(self.path(source), self.path(target), options)
