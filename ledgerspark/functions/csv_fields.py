@@ -16,7 +16,7 @@ NULL_TOKENS = ("", "NaN", "NULL")
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 ISO_DATES = "year-month-day"
-DATE_PARTS = {"year": "(?<year>(?!0000)[0-9]{4})", "month": "(?<month>[0-9]{1,2})", "day": "(?<day>[0-9]{1,2})"}
+DATE_PARTS = {"year": "((?!0000)[0-9]{4})", "month": "([0-9]{1,2})", "day": "([0-9]{1,2})"}
 
 
 def decode_text(raw: Column, encoding: str) -> Column:
@@ -59,7 +59,9 @@ def null_if_missing(text: Column) -> Column:
 def parse_date(text: Column, form: str = ISO_DATES) -> Column:
     """Read a date in a form such as "day.month.year". Years have four digits, days and months one or two."""
     pattern = "".join(DATE_PARTS.get(part) or re.escape(part) for part in re.split("(year|month|day)", form))
-    iso_text = text if form == ISO_DATES else F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    as_written = sorted(DATE_PARTS, key=form.index)
+    iso_order = "-".join(f"${as_written.index(part) + 1}" for part in DATE_PARTS)
+    iso_text = text if form == ISO_DATES else F.regexp_replace(text, pattern, iso_order)
     return F.when(text.rlike(rf"\A{pattern}\z"), iso_text.try_cast("date"))
 
 

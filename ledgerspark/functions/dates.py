@@ -56,13 +56,26 @@ class Period:
         return [Period.spanning(list(days)) for _, days in groupby(self.days(), lambda day: day.replace(day=1))]
 
     def holds(self, day_column: str) -> Column:
-        return F.col(day_column).between(self.first, self.last)
+        return F.col(day_column).between(day_literal(self.first), day_literal(self.last))
+
+
+def day_literal(day: date) -> Column:
+    """A date that may come from the data. `F.lit` fails on a mistyped year such as 0218."""
+    return F.expr(_literals([day]))
 
 
 def on_days(day_column: str, days: Collection[date]) -> Column:
     """Whether a date is one of `days`, in a form that prunes partitions and Parquet row groups."""
-    listed = ", ".join(f"date '{day}'" for day in sorted(days))
-    return F.expr(f"{day_column} in ({listed})") if days else F.lit(False)
+    return F.expr(f"{day_column} in ({_literals(days)})") if days else F.lit(False)
+
+
+def day_array(days: Collection[date]) -> Column:
+    return F.expr(f"cast(array({_literals(days)}) as array<date>)")
+
+
+def _literals(days: Collection[date]) -> str:
+    """As SQL text, years of days reach the JVM in one call instead of several calls per day."""
+    return ", ".join(f"date '{day}'" for day in sorted(days))
 
 
 def each_day(first: Column | str, last: Column | str) -> Column:

@@ -14,35 +14,41 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.checks import require_key
 from ledgerspark.operators.merge import SUPPLIED
 from ledgerspark.plans.records import bad_records, deduplicate, file_summaries, is_good, parse_records
+from ledgerspark.sources.deliveries import read_delivered_file
 from ledgerspark.sources.feeds import Feed, LoadMode
-from ledgerspark.sources.run_log import ERROR, SKIPPED, SUCCESS
+from ledgerspark.sources.run_log import ERROR, SKIPPED, SUCCESS, Run
 from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import QUARANTINE
 
+# Validating several deliveries at once saves scans; a limit keeps the scratch space and the plans of a backlog small.
+DELIVERIES_PER_PASS = 10
+
 StepListener = Callable[[int, Feed], None]
 
 
 class FileRefused(ValueError):
-    """A delivered file is missing or has a bad record."""
+    """A file has a bad record, or no header."""
 
 
 @dataclass(frozen=True)
 class StagedFeed:
     """A feed's files, parsed and deduplicated once, with a summary per delivery number."""
 
+    feed: Feed
     records: DataFrame
     files: dict[int, Row]
 
     @classmethod
     def prepare(cls, records: DataFrame, feed: Feed, scratch: Scratch) -> StagedFeed:
         staged = scratch.save(deduplicate(parse_records(records, feed), feed), partition_by="delivery_no")
-        return cls(staged, {file.delivery_no: file for file in file_summaries(staged, feed).collect()})
+        return cls(feed, staged, {file.delivery_no: file for file in file_summaries(staged, feed).collect()})
 
     def refusal(self, delivery_no: int) -> str | None:
-        return self.files[delivery_no].refusal if delivery_no in self.files else "the file is missing"
+        return self.files[delivery_no].refusal if delivery_no in self.files else "it is missing"
 
     def accepted(self) -> list[int]:
         return sorted(delivery_no for delivery_no in self.files if not self.refusal(delivery_no))
@@ -63,23 +69,8 @@ def load_deliveries(
     deliveries = sorted(number for (number,) in records.select("delivery_no").distinct().collect())
     outcomes = {(step.delivery_no, step.feed): step.status for step in finished_steps(warehouse, feeds).collect()}
     pending = [number for number in deliveries if any((number, feed.name) not in outcomes for feed in feeds)]
-
-    if pending:
-        with Scratch(warehouse.spark) as scratch, ThreadPoolExecutor(len(feeds)) as pool:
-            # Feeds are validated side by side; only the changes to the tables have to keep their order.
-            waiting = records.where(F.col("delivery_no").isin(pending))
-            in_thread = inheritable_thread_target(warehouse.spark)
-            loaders = [
-                _FeedLoader(warehouse, feed, pool.submit(in_thread(StagedFeed.prepare), waiting, feed, scratch))
-                for feed in feeds
-            ]
-            for number in pending:
-                stopped = False
-                for loader in loaders:
-                    step = (number, loader.feed.name)
-                    if step not in outcomes:
-                        outcomes[step] = loader.skip(number) if stopped else loader.load(number, on_start)
-                    stopped = stopped or outcomes[step] != SUCCESS
+    for start in range(0, len(pending), DELIVERIES_PER_PASS):
+        _load_pending(warehouse, records, feeds, pending[start : start + DELIVERIES_PER_PASS], outcomes, on_start)
     return [number for number in deliveries if any(outcomes[number, feed.name] == ERROR for feed in feeds)]
 
 
@@ -88,6 +79,19 @@ def load_feed(warehouse: Warehouse, records: DataFrame, feed: Feed) -> list[int]
     return load_deliveries(warehouse, records.where(F.col("feed") == feed.name), [feed])
 
 
+def load_file(warehouse: Warehouse, feed: Feed, file: str) -> None:
+    """Load one CSV file that belongs to no delivery, such as an edited report. A refusal is raised as an error."""
+    table, unnumbered = feed.table, 0
+    with warehouse.log.run(table.process_name, feed=feed.name, file=file) as run, Scratch(warehouse.spark) as scratch:
+        warehouse.create(table)
+        if feed.mode is LoadMode.UPSERT and not table.has_enforced_key:
+            require_key(warehouse.read(table), table.key)
+        staged = StagedFeed.prepare(read_delivered_file(warehouse.spark, file, feed, unnumbered), feed, scratch)
+        if refusal := staged.refusal(unnumbered):
+            raise FileRefused(f"{file} is refused: {refusal}")
+        _apply_file(warehouse, staged, unnumbered, run)
+
+
 def finished_steps(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """One row per finished step, from the run log: its status, the rows loaded and the table's size after it."""
     runs = warehouse.log.runs().where(F.col("process_name").isin([feed.table.process_name for feed in feeds]))
@@ -108,6 +112,31 @@ def quarantine_bad_records(warehouse: Warehouse, records: DataFrame, feeds: Sequ
         run.rows_loaded = warehouse.upsert(QUARANTINE, bad_records(records, feeds))
 
 
+def _load_pending(
+    warehouse: Warehouse,
+    records: DataFrame,
+    feeds: Sequence[Feed],
+    deliveries: list[int],
+    outcomes: dict[tuple[int, str], str],
+    on_start: StepListener | None,
+) -> None:
+    """Run the steps that `outcomes` lacks, and add theirs. Feeds are validated side by side, but stored in order."""
+    with Scratch(warehouse.spark) as scratch, ThreadPoolExecutor(len(feeds)) as pool:
+        waiting = records.where(F.col("delivery_no").isin(deliveries))
+        in_thread = inheritable_thread_target(warehouse.spark)
+        loaders = [
+            _FeedLoader(warehouse, feed, pool.submit(in_thread(StagedFeed.prepare), waiting, feed, scratch))
+            for feed in feeds
+        ]
+        for number in deliveries:
+            stopped = False
+            for loader in loaders:
+                step = (number, loader.feed.name)
+                if step not in outcomes:
+                    outcomes[step] = loader.skip(number) if stopped else loader.load(number, on_start)
+                stopped = stopped or outcomes[step] != SUCCESS
+
+
 class _FeedLoader:
     """Runs and logs the steps of one feed, and keeps track of its table's size."""
 
@@ -115,36 +144,42 @@ class _FeedLoader:
         self.feed = feed
         self._warehouse = warehouse
         self._staging = staging
+        self._known_rows: int | None = None
         warehouse.create(feed.table)
-        self._table_rows = warehouse.read(feed.table).count()
 
     def skip(self, delivery_no: int) -> str:
-        details = {"feed": self.feed.name, "delivery_no": delivery_no, "table_rows": self._table_rows}
+        details = {"feed": self.feed.name, "delivery_no": delivery_no, "table_rows": self._table_rows()}
         self._warehouse.log.skip(self.feed.table.process_name, **details)
         return SKIPPED
 
     def load(self, delivery_no: int, on_start: StepListener | None) -> str:
         feed = self.feed
-        try:
-            with self._warehouse.log.run(feed.table.process_name, feed=feed.name, delivery_no=delivery_no) as run:
-                if on_start:
-                    on_start(delivery_no, feed)
-                staged = self._staging.result()
-                if refusal := staged.refusal(delivery_no):
-                    run.details.update(table_rows=self._table_rows)
-                    raise FileRefused(f"{feed.name} of delivery {delivery_no} is refused: {refusal}")
-                file = staged.files[delivery_no]
-                if file.kept_count or feed.mode is LoadMode.MIRROR:
-                    self._table_rows = self._store(staged.good_records(delivery_no))
-                run.rows_loaded = file.kept_count
-                run.details.update(duplicates_dropped=file.duplicate_count, table_rows=self._table_rows)
-        except FileRefused:
-            return ERROR
-        return SUCCESS
-
-    def _store(self, records: DataFrame) -> int:
-        table = self.feed.table
-        if self.feed.mode is not LoadMode.UPSERT:
-            return self._warehouse.replace(table, records.selectExpr(*self.feed.columns))
-        written = self._warehouse.upsert(table, records.selectExpr(*self.feed.columns, SUPPLIED))
-        return self._warehouse.read(table).count() if table.day_column else written
+        with self._warehouse.log.run(feed.table.process_name, feed=feed.name, delivery_no=delivery_no) as run:
+            if on_start:
+                on_start(delivery_no, feed)
+            staged = self._staging.result()
+            if refusal := staged.refusal(delivery_no):
+                run.error_message = f"the file is refused: {refusal}"
+            else:
+                self._known_rows = _apply_file(self._warehouse, staged, delivery_no, run)
+            run.details.update(table_rows=self._table_rows())
+        return run.status
+
+    def _table_rows(self) -> int:
+        if self._known_rows is None:
+            self._known_rows = self._warehouse.read(self.feed.table).count()
+        return self._known_rows
+
+
+def _apply_file(warehouse: Warehouse, staged: StagedFeed, delivery_no: int, run: Run) -> int | None:
+    """Store an accepted file. Return its table's new size, if that is known without counting."""
+    feed, file = staged.feed, staged.files[delivery_no]
+    run.rows_loaded = file.kept_count
+    run.details.update(duplicates_dropped=file.duplicate_count)
+    if not file.kept_count and feed.mode is not LoadMode.MIRROR:
+        return None
+    records = staged.good_records(delivery_no)
+    if feed.mode is not LoadMode.UPSERT:
+        return warehouse.replace(feed.table, records.selectExpr(*feed.columns))
+    rewritten = warehouse.upsert(feed.table, records.selectExpr(*feed.columns, SUPPLIED))
+    return None if feed.table.day_column else rewritten

@@ -9,6 +9,7 @@ from ledgerspark.operators.checks import distinct_days, has_null, repeated_keys,
 from ledgerspark.operators.dedup import keep_any
 from ledgerspark.plans import continuity, loan_checks, loans
 from ledgerspark.sources.feeds import LOAN_LAYER
+from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import (
     ACCOUNTS,
@@ -79,10 +80,10 @@ def restore_loan_holiday_mart(warehouse: Warehouse, records: DataFrame) -> list[
 
 def repair_opening_balances(warehouse: Warehouse) -> None:
     """Open every day with the previous closing, and list the breaks that remain in `audit.continuity_breaks`."""
-    with warehouse.log.run(DAILY_BALANCES.process_name) as run:
-        repaired = continuity.repaired_openings(warehouse.read(DAILY_BALANCES))
+    with warehouse.log.run(DAILY_BALANCES.process_name) as run, Scratch(warehouse.spark) as scratch:
+        repaired = continuity.repaired_openings(continuity.in_order(warehouse.read(DAILY_BALANCES), scratch))
         run.rows_loaded = warehouse.replace(DAILY_BALANCES, repaired)
-        remaining = continuity.continuity_breaks(warehouse.read(DAILY_BALANCES))
+        remaining = continuity.continuity_breaks(continuity.in_order(warehouse.read(DAILY_BALANCES), scratch))
         run.details.update(remaining_breaks=warehouse.replace(CONTINUITY_BREAKS, remaining))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import Period
 from ledgerspark.operators.checks import distinct_days
-from ledgerspark.plans.lookups import with_posting_account
+from ledgerspark.plans.lookups import with_account
 from ledgerspark.sources.scratch import materialize
 
 HISTORY_DAYS = 77
@@ -29,9 +29,9 @@ WEEKDAY_PRIOR = 200
 
 def daily_counts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The number of postings per `on_date` and debited `ledger_account`, leaving out unknown accounts."""
-    debited = with_posting_account(postings, "debet", accounts, distinct_days(postings, "oper_date"), "ledger_account")
-    known = debited.selectExpr("debet_ledger_account as ledger_account", "oper_date as on_date").dropna()
-    return known.groupBy("ledger_account", "on_date").agg(F.count("*").alias("actual_count"))
+    per_account = postings.groupBy("debet_account_rk", "oper_date").count().toDF("account_rk", "on_date", "debits")
+    known = with_account(per_account, accounts, distinct_days(postings, "oper_date"), "ledger_account").dropna()
+    return known.groupBy("ledger_account", "on_date").agg(F.sum("debits").alias("actual_count"))
 
 
 def forecast_volumes(postings: DataFrame, accounts: DataFrame, horizon: Period) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import in_roubles
-from ledgerspark.operators.checks import distinct_days
-from ledgerspark.plans.lookups import with_posting_rate
+from ledgerspark.operators.skew import find_hot_keys, salted_join
+from ledgerspark.plans.lookups import PostingLookups
 from ledgerspark.schema import TOTAL
 from ledgerspark.sources.scratch import Scratch, materialize
 from ledgerspark.tables import DISTINCT_POSTINGS
@@ -33,21 +33,24 @@ HABITS = ("one_off_payee", *TIMING_HABITS)
 def rank_unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, places: int) -> DataFrame:
     """Score every distinct posting and return the highest `places`, each with the main `reason` for its score."""
     with Scratch(postings.sparkSession) as scratch:
-        described = scratch.save(_describe(postings, accounts, rates, scratch))
+        # Re-sent copies are collapsed first, so that they cannot vouch for each other.
+        distinct = scratch.save(postings.groupBy(*DISTINCT_POSTINGS.key).agg(F.min("received_at").alias("received_at")))
+        hot = find_hot_keys(distinct, "debet_account_rk")
+        described = scratch.save(_describe(distinct, accounts, rates))
         profiles = scratch.save(_profiles(described))
-        scored = _with_surprises(described.join(profiles, "debet_account_rk"), _bank_habits(profiles))
+        scored = _with_surprises(salted_join(described, profiles, hot), _bank_habits(profiles))
         order = [F.desc("score"), *DISTINCT_POSTINGS.key]
         leaders = scored.orderBy(*order).limit(places)
         return materialize(leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*"))
 
 
-def _describe(postings: DataFrame, accounts: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:
-    """Re-sent copies are collapsed first, so that they cannot vouch for each other."""
-    distinct = scratch.save(postings.groupBy(*DISTINCT_POSTINGS.key).agg(F.min("received_at").alias("received_at")))
+def _describe(distinct: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    # A one-off payee has a single posting, so the join can use that posting's hash and has no busy key.
     pair = ["debet_account_rk", "credit_account_rk"]
-    payees = scratch.save(distinct.groupBy(*pair).agg((F.count("*") == 1).alias("one_off_payee")))
-    days = distinct_days(postings, "oper_date")
-    rated = with_posting_rate(distinct.join(payees, pair), "debet", accounts, rates, days)
+    hashed = distinct.withColumn("hash", F.xxhash64(*DISTINCT_POSTINGS.key))
+    payees = hashed.groupBy(*pair).agg(F.min("hash").alias("hash"), (F.count("*") == 1).alias("one_off_payee"))
+    paired = hashed.join(payees.where("one_off_payee"), [*pair, "hash"], "left").fillna(False, "one_off_payee")
+    rated = PostingLookups(distinct, accounts).with_rate(paired, "debet", rates)
     timing = F.coalesce(*(F.when(F.expr(rule), name) for name, rule in TIMING_HABITS.items()))
     amount = in_roubles("debet_amount", "debet_rate")
     return rated.select(
@@ -100,14 +103,15 @@ def _with_surprises(profiled: DataFrame, bank: Row) -> DataFrame:
 
 def _amount_surprise(bank: Row) -> Column:
     """Only amounts above the usual are a risk. An account without other amounts is compared with the whole bank."""
-    size, others = F.col("size"), F.col("sizes") - 1
+    size, others = F.col("size"), F.greatest(F.col("sizes") - 1, F.lit(0))
     own_mean = F.try_divide(F.col("size_sum") - size, others)
     own_squares = F.greatest(F.col("size_squares") - size * size - others * own_mean * own_mean, F.lit(0.0))
     pooled = (own_squares + F.lit(bank.variance) * PRIOR_POSTINGS) / (others - 1 + PRIOR_POSTINGS)
     own_variance = pooled * (1 + F.try_divide(F.lit(1), others))
     excess = F.greatest(size - F.coalesce(own_mean, F.lit(bank.mean)), F.lit(0.0))
     variance = F.coalesce(own_variance, F.lit(bank.overall_variance), F.lit(1.0))
-    return (AMOUNT_TAIL + 1) / 2 * F.log1p(excess * excess / variance / AMOUNT_TAIL)
+    surprise = (AMOUNT_TAIL + 1) / 2 * F.log1p(excess * excess / variance / AMOUNT_TAIL)
+    return F.when(size.isNotNull(), surprise).otherwise(0.0)
 
 
 def _habit_surprise(habit: str, bank: Row) -> Column:

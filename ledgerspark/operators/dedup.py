@@ -30,6 +30,15 @@ def keep_any(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _keep(rows, key, F.max)
 
 
+def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows that `keep_any` removes, with their number and whether they differ from the row it keeps."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("removed_count"))
+    kept = keep_any(rows, key).withColumn("removed_count", F.lit(-1))
+    net = distinct.unionByName(kept).groupBy(*rows.columns)
+    removed = net.agg(F.sum("removed_count").alias("removed_count"), (F.count("*") == 1).alias("differs_from_kept"))
+    return removed.where(F.col("removed_count") > 0)
+
+
 def _keep(rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     if not others:

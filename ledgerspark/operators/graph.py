@@ -6,14 +6,16 @@ at most the work since the last save.
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.dedup import keep_last
+from ledgerspark.functions.dates import day_literal
+from ledgerspark.operators.dedup import keep_first
 from ledgerspark.operators.merge import union_all
-from ledgerspark.operators.skew import find_hot_keys, salted_join
+from ledgerspark.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerspark.sources.scratch import Scratch, materialize
 
 RANK_STEPS_PER_SAVE = 10
@@ -43,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             followed = leaders.join(labels.toDF("leader", "root"), "leader", "left")
             labels = followed.select("node", F.coalesce("root", "leader").alias("leader"))
         labels = materialize(labels)
-    components = materialize(labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size")))
-    return labels.join(components, "leader").drop("leader")
+    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return salted_join(labels, components, find_hot_keys(labels, "leader"), spread_by=F.hash("node")).drop("leader")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         received = F.sum(F.col("base") + damping * F.col("share") * F.col("score"))
         scores = spread.groupBy(holder(0)).agg(F.count("*") * equal_share).toDF("source", "score")
         for step in range(1, steps + 1):
-            passed_on = salted_join(flows, scores, hot, spread_by="target")
+            # Hashing a partition's scores, one per node, spares sorting its many more edges in every step.
+            passed_on = salted_join(flows, scores.hint("shuffle_hash"), hot, spread_by=F.hash("target"))
             scores = passed_on.groupBy(holder(step)).agg(received).toDF("source", "score")
             if step % RANK_STEPS_PER_SAVE == 0 and step < steps:
                 scores = scratch.save(scores)
@@ -109,53 +112,56 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The earliest `day` on which each other `node` is reached from `origins`, along edges whose `day` never falls.
 
-    Each step follows the edges of the nodes whose day has just improved. Now and then, edges that can no longer improve
-    anything are dropped. If the search runs long, shortcuts of doubling length are added, so a chain of pass-through
-    nodes takes a logarithmic number of steps instead of one per node.
+    Each step follows the moves out of the nodes whose day has just improved, until none improves. Now and then, moves
+    that can no longer matter are dropped. If the search runs long, each node's earliest way in is extended backwards
+    to a shortcut of doubling length, so a chain of pass-through nodes takes a logarithmic number of steps.
     """
     with Scratch(edges.sparkSession) as scratch:
-        origins = scratch.save(origins)
-        useful = edges.where(F.col("source") != F.col("target")).distinct()
-        useful = useful.join(origins.toDF("target"), "target", "left_anti")
-        moves = scratch.save(useful.selectExpr("source", "target", "day as departs", "day as arrives"))
-        first_moves = moves.join(origins.toDF("source"), "source", "left_semi")
-        reached = improved = scratch.save(first_moves.groupBy("target").agg(F.min("arrives")).toDF("node", "day"))
+        distinct = edges.where(F.col("source") != F.col("target")).distinct()
+        moves = scratch.save(distinct.selectExpr("source", "target", "day as departs", "day as arrives"))
+        hot_sources, hot_targets = find_hot_keys(moves, "source"), find_hot_keys(moves, "target")
+        start = reached = improved = scratch.save(origins.toDF("node").withColumn("day", day_literal(date.min)))
         shortcuts = None
 
         for step in count(1):
             if improved.isEmpty():
-                return materialize(_earliest(reached))
-            offers = _follow(moves, improved)
+                return materialize(_earliest(reached).join(start, "node", "left_anti"))
+            taken = _leaving_in_time(moves, improved, hot_sources)
             if shortcuts is not None:
-                shortcuts = scratch.save(_doubled(shortcuts))
-                offers = offers.unionByName(_follow(shortcuts, reached))
-            improved = scratch.save(_improvements(offers, reached))
+                shortcuts = scratch.save(_doubled(shortcuts, hot_sources))
+                taken = taken.unionByName(_leaving_in_time(shortcuts, reached, hot_sources))
+            improved = scratch.save(_improvements(taken, reached))
             reached = reached.unionByName(improved)
             if step % TRACE_STEPS_PER_PRUNING == 0:
                 reached = scratch.save(_earliest(reached))
-                too_late = (F.col("target") == F.col("node")) & (F.col("arrives") >= F.col("day"))
-                moves = scratch.save(moves.join(reached, too_late, "left_anti"))
+                moves = scratch.save(_still_useful(moves, reached, hot_sources, hot_targets))
             if step % TRACE_STEPS_PER_SHORTCUTS == 0:
-                shortcuts = keep_last(moves, ["source"], "departs")
+                shortcuts = keep_first(moves, ["target"], F.struct("arrives", "source"))
 
 
 def _earliest(reached: DataFrame) -> DataFrame:
     return reached.groupBy("node").agg(F.min("day").alias("day"))
 
 
-def _follow(moves: DataFrame, reached: DataFrame) -> DataFrame:
-    in_time = (F.col("source") == F.col("node")) & (F.col("departs") >= F.col("day"))
-    return moves.join(reached, in_time, "left_semi").selectExpr("target as node", "arrives")
+def _leaving_in_time(moves: DataFrame, reached: DataFrame, hot_sources: HotKeys) -> DataFrame:
+    return salted_join(moves, reached.toDF("source", "day"), hot_sources, "left_semi", F.expr("departs >= day"))
 
 
-def _improvements(offers: DataFrame, reached: DataFrame) -> DataFrame:
-    per_node = union_all([offers, reached]).groupBy("node")
+def _improvements(taken: DataFrame, reached: DataFrame) -> DataFrame:
+    per_node = union_all([taken.selectExpr("target as node", "arrives"), reached]).groupBy("node")
     best = per_node.agg(F.min("arrives").alias("offered"), F.min("day").alias("known"))
     return best.where("known is null or offered < known").selectExpr("node", "offered as day")
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Chain each node's one shortcut to that of its target."""
-    onward = shortcuts.selectExpr("source as via", "target as finish", "departs as continues", "arrives as finishes")
-    connects = (F.col("target") == F.col("via")) & (F.col("arrives") <= F.col("continues"))
-    return shortcuts.join(onward, connects).selectExpr("source", "finish as target", "departs", "finishes as arrives")
+def _still_useful(moves: DataFrame, reached: DataFrame, hot_sources: HotKeys, hot_targets: HotKeys) -> DataFrame:
+    """Drop the moves that come too late for their target, or leave before anything could get to their source."""
+    at_best = _earliest(reached.unionByName(moves.selectExpr("target as node", "arrives as day")))
+    early = salted_join(moves, reached.toDF("target", "day"), hot_targets, "left_anti", F.expr("arrives >= day"))
+    return _leaving_in_time(early, at_best, hot_sources)
+
+
+def _doubled(shortcuts: DataFrame, hot_sources: HotKeys) -> DataFrame:
+    """Put the one shortcut into each shortcut's source in front of it."""
+    before = shortcuts.selectExpr("source as origin", "target as source", "departs as starts", "arrives as connects")
+    chained = salted_join(shortcuts, before, hot_sources, where=F.expr("connects <= departs"))
+    return chained.selectExpr("origin as source", "target", "starts as departs", "arrives")

@@ -8,14 +8,14 @@ table grows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import Period, each_day
+from ledgerspark.functions.dates import Period, day_array, day_literal, each_day
 from ledgerspark.operators.dedup import keep_last
+from ledgerspark.operators.skew import HotKeys, salted_join
 from ledgerspark.schema import Table
 
 VALID_FROM = "valid_from"
@@ -36,7 +36,7 @@ def ever_valid(rows: DataFrame) -> DataFrame:
 
 def valid_during(rows: DataFrame, period: Period) -> DataFrame:
     """The versions that start by the period's last day and don't end before its first."""
-    return rows.where((F.col(VALID_FROM) <= period.last) & (F.col(VALID_TO) >= period.first))
+    return rows.where((F.col(VALID_FROM) <= day_literal(period.last)) & (F.col(VALID_TO) >= day_literal(period.first)))
 
 
 def valid_at(rows: DataFrame, day: date) -> DataFrame:
@@ -50,7 +50,7 @@ def in_force_at(rows: DataFrame, entity: str, day: date) -> DataFrame:
 
 def clip(rows: DataFrame, first: Column | date, last: Column | date) -> DataFrame:
     """Cut versions down to the days from `first` to `last`. A null bound leaves nothing."""
-    first, last = F.lit(first), F.lit(last)
+    first, last = (day_literal(bound) if isinstance(bound, date) else bound for bound in (first, last))
     overlapping = ever_valid(rows).where((first <= last) & (F.col(VALID_FROM) <= last) & (F.col(VALID_TO) >= first))
     return overlapping.withColumns({VALID_FROM: F.greatest(VALID_FROM, first), VALID_TO: F.least(VALID_TO, last)})
 
@@ -128,39 +128,18 @@ def daily_totals(rows: DataFrame, group: Sequence[str], measures: Mapping[str, C
     return covered.select(each_day("day", "last_day").alias("on_date"), *group, *measures).drop("_covering")
 
 
-@dataclass(frozen=True)
-class DayBins:
-    """The calendar cut into bins of `width` days. Only bins that hold one of the facts' `days` are ever used."""
-
-    days: Sequence[date]
-    width: int
-
-    @property
-    def origin(self) -> date:
-        return min(self.days, default=date.max)
-
-    def of(self, day_column: str) -> Column:
-        return F.floor(F.datediff(day_column, F.lit(self.origin)) / self.width)
-
-    def of_version(self) -> Column:
-        """Generator: one row for each bin in use that a version reaches into."""
-        origin = self.origin
-        in_use = sorted({(day - origin).days // self.width for day in self.days})
-        bins = F.expr(f"cast(array({', '.join(map(str, in_use))}) as array<bigint>)")
-        return F.explode(F.filter(bins, lambda number: number.between(self.of(VALID_FROM), self.of(VALID_TO))))
+def per_day(rows: DataFrame, days: Sequence[date], day_column: str) -> DataFrame:
+    """One row for each of `days` that a version covers. For dimensions with few entities and many versions."""
+    covered = F.filter(day_array(days), lambda day: day.between(F.col(VALID_FROM), F.col(VALID_TO)))
+    return rows.withColumn(day_column, F.explode(covered)).drop(VALID_FROM, VALID_TO)
 
 
 def join_versions(
-    facts: DataFrame, rows: DataFrame, entity: str, day_column: str, how: str = "left", bins: DayBins | None = None
+    facts: DataFrame, rows: DataFrame, entity: str, day_column: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Pair each fact with every version of its entity that covers its day; pass a `timeline` to get at most one.
 
-    With `bins`, the bin becomes part of the join key. A fact is then compared only with the versions near its day,
-    and both sides are shuffled afresh, which is what lets adaptive execution split a hot entity's facts.
+    The facts of `hot` entities are spread over many tasks, each of which gets a copy of those entities' versions.
     """
-    rows = rows.withColumnRenamed(entity, "_entity")
-    condition = [F.col(entity) == F.col("_entity"), F.col(day_column).between(F.col(VALID_FROM), F.col(VALID_TO))]
-    if bins:
-        rows = rows.withColumn("_bin", bins.of_version())
-        condition.append(bins.of(day_column) == F.col("_bin"))
-    return facts.join(rows, condition, how).drop("_entity", "_bin", VALID_FROM, VALID_TO)
+    covers = F.col(day_column).between(F.col(VALID_FROM), F.col(VALID_TO))
+    return salted_join(facts, rows, hot or HotKeys(entity, {}), how, covers).drop(VALID_FROM, VALID_TO)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.skew import HotKeys
+
 # An optional struct of booleans in a frame of updates: for each column, whether this row carries a value for it.
 SUPPLIED = "supplied"
 
@@ -51,16 +53,18 @@ def update_from(
     return joined.withColumns(updated).select(*target.columns)
 
 
-def keep_matching(target: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_matching(target: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows whose values occur in `keys`, compared on its columns with null equal to null."""
-    return _match(target, keys, "left_semi")
+    return _match(target, keys, hot, "left_semi")
 
 
-def delete_matching(target: DataFrame, keys: DataFrame) -> DataFrame:
+def delete_matching(target: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows that `keep_matching` leaves out."""
-    return _match(target, keys, "left_anti")
+    return _match(target, keys, hot, "left_anti")
 
 
-def _match(target: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = keys.toDF(*(f"_{name}" for name in keys.columns))
-    return target.join(renamed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], how)
+def _match(target: DataFrame, keys: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
+    if hot:
+        target, keys = target.withColumn("_salt", hot.salt()), keys.withColumn("_salt", hot.every_salt())
+    equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    return target.join(keys.toDF(*(f"_{name}" for name in keys.columns)), equal, how).drop("_salt")

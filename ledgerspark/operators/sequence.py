@@ -1,9 +1,4 @@
-"""Sorting, neighbours and running totals within a key of any size. Order is ascending, with nulls last.
-
-A plain window sends all rows of a key to one task. Here the rows of hot keys are first cut into consecutive pieces,
-the window runs per piece, and one summary row per piece carries values across the cuts. Without hot keys the plan is
-the plain window.
-"""
+"""Sorting, neighbours and running totals within a key of any size. Order is ascending, with nulls last."""
 
 from __future__ import annotations
 
@@ -18,11 +13,6 @@ from ledgerspark.sources.scratch import Scratch
 PIECE = "_piece"
 
 
-def sort_rows(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort by `order`. The other columns break ties, which also lets Spark split a large group of ties."""
-    return rows.orderBy(*ascending([*order, *(name for name in rows.columns if name not in order)]))
-
-
 def ascending(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
 
@@ -32,81 +22,81 @@ def position(order: Sequence[str]) -> Column:
     return F.struct(*(part for name in order for part in (F.col(name).isNull(), F.col(name))))
 
 
-def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], column: str, name: str, scratch: Scratch | None = None
-) -> DataFrame:
-    """Add the value of `column` in the key's previous row. Pieces are kept in `scratch`, or in a new folder."""
-    return _with_neighbour(rows, key, order, column, name, 1, scratch)
-
-
-def with_next(rows: DataFrame, key: str, order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the value of `column` in the key's next row."""
-    return _with_neighbour(rows, key, order, column, name, -1, None)
-
-
-def with_running_totals(rows: DataFrame, key: str, order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add the sum of each never-null amount from the key's first row through this one. Summing 1 numbers the rows."""
-
-    def running(window: WindowSpec) -> dict[str, Column]:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-
-    pieces, hot_pieces = _cut(rows, key, order, None)
-    if hot_pieces is None:
-        return rows.withColumns(running(_window([key], order)))
-
-    earlier = _window([key], [PIECE]).rowsBetween(Window.unboundedPreceding, -1)
-    piece_sums = hot_pieces.groupBy(key, PIECE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
-    local = _with_carried(pieces.withColumns(running(_window([key, PIECE], order))), piece_sums, key, carried)
-    totals = {}
-    for name in amounts:
-        total_type = local.schema[name].dataType
-        brought_forward = F.coalesce(f"_carried.{name}", F.lit(0)).cast(total_type)
-        totals[name] = (F.col(name) + brought_forward).cast(total_type)
-    return local.withColumns(totals).drop("_carried")
-
-
-def _with_neighbour(
-    rows: DataFrame, key: str, order: Sequence[str], column: str, name: str, lag: int, scratch: Scratch | None
-) -> DataFrame:
-    pieces, hot_pieces = _cut(rows, key, order, scratch)
-    if hot_pieces is None:
-        return rows.withColumn(name, F.lag(column, lag).over(_window([key], order)))
-
-    # Wrapped in a struct, a neighbour whose value is null differs from having no neighbour.
-    wrapped = F.struct(column)
-    at_edge = F.max_by if lag > 0 else F.min_by
-    edges = hot_pieces.groupBy(key, PIECE).agg(at_edge(wrapped, position(order)).alias("edge"))
-    local = pieces.withColumn(name, F.lag(wrapped, lag).over(_window([key, PIECE], order)))
-    both = _with_carried(local, edges, key, F.lag("edge", lag).over(_window([key], [PIECE])))
-    return both.withColumn(name, F.coalesce(name, "_carried")[column]).drop("_carried")
+def sort_rows(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort by `order`, then by the other columns. Identical rows may be split between neighbouring partitions."""
+    full_order = [*order, *(name for name in rows.columns if name not in order), "_origin"]
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*ascending(full_order)).drop("_origin")
+
+
+class Sequences:
+    """Each key's rows in order, ready for window functions.
+
+    A plain window sends all rows of a key to one task. Here the rows of hot keys are first cut into consecutive
+    pieces, the window runs per piece, and one summary row per piece carries values across the cuts. The pieces are
+    kept in `scratch`, or else until the application exits. Without hot keys the plan is the plain window.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str], scratch: Scratch | None = None) -> None:
+        self.hot = find_hot_keys(rows, key)
+        self._key, self._order = key, order
+        self._rows, self._window = rows, _window([key], order)
+        if self.hot:
+            self._hot_rows = self._cut(rows.where(self.hot.match()), scratch or Scratch(rows.sparkSession))
+            self._rows = rows.where(~self.hot.match()).withColumn(PIECE, F.lit(0)).unionByName(self._hot_rows)
+            self._window = _window([key, PIECE], order)
+
+    def with_previous(self, column: str, name: str) -> DataFrame:
+        """Add the value of `column` in the key's previous row."""
+        return self._with_neighbour(column, name, lag=1)
+
+    def with_next(self, column: str, name: str) -> DataFrame:
+        """Add the value of `column` in the key's next row."""
+        return self._with_neighbour(column, name, lag=-1)
+
+    def with_running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
+        """Add the sum of each never-null amount from the key's first row through this one. Summing 1 numbers rows."""
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = self._rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        if not self.hot:
+            return local
+
+        earlier = _window([self._key], [PIECE]).rowsBetween(Window.unboundedPreceding, -1)
+        piece_sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        brought_forward = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
+        totals = {}
+        for name in amounts:
+            total_type = local.schema[name].dataType
+            totals[name] = (F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)).cast(total_type)).cast(total_type)
+        return self._with_carried(local, piece_sums, brought_forward).withColumns(totals).drop("_carried")
+
+    def _with_neighbour(self, column: str, name: str, lag: int) -> DataFrame:
+        if not self.hot:
+            return self._rows.withColumn(name, F.lag(column, lag).over(self._window))
+
+        # Wrapped in a struct, a neighbour whose value is null differs from having no neighbour.
+        wrapped = F.struct(column)
+        local = self._rows.withColumn(name, F.lag(wrapped, lag).over(self._window))
+        edge = (F.max_by if lag > 0 else F.min_by)(wrapped, position(self._order)).alias("edge")
+        both = self._with_carried(local, [edge], F.lag("edge", lag).over(_window([self._key], [PIECE])))
+        return both.withColumn(name, F.coalesce(name, "_carried")[column]).drop("_carried")
+
+    def _cut(self, hot_rows: DataFrame, scratch: Scratch) -> DataFrame:
+        # Serial numbers let a cut fall between identical rows. Both they and the sampled cuts could come out
+        # differently if a lost task ran again, so each is written down before anything depends on it.
+        with Scratch(hot_rows.sparkSession) as draft:
+            numbered = draft.save(hot_rows.withColumn("_serial", F.monotonically_increasing_id()))
+            full_order = ascending([self._key, *self._order, "_serial"])
+            pieces = numbered.repartitionByRange(sum(self.hot.pieces.values()), *full_order)
+            return scratch.save(pieces.drop("_serial").withColumn(PIECE, F.spark_partition_id()))
+
+    def _with_carried(self, local: DataFrame, summary: Sequence[Column], carried: Column) -> DataFrame:
+        summaries = self._hot_rows.groupBy(self._key, PIECE).agg(*summary)
+        carries = summaries.select(self._key, PIECE, carried).toDF("_key", "_carried_to", "_carried")
+        same_piece = F.col(self._key).eqNullSafe(F.col("_key")) & (F.col(PIECE) == F.col("_carried_to"))
+        # Pieces are consecutive, so there is at most one summary per piece plus one per hot key. Both numbers are
+        # tied to the number of shuffle partitions, not to the number of rows.
+        return local.join(F.broadcast(carries), same_piece, "left").drop("_key", "_carried_to", PIECE)
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*ascending(order))
-
-
-def _cut(
-    rows: DataFrame, key: str, order: Sequence[str], scratch: Scratch | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return all rows and the hot keys' rows, both with a piece number; or the rows and None if no key is hot."""
-    hot = find_hot_keys(rows, key)
-    if not hot:
-        return rows, None
-    # Serial numbers let a cut fall between identical rows. Both they and the sampled cuts would come out differently
-    # if a lost task were computed again, so each is written down before anything depends on it.
-    with Scratch(rows.sparkSession) as draft:
-        numbered = draft.save(rows.where(hot.match()).withColumn("_serial", F.monotonically_increasing_id()))
-        ranged = numbered.repartitionByRange(hot.pieces, *ascending([key, *order, "_serial"]))
-        pieces = ranged.drop("_serial").withColumn(PIECE, F.spark_partition_id())
-        hot_pieces = (scratch or Scratch(rows.sparkSession)).save(pieces)
-    return rows.where(~hot.match()).withColumn(PIECE, F.lit(0)).unionByName(hot_pieces), hot_pieces
-
-
-def _with_carried(pieces: DataFrame, summaries: DataFrame, key: str, carried: Column) -> DataFrame:
-    # Pieces are consecutive, so there is at most one summary per piece plus one per hot key. Both numbers are tied
-    # to the number of shuffle partitions, not to the number of rows.
-    carries = summaries.select(F.col(key).alias("_key"), F.col(PIECE).alias("_carried_to"), carried.alias("_carried"))
-    same_piece = F.col(key).eqNullSafe(F.col("_key")) & (F.col(PIECE) == F.col("_carried_to"))
-    return pieces.join(F.broadcast(carries), same_piece, "left").drop("_key", "_carried_to", PIECE)

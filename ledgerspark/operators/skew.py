@@ -1,8 +1,13 @@
-"""Finding keys that are too large for one task, and spreading their rows in joins."""
+"""Finding keys that are too large for one task, and salting them in joins.
+
+Adaptive execution is not enough here. It judges skew by compressed bytes, which misses a flood of identical rows, and
+it leaves a join alone when either side reuses an earlier shuffle.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,24 +17,44 @@ MIN_ROWS_SETTING = "spark.ledgerspark.hotKey.minRows"
 DEFAULT_MIN_ROWS = 100_000
 # The sample is sized to hold about this many rows of the smallest key that can be hot.
 SAMPLED_ROWS_PER_HOT_KEY = 500
-PIECES_PER_PARTITION = 2
+# Pieces are much smaller than a partition, so that those which hash to the same one don't overfill it.
+PIECES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot `values` of a `column`, and the number of `pieces` that their rows should be cut into."""
+    """The hot values of a `column`, each with the number of `pieces` that its rows should be cut into."""
 
     column: str
-    values: tuple[object, ...] = ()
-    pieces: int = 1
+    pieces: Mapping[object, int]
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.pieces)
 
     def match(self) -> Column:
         """True or false, never null: a null key can be hot too."""
-        named = F.col(self.column).isin([value for value in self.values if value is not None])
-        return F.when(F.col(self.column).isNull(), None in self.values).otherwise(named)
+        named = F.col(self.column).isin([value for value in self.pieces if value is not None])
+        return F.when(F.col(self.column).isNull(), None in self.pieces).otherwise(named)
+
+    def salt(self, spread_by: Column | None = None) -> Column:
+        """The piece that a row belongs to; 0 unless its key is hot.
+
+        By default the rows stay as spread out as they are now. Unlike a hash, that separates identical rows, and
+        unlike a random number it comes out the same when a lost task runs again.
+        """
+        return F.pmod(F.spark_partition_id() if spread_by is None else spread_by, self._piece_count())
+
+    def every_salt(self) -> Column:
+        """Generator: one row per piece of a row's key, for the small side of a salted join."""
+        return F.explode(F.sequence(F.lit(0), self._piece_count() - 1))
+
+    def _piece_count(self) -> Column:
+        key = F.col(self.column)
+        count = F.when(key.isNull(), self.pieces.get(None, 1))
+        if named := [value for value in self.pieces if value is not None]:
+            counts = F.map_from_arrays(F.lit(named), F.lit([self.pieces[value] for value in named]))
+            count = count.when(key.isin(named), F.try_element_at(counts, key))
+        return count.otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
@@ -49,17 +74,23 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     )
     largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(partitions + 1)
     if not largest:
-        return HotKeys(column)
+        return HotKeys(column, {})
     limit = max(min_rows, largest[0]["size"] / partitions)
-    hot = {key[column]: key["size"] for key in largest[1:] if key["size"] > limit}
-    return HotKeys(column, tuple(hot), max(1, math.ceil(PIECES_PER_PARTITION * sum(hot.values()) / limit)))
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
-    """Inner join on `hot.column`. A hot key's facts are spread by another column, and its lookup row is copied."""
-    if not hot:
-        return facts.join(lookup, hot.column)
-    salts = F.when(hot.match(), hot.pieces).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [hot.column, "_salt"]).drop("_salt")
+    hot = (key for key in largest[1:] if key["size"] > limit)
+    return HotKeys(column, {key[column]: math.ceil(PIECES_PER_PARTITION * key["size"] / limit) for key in hot})
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    hot: HotKeys,
+    how: str = "inner",
+    where: Column | None = None,
+    spread_by: Column | None = None,
+) -> DataFrame:
+    """Join on `hot.column` and `where`, spreading a hot key's facts over its pieces and copying its lookup rows."""
+    condition = [F.col(hot.column) == F.col("_key")] + ([] if where is None else [where])
+    if hot:
+        facts, lookup = facts.withColumn("_salt", hot.salt(spread_by)), lookup.withColumn("_copy", hot.every_salt())
+        condition.append(F.col("_salt") == F.col("_copy"))
+    return facts.join(lookup.withColumnRenamed(hot.column, "_key"), condition, how).drop("_key", "_salt", "_copy")

@@ -48,6 +48,19 @@ def opening_balances(snapshots: DataFrame, accounts: DataFrame, rates: DataFrame
     )
 
 
+def unconverted_openings(snapshots: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:
+    """The balances that `opening_balances` carries at rate 1 although the snapshot's own currency has a rate."""
+    own_rates = in_force_at(rate_versions(rates), "currency_rk", day)
+    missed = (
+        snapshots.where(F.col("on_date") == day)
+        .join(valid_at(account_versions(accounts), day), "account_rk", "left_anti")
+        .join(own_rates, "currency_rk")
+        .withColumn("understated_rub", to_money(in_roubles("balance_out") - F.col("balance_out")))
+    )
+    columns = ["on_date", "account_rk", "currency_rk", "balance_out", "reduced_cource", "understated_rub"]
+    return missed.where(F.col("understated_rub") != 0).select(*columns)
+
+
 def net_debits(turnover: DataFrame) -> DataFrame:
     return turnover.select(
         "account_rk",
@@ -171,6 +184,16 @@ def negative_spells(spans: DataFrame) -> DataFrame:
     )
 
 
+def dropped_balances(spans: DataFrame, period: Period) -> DataFrame:
+    """The balances other than zero that are not carried into the next day, and so vanish from the books."""
+    in_order = Window.partitionBy("account_rk").orderBy(VALID_FROM)
+    in_force_next_day = F.lead(VALID_FROM).over(in_order).eqNullSafe(F.date_add(VALID_TO, 1))
+    reason = F.when(~in_force_next_day, "out_of_force").when(~F.lead(has_known_type()).over(in_order), "unknown_type")
+    ends = spans.select("account_rk", F.col(VALID_TO).alias("last_date"), reason.alias("reason"), *MOVED_BY)
+    dropped = ends.where("reason is not null and (balance_out != 0 or balance_out_rub != 0)")
+    return dropped.where(F.col("last_date") < period.last)
+
+
 def currency_positions(spans: DataFrame) -> DataFrame:
     """Assets, liabilities and their difference per day and currency. The spans must carry `currency_rk`."""
     balance = F.col("balance_out")

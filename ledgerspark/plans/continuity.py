@@ -14,68 +14,83 @@ from ledgerspark.functions.money import to_money, total
 from ledgerspark.operators.checks import distinct_days, has_null, mismatches
 from ledgerspark.operators.history import join_versions, versions
 from ledgerspark.operators.merge import union_all
-from ledgerspark.operators.sequence import with_next, with_previous
+from ledgerspark.operators.sequence import Sequences
+from ledgerspark.operators.skew import HotKeys
 from ledgerspark.plans.lookups import account_versions
 from ledgerspark.sources.scratch import Scratch
-from ledgerspark.tables import BALANCE_TURNOVER_MART, CONTINUITY_BREAKS, CURRENCIES, DAILY_BALANCES
+from ledgerspark.tables import CONTINUITY_BREAKS, CURRENCIES, DAILY_BALANCES
 
 ROW_ORDER = ("effective_date", "account_out_sum", "account_in_sum")
 UNKNOWN_CURRENCY = "-1"
 
 
-def with_previous_closing(balances: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    return with_previous(balances, "account_rk", ROW_ORDER, "account_out_sum", "prev_out_sum", scratch)
+def in_order(balances: DataFrame, scratch: Scratch | None = None) -> Sequences:
+    return Sequences(balances, "account_rk", ROW_ORDER, scratch)
 
 
-def with_next_opening(balances: DataFrame) -> DataFrame:
-    return with_next(balances, "account_rk", ROW_ORDER, "account_in_sum", "next_in_sum")
-
-
-def continuity_breaks(balances: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+def continuity_breaks(chains: Sequences) -> DataFrame:
     """The rows whose opening is null or differs from a known previous closing."""
-    breaks = mismatches(with_previous_closing(balances, scratch), "account_in_sum", "prev_out_sum")
+    breaks = mismatches(chains.with_previous("account_out_sum", "prev_out_sum"), "account_in_sum", "prev_out_sum")
     return breaks.select(*CONTINUITY_BREAKS.columns)
 
 
-def repaired_openings(balances: DataFrame) -> DataFrame:
+def repaired_openings(chains: Sequences) -> DataFrame:
     """Every row, opening with the previous closing where that is known. Rows without account or date are left alone."""
     trusted = F.when(~has_null(DAILY_BALANCES.key), F.col("prev_out_sum"))
-    repaired = with_previous_closing(balances).withColumn("account_in_sum", F.coalesce(trusted, "account_in_sum"))
-    return repaired.drop("prev_out_sum")
+    linked = chains.with_previous("account_out_sum", "prev_out_sum")
+    return linked.withColumn("account_in_sum", F.coalesce(trusted, "account_in_sum")).drop("prev_out_sum")
 
 
-def repaired_closings(balances: DataFrame) -> DataFrame:
+def repaired_closings(chains: Sequences) -> DataFrame:
     """Every row, closing with the next opening where that is known."""
-    repaired = with_next_opening(balances).withColumn("account_out_sum", F.coalesce("next_in_sum", "account_out_sum"))
-    return repaired.drop("next_in_sum")
+    linked = chains.with_next("account_in_sum", "next_in_sum")
+    return linked.withColumn("account_out_sum", F.coalesce("next_in_sum", "account_out_sum")).drop("next_in_sum")
 
 
-def with_department_and_currency(balances: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
+def with_department_and_currency(
+    balances: DataFrame, accounts: DataFrame, currencies: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Pair rows with every covering account version that has a department, and with every covering currency name."""
     staffed = account_versions(accounts, "department_rk", "currency_code").where(F.col("department_rk").isNotNull())
     names = versions(currencies, CURRENCIES, "currency_code", "currency_name").drop("currency_rk")
-    placed = join_versions(balances, staffed, "account_rk", "effective_date", "inner")
-    named = join_versions(placed, names, "currency_code", "effective_date")
-    return named.fillna({"currency_name": UNKNOWN_CURRENCY}).select(*BALANCE_TURNOVER_MART.columns)
+    placed = join_versions(balances, staffed, "account_rk", "effective_date", "inner", hot)
+    named = join_versions(placed, names, "currency_code", "effective_date").fillna(UNKNOWN_CURRENCY, "currency_name")
+    others = [name for name in balances.columns if name != "account_rk"]
+    return named.select("account_rk", "currency_name", "department_rk", *others)
 
 
 def corrected_openings(balances: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
     """The report that trusts closings. Rows that it drops for want of a department still count as neighbours."""
-    return with_department_and_currency(repaired_openings(balances.dropna(subset="account_rk")), accounts, currencies)
+    chains = in_order(balances.dropna(subset="account_rk"))
+    return with_department_and_currency(repaired_openings(chains), accounts, currencies, chains.hot)
 
 
 def corrected_closings(balances: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
     """The report that trusts openings."""
-    return with_department_and_currency(repaired_closings(balances.dropna(subset="account_rk")), accounts, currencies)
+    chains = in_order(balances.dropna(subset="account_rk"))
+    return with_department_and_currency(repaired_closings(chains), accounts, currencies, chains.hot)
+
 
+def department_totals(balances: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Sum `corrected_openings` per day, department and currency. More rows than accounts means repeated account-days.
 
-def department_totals(report: DataFrame) -> DataFrame:
-    """Sum a corrected report per day, department and currency. More rows than accounts means repeated account-days."""
-    return report.groupBy("effective_date", "department_rk", "currency_name").agg(
+    Repeats are summed before the joins, so that an account enters them with one row per day.
+    """
+    per_day = (
+        repaired_openings(in_order(balances.dropna(subset="account_rk")))
+        .groupBy(*DAILY_BALANCES.key)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("account_in_sum").alias("opening_sum"),
+            F.sum("account_out_sum").alias("closing_sum"),
+        )
+    )
+    named = with_department_and_currency(per_day, accounts, currencies)
+    return named.groupBy("effective_date", "department_rk", "currency_name").agg(
         F.count_distinct("account_rk").alias("account_count"),
-        F.count("*").alias("row_count"),
-        total("account_in_sum").alias("opening_sum"),
-        total("account_out_sum").alias("closing_sum"),
+        F.sum("row_count").alias("row_count"),
+        total("opening_sum").alias("opening_sum"),
+        total("closing_sum").alias("closing_sum"),
     )
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import month_start
-from ledgerspark.operators.checks import distinct_days
-from ledgerspark.plans.lookups import with_posting_account
+from ledgerspark.plans.lookups import PostingLookups
 from ledgerspark.plans.turnover import DEBIT, posting_legs
 from ledgerspark.schema import MONEY
 from ledgerspark.sources.scratch import materialize
@@ -55,7 +54,7 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     each estimate with the amount that it stands for.
     """
     debits = postings.where(F.col("debet_amount").isNotNull())
-    amounts = with_posting_account(debits, "debet", accounts, distinct_days(debits, "oper_date"), "currency_rk").select(
+    amounts = PostingLookups(postings, accounts).with_account(debits, "debet", "currency_rk").select(
         F.expr("struct(trunc(oper_date, 'month') as month_start, debet_currency_rk as currency_rk) as key"),
         F.col("debet_amount").alias("amount"),
         F.col("debet_amount").cast("double").alias("rounded"),

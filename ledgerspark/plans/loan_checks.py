@@ -54,6 +54,13 @@ def diagnosis(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> Dat
     return union_all(rows.withColumn("finding", F.lit(finding)) for finding, rows in findings.items())
 
 
+def mart_coverage(mart: DataFrame) -> DataFrame:
+    """The mart's rows per start date, null for deals without a holiday, and how many of them lack a product name."""
+    return mart.groupBy(START).agg(
+        F.count("*").alias("row_count"), F.count_if(F.isnull("product_name")).alias("unnamed_product_count")
+    )
+
+
 def lost_holidays(deals: DataFrame, holidays: DataFrame) -> DataFrame:
     """The holiday versions that no deal version starts with, and the reason why.
 

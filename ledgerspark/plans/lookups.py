@@ -1,6 +1,7 @@
 """Attaching the account version and the exchange rate in force on a fact's day.
 
-`days` are the days that occur in the facts. They limit the versions that have to be considered.
+`days` are the days that occur in the facts; they limit the versions to consider. Nothing is broadcast by force:
+Spark does so while a side is under its size limit, and shuffles beyond that.
 """
 
 from __future__ import annotations
@@ -12,13 +13,11 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.functions.accounts import ledger_account
 from ledgerspark.functions.dates import Period
-from ledgerspark.operators.history import DayBins, join_versions, timeline, versions
+from ledgerspark.operators.checks import distinct_days
+from ledgerspark.operators.history import join_versions, per_day, timeline, versions
+from ledgerspark.operators.skew import find_hot_keys
 from ledgerspark.tables import ACCOUNTS, RATES
 
-# Rates change daily and accounts rarely, so these widths leave a fact about one version to compare with.
-RATE_BIN_DAYS = 1
-ACCOUNT_BIN_DAYS = 366
-
 
 def account_versions(accounts: DataFrame, *attributes: str) -> DataFrame:
     """Account versions with the chosen attributes, which may include the derived `ledger_account`."""
@@ -33,38 +32,44 @@ def account_timeline(accounts: DataFrame, period: Period | None, *attributes: st
     return timeline(account_versions(accounts, *attributes), "account_rk", period)
 
 
+def daily_rates(rates: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rate version in force per `currency_rk` and `on_date`, so that facts need no search through versions."""
+    return per_day(timeline(rate_versions(rates), "currency_rk", Period.spanning(days)), days, "on_date")
+
+
 def with_account(account_days: DataFrame, accounts: DataFrame, days: Sequence[date], *attributes: str) -> DataFrame:
     """Add attributes to facts with one row per `account_rk` and `on_date`, among which no account can be hot."""
     in_force = account_timeline(accounts, Period.spanning(days), *attributes)
     return join_versions(account_days, in_force, "account_rk", "on_date")
 
 
-def with_posting_account(
-    postings: DataFrame, side: str, accounts: DataFrame, days: Sequence[date], *attributes: str
-) -> DataFrame:
-    """Add attributes of a posting's "debet" or "credit" account, named with that side as their prefix."""
-    in_force = account_timeline(accounts, Period.spanning(days), *attributes)
-    prefixed = in_force.withColumnsRenamed({name: f"{side}_{name}" for name in ("account_rk", *attributes)})
-    return join_versions(postings, prefixed, f"{side}_account_rk", "oper_date", bins=DayBins(days, ACCOUNT_BIN_DAYS))
-
-
-def with_rate(
-    facts: DataFrame,
-    rates: DataFrame,
-    days: Sequence[date],
-    name: str = "reduced_cource",
-    currency_column: str = "currency_rk",
-    day_column: str = "on_date",
-) -> DataFrame:
-    """Add the stored rate of the facts' currency under `name`; null if there is none."""
-    in_force = timeline(rate_versions(rates), "currency_rk", Period.spanning(days))
-    renamed = in_force.withColumnsRenamed({"currency_rk": currency_column, "reduced_cource": name})
-    return join_versions(facts, renamed, currency_column, day_column, bins=DayBins(days, RATE_BIN_DAYS))
-
-
-def with_posting_rate(
-    postings: DataFrame, side: str, accounts: DataFrame, rates: DataFrame, days: Sequence[date], *attributes: str
-) -> DataFrame:
-    """Add `<side>_rate` for a posting's account, along with that account's currency and further attributes."""
-    known = with_posting_account(postings, side, accounts, days, "currency_rk", *attributes)
-    return with_rate(known, rates, days, f"{side}_rate", f"{side}_currency_rk", "oper_date")
+def with_rate(facts: DataFrame, rates: DataFrame, days: Sequence[date], name: str = "reduced_cource") -> DataFrame:
+    """Add the stored rate for the facts' `currency_rk` and `on_date` under `name`; null if there is none."""
+    in_force = daily_rates(rates, days).withColumnRenamed("reduced_cource", name)
+    return facts.join(in_force, ["currency_rk", "on_date"], "left")
+
+
+class PostingLookups:
+    """Lookups for single postings, salted for the accounts that are hot among them.
+
+    A `side` is "debet" or "credit", and becomes the prefix of the added columns. `rows` are the postings themselves
+    or rows derived from them.
+    """
+
+    def __init__(self, postings: DataFrame, accounts: DataFrame) -> None:
+        self._postings = postings
+        self._accounts = accounts
+        self._days = distinct_days(postings, "oper_date")
+
+    def with_account(self, rows: DataFrame, side: str, *attributes: str) -> DataFrame:
+        account = f"{side}_account_rk"
+        in_force = account_timeline(self._accounts, Period.spanning(self._days), *attributes)
+        prefixed = in_force.withColumnsRenamed({name: f"{side}_{name}" for name in ("account_rk", *attributes)})
+        return join_versions(rows, prefixed, account, "oper_date", hot=find_hot_keys(self._postings, account))
+
+    def with_rate(self, rows: DataFrame, side: str, rates: DataFrame, *attributes: str) -> DataFrame:
+        """Add `<side>_rate`, along with the account's currency and any further attributes."""
+        names = {"currency_rk": f"{side}_currency_rk", "on_date": "oper_date", "reduced_cource": f"{side}_rate"}
+        in_force = daily_rates(rates, self._days).withColumnsRenamed(names)
+        known = self.with_account(rows, side, "currency_rk", *attributes)
+        return known.join(in_force, [f"{side}_currency_rk", "oper_date"], "left")

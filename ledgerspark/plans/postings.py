@@ -4,36 +4,33 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import Period, month_start
 from ledgerspark.functions.money import difference, in_roubles, or_zero, to_money, total
 from ledgerspark.operators.checks import distinct_days
-from ledgerspark.operators.history import DayBins, in_force_at, join_versions
-from ledgerspark.operators.sequence import with_running_totals
-from ledgerspark.plans.lookups import (
-    ACCOUNT_BIN_DAYS,
-    RATE_BIN_DAYS,
-    account_versions,
-    rate_versions,
-    with_posting_account,
-    with_posting_rate,
-)
+from ledgerspark.operators.history import in_force_at, join_versions, per_day
+from ledgerspark.operators.sequence import Sequences
+from ledgerspark.operators.skew import find_hot_keys
+from ledgerspark.plans.lookups import PostingLookups, account_versions, rate_versions
 from ledgerspark.plans.turnover import DEBIT, daily_sums, posting_legs
 from ledgerspark.schema import TOTAL
 from ledgerspark.tables import DISTINCT_POSTINGS
 
 STATEMENT_ORDER = ("oper_date", "received_at", "side", "counter_account_rk", "amount")
+# The bits of a positive 64-bit number, and the longest overlap that puts a day in no more than two blocks.
+DAY_BITS = 63
+MAX_REVERSAL_DAYS = 31
 
 
 def legs_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Each leg with every account and rate version that covers its day, so overlapping versions show as repeats."""
-    days = distinct_days(postings, "oper_date")
+    legs = posting_legs(postings)
     known = account_versions(accounts, "account_number", "currency_rk")
-    legs = join_versions(posting_legs(postings), known, "account_rk", "oper_date", bins=DayBins(days, ACCOUNT_BIN_DAYS))
-    rated = join_versions(legs, rate_versions(rates), "currency_rk", "oper_date", bins=DayBins(days, RATE_BIN_DAYS))
-    return rated.select(
+    placed = join_versions(legs, known, "account_rk", "oper_date", hot=find_hot_keys(legs, "account_rk"))
+    every_rate = per_day(rate_versions(rates), distinct_days(postings, "oper_date"), "oper_date")
+    return placed.join(every_rate, ["currency_rk", "oper_date"], "left").select(
         "oper_date",
         "account_rk",
         "side",
@@ -49,15 +46,16 @@ def statements(postings: DataFrame) -> DataFrame:
     """Every account's numbered legs with its running debits minus credits. A hot account is spread over many tasks."""
     legs = posting_legs(postings).select("account_rk", *STATEMENT_ORDER)
     net = F.when(F.col("side") == DEBIT, or_zero("amount")).otherwise(-or_zero("amount"))
-    lines = with_running_totals(legs, "account_rk", STATEMENT_ORDER, {"line_no": F.lit(1), "running_net": net})
+    in_order = Sequences(legs, "account_rk", STATEMENT_ORDER)
+    lines = in_order.with_running_totals({"line_no": F.lit(1), "running_net": net})
     return lines.select("account_rk", "line_no", *STATEMENT_ORDER, F.col("running_net").cast(TOTAL))
 
 
 def double_entry_control(postings: DataFrame, accounts: DataFrame, rates: DataFrame, tolerance: Decimal) -> DataFrame:
     """Each day's debits against its credits in roubles, and how many postings are off by more than `tolerance`."""
-    days = distinct_days(postings, "oper_date")
+    lookups = PostingLookups(postings, accounts)
     for side in ("debet", "credit"):
-        rated = with_posting_rate(postings, side, accounts, rates, days)
+        rated = lookups.with_rate(postings, side, rates)
         postings = rated.withColumn(f"{side}_rub", or_zero(in_roubles(f"{side}_amount", f"{side}_rate")))
     per_day = postings.groupBy("oper_date").agg(
         F.count("*").alias("posting_count"),
@@ -71,12 +69,12 @@ def double_entry_control(postings: DataFrame, accounts: DataFrame, rates: DataFr
 
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Monthly flows from each debited to each credited ledger account; the ledger of an unknown account is null."""
-    days = distinct_days(postings, "oper_date")
-    debited = with_posting_rate(postings, "debet", accounts, rates, days, "ledger_account").select(
+    lookups = PostingLookups(postings, accounts)
+    debited = lookups.with_rate(postings, "debet", rates, "ledger_account").select(
         "oper_date", "debet_ledger_account", "credit_account_rk", in_roubles("debet_amount", "debet_rate").alias("rub")
     )
     return (
-        with_posting_account(debited, "credit", accounts, days, "ledger_account")
+        lookups.with_account(debited, "credit", "ledger_account")
         .groupBy(
             month_start("oper_date").alias("month_start"),
             F.col("debet_ledger_account").alias("debet_ledger"),
@@ -89,24 +87,44 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
 def reversals(postings: DataFrame, within_days: int) -> DataFrame:
     """The distinct postings that a mirror posting undid, with the day of the earliest one.
 
-    A posting and its mirrors consist of the same two legs, so they meet in one window and no pairs are formed. After
-    deduplication that window holds at most two rows per day.
+    A posting and its mirrors consist of the same two legs. One aggregation per pair of legs and block of days notes, as
+    the bits of two numbers, on which days money went up from the lower account and on which it came down. No pairs of
+    postings are formed and copies vanish on the way. Blocks overlap by `within_days`, so no mirror is out of sight.
     """
-    identity = DISTINCT_POSTINGS.key
-    candidates = postings.select(*identity).dropna().where("debet_account_rk != credit_account_rk").distinct()
-    forward = F.col("debet_account_rk") < F.col("credit_account_rk")
+    if not 0 <= within_days <= MAX_REVERSAL_DAYS:
+        raise ValueError(f"within_days must lie between 0 and {MAX_REVERSAL_DAYS}")
+    block_days = DAY_BITS - within_days
+    up, day = F.col("debet_account_rk") < F.col("credit_account_rk"), F.unix_date("oper_date")
     legs = (
-        F.when(forward, F.col(f"{one}_{part}")).otherwise(F.col(f"{other}_{part}"))
+        F.when(up, F.col(f"{one}_{part}")).otherwise(F.col(f"{other}_{part}")).alias(f"{end}_{part}")
+        for end, one, other in (("low", "debet", "credit"), ("high", "credit", "debet"))
         for part in ("account_rk", "amount")
-        for one, other in (("debet", "credit"), ("credit", "debet"))
     )
-    soon = Window.partitionBy(*legs).orderBy(F.unix_date("oper_date")).rangeBetween(0, within_days)
-
-    def earliest(direction: Column) -> Column:
-        return F.min(F.when(direction, F.col("oper_date"))).over(soon)
-
-    dated = candidates.withColumn("reversed_on", F.when(forward, earliest(~forward)).otherwise(earliest(forward)))
-    return dated.where(F.col("reversed_on").isNotNull())
+    blocks = F.explode(F.sequence(F.floor((day - within_days) / block_days), F.floor(day / block_days)))
+    day_bit = F.expr("shiftleft(1L, unix_date(oper_date) - block_start)")
+    two_way = (
+        postings.where("debet_account_rk != credit_account_rk")
+        .where("debet_amount is not null and credit_amount is not null")
+        .withColumn("block", blocks)
+        .withColumn("block_start", (F.col("block") * block_days).cast("int"))
+        .groupBy(*legs, "block_start")
+        .agg(F.bit_or(F.when(up, day_bit)).alias("up_days"), F.bit_or(F.when(~up, day_bit)).alias("down_days"))
+        .where("up_days is not null and down_days is not null")
+    )
+    directed = two_way.selectExpr(
+        "block_start",
+        """stack(2, high_account_rk, low_account_rk, high_amount, low_amount, up_days, down_days,
+                    low_account_rk, high_account_rk, low_amount, high_amount, down_days, up_days)
+           as (credit_account_rk, debet_account_rk, credit_amount, debet_amount, own_days, mirror_days)""",
+    )
+    offset = F.col("offset")
+    delay = F.coalesce(*(F.when(F.getbit("mirror_days", offset + lag) == 1, lag) for lag in range(within_days + 1)))
+    return (
+        directed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_days - 1))))
+        .where((F.getbit("own_days", offset) == 1) & delay.isNotNull())
+        .withColumn("oper_date", F.date_from_unix_date(F.col("block_start") + offset))
+        .select(*DISTINCT_POSTINGS.key, F.date_add("oper_date", delay).alias("reversed_on"))
+    )
 
 
 def unmatched_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:

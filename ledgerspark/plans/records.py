@@ -31,29 +31,17 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     - required: a required value is null
     - length: text exceeds its column's limit
     """
-    lines = records.where(F.col("feed") == feed.name).withColumns(
-        {"_header": F.lower("header_line"), "_line": decode_text(F.col("raw_record"), feed.encoding)}
+    lines = _with_header(records.where(F.col("feed") == feed.name), feed)
+    split = lines.withColumn("_line", decode_text(F.col("raw_record"), feed.encoding)).withColumns(
+        {"_decoded": F.isnotnull("_line"), "_fields": split_fields(F.col("_line"), feed.separator)}
     )
-    split = lines.withColumns(
-        {
-            "_names": split_fields(F.col("_header"), feed.separator),
-            "_fields": split_fields(F.col("_line"), feed.separator),
-        }
-    )
-    placed = split.selectExpr("*", *(f"int(array_position(_names, '{name}')) as _at_{name}" for name in feed.columns))
-    picked = placed.selectExpr("*", *(f"get(_fields, _at_{name} - 1) as _raw_{name}" for name in feed.columns))
-    texts = picked.withColumns({f"_text_{name}": null_if_missing(F.col(f"_raw_{name}")) for name in feed.columns})
+    picked = split.selectExpr("*", *(f"get(_fields, _at_{name} - 1) as _text_{name}" for name in feed.columns))
+    texts = picked.withColumns({f"_text_{name}": null_if_missing(F.col(f"_text_{name}")) for name in feed.columns})
     typed = texts.withColumns(
         {field.name: parse_value(F.col(f"_text_{field.name}"), field.type, feed.date_form) for field in feed.fields}
     )
-    omitted = ", ".join(f"if(_at_{name} > 0, null, '{name}')" for name in feed.required_headers)
-    read = typed.select(
-        *records.columns,
-        *feed.columns,
-        F.struct(*(F.expr(f"_at_{name} > 0 as {name}") for name in feed.columns)).alias(SUPPLIED),
-        F.expr(f"nullif(concat_ws(', ', array({omitted})), '') as missing_columns"),
-        _reading_fault(feed).alias("reason"),
-    )
+    judged = typed.withColumn("reason", _reading_fault(feed))
+    read = judged.selectExpr(*records.columns, *feed.columns, SUPPLIED, "missing_columns", "reason")
     if feed.transform:
         read = read.transform(feed.transform)
     # Exploding a single value keeps filters on the reason above the parsing. Pushed below it, they would repeat the
@@ -61,10 +49,30 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     return read.withColumn("reason", F.explode(F.array(F.coalesce("reason", _constraint_fault(feed)))))
 
 
-def _reading_fault(feed: Feed) -> Column:
-    known_names = " + ".join(f"int(_at_{name} > 0)" for name in feed.columns)
-    header_rules = [f"size(_names) = {known_names}", *(f"_at_{name} > 0" for name in feed.required_headers)]
+def _with_header(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add each column's position in the header as `_at_<name>`, 0 if it is absent, and what follows from those.
 
+    Finishing with the header first also halves the methods that Spark generates, which the JVM stops compiling when
+    they grow too long.
+    """
+    named = records.withColumn("_header", F.lower("header_line"))
+    placed = named.withColumn("_names", split_fields(F.col("_header"), feed.separator)).selectExpr(
+        *records.columns,
+        "size(_names) as _width",
+        *(f"int(array_position(_names, '{name}')) as _at_{name}" for name in feed.columns),
+    )
+    flags = ", ".join(f"_at_{name} > 0 as {name}" for name in feed.columns)
+    omitted = ", ".join(f"if(_at_{name} > 0, null, '{name}')" for name in feed.required_headers)
+    recognised = " + ".join(f"int(_at_{name} > 0)" for name in feed.columns)
+    return placed.selectExpr(
+        "*",
+        f"struct({flags}) as {SUPPLIED}",
+        f"nullif(concat_ws(', ', array({omitted})), '') as missing_columns",
+        f"ifnull(_width = {recognised}, false) as _names_known_and_unique",
+    )
+
+
+def _reading_fault(feed: Feed) -> Column:
     def unreadable(names: Iterable[str]) -> Column:
         return _any(F.expr(f"_text_{name} is not null and {name} is null") for name in names)
 
@@ -72,10 +80,10 @@ def _reading_fault(feed: Feed) -> Column:
     numbers = [field.name for field in feed.fields if field.is_numeric]
     misspelt = _any(~is_number(F.col(name)) for name in feed.numeric_text)
     return (
-        F.when(F.expr("coalesce(length(raw_record), 0) = 0"), BLANK)
-        .when(F.expr(f"({' and '.join(header_rules)}) is not true"), "header")
-        .when(F.expr("_line is null"), "encoding")
-        .when(F.expr("_fields is null or size(_fields) != size(_names)"), "shape")
+        F.when(F.expr("ifnull(length(raw_record), 0) = 0"), BLANK)
+        .when(F.expr("not _names_known_and_unique or missing_columns is not null"), "header")
+        .when(F.expr("not _decoded"), "encoding")
+        .when(F.expr("_fields is null or size(_fields) != _width"), "shape")
         .when(unreadable(dates), "date")
         .when(unreadable(numbers) | misspelt, "number")
     )

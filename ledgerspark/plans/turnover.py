@@ -16,8 +16,7 @@ from ledgerspark.functions.accounts import is_rouble
 from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.money import applied_rate, in_roubles, or_zero, to_money, total
 from ledgerspark.operators.checks import distinct_days
-from ledgerspark.operators.history import join_versions, timeline
-from ledgerspark.plans.lookups import rate_versions, with_account, with_rate
+from ledgerspark.plans.lookups import daily_rates, with_account, with_rate
 from ledgerspark.sources.scratch import materialize
 
 DEBIT = "D"
@@ -122,8 +121,8 @@ def rate_fallbacks(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
             total("credit_amount").alias("credit_amount"),
         )
     )
-    in_force = timeline(rate_versions(rates), "currency_rk").withColumn("has_version", F.lit(True))
-    unrated = join_versions(per_currency, in_force, "currency_rk", "on_date").where(F.col("reduced_cource").isNull())
+    in_force = daily_rates(rates, days).withColumn("has_version", F.lit(True))
+    unrated = per_currency.join(in_force, ["on_date", "currency_rk"], "left").where(F.isnull("reduced_cource"))
     reason = F.when(F.col("has_version"), "null_rate").otherwise("no_version").alias("reason")
     return unrated.select("on_date", "currency_rk", reason, "account_count", "debet_amount", "credit_amount")
 

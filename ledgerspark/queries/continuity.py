@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.jobs import repairs
+from ledgerspark.operators.checks import repeated_keys
 from ledgerspark.operators.sequence import sort_rows
 from ledgerspark.plans import continuity
 from ledgerspark.queries.common import sandbox
@@ -16,7 +17,7 @@ REPORT_TABLES = (DAILY_BALANCES, ACCOUNTS, CURRENCIES)
 
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balances whose opening differs from the previous closing."""
-    return continuity.continuity_breaks(read_table(spark, data_dir, DAILY_BALANCES))
+    return continuity.continuity_breaks(continuity.in_order(read_table(spark, data_dir, DAILY_BALANCES)))
 
 
 def corrected_opening_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,14 @@ def balance_turnover_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(BALANCE_TURNOVER_MART)
 
 
+def balance_mart_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account-days that occur more than once in the rebuilt mart, from repeated rows or overlapping versions."""
+    return repeated_keys(balance_turnover_mart(spark, data_dir), BALANCE_TURNOVER_MART.key)
+
+
 def department_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected openings and closings per day, department and currency."""
-    return continuity.department_totals(continuity.corrected_openings(*read_tables(spark, data_dir, *REPORT_TABLES)))
+    return continuity.department_totals(*read_tables(spark, data_dir, *REPORT_TABLES))
 
 
 def balance_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.jobs import repairs
+from ledgerspark.operators.dedup import surplus_rows
 from ledgerspark.plans import dimensions
 from ledgerspark.queries.common import sandbox
 from ledgerspark.sources.parquet import read_table
@@ -36,6 +37,11 @@ def client_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CLIENTS)
 
 
+def client_cleanup_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client rows that the clean-up would delete, so that those which differ from the survivor can be checked."""
+    return surplus_rows(read_table(spark, data_dir, CLIENTS), CLIENTS.key)
+
+
 def client_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client validity periods recomputed so that each version ends the day before the next begins."""
     return dimensions.rebuilt_client_periods(read_table(spark, data_dir, CLIENTS))

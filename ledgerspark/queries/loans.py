@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions.dates import Period
 from ledgerspark.jobs import repairs
+from ledgerspark.operators.sequence import sort_rows
 from ledgerspark.plans import loan_checks, loans
 from ledgerspark.queries.common import MONTH, QUARTER, sandbox
 from ledgerspark.sources.parquet import read_table, read_tables
@@ -38,6 +39,11 @@ def loan_holiday_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LOAN_HOLIDAY_MART)
 
 
+def loan_mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verify the rebuilt mart: its start dates in order, with their rows and those that found no product name."""
+    return sort_rows(loan_checks.mart_coverage(loan_holiday_mart(spark, data_dir)), "effective_from_date")
+
+
 def loan_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the loan sources and the validity dates that occur in them."""
     return loan_checks.date_profile(*read_tables(spark, data_dir, *LOAN_TABLES))

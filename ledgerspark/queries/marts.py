@@ -26,6 +26,11 @@ def seed_opening_balances(spark: SparkSession, data_dir: str, day: date = MONTH.
     return warehouse.read(BALANCE_MART)
 
 
+def unconverted_opening_balances(spark: SparkSession, data_dir: str, day: date = MONTH.eve) -> DataFrame:
+    """Foreign-currency balances that seed the mart at rate 1, because their account is not in force on that day."""
+    return balances.unconverted_openings(*read_tables(spark, data_dir, SNAPSHOTS, ACCOUNTS, RATES), day)
+
+
 def account_turnover_mart(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Store each account's daily credits and debits in both currencies, for a period or for all days with postings."""
     warehouse = sandbox(spark, data_dir, POSTINGS, ACCOUNTS, RATES)
@@ -104,6 +109,11 @@ def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period =
     return balances.negative_spells(_balance_spans(spark, data_dir, period))
 
 
+def dropped_balances(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """The balances that leave the mart without a posting, because their account ends or loses its type."""
+    return balances.dropped_balances(_balance_spans(spark, data_dir, period), period)
+
+
 def currency_position_daily(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The bank's assets, liabilities and net position per day and currency."""
     return balances.currency_positions(_balance_spans(spark, data_dir, period, "currency_rk"))

@@ -50,6 +50,14 @@ def form_101_export(spark: SparkSession, data_dir: str, reporting_date: date = R
     return read_report_file(spark, _export_file(warehouse), FORM_101)
 
 
+def form_101_round_trip(spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> DataFrame:
+    """Export the trial balance and import that CSV file into the report's copy, as an accountant's edit would be."""
+    warehouse = _reported(spark, data_dir, reporting_date)
+    reporting.export_form_101(warehouse, _export_file(warehouse))
+    loading.load_file(warehouse, FORM_101_FEED, _export_file(warehouse))
+    return warehouse.read(FORM_101_COPY)
+
+
 def month_end_close(spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> DataFrame:
     """Go from the delivered files to the exported trial balance, and return the stored report."""
     warehouse = sandbox(spark, data_dir, *DETAIL_TABLES)

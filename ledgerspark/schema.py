@@ -61,6 +61,11 @@ class Table:
         """The name under which writes to this table appear in the run log."""
         return f"{self.layer}.{self.name}".upper()
 
+    @property
+    def has_enforced_key(self) -> bool:
+        """Whether the source system guarantees the key. Where its columns may be null, the key is only intended."""
+        return bool(self.key) and all(field.required for field in self.fields if field.name in self.key)
+
     def clone(self, name: str) -> Table:
         """Describe another table with the same columns, but without key or partitions."""
         return replace(self, name=name, key=(), day_column=None)

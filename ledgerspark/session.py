@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # Split a settlement account's partition in a join even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM doesn't compile longer methods, so for those, Spark's separate operators are the faster choice.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates the time spent building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,6 +23,8 @@ def read_deliveries(
 ) -> DataFrame:
     """Read `<location>/<delivery number>/<feed name>.csv` files, or a Parquet table of records that were landed."""
     storage = Storage(spark, location)
+    if not storage.exists(location):
+        raise FileNotFoundError(location)
     entries = storage.names(location)
     folders = [name for name in entries if name.isdecimal()]
     if entries and not folders:

@@ -61,7 +61,10 @@ class RunLog:
 
     @contextmanager
     def run(self, process_name: str, **details: object) -> Iterator[Run]:
-        """Log the enclosed work. Errors are recorded and raised again; an interrupted run stays 'STARTED'."""
+        """Log the enclosed work. An error is recorded and raised again; an interrupted run stays 'STARTED'.
+
+        A job that wants to carry on after a failure sets the run's `error_message` instead of raising.
+        """
         run = Run(self._next_id(), process_name, _utc_now(), details=details)
         self._store(run)
         try:
@@ -70,7 +73,7 @@ class RunLog:
             run.rows_loaded, run.error_message = 0, str(error) or type(error).__name__
             self._finish(run, ERROR)
             raise
-        self._finish(run, SUCCESS)
+        self._finish(run, ERROR if run.error_message else SUCCESS)
 
     def skip(self, process_name: str, **details: object) -> None:
         """Record that a step was left out on purpose."""

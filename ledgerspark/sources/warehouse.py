@@ -8,7 +8,7 @@ make up the table. Until that file exists readers see the old rows. A table has
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
@@ -74,6 +74,12 @@ class Warehouse:
             adopted = adopted.where(~on_days(table.day_column, hidden))
         return rows.unionByName(adopted)
 
+    def register_views(self, tables: Iterable[Table]) -> None:
+        """Make the tables, as they stand now, and the run log available to `spark.sql`."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+        self.log.runs().createOrReplaceTempView("etl_log")
+
     def filled_days(self, table: Table) -> set[date]:
         """The days that `replace_days` has written, including those that turned out to have no rows."""
         return {date.fromisoformat(day) for day in self._contents(table).replaced_days}

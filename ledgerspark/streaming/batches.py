@@ -7,8 +7,8 @@ Spark's state store but merged into their warehouse table, of which a batch rewr
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +20,15 @@ from ledgerspark.sources.warehouse import Progress, Warehouse
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Where Parquet files arrive and how they are batched. By default a stream ends when it has caught up."""
+    """Where Parquet files arrive and how they are batched. Without an `interval`, a stream ends once it catches up."""
 
     location: str
     files_per_batch: int | None = None
-    trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    interval: str | None = None
+
+    @property
+    def trigger(self) -> dict[str, object]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         storage = Storage(spark, self.location)

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.functions.dates import day_literal
 from ledgerspark.operators.dedup import keep_last
 from ledgerspark.operators.merge import delete_matching, keep_matching, union_all
 from ledgerspark.operators.sequence import position
-from ledgerspark.plans.continuity import ROW_ORDER, continuity_breaks
+from ledgerspark.operators.skew import find_hot_keys
+from ledgerspark.plans.continuity import ROW_ORDER, continuity_breaks, in_order
 from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
@@ -33,11 +35,12 @@ def keep_breaks_current(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQu
         with Scratch(warehouse.spark) as scratch:
             first_days = scratch.save(batch.rows.groupBy("account_rk").agg(F.min("effective_date").alias("day")))
             accounts, settled = first_days.select("account_rk"), _dated_before(first_days)
-            history = keep_matching(warehouse.read(ARRIVED_BALANCES), accounts)
+            history, stored = warehouse.read(ARRIVED_BALANCES), warehouse.read(CURRENT_BREAKS)
+            hot = find_hot_keys(history.where(~settled), "account_rk")
             neighbours = keep_last(history.where(settled), ["account_rk"], position(ROW_ORDER))
-            found = continuity_breaks(neighbours.unionByName(history.where(~settled)), scratch)
-            stored = warehouse.read(CURRENT_BREAKS)
-            standing = [stored.where(settled), delete_matching(stored.where(~settled), accounts)]
+            to_check = scratch.save(keep_matching(neighbours.unionByName(history.where(~settled)), accounts, hot))
+            found = continuity_breaks(in_order(to_check, scratch))
+            standing = [stored.where(settled), delete_matching(stored.where(~settled), accounts, hot)]
             return warehouse.replace(CURRENT_BREAKS, union_all([*standing, found]))
 
     return start_stream(warehouse, "continuity", arrivals.read(warehouse.spark, DAILY_BALANCES), arrivals, apply)
@@ -47,4 +50,4 @@ def _dated_before(first_days: DataFrame) -> Column:
     """Whether a row sorts before all of the batch's rows. Rows without a date sort last, so they never do."""
     (earliest,) = first_days.select(F.min("day")).first()
     dated = F.col("effective_date").isNotNull()
-    return dated if earliest is None else dated & (F.col("effective_date") < earliest)
+    return dated if earliest is None else dated & (F.col("effective_date") < day_literal(earliest))

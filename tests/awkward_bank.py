@@ -28,6 +28,7 @@ ROW_COUNTS = {
     tables.PRODUCTS: 40,
 }
 EDGE_DAYS = [date(2017, 12, 31), date(2018, 1, 1), date(2018, 1, 31), date(2018, 2, 1), date(2018, 3, 11)]
+MISTYPED_DAYS = [date(218, 1, 5), date(1582, 10, 10), date(8102, 1, 5)]
 CHOICES = {
     "account_number": ["10101810", "10101840", "10202810", "20202810", "00123456", "123", "TMP-1", "NULL", '1;"2 ', ""],
     "char_type": ["А", "А", "А", "П", "П", "П", "A", "п", " "],
@@ -93,6 +94,8 @@ def _value(random: Random, field: Field) -> object:
 def _day(random: Random, name: str) -> date:
     if name in ("on_date", "from_date"):
         return random.choice(EDGE_DAYS[:2])
+    if name == "oper_date" and random.random() < 0.01:
+        return random.choice(MISTYPED_DAYS)
     is_end = name.endswith(("end_date", "to_date", "finish_date"))
     if is_end and random.random() < 0.3:
         return random.choice([date(2018, 3, 31), date(2999, 12, 31), date.max])
@@ -132,7 +135,7 @@ def _spell(random: Random, feed: Feed, value: object) -> str:
         text = random.choice(["", "NaN", "NULL"])
     elif isinstance(value, date):
         width = random.choice([1, 2])
-        text = feed.date_form.replace("year", str(value.year)).replace("month", f"{value.month:0{width}}")
+        text = feed.date_form.replace("year", f"{value.year:04}").replace("month", f"{value.month:0{width}}")
         text = text.replace("day", f"{value.day:0{width}}")
     elif isinstance(value, Decimal):
         text = format(value, random.choice(["f", ".10f", "E"]))

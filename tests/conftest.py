@@ -7,17 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerspark.operators.skew import MIN_ROWS_SETTING
 from ledgerspark.session import build_session
 from ledgerspark.sources.warehouse import Warehouse
 from tests.awkward_bank import awkward_bank
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # A zone with clock changes shows up any dependence on the session's time zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    local = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    session = build_session("local[*]", {**local, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -28,6 +29,20 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def small_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Take the paths for hot keys on tables of a few hundred rows."""
+    with settings(spark, {MIN_ROWS_SETTING: 10}):
+        yield
+
+
+@pytest.fixture
+def plain_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Join as on tables too large to broadcast, and leave partitions as they come."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerspark.queries.sql import read_sql
 from ledgerspark.schema import MONEY, RATE, Table
+from ledgerspark.sources.parquet import table_location
+from ledgerspark.sources.storage import Storage
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import FEED_RECORDS, SOURCE_TABLES
 
 INPUT_TABLES = (*SOURCE_TABLES, FEED_RECORDS)
@@ -100,3 +108,49 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def stopping_after(commits: int) -> Iterator[None]:
+    """Let some table versions and log entries be stored, and then nothing more, not even the error."""
+    write_line, allowed = Storage.write_line, iter(range(commits))
+
+    def limited(storage: Storage, *arguments: str) -> None:
+        if next(allowed, None) is None:
+            raise Stop("stopped on purpose")
+        write_line(storage, *arguments)
+
+    with patch.object(Storage, "write_line", limited):
+        yield
+
+
+def run_with_stops(job: Callable[[], object]) -> int:
+    """Stop a job after one commit, start it again and stop it after two, and so on. Return how often it stopped."""
+    for stops in count():
+        try:
+            with stopping_after(stops + 1):
+                job()
+            return stops
+        except (Stop, StreamingQueryException) as error:
+            assert "stopped on purpose" in str(error)
+
+
+def adopt_tables(warehouse: Warehouse, data_dir: str | Path, tables: Iterable[Table] = SOURCE_TABLES) -> None:
+    for table in tables:
+        warehouse.create(table, adopt=table_location(str(data_dir), table))
+
+
+def assert_matches(result: DataFrame, data_dir: str | Path, statement_name: str) -> None:
+    """Compare a result with that of one of the library's DuckDB statements."""
+    columns, rows = run_sql(data_dir, read_sql(statement_name))
+    assert result.columns == columns
+    assert_rows(result, rows)
+
+
+def largest_partition(rows: DataFrame) -> int:
+    placed = rows.select(F.spark_partition_id().alias("partition"), "*").collect()
+    return max(Counter(row.partition for row in placed).values())
