@@ -18,7 +18,7 @@ from ledgerspark.functions.dates import Period
 from ledgerspark.jobs import daily_marts, extract, loading, repairs, reporting, scoring
 from ledgerspark.queries.catalog import QUERIES
 from ledgerspark.session import build_session
-from ledgerspark.sources.deliveries import read_deliveries
+from ledgerspark.sources.deliveries import Deliveries, open_deliveries
 from ledgerspark.sources.feeds import DETAIL_LAYER, FEEDS
 from ledgerspark.sources.jdbc import Database
 from ledgerspark.sources.parquet import table_location
@@ -26,6 +26,7 @@ from ledgerspark.sources.storage import Storage
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import continuity, postings, records
 from ledgerspark.streaming.batches import Arrivals
+from ledgerspark.streaming.state import STATE_TABLES
 from ledgerspark.tables import TABLES
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
@@ -66,7 +67,7 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL, in which every table is a view of its name"},
     "url": {"help": f"a JDBC URL; the login comes from {' and '.join(LOGIN_VARIABLES.values())}"},
     "--adopt": {"help": "a folder of <table>.parquet files to start from, without copying them"},
-    "--since": {"type": int, "default": 0, "help": "the first delivery number to look at"},
+    "--only": {"type": int, "nargs": "+", "help": "the delivery numbers to look at"},
     "--closed-at": {"type": datetime.fromisoformat, "required": True, "help": "when the marts were filled"},
     "--carry-over": {"action": "store_true", "help": "open with the stored balances instead of a snapshot"},
     "--source": {"help": "the table's name in the database, if it is not <layer>.<table>"},
@@ -92,8 +93,8 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
-def _deliveries(args: Namespace) -> DataFrame:
-    return read_deliveries(build_session(), args.deliveries, first_delivery=args.since)
+def _deliveries(args: Namespace) -> Deliveries:
+    return open_deliveries(build_session(), args.deliveries)
 
 
 def _period(args: Namespace) -> Period:
@@ -113,7 +114,7 @@ def create(args: Namespace) -> None:
         warehouse.create(table, location if location and Storage(warehouse.spark, location).exists(location) else None)
 
 
-@command("load", "warehouse", "layer", "deliveries", "--since")
+@command("load", "warehouse", "layer", "deliveries")
 def load(args: Namespace) -> list[int]:
     """Load a layer's feeds from the deliveries that are not finished yet."""
     if args.layer == "loans":
@@ -127,10 +128,10 @@ def load_file(args: Namespace) -> None:
     loading.load_file(_warehouse(args), FEEDS_BY_NAME[args.feed], args.file)
 
 
-@command("quarantine", "warehouse", "deliveries", "--since")
+@command("quarantine", "warehouse", "deliveries", "--only")
 def quarantine(args: Namespace) -> None:
     """Validate the deliveries and store their bad records in the table bad_records."""
-    loading.quarantine_bad_records(_warehouse(args), _deliveries(args), FEEDS)
+    loading.quarantine_bad_records(_warehouse(args), _deliveries(args), FEEDS, args.only)
 
 
 @command("extract", "warehouse", "table", "url", "--source", "--columns")
@@ -186,7 +187,7 @@ def export(args: Namespace) -> None:
     reporting.export_form_101(_warehouse(args), args.file)
 
 
-@command("close-month", "warehouse", "deliveries", "reporting_date", "file", "--since", "--carry-over")
+@command("close-month", "warehouse", "deliveries", "reporting_date", "file", "--carry-over")
 def close_month(args: Namespace) -> list[int]:
     """Load the ledger, fill the daily marts, and store and export the trial balance."""
     warehouse, delivered = _warehouse(args), _deliveries(args)
@@ -199,7 +200,7 @@ def repair(args: Namespace) -> None:
     REPAIRS[args.target](_warehouse(args))
 
 
-@command("restore-loans", "warehouse", "deliveries", "--since")
+@command("restore-loans", "warehouse", "deliveries")
 def restore_loans(args: Namespace) -> list[int]:
     """Diagnose, clean and reload the loan sources, and rebuild the loan holiday mart."""
     return repairs.restore_loan_holiday_mart(_warehouse(args), _deliveries(args))
@@ -239,7 +240,7 @@ def history(args: Namespace) -> DataFrame:
 def unused(args: Namespace) -> None:
     """Print the folders that no table uses any more."""
     warehouse = _warehouse(args)
-    for table in TABLES.values():
+    for table in (*TABLES.values(), *STATE_TABLES):
         for folder in warehouse.unused_folders(table):
             print(folder)
 

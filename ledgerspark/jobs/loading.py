@@ -6,18 +6,20 @@ what is left. A stop between a table's change and its log entry repeats that one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.checks import require_key
-from ledgerspark.operators.merge import SUPPLIED
+from ledgerspark.operators.merge import SUPPLIED, union_all
 from ledgerspark.plans.records import bad_records, deduplicate, file_summaries, is_good, parse_records
-from ledgerspark.sources.deliveries import read_delivered_file
+from ledgerspark.sources.deliveries import Deliveries, read_delivered_file
 from ledgerspark.sources.feeds import Feed, LoadMode
 from ledgerspark.sources.run_log import ERROR, SKIPPED, SUCCESS, Run
 from ledgerspark.sources.scratch import Scratch
@@ -58,7 +60,7 @@ class StagedFeed:
 
 
 def load_deliveries(
-    warehouse: Warehouse, records: DataFrame, feeds: Sequence[Feed], on_start: StepListener | None = None
+    warehouse: Warehouse, deliveries: Deliveries, feeds: Sequence[Feed], on_start: StepListener | None = None
 ) -> list[int]:
     """Load each delivery's feeds in order, oldest delivery first, and return the deliveries that failed.
 
@@ -66,17 +68,12 @@ def load_deliveries(
     A refusal is final, so a corrected file comes with a new delivery. Any other error ends the whole run, so that no
     later file overtakes the one that a rerun will try again. `on_start` is told of each step once it is logged.
     """
-    deliveries = sorted(number for (number,) in records.select("delivery_no").distinct().collect())
-    outcomes = {(step.delivery_no, step.feed): step.status for step in finished_steps(warehouse, feeds).collect()}
-    pending = [number for number in deliveries if any((number, feed.name) not in outcomes for feed in feeds)]
-    for start in range(0, len(pending), DELIVERIES_PER_PASS):
-        _load_pending(warehouse, records, feeds, pending[start : start + DELIVERIES_PER_PASS], outcomes, on_start)
-    return [number for number in deliveries if any(outcomes[number, feed.name] == ERROR for feed in feeds)]
+    return _load(warehouse, deliveries, deliveries.numbers(), feeds, on_start)
 
 
-def load_feed(warehouse: Warehouse, records: DataFrame, feed: Feed) -> list[int]:
+def load_feed(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> list[int]:
     """Load every file of one feed, oldest first, and return the numbers of those that were refused."""
-    return load_deliveries(warehouse, records.where(F.col("feed") == feed.name), [feed])
+    return _load(warehouse, deliveries, deliveries.numbers(feed), [feed], None)
 
 
 def load_file(warehouse: Warehouse, feed: Feed, file: str) -> None:
@@ -94,8 +91,7 @@ def load_file(warehouse: Warehouse, feed: Feed, file: str) -> None:
 
 def finished_steps(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """One row per finished step, from the run log: its status, the rows loaded and the table's size after it."""
-    runs = warehouse.log.runs().where(F.col("process_name").isin([feed.table.process_name for feed in feeds]))
-    steps = runs.selectExpr(
+    steps = warehouse.log.runs(*(feed.table.process_name for feed in feeds)).selectExpr(
         "int(details.delivery_no) as delivery_no",
         "details.feed as feed",
         "status",
@@ -106,35 +102,52 @@ def finished_steps(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     return steps.where(F.col("table_rows").isNotNull())
 
 
-def quarantine_bad_records(warehouse: Warehouse, records: DataFrame, feeds: Sequence[Feed]) -> None:
-    """Keep the bytes and the reason of every bad record, once, for the sender to look into."""
+def quarantine_bad_records(
+    warehouse: Warehouse, deliveries: Deliveries, feeds: Sequence[Feed], numbers: Sequence[int] | None = None
+) -> None:
+    """Keep the bytes and the reason of the bad records in some or all deliveries, in place of earlier findings."""
+    numbers = numbers or deliveries.numbers()
     with warehouse.log.run(QUARANTINE.process_name) as run:
-        run.rows_loaded = warehouse.upsert(QUARANTINE, bad_records(records, feeds))
+        checked_now = F.col("feed").isin([feed.name for feed in feeds]) & F.col("delivery_no").isin(list(numbers))
+        others = warehouse.read(QUARANTINE).where(~checked_now)
+        found = (bad_records(deliveries.records(feed, numbers), feed) for feed in feeds)
+        run.rows_loaded = warehouse.replace(QUARANTINE, union_all([others, *found]))
 
 
-def _load_pending(
+def _load(
     warehouse: Warehouse,
-    records: DataFrame,
+    deliveries: Deliveries,
+    numbers: Sequence[int],
     feeds: Sequence[Feed],
-    deliveries: list[int],
-    outcomes: dict[tuple[int, str], str],
     on_start: StepListener | None,
-) -> None:
-    """Run the steps that `outcomes` lacks, and add theirs. Feeds are validated side by side, but stored in order."""
-    with Scratch(warehouse.spark) as scratch, ThreadPoolExecutor(len(feeds)) as pool:
-        waiting = records.where(F.col("delivery_no").isin(deliveries))
-        in_thread = inheritable_thread_target(warehouse.spark)
-        loaders = [
-            _FeedLoader(warehouse, feed, pool.submit(in_thread(StagedFeed.prepare), waiting, feed, scratch))
-            for feed in feeds
-        ]
-        for number in deliveries:
-            stopped = False
-            for loader in loaders:
+) -> list[int]:
+    for feed in feeds:
+        warehouse.create(feed.table)
+    outcomes = {(step.delivery_no, step.feed): step.status for step in finished_steps(warehouse, feeds).collect()}
+    pending = [number for number in numbers if any((number, feed.name) not in outcomes for feed in feeds)]
+    for start in range(0, len(pending), DELIVERIES_PER_PASS):
+        this_pass = pending[start : start + DELIVERIES_PER_PASS]
+        with _loaders(warehouse, deliveries, this_pass, feeds) as loaders:
+            for number, (place, loader) in product(this_pass, enumerate(loaders)):
                 step = (number, loader.feed.name)
                 if step not in outcomes:
+                    stopped = any(outcomes[number, earlier.name] != SUCCESS for earlier in feeds[:place])
                     outcomes[step] = loader.skip(number) if stopped else loader.load(number, on_start)
-                stopped = stopped or outcomes[step] != SUCCESS
+    return [number for number in numbers if any(outcomes[number, feed.name] == ERROR for feed in feeds)]
+
+
+@contextmanager
+def _loaders(
+    warehouse: Warehouse, deliveries: Deliveries, numbers: Sequence[int], feeds: Sequence[Feed]
+) -> Iterator[list[_FeedLoader]]:
+    """Start validating all feeds side by side; only the changes to the tables have to keep their order."""
+    with Scratch(warehouse.spark) as scratch, ThreadPoolExecutor(len(feeds)) as pool:
+
+        def stage(feed: Feed) -> StagedFeed:
+            return StagedFeed.prepare(deliveries.records(feed, numbers), feed, scratch)
+
+        in_this_job_group = inheritable_thread_target(warehouse.spark)
+        yield [_FeedLoader(warehouse, feed, pool.submit(in_this_job_group(stage), feed)) for feed in feeds]
 
 
 class _FeedLoader:
@@ -145,7 +158,6 @@ class _FeedLoader:
         self._warehouse = warehouse
         self._staging = staging
         self._known_rows: int | None = None
-        warehouse.create(feed.table)
 
     def skip(self, delivery_no: int) -> str:
         details = {"feed": self.feed.name, "delivery_no": delivery_no, "table_rows": self._table_rows()}

@@ -8,6 +8,7 @@ from ledgerspark.jobs.loading import load_deliveries
 from ledgerspark.operators.checks import distinct_days, has_null, repeated_keys, require_key
 from ledgerspark.operators.dedup import keep_any
 from ledgerspark.plans import continuity, loan_checks, loans
+from ledgerspark.sources.deliveries import Deliveries
 from ledgerspark.sources.feeds import LOAN_LAYER
 from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
@@ -45,10 +46,10 @@ def clean_deals(warehouse: Warehouse) -> None:
         run.rows_loaded = warehouse.replace(DEALS, survivors, verify=lambda written: require_key(written, DEALS.key))
 
 
-def load_loan_layer(warehouse: Warehouse, records: DataFrame) -> list[int]:
+def load_loan_layer(warehouse: Warehouse, deliveries: Deliveries) -> list[int]:
     """Clean the deals, which the upsert relies on, and load deals and products. Return the deliveries that failed."""
     clean_deals(warehouse)
-    return load_deliveries(warehouse, records, LOAN_LAYER)
+    return load_deliveries(warehouse, deliveries, LOAN_LAYER)
 
 
 def diagnose_loan_sources(warehouse: Warehouse) -> None:
@@ -62,14 +63,14 @@ def rebuild_loan_holiday_mart(warehouse: Warehouse) -> None:
         run.rows_loaded = warehouse.replace(LOAN_HOLIDAY_MART, loans.loan_holiday_info(*_loan_sources(warehouse)))
 
 
-def restore_loan_holiday_mart(warehouse: Warehouse, records: DataFrame) -> list[int]:
+def restore_loan_holiday_mart(warehouse: Warehouse, deliveries: Deliveries) -> list[int]:
     """Diagnose, clean and reload the sources, rebuild the mart and log its size and start dates.
 
     Returns the deliveries that failed. Every stage can be repeated, so a rerun completes a stopped restore.
     """
     with warehouse.log.run(f"RESTORE {LOAN_HOLIDAY_MART.process_name}") as run:
         diagnose_loan_sources(warehouse)
-        failed = load_loan_layer(warehouse, records)
+        failed = load_loan_layer(warehouse, deliveries)
         rebuild_loan_holiday_mart(warehouse)
         mart = warehouse.read(LOAN_HOLIDAY_MART)
         run.rows_loaded = mart.count()

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from ledgerspark.functions.dates import Period
 from ledgerspark.jobs.daily_marts import fill_period, seed_balances
 from ledgerspark.jobs.loading import load_deliveries
 from ledgerspark.plans.trial_balance import classified_amounts, form_101
 from ledgerspark.sources.csv_files import write_report_file
+from ledgerspark.sources.deliveries import Deliveries
 from ledgerspark.sources.feeds import DETAIL_LAYER
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import ACCOUNTS, BALANCE_MART, CHART, FORM_101, TURNOVER_MART
@@ -39,7 +38,7 @@ def export_form_101(warehouse: Warehouse, file: str) -> None:
 
 
 def close_month(
-    warehouse: Warehouse, records: DataFrame, reporting_date: date, file: str, seed: bool = True
+    warehouse: Warehouse, deliveries: Deliveries, reporting_date: date, file: str, seed: bool = True
 ) -> list[int]:
     """Load the deliveries, fill both marts, store and export the report; return the deliveries that failed.
 
@@ -48,7 +47,7 @@ def close_month(
     """
     period = Period.month_before(reporting_date)
     with warehouse.log.run("MONTH-END CLOSE", period=period) as run:
-        failed = load_deliveries(warehouse, records, DETAIL_LAYER)
+        failed = load_deliveries(warehouse, deliveries, DETAIL_LAYER)
         run.details.update(failed_deliveries=failed)
         if seed:
             seed_balances(warehouse, period.eve)

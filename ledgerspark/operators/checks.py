@@ -66,7 +66,9 @@ def known_absent(rows: DataFrame, source: DataFrame, column: str) -> DataFrame:
     A null in the source might be any value, so it empties the result, and a null in `rows` is only absent from an
     empty source. Spark's own NOT IN broadcasts the source whatever its size; this anti join does not have to.
     """
-    values = source.select(column).distinct()
-    source_has_null = values.select(F.bool_or(F.col(column).isNull())).scalar()
-    decidable = source_has_null.isNull() | (~source_has_null & F.col(column).isNotNull())
-    return rows.where(decidable).join(values, column, "left_anti")
+    size, non_null = source.select(F.count("*"), F.count(column)).first()
+    if size == 0:
+        return rows
+    if non_null < size:
+        return rows.limit(0)
+    return rows.dropna(subset=column).join(source.select(column).distinct(), column, "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import Period, day_array, day_literal, each_day
 from ledgerspark.operators.dedup import keep_last
+from ledgerspark.operators.merge import union_all
 from ledgerspark.operators.skew import HotKeys, salted_join
 from ledgerspark.schema import Table
 
@@ -62,7 +63,7 @@ def timeline(rows: DataFrame, entity: str, period: Period | None = None) -> Data
     it resume, newest first. Only a version that outlasts its own successor can ever resume, so only those are kept
     in mind, and a clean history costs one sort.
     """
-    attributes = [name for name in rows.columns if name not in (entity, VALID_FROM, VALID_TO)]
+    attributes = _attributes(rows, entity)
     by_start = Window.partitionBy(entity).orderBy(VALID_FROM)
     slots = ever_valid(valid_during(rows, period) if period else rows).select(
         entity,
@@ -106,26 +107,51 @@ def merge_adjacent(rows: DataFrame, group: Sequence[str], *aggregates: Column) -
 def daily_totals(rows: DataFrame, group: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Sum `measures` per group and `on_date` over the rows that cover that day. Uncovered days have no row.
 
-    Rows are not expanded to their days. Each adds its measures when it starts and takes them back after it ends, and
-    only the net changes per group and day are shuffled and accumulated.
+    Rows are not expanded to their days; only the net changes per group and day are shuffled and accumulated.
     """
     measures = {**measures, "_covering": F.lit(1)}
-    rise = F.struct(F.col(VALID_FROM).alias("day"), *(value.alias(name) for name, value in measures.items()))
-    fall = F.struct(F.date_add(VALID_TO, 1).alias("day"), *((-value).alias(name) for name, value in measures.items()))
-    changes = (
-        rows.select(*group, F.inline(F.array(rise, fall)))
-        .groupBy(*group, "day")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
-    by_day = Window.partitionBy(*group).orderBy("day")
-    levels = changes.select(
+    by_day = Window.partitionBy(*group).orderBy(VALID_FROM)
+    levels = _net_changes(rows, group, measures).select(
         *group,
-        "day",
-        F.date_sub(F.lead("day").over(by_day), 1).alias("last_day"),
+        VALID_FROM,
+        F.date_sub(F.lead(VALID_FROM).over(by_day), 1).alias(VALID_TO),
         *(F.coalesce(F.sum(name).over(by_day), F.lit(0)).alias(name) for name in measures),
     )
     covered = levels.where(F.col("_covering") > 0)
-    return covered.select(each_day("day", "last_day").alias("on_date"), *group, *measures).drop("_covering")
+    return covered.select(each_day(VALID_FROM, VALID_TO).alias("on_date"), *group, *measures).drop("_covering")
+
+
+def mark_covered(stretches: DataFrame, cover: DataFrame, entity: str, name: str) -> DataFrame:
+    """Cut a `timeline` where its entity's rows in `cover` start or end, and flag the covered parts as `name`.
+
+    Both are read as one sequence of changes, so the covering rows may overlap and repeat at will.
+    """
+    attributes = _attributes(stretches, entity)
+    starts = stretches.select(entity, VALID_FROM, F.struct(VALID_TO, *attributes).alias("_version"))
+    events = union_all([starts, _net_changes(cover, [entity], {"_covering": F.lit(1)})])
+    by_day = Window.partitionBy(entity).orderBy(VALID_FROM)
+    states = events.select(
+        entity,
+        VALID_FROM,
+        F.last("_version", ignorenulls=True).over(by_day).alias("_version"),
+        F.lead(VALID_FROM).over(by_day).alias("_next"),
+        (F.coalesce(F.sum("_covering").over(by_day), F.lit(0)) > 0).alias(name),
+    )
+    parts = states.where(F.isnotnull("_version")).select(entity, VALID_FROM, "_version.*", name, "_next")
+    return ever_valid(parts.withColumn(VALID_TO, F.least(VALID_TO, F.date_sub("_next", 1))).drop("_next"))
+
+
+def _net_changes(rows: DataFrame, group: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Each row adds its measures on its first day and takes them back after its last; sum that per group and day."""
+    rise = F.struct(VALID_FROM, *(value.alias(name) for name, value in measures.items()))
+    day_after = F.date_add(VALID_TO, 1).alias(VALID_FROM)
+    fall = F.struct(day_after, *((-value).alias(name) for name, value in measures.items()))
+    changes = rows.select(*group, F.inline(F.array(rise, fall)))
+    return changes.groupBy(*group, VALID_FROM).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _attributes(rows: DataFrame, entity: str) -> list[str]:
+    return [name for name in rows.columns if name not in (entity, VALID_FROM, VALID_TO)]
 
 
 def per_day(rows: DataFrame, days: Sequence[date], day_column: str) -> DataFrame:

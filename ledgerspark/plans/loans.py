@@ -16,12 +16,11 @@ from ledgerspark.operators.history import (
     clip,
     daily_totals,
     in_force_at,
-    merge_adjacent,
+    mark_covered,
     timeline,
     valid_at,
     versions,
 )
-from ledgerspark.operators.merge import union_all
 from ledgerspark.schema import TOTAL
 from ledgerspark.tables import CLIENTS, DEALS, HOLIDAYS, LOAN_HOLIDAY_MART, PRODUCTS
 
@@ -87,18 +86,13 @@ def holiday_overruns(holidays: DataFrame) -> DataFrame:
 def daily_exposure(deals: DataFrame, holidays: DataFrame, period: Period) -> DataFrame:
     """The number and sum of deals per day and product, and of those on holiday. No deal is expanded to its days."""
     book = timeline(deal_versions(deals, "product_rk", "deal_sum"), "deal_rk", period)
-    stated = clip(holiday_spans(holidays), period.first, period.last)
-    longest = stated.groupBy("deal_rk", VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO))
-    pauses = merge_adjacent(longest, ["deal_rk"]).toDF("deal_rk", "paused_from", "paused_to")
-    paused = clip(book.join(pauses, "deal_rk"), F.col("paused_from"), F.col("paused_to"))
-    span = ["product_rk", VALID_FROM, VALID_TO]
-    spans = union_all(
-        [
-            book.selectExpr(*span, "1 as deal_count", "deal_sum"),
-            paused.selectExpr(*span, "1 as holiday_count", "deal_sum as holiday_sum"),
-        ]
-    )
-    measures = {name: F.col(name) for name in ("deal_count", "deal_sum", "holiday_count", "holiday_sum")}
+    spans = mark_covered(book, clip(holiday_spans(holidays), period.first, period.last), "deal_rk", "paused")
+    measures = {
+        "deal_count": F.lit(1),
+        "deal_sum": F.col("deal_sum"),
+        "holiday_count": F.col("paused").cast("int"),
+        "holiday_sum": F.when(F.col("paused"), F.col("deal_sum")),
+    }
     totals = daily_totals(spans, ["product_rk"], measures)
     return totals.withColumns({name: F.col(name).cast(TOTAL) for name in ("deal_sum", "holiday_sum")})
 

@@ -107,9 +107,9 @@ def is_bad() -> Column:
     return F.col("reason") != BLANK
 
 
-def bad_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The feeds' bad records as they were delivered, with their reason."""
-    return union_all(parse_records(records, feed).where(is_bad()).select(*QUARANTINE.columns) for feed in feeds)
+def bad_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's bad records as they were delivered, with their reason."""
+    return parse_records(records, feed).where(is_bad()).select(*QUARANTINE.columns)
 
 
 def deduplicate(parsed: DataFrame, feed: Feed) -> DataFrame:

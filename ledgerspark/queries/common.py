@@ -1,4 +1,4 @@
-"""Default dates and the sandbox warehouse."""
+"""Default dates, the sandbox warehouse and the deliveries."""
 
 from __future__ import annotations
 
@@ -8,18 +8,25 @@ from pyspark.sql import SparkSession
 
 from ledgerspark.functions.dates import Period
 from ledgerspark.schema import Table
+from ledgerspark.sources.deliveries import Deliveries, open_deliveries
 from ledgerspark.sources.parquet import table_location
 from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.tables import FEED_RECORDS
 
 REPORTING_DATE = date(2018, 2, 1)
 MONTH = Period.month_before(REPORTING_DATE)
 QUARTER = Period(date(2018, 1, 1), date(2018, 3, 31))
 
 
-def sandbox(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A new warehouse whose tables start out as those in `data_dir`, without copying them."""
-    warehouse = Warehouse(spark, Scratch(spark).folder)
+def sandbox(spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None) -> Warehouse:
+    """A warehouse whose tables start out as those in `data_dir`, uncopied. It is only kept if `root` is given."""
+    warehouse = Warehouse(spark, root or Scratch(spark).folder)
     for table in tables:
         warehouse.create(table, adopt=table_location(data_dir, table))
     return warehouse
+
+
+def delivered(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> Deliveries:
+    """The CSV files in `deliveries_dir`, or else those that were landed in `data_dir` as `feed_records`."""
+    return open_deliveries(spark, deliveries_dir or table_location(data_dir, FEED_RECORDS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.jobs import loading, repairs
 from ledgerspark.operators.checks import row_counts
 from ledgerspark.plans.records import delivery_summary, upsert_changes
-from ledgerspark.queries.common import sandbox
+from ledgerspark.queries.common import delivered, sandbox
 from ledgerspark.sources import feeds
 from ledgerspark.sources.parquet import read_table
 from ledgerspark.sources.run_log import SUCCESS
@@ -23,7 +23,7 @@ DETAIL_TABLES = tuple(feed.table for feed in feeds.DETAIL_LAYER)
 
 def _loaded(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = sandbox(spark, data_dir, feed.table)
-    loading.load_feed(warehouse, read_table(spark, data_dir, FEED_RECORDS), feed)
+    loading.load_feed(warehouse, delivered(spark, data_dir), feed)
     return warehouse.read(feed.table).select(*feed.columns)
 
 
@@ -66,21 +66,25 @@ def load_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal versions after the stored ones were given a unique key and the delivered ones were upserted."""
     warehouse = sandbox(spark, data_dir, DEALS)
     repairs.clean_deals(warehouse)
-    loading.load_feed(warehouse, read_table(spark, data_dir, FEED_RECORDS), feeds.DEAL_FEED)
+    loading.load_feed(warehouse, delivered(spark, data_dir), feeds.DEAL_FEED)
     return warehouse.read(DEALS).select(*feeds.DEAL_FEED.columns)
 
 
-def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_detail_layer(
+    spark: SparkSession, data_dir: str, deliveries_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the six ledger feeds of every delivery, and return the outcome of each step."""
-    warehouse = sandbox(spark, data_dir, *DETAIL_TABLES)
-    loading.load_deliveries(warehouse, read_table(spark, data_dir, FEED_RECORDS), feeds.DETAIL_LAYER)
+    warehouse = sandbox(spark, data_dir, *DETAIL_TABLES, root=warehouse_dir)
+    loading.load_deliveries(warehouse, delivered(spark, data_dir, deliveries_dir), feeds.DETAIL_LAYER)
     return loading.finished_steps(warehouse, feeds.DETAIL_LAYER)
 
 
-def load_loan_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_loan_layer(
+    spark: SparkSession, data_dir: str, deliveries_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the deals and products of every delivery, and return the outcome of each step."""
-    warehouse = sandbox(spark, data_dir, DEALS, PRODUCTS)
-    repairs.load_loan_layer(warehouse, read_table(spark, data_dir, FEED_RECORDS))
+    warehouse = sandbox(spark, data_dir, DEALS, PRODUCTS, root=warehouse_dir)
+    repairs.load_loan_layer(warehouse, delivered(spark, data_dir, deliveries_dir))
     return loading.finished_steps(warehouse, feeds.LOAN_LAYER)
 
 
@@ -95,12 +99,12 @@ def load_detail_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         if feed is feeds.POSTING_FEED:
             raise _DrillStop
 
-    records = read_table(spark, data_dir, FEED_RECORDS)
+    deliveries = delivered(spark, data_dir)
     stopped = sandbox(spark, data_dir, *DETAIL_TABLES)
     with suppress(_DrillStop):
-        loading.load_deliveries(stopped, records, feeds.DETAIL_LAYER, on_start=stop_at_postings)
+        loading.load_deliveries(stopped, deliveries, feeds.DETAIL_LAYER, on_start=stop_at_postings)
     resumed = Warehouse(spark, stopped.root)
-    loading.load_deliveries(resumed, records, feeds.DETAIL_LAYER)
+    loading.load_deliveries(resumed, deliveries, feeds.DETAIL_LAYER)
 
     successes = loading.finished_steps(resumed, feeds.DETAIL_LAYER).where(F.col("status") == SUCCESS)
     loads = successes.groupBy("feed").agg(F.count("*").alias("files_loaded"), F.sum("rows_loaded").alias("rows_loaded"))
@@ -111,14 +115,14 @@ def load_detail_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the balance files, and list the runs that this leaves in the log, newest first."""
     warehouse = sandbox(spark, data_dir, SNAPSHOTS)
-    loading.load_feed(warehouse, read_table(spark, data_dir, FEED_RECORDS), feeds.SNAPSHOT_FEED)
+    loading.load_feed(warehouse, delivered(spark, data_dir), feeds.SNAPSHOT_FEED)
     return warehouse.log.history(SNAPSHOTS.process_name).drop("details")
 
 
 def feed_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the records of all feeds, quarantine the bad ones and list them with their reason."""
     warehouse = sandbox(spark, data_dir)
-    loading.quarantine_bad_records(warehouse, read_table(spark, data_dir, FEED_RECORDS), feeds.FEEDS)
+    loading.quarantine_bad_records(warehouse, delivered(spark, data_dir), feeds.FEEDS)
     return warehouse.read(QUARANTINE).select("line_id", "feed", "delivery_no", "reason")
 
 
@@ -130,6 +134,6 @@ def feed_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of the account versions that each accepted file inserts, and of the columns that it changes."""
-    staged = loading.StagedFeed.prepare(read_table(spark, data_dir, FEED_RECORDS), feeds.ACCOUNT_FEED, Scratch(spark))
-    delivered = staged.good_records(*staged.accepted())
-    return upsert_changes(read_table(spark, data_dir, ACCOUNTS), delivered, feeds.ACCOUNT_FEED)
+    feed = feeds.ACCOUNT_FEED
+    staged = loading.StagedFeed.prepare(delivered(spark, data_dir).records(feed), feed, Scratch(spark))
+    return upsert_changes(read_table(spark, data_dir, ACCOUNTS), staged.good_records(*staged.accepted()), feed)

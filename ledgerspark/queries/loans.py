@@ -10,9 +10,9 @@ from ledgerspark.functions.dates import Period
 from ledgerspark.jobs import repairs
 from ledgerspark.operators.sequence import sort_rows
 from ledgerspark.plans import loan_checks, loans
-from ledgerspark.queries.common import MONTH, QUARTER, sandbox
+from ledgerspark.queries.common import MONTH, QUARTER, delivered, sandbox
 from ledgerspark.sources.parquet import read_table, read_tables
-from ledgerspark.tables import CLIENTS, DEALS, FEED_RECORDS, HOLIDAYS, LOAN_HOLIDAY_MART, PRODUCTS
+from ledgerspark.tables import CLIENTS, DEALS, HOLIDAYS, LOAN_HOLIDAY_MART, PRODUCTS
 
 LOAN_TABLES = (DEALS, HOLIDAYS, PRODUCTS)
 FIVE_QUARTERS = Period(date(2017, 1, 1), QUARTER.last)
@@ -35,7 +35,7 @@ def loan_holiday_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_holiday_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnose and clean the loan sources, load their delivered files, and rebuild the mart."""
     warehouse = sandbox(spark, data_dir, *LOAN_TABLES)
-    repairs.restore_loan_holiday_mart(warehouse, read_table(spark, data_dir, FEED_RECORDS))
+    repairs.restore_loan_holiday_mart(warehouse, delivered(spark, data_dir))
     return warehouse.read(LOAN_HOLIDAY_MART)
 
 

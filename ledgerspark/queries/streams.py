@@ -58,4 +58,4 @@ def stream_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken balance chains, kept current while daily balances arrive out of order."""
     warehouse = sandbox(spark, data_dir)
     continuity.keep_breaks_current(warehouse, _arrivals(data_dir, tables.DAILY_BALANCES)).awaitTermination()
-    return warehouse.read(tables.CURRENT_BREAKS)
+    return warehouse.read(tables.CURRENT_BREAKS).drop("month")

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.functions.dates import ONE_DAY, Period
 from ledgerspark.jobs import daily_marts, loading, reporting
 from ledgerspark.plans import balances, trial_balance, turnover
-from ledgerspark.queries.common import QUARTER, REPORTING_DATE, sandbox
+from ledgerspark.queries.common import QUARTER, REPORTING_DATE, delivered, sandbox
 from ledgerspark.queries.loading import DETAIL_TABLES
 from ledgerspark.queries.marts import LEDGER_TABLES
 from ledgerspark.sources.csv_files import read_report_file
 from ledgerspark.sources.feeds import FORM_101_FEED
-from ledgerspark.sources.parquet import read_table, read_tables
+from ledgerspark.sources.parquet import read_tables
 from ledgerspark.sources.scratch import Scratch, materialize
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import CHART, FEED_RECORDS, FORM_101, FORM_101_COPY
+from ledgerspark.tables import CHART, FORM_101, FORM_101_COPY
 
 
 def _reported(spark: SparkSession, data_dir: str, *reporting_dates: date) -> Warehouse:
@@ -58,10 +58,17 @@ def form_101_round_trip(spark: SparkSession, data_dir: str, reporting_date: date
     return warehouse.read(FORM_101_COPY)
 
 
-def month_end_close(spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> DataFrame:
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    reporting_date: date = REPORTING_DATE,
+    deliveries_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Go from the delivered files to the exported trial balance, and return the stored report."""
-    warehouse = sandbox(spark, data_dir, *DETAIL_TABLES)
-    reporting.close_month(warehouse, read_table(spark, data_dir, FEED_RECORDS), reporting_date, _export_file(warehouse))
+    warehouse = sandbox(spark, data_dir, *DETAIL_TABLES, root=warehouse_dir)
+    deliveries = delivered(spark, data_dir, deliveries_dir)
+    reporting.close_month(warehouse, deliveries, reporting_date, _export_file(warehouse))
     return warehouse.read(FORM_101)
 
 
@@ -89,7 +96,7 @@ def form_101_rollup(spark: SparkSession, data_dir: str, reporting_date: date = R
 def form_101_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the hand-edited report files into a copy of the report table; the last accepted file stays."""
     warehouse = sandbox(spark, data_dir)
-    loading.load_feed(warehouse, read_table(spark, data_dir, FEED_RECORDS), FORM_101_FEED)
+    loading.load_feed(warehouse, delivered(spark, data_dir), FORM_101_FEED)
     return warehouse.read(FORM_101_COPY)
 
 
@@ -100,7 +107,8 @@ def form_101_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_101_edit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that differ between the first and the last accepted report file."""
-    staged = loading.StagedFeed.prepare(read_table(spark, data_dir, FEED_RECORDS), FORM_101_FEED, Scratch(spark))
+    records = delivered(spark, data_dir).records(FORM_101_FEED)
+    staged = loading.StagedFeed.prepare(records, FORM_101_FEED, Scratch(spark))
     accepted = staged.accepted()
     first, last = staged.good_records(*accepted[:1]), staged.good_records(*accepted[-1:])
     return trial_balance.edited_cells(first, last, "first_line_id")

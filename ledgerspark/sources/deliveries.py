@@ -1,16 +1,17 @@
-"""Delivered files as a table of raw records, in the shape of `tables.FEED_RECORDS`."""
+"""Numbered deliveries of CSV files, read as raw records in the shape of `tables.FEED_RECORDS`."""
 
 from __future__ import annotations
 
 import codecs
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.conform import align, empty_table
+from ledgerspark.operators.conform import empty_table
 from ledgerspark.operators.merge import union_all
-from ledgerspark.sources.feeds import FEEDS, Feed
+from ledgerspark.sources.feeds import Feed
 from ledgerspark.sources.storage import Storage
 from ledgerspark.tables import FEED_RECORDS
 
@@ -18,24 +19,61 @@ from ledgerspark.tables import FEED_RECORDS
 ROW_COUNTER_MASK = (1 << 33) - 1
 
 
-def read_deliveries(
-    spark: SparkSession, location: str, feeds: Sequence[Feed] = FEEDS, first_delivery: int = 0
-) -> DataFrame:
-    """Read `<location>/<delivery number>/<feed name>.csv` files, or a Parquet table of records that were landed."""
+class Deliveries(Protocol):
+    def numbers(self, feed: Feed | None = None) -> list[int]:
+        """The deliveries that have any file, or a file of `feed`, oldest first."""
+
+    def records(self, feed: Feed, numbers: Sequence[int] | None = None) -> DataFrame:
+        """A feed's records from the given deliveries, or from all."""
+
+
+def open_deliveries(spark: SparkSession, location: str) -> Deliveries:
+    """Open a folder of numbered deliveries, or a Parquet table into which their records were landed."""
     storage = Storage(spark, location)
     if not storage.exists(location):
         raise FileNotFoundError(location)
     entries = storage.names(location)
-    folders = [name for name in entries if name.isdecimal()]
-    if entries and not folders:
-        return spark.read.schema(FEED_RECORDS.ddl).parquet(location).where(F.col("delivery_no") >= first_delivery)
-    files = (
-        read_delivered_file(spark, file, feed, int(folder))
-        for folder in folders
-        for feed in feeds
-        if int(folder) >= first_delivery and storage.exists(file := f"{location}/{folder}/{feed.name}.csv")
-    )
-    return union_all([empty_table(spark, FEED_RECORDS), *files])
+    if entries and not any(name.isdecimal() for name in entries):
+        return LandedRecords(spark.read.schema(FEED_RECORDS.ddl).parquet(location))
+    return DeliveryFolder(spark, location)
+
+
+class LandedRecords:
+    """Deliveries whose files are already one table, with a row per record."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self._table = table
+
+    def numbers(self, feed: Feed | None = None) -> list[int]:
+        records = self.records(feed) if feed else self._table
+        return sorted(number for (number,) in records.select("delivery_no").distinct().collect())
+
+    def records(self, feed: Feed, numbers: Sequence[int] | None = None) -> DataFrame:
+        records = self._table.where(F.col("feed") == feed.name)
+        return records if numbers is None else records.where(F.col("delivery_no").isin(list(numbers)))
+
+
+class DeliveryFolder:
+    """Files named `<location>/<delivery number>/<feed name>.csv`. Only those that are asked for are opened."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        self._storage = Storage(spark, location)
+        self._folders = {int(name): f"{location}/{name}" for name in self._storage.names(location) if name.isdecimal()}
+
+    def numbers(self, feed: Feed | None = None) -> list[int]:
+        if feed:
+            return sorted(number for number in self._folders if self._file(number, feed))
+        return sorted(number for number, folder in self._folders.items() if self._storage.names(folder))
+
+    def records(self, feed: Feed, numbers: Sequence[int] | None = None) -> DataFrame:
+        files = {number: self._file(number, feed) for number in self._folders if numbers is None or number in numbers}
+        scans = [read_delivered_file(self._spark, file, feed, number) for number, file in files.items() if file]
+        return union_all(scans) if scans else empty_table(self._spark, FEED_RECORDS)
+
+    def _file(self, number: int, feed: Feed) -> str | None:
+        file = f"{self._folders[number]}/{feed.name}.csv"
+        return file if self._storage.exists(file) else None
 
 
 def read_delivered_file(spark: SparkSession, file: str, feed: Feed, delivery_no: int) -> DataFrame:
@@ -48,11 +86,10 @@ def read_delivered_file(spark: SparkSession, file: str, feed: Feed, delivery_no:
     header = Storage(spark, file).first_line(file).removeprefix(codecs.BOM_UTF8).decode(feed.encoding, "replace")
     line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_COUNTER_MASK) + 1
     lines = spark.read.text(file).select(line_id.alias("line_id"), F.col("value").cast("binary"))
-    records = lines.select(
+    return lines.select(
         "line_id",
         F.lit(feed.name).alias("feed"),
         F.lit(delivery_no).alias("delivery_no"),
         F.lit(header).alias("header_line"),
         F.when(F.col("line_id") > 1, F.col("value")).alias("raw_record"),
     )
-    return align(records, FEED_RECORDS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import threading
 import time
 from collections.abc import Iterator
@@ -45,7 +46,7 @@ class Run:
 
 
 class RunLog:
-    """An append-only folder with one JSON entry for the start of each run and one for its outcome.
+    """One append-only folder per process, with a JSON entry for the start of each run and one for its outcome.
 
     Entries are written without a Spark job, so a failure is recorded even when no executor is left.
     """
@@ -57,7 +58,7 @@ class RunLog:
         self._spark = spark
         self._folder = folder
         self._storage = Storage(spark, folder)
-        self._storage.fs.mkdirs(self._storage.path(folder))
+        self._storage.make_folder(folder)
 
     @contextmanager
     def run(self, process_name: str, **details: object) -> Iterator[Run]:
@@ -79,17 +80,17 @@ class RunLog:
         """Record that a step was left out on purpose."""
         self._finish(Run(self._next_id(), process_name, _utc_now(), details=details), SKIPPED)
 
-    def entries(self) -> DataFrame:
-        return self._spark.read.schema(ENTRY_SCHEMA).json(self._folder, mode="FAILFAST")
-
-    def runs(self) -> DataFrame:
-        """The latest state of every run."""
-        return keep_last(self.entries(), ["process_name", "log_id"], F.col("status") != STARTED)
+    def runs(self, *process_names: str) -> DataFrame:
+        """The latest state of every run of the given processes, or of all processes."""
+        folders = [self._folder_of(name) for name in process_names] or [self._folder]
+        reader = self._spark.read.schema(ENTRY_SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
+        entries = reader.json([folder for folder in folders if self._storage.exists(folder)])
+        return keep_last(entries, ["process_name", "log_id"], F.col("status") != STARTED)
 
     def history(self, process_name: str) -> DataFrame:
         """One process's runs, newest first and numbered from 1 in `recency`."""
         newest_first = Window.partitionBy("process_name").orderBy(F.desc("log_id"))
-        runs = self.runs().where(F.col("process_name") == process_name)
+        runs = self.runs(process_name)
         return runs.select(F.row_number().over(newest_first).alias("recency"), "*").orderBy("recency")
 
     def _finish(self, run: Run, status: str) -> None:
@@ -99,7 +100,11 @@ class RunLog:
 
     def _store(self, run: Run) -> None:
         entry = asdict(run) | {"details": {name: str(value) for name, value in run.details.items()}}
-        self._storage.write_line(self._folder, f"{run.log_id}-{run.status.lower()}.json", json.dumps(entry))
+        file = f"{self._folder_of(run.process_name)}/{run.log_id}-{run.status.lower()}.json"
+        self._storage.write_line(file, json.dumps(entry))
+
+    def _folder_of(self, process_name: str) -> str:
+        return f"{self._folder}/{re.sub('[^a-z0-9_]+', '-', process_name.lower())}"
 
     @classmethod
     def _next_id(cls) -> int:

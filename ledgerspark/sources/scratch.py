@@ -32,7 +32,7 @@ class Scratch:
         self._storage = Storage(spark, parent)
         self.folder = self._storage.absolute(f"{parent}/ledgerspark-{uuid4().hex}")
         self._own_path = self._storage.path(self.folder)
-        self._storage.fs.mkdirs(self._own_path)
+        self._storage.make_folder(self.folder)
         self._storage.fs.deleteOnExit(self._own_path)
 
     def __enter__(self) -> Scratch:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from contextlib import closing
 from uuid import uuid4
 
@@ -25,8 +26,11 @@ class Storage:
     def is_file(self, location: str) -> bool:
         return self.fs.isFile(self.path(location))
 
+    def make_folder(self, folder: str) -> None:
+        self.fs.mkdirs(self.path(folder))
+
     def names(self, folder: str) -> list[str]:
-        """A folder's entries in sorted order, without those that Spark treats as hidden. None if it is absent."""
+        """A folder's entries in sorted order, without those that Spark treats as hidden; empty if it is absent."""
         if not self.exists(folder):
             return []
         names = (status.getPath().getName() for status in self.fs.listStatus(self.path(folder)))
@@ -38,13 +42,13 @@ class Storage:
             line = java_io.BufferedReader(java_io.InputStreamReader(stream, "ISO-8859-1")).readLine()
         return (line or "").encode("latin-1")
 
-    def write_line(self, folder: str, name: str, line: str) -> None:
+    def write_line(self, file: str, line: str) -> None:
         """Create a one-line file. It appears under its name only when it is complete, and never replaces another."""
-        draft, file = self.path(f"{folder}/_{uuid4().hex}"), self.path(f"{folder}/{name}")
+        draft, final = self.path(f"{posixpath.dirname(file)}/_{uuid4().hex}"), self.path(file)
         with closing(self.fs.create(draft, False)) as stream:
             stream.write(f"{line}\n".encode())
-        if self.fs.exists(file) or not self.fs.rename(draft, file):
-            raise FileExistsError(f"{folder}/{name} was written by someone else in the meantime")
+        if self.fs.exists(final) or not self.fs.rename(draft, final):
+            raise FileExistsError(f"{file} was written by someone else in the meantime")
 
     def move_file(self, source: str, target: str) -> None:
         """Give a file its final name in one step, taking the place of an earlier file of that name."""

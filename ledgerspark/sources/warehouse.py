@@ -8,9 +8,11 @@ make up the table. Until that file exists readers see the old rows. A table has
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -138,14 +140,23 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def _version_file(self, table: Table, version: int) -> str:
+        return f"{self._home(table)}/_versions/{version:012d}.json"
+
     def _contents(self, table: Table) -> Contents:
-        folder = f"{self._home(table)}/_versions"
-        versions = self._storage.names(folder)
-        return Contents(**json.loads(self._storage.first_line(f"{folder}/{versions[-1]}"))) if versions else Contents()
+        def is_unused(version: int) -> bool:
+            return not self._storage.exists(self._version_file(table, version))
+
+        # Versions are consecutive, and a stream adds too many of them to list.
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        if latest == 0:
+            return Contents()
+        return Contents(**json.loads(self._storage.first_line(self._version_file(table, latest))))
 
     def _publish(self, table: Table, contents: Contents, progress: Progress | None = None) -> None:
         new = replace(contents, version=contents.version + 1, progress={**contents.progress, **(progress or {})})
-        self._storage.write_line(f"{self._home(table)}/_versions", f"{new.version:012d}.json", json.dumps(asdict(new)))
+        self._storage.write_line(self._version_file(table, new.version), json.dumps(asdict(new)))
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         rows = align(rows, table)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.functions.dates import day_literal
+from ledgerspark.functions.dates import day_literal, month_start
+from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.dedup import keep_last
 from ledgerspark.operators.merge import delete_matching, keep_matching, union_all
 from ledgerspark.operators.sequence import position
@@ -17,37 +18,56 @@ from ledgerspark.plans.continuity import ROW_ORDER, continuity_breaks, in_order
 from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
+from ledgerspark.streaming.state import ARRIVED_BALANCES, MONTH_END_BALANCES
 from ledgerspark.tables import CURRENT_BREAKS, DAILY_BALANCES
 
-ARRIVED_BALANCES = replace(DAILY_BALANCES, layer="state", name="arrived_balances")
-
 
 def keep_breaks_current(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Add and withdraw findings in `audit.current_breaks`, so that they always match the rows seen so far.
 
     A late row can fall between two others, so the batch's accounts are checked again from the batch's earliest date
-    on. Of their older rows only the last is needed, as the first one's neighbour, and the rest are not shuffled.
+    on. Before that date only an account's last row matters, as the first neighbour. Rows and findings are stored by
+    month, and of the months before the batch's, only each account's last row is read.
     """
 
     def apply(batch: Batch) -> int:
+        arrived = _with_month(batch.rows)
+        months = distinct_days(arrived, "month")
+        if not months:
+            return 0
         if batch.is_new_to(warehouse, ARRIVED_BALANCES):
-            warehouse.append(ARRIVED_BALANCES, batch.rows, batch.progress)
+            warehouse.append(ARRIVED_BALANCES, arrived, batch.progress)
+        candidates = warehouse.read(MONTH_END_BALANCES, months).unionByName(arrived)
+        month_ends = keep_last(candidates, MONTH_END_BALANCES.key, position(ROW_ORDER))
+        warehouse.replace_days(MONTH_END_BALANCES, month_ends, months)
+
+        known = warehouse.filled_days(MONTH_END_BALANCES)
+        recent = {month for month in known if month >= months[0]}
+        older_ends = warehouse.read(MONTH_END_BALANCES, known - recent)
+        history = warehouse.read(ARRIVED_BALANCES, recent).unionByName(older_ends)
         with Scratch(warehouse.spark) as scratch:
-            first_days = scratch.save(batch.rows.groupBy("account_rk").agg(F.min("effective_date").alias("day")))
-            accounts, settled = first_days.select("account_rk"), _dated_before(first_days)
-            history, stored = warehouse.read(ARRIVED_BALANCES), warehouse.read(CURRENT_BREAKS)
-            hot = find_hot_keys(history.where(~settled), "account_rk")
-            neighbours = keep_last(history.where(settled), ["account_rk"], position(ROW_ORDER))
-            to_check = scratch.save(keep_matching(neighbours.unionByName(history.where(~settled)), accounts, hot))
-            found = continuity_breaks(in_order(to_check, scratch))
-            standing = [stored.where(settled), delete_matching(stored.where(~settled), accounts, hot)]
-            return warehouse.replace(CURRENT_BREAKS, union_all([*standing, found]))
+            findings = _rechecked(warehouse.read(CURRENT_BREAKS, recent), history, arrived, scratch)
+            return warehouse.replace_days(CURRENT_BREAKS, findings, recent)
 
     return start_stream(warehouse, "continuity", arrivals.read(warehouse.spark, DAILY_BALANCES), arrivals, apply)
 
 
-def _dated_before(first_days: DataFrame) -> Column:
-    """Whether a row sorts before all of the batch's rows. Rows without a date sort last, so they never do."""
+def _with_month(rows: DataFrame) -> DataFrame:
+    """Rows without a date sort last, so they get a partition after every real month."""
+    return rows.withColumn("month", F.coalesce(month_start("effective_date"), F.lit(date.max)))
+
+
+def _rechecked(findings: DataFrame, history: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
+    first_days = scratch.save(arrived.groupBy("account_rk").agg(F.min("effective_date").alias("day")))
+    accounts, settled = first_days.select("account_rk"), _sorts_before(first_days)
+    hot = find_hot_keys(history.where(~settled), "account_rk")
+    neighbours = keep_last(history.where(settled), ["account_rk"], position(ROW_ORDER))
+    to_check = scratch.save(keep_matching(neighbours.unionByName(history.where(~settled)), accounts, hot))
+    standing = [findings.where(settled), delete_matching(findings.where(~settled), accounts, hot)]
+    return union_all([*standing, _with_month(continuity_breaks(in_order(to_check, scratch)))])
+
+
+def _sorts_before(first_days: DataFrame) -> Column:
     (earliest,) = first_days.select(F.min("day")).first()
     dated = F.col("effective_date").isNotNull()
     return dated if earliest is None else dated & (F.col("effective_date") < day_literal(earliest))

@@ -15,10 +15,11 @@ from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.merge import union_all, update_from
 from ledgerspark.plans.balances import MOVED_BY, balance_spans, balances_on, closing_changes, opening_balances
 from ledgerspark.plans.turnover import convert_sums, daily_sums, turnover_changes
-from ledgerspark.schema import MONEY, Field, Table, fields
+from ledgerspark.schema import Table
 from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
+from ledgerspark.streaming.state import BALANCED_SUMS
 from ledgerspark.tables import (
     ACCOUNTS,
     CURRENT_BALANCES,
@@ -32,15 +33,6 @@ from ledgerspark.tables import (
 
 AMOUNTS = ("credit_amount", "debet_amount")
 
-# The daily sums that the current balances already contain.
-BALANCED_SUMS = Table(
-    "state",
-    "balanced_sums",
-    (Field("on_date", "date"), Field("account_rk", "bigint"), *fields(MONEY, *AMOUNTS)),
-    key=("on_date", "account_rk"),
-    day_column="on_date",
-)
-
 
 def keep_turnover_current(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Add arriving postings to the turnover mart. The grown sums are converted anew, so each is rounded only once."""

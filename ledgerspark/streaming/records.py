@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.merge import SUPPLIED, union_all
 from ledgerspark.plans.records import is_bad, is_good, parse_records
-from ledgerspark.schema import Field, Table
 from ledgerspark.sources.feeds import Feed, LoadMode
 from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
+from ledgerspark.streaming.state import value_origins
 from ledgerspark.tables import FEED_RECORDS, QUARANTINE
 
 
@@ -28,7 +26,7 @@ def upsert_arriving_records(warehouse: Warehouse, arrivals: Arrivals, feed: Feed
     """
     if feed.mode is not LoadMode.UPSERT:
         raise ValueError(f"{feed.name} replaces its table as a whole, so it cannot be loaded record by record")
-    origins = _origins_table(feed)
+    origins = value_origins(feed)
 
     def apply(batch: Batch) -> int:
         with Scratch(warehouse.spark) as scratch:
@@ -48,16 +46,6 @@ def upsert_arriving_records(warehouse: Warehouse, arrivals: Arrivals, feed: Feed
     return start_stream(warehouse, feed.name, records, arrivals, apply)
 
 
-def _origins_table(feed: Feed) -> Table:
-    traced = tuple(
-        field
-        if field.name in feed.table.key
-        else Field(field.name, f"struct<delivery_no int, line_id bigint, value {field.type}>")
-        for field in feed.fields
-    )
-    return replace(feed.table, layer="state", name=f"{feed.table.name}_origins", fields=traced)
-
-
 def _offered_values(records: DataFrame, feed: Feed) -> DataFrame:
     values = (
         F.when(F.col(f"{SUPPLIED}.{name}"), F.struct("delivery_no", "line_id", F.col(name).alias("value"))).alias(name)

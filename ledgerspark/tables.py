@@ -301,7 +301,9 @@ CONTINUITY_BREAKS = Table(
     (Field("account_rk", "bigint"), Field("effective_date", "date"), *fields(MONEY, "account_in_sum", "prev_out_sum")),
 )
 
-CURRENT_BREAKS = CONTINUITY_BREAKS.clone("current_breaks")
+CURRENT_BREAKS = Table(
+    "audit", "current_breaks", (*CONTINUITY_BREAKS.fields, Field("month", "date")), day_column="month"
+)
 
 LOAN_FINDINGS = Table(
     "audit",

@@ -12,7 +12,7 @@ from ledgerspark.jobs import loading
 from ledgerspark.operators.checks import KeyViolation
 from ledgerspark.queries.loading import run_history
 from ledgerspark.sources import feeds
-from ledgerspark.sources.deliveries import read_delivered_file, read_deliveries
+from ledgerspark.sources.deliveries import LandedRecords, open_deliveries, read_delivered_file
 from ledgerspark.sources.parquet import read_table
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import DEALS, FEED_RECORDS, FORM_101, FORM_101_COPY, POSTINGS, PRODUCTS, QUARANTINE, SNAPSHOTS
@@ -37,7 +37,7 @@ def deliver(tmp_path):
 
 @pytest.fixture
 def delivered(spark, tmp_path):
-    return lambda: read_deliveries(spark, str(tmp_path / "deliveries"))
+    return lambda: open_deliveries(spark, str(tmp_path / "deliveries"))
 
 
 @patch.object(loading, "DELIVERIES_PER_PASS", 3)
@@ -123,10 +123,10 @@ def test_a_breakdown_ends_the_run_and_is_tried_again(warehouse, deliver, deliver
 
 def test_stops_anywhere_neither_lose_nor_repeat_a_file(spark, warehouse, awkward_dir):
     adopt_tables(warehouse, awkward_dir)
-    records = read_table(spark, awkward_dir, FEED_RECORDS)
+    deliveries = LandedRecords(read_table(spark, awkward_dir, FEED_RECORDS))
 
     def resume():
-        loading.load_deliveries(Warehouse(spark, warehouse.root), records, feeds.DETAIL_LAYER)
+        loading.load_deliveries(Warehouse(spark, warehouse.root), deliveries, feeds.DETAIL_LAYER)
 
     assert run_with_stops(resume) > 5
     assert_matches(loading.finished_steps(warehouse, feeds.DETAIL_LAYER), awkward_dir, "load_detail_layer")

@@ -10,6 +10,7 @@ from ledgerspark.jobs import repairs
 from ledgerspark.operators.checks import has_null
 from ledgerspark.plans import loans
 from ledgerspark.queries.continuity import corrected_closing_report, corrected_opening_report
+from ledgerspark.sources.deliveries import LandedRecords
 from ledgerspark.sources.parquet import read_table
 from ledgerspark.sources.warehouse import Warehouse
 from tests.support import adopt_tables, assert_matches, assert_rows, frame, run_with_stops
@@ -82,7 +83,7 @@ def test_a_rebuild_from_an_empty_source_empties_the_mart(spark, dirty):
 
 
 def test_a_stopped_restore_is_completed_by_running_it_again(spark, dirty, awkward_dir):
-    records = read_table(spark, awkward_dir, tables.FEED_RECORDS)
-    assert run_with_stops(lambda: repairs.restore_loan_holiday_mart(Warehouse(spark, dirty.root), records)) > 5
+    deliveries = LandedRecords(read_table(spark, awkward_dir, tables.FEED_RECORDS))
+    assert run_with_stops(lambda: repairs.restore_loan_holiday_mart(Warehouse(spark, dirty.root), deliveries)) > 5
     assert_matches(dirty.read(tables.LOAN_HOLIDAY_MART), awkward_dir, "loan_holiday_restore")
     assert {"row_count", "key_violation"} <= {row.finding for row in dirty.read(tables.LOAN_FINDINGS).collect()}

@@ -8,6 +8,7 @@ from ledgerspark.functions.dates import Period
 from ledgerspark.jobs import daily_marts, loading, reporting
 from ledgerspark.plans.trial_balance import broken_totals
 from ledgerspark.sources.csv_files import read_report_file, write_report_file
+from ledgerspark.sources.deliveries import LandedRecords
 from ledgerspark.sources.feeds import FORM_101_FEED
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import FEED_RECORDS, FORM_101, FORM_101_COPY
@@ -69,11 +70,11 @@ def test_a_close_that_stops_at_any_stage_is_completed_by_running_it_again(spark,
     records = [(1, "ft_balance_f", 1, "on_date;account_rk;balance_out", b"31.12.2017;2;20")]
     data_dir = write_tables(tmp_path / "data", {**TWO_ACCOUNTS, FEED_RECORDS: records})
     adopt_tables(warehouse, data_dir)
-    file = str(tmp_path / "form.csv")
+    deliveries, file = LandedRecords(frame(spark, FEED_RECORDS, records)), str(tmp_path / "form.csv")
 
     def close():
         resumed = Warehouse(spark, warehouse.root)
-        assert reporting.close_month(resumed, frame(spark, FEED_RECORDS, records), FEBRUARY_FIRST, file) == [1]
+        assert reporting.close_month(resumed, deliveries, FEBRUARY_FIRST, file) == [1]
 
     assert run_with_stops(close) > 10
     assert_matches(warehouse.read(FORM_101), data_dir, "month_end_close")

@@ -55,7 +55,7 @@ def play(warehouse, data_dir, tmp_path):
 def test_stream_equals_batch(warehouse, data_dir, play, name):
     start, source, target = STREAMS[name]
     play(start, source)
-    assert_matches(warehouse.read(target), data_dir, name)
+    assert_matches(warehouse.read(target).drop("month"), data_dir, name)
 
 
 def test_records_are_merged_by_their_numbers_and_bad_ones_kept_once(warehouse, data_dir, play):
@@ -82,8 +82,10 @@ def test_late_rows_add_and_withdraw_findings(warehouse, tmp_path):
         ([(1, None, 8, 8)], [(1, None, 8, 3)]),
         ([(1, "2018-01-04", 2, 7), (1, "2018-01-06", 3, 8)], [(1, "2018-01-05", 2, 7)]),
         ([(1, "2018-01-07", 8, 8)], [(1, "2018-01-05", 2, 7)]),
+        ([(1, "2018-04-01", 6, 8)], [(1, "2018-01-05", 2, 7), (1, "2018-04-01", 6, 8)]),
+        ([(1, "2018-03-01", 8, 6)], [(1, "2018-01-05", 2, 7)]),
     ]
     for number, (arriving, findings) in enumerate(steps):
         write_file(tmp_path / "inbox" / f"{number}.parquet", tables.DAILY_BALANCES, arriving)
         continuity.keep_breaks_current(warehouse, Arrivals(str(tmp_path / "inbox"))).awaitTermination()
-        assert_rows(warehouse.read(tables.CURRENT_BREAKS), [*findings, other_account])
+        assert_rows(warehouse.read(tables.CURRENT_BREAKS).drop("month"), [*findings, other_account])
