@@ -7,11 +7,11 @@ ledger account its recent share of it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import Period
@@ -19,6 +19,7 @@ from ledgerspark.operators.checks import distinct_days
 from ledgerspark.plans.lookups import with_account
 from ledgerspark.sources.scratch import materialize
 
+WEEKDAYS = range(7)
 HISTORY_DAYS = 77
 # A day's weight in a ledger account's share halves at this age.
 HALF_LIFE_DAYS = 28
@@ -27,50 +28,71 @@ MONTH_DAY_PRIOR = 500
 WEEKDAY_PRIOR = 200
 
 
-def daily_counts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The number of postings per `on_date` and debited `ledger_account`, leaving out unknown accounts."""
-    per_account = postings.groupBy("debet_account_rk", "oper_date").count().toDF("account_rk", "on_date", "debits")
-    known = with_account(per_account, accounts, distinct_days(postings, "oper_date"), "ledger_account").dropna()
-    return known.groupBy("ledger_account", "on_date").agg(F.sum("debits").alias("actual_count"))
-
-
 def forecast_volumes(postings: DataFrame, accounts: DataFrame, horizon: Period) -> DataFrame:
     """Learn from the postings before the horizon, and set each day's forecast beside its actual count."""
-    counts = materialize(daily_counts(postings.where(F.col("oper_date") <= horizon.last), accounts))
-    training = counts.where(F.col("on_date") < horizon.first)
-    recent = Period(horizon.first - timedelta(HISTORY_DAYS), horizon.eve)
-    volumes = dict(training.where(recent.holds("on_date")).groupBy("on_date").sum("actual_count").collect())
-
-    weight = F.when(recent.holds("on_date"), F.pow(0.5, F.datediff(F.lit(recent.last), "on_date") / HALF_LIFE_DAYS))
-    weighted = F.coalesce(weight * F.col("actual_count"), F.lit(0.0))
-    own = training.groupBy("ledger_account").agg(
-        F.sum(weighted).alias("overall"),
-        F.array(*(F.sum(weighted * (F.weekday("on_date") == day).cast("int")) for day in range(7))).alias("weekdays"),
+    postings = postings.where(F.col("oper_date") <= horizon.last)
+    days = distinct_days(postings, "oper_date")
+    counts = materialize(daily_counts(postings, accounts, days))
+    recent_days = [day for day in days if horizon.first - timedelta(HISTORY_DAYS) <= day < horizon.first]
+    history = Period(min(recent_days, default=horizon.eve), horizon.eve)
+
+    training = _usual_counts(counts.where(F.col("on_date") <= history.last), history)
+    volumes = dict(training.where(history.holds("on_date")).groupBy("on_date").sum("usual_count").collect())
+    forecasts = (
+        F.struct(F.lit(day).alias("on_date"), _forecast(volumes, history, day).alias("forecast_count"))
+        for day in horizon.days()
     )
-    bank = [0.0] * 7
-    for day, volume in volumes.items():
-        bank[day.weekday()] += volume * 0.5 ** ((recent.last - day).days / HALF_LIFE_DAYS)
-
-    share = F.col("overall") / (sum(bank) or 1)
-    forecasts = []
-    for day in horizon.days():
-        habit = (F.col("weekdays")[day.weekday()] + WEEKDAY_PRIOR) / (share * bank[day.weekday()] + WEEKDAY_PRIOR)
-        forecast = share * habit * expected_volume(volumes, day, recent.last)
-        forecasts.append(F.struct(F.lit(day).alias("on_date"), forecast.alias("forecast_count")))
     return (
-        own.select("ledger_account", F.inline(F.array(*forecasts)))
+        _weekday_profiles(training, history)
+        .select("ledger_account", F.inline(F.array(*forecasts)))
         .join(counts.where(horizon.holds("on_date")), ["ledger_account", "on_date"], "left")
         .selectExpr("ledger_account", "on_date", "coalesce(actual_count, 0) as actual_count", "forecast_count")
     )
 
 
-def expected_volume(volumes: Mapping[date, int], day: date, last_observed: date) -> float:
+def daily_counts(postings: DataFrame, accounts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The number of postings per `on_date` and debited `ledger_account`, leaving out unknown accounts."""
+    per_account = postings.groupBy("debet_account_rk", "oper_date").count().toDF("account_rk", "on_date", "debits")
+    known = with_account(per_account, accounts, days, "ledger_account").dropna()
+    return known.groupBy("ledger_account", "on_date").agg(F.sum("debits").alias("actual_count"))
+
+
+def _usual_counts(counts: DataFrame, history: Period) -> DataFrame:
+    """Add `usual_count`: 0 before the history, and the weekday's median for a burst such as a file sent many times."""
+    count = F.when(history.holds("on_date"), F.col("actual_count")).otherwise(0)
+    same_weekday = (
+        Window.partitionBy("ledger_account", F.weekday("on_date"))
+        .orderBy(count.desc())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    # Days without postings have no row, so the median is counted from the top.
+    typical = F.coalesce(F.nth_value(count, len(history.days()) // 14 + 1).over(same_weekday), F.lit(0))
+    is_burst = count > 2 * typical + 4 * F.sqrt(typical) + 5
+    return counts.withColumn("usual_count", F.when(is_burst, typical).otherwise(count))
+
+
+def _weekday_profiles(training: DataFrame, history: Period) -> DataFrame:
+    """Each ledger account's postings `overall` and on each of the `weekdays`, with older days counting less."""
+    weighted = F.col("usual_count") * F.pow(0.5, F.datediff(F.lit(history.last), "on_date") / HALF_LIFE_DAYS)
+    per_weekday = F.array(*(F.sum(weighted * (F.weekday("on_date") == weekday).cast("int")) for weekday in WEEKDAYS))
+    return training.groupBy("ledger_account").agg(F.sum(weighted).alias("overall"), per_weekday.alias("weekdays"))
+
+
+def _forecast(volumes: Mapping[date, int], history: Period, day: date) -> Column:
+    weighted = {past: volumes[past] * 0.5 ** ((history.last - past).days / HALF_LIFE_DAYS) for past in volumes}
+    on_weekday = sum(volume for past, volume in weighted.items() if past.weekday() == day.weekday())
+    share = F.col("overall") / (sum(weighted.values()) or 1)
+    habit = (F.col("weekdays")[day.weekday()] + WEEKDAY_PRIOR) / (share * on_weekday + WEEKDAY_PRIOR)
+    return share * habit * expected_volume(volumes, history, day)
+
+
+def expected_volume(volumes: Mapping[date, int], history: Period, day: date) -> float:
     """The bank's postings on a future day: the median of that weekday, scaled by how that day of the month has run."""
-    observed = Period(min(volumes), last_observed).days() if volumes else []
+    observed = history.days()
 
     def norm(like: date) -> float:
         peers = [other for other in observed if other.weekday() == like.weekday()] or observed
-        return median(volumes.get(other, 0) for other in peers) if peers else 0.0
+        return median(volumes.get(other, 0) for other in peers)
 
     same_day = [other for other in observed if other.day == day.day]
     actual, usual = sum(volumes.get(other, 0) for other in same_day), sum(map(norm, same_day))

@@ -27,6 +27,8 @@ TIMING_HABITS = {
     "at_night": "hour(received_at) not between 6 and 21",
     "at_weekend": "weekday(oper_date) >= 5",
 }
+# Arrival times owe as much to the bank's own batch runs as to the payer, so they count for less.
+TIMING_WEIGHT = 0.5
 HABITS = ("one_off_payee", *TIMING_HABITS)
 
 
@@ -41,6 +43,7 @@ def rank_unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataF
         scored = _with_surprises(salted_join(described, profiles, hot), _bank_habits(profiles))
         order = [F.desc("score"), *DISTINCT_POSTINGS.key]
         leaders = scored.orderBy(*order).limit(places)
+        # This window has no partitions, but it only sees the leaders.
         return materialize(leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*"))
 
 
@@ -87,7 +90,7 @@ def _with_surprises(profiled: DataFrame, bank: Row) -> DataFrame:
     surprises = {
         "amount": _amount_surprise(bank),
         "payee": _habit_surprise("one_off_payee", bank),
-        "timing": sum(_habit_surprise(habit, bank) for habit in TIMING_HABITS),
+        "timing": TIMING_WEIGHT * sum(_habit_surprise(habit, bank) for habit in TIMING_HABITS),
     }
     scored = profiled.select(
         *DISTINCT_POSTINGS.key,

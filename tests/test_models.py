@@ -89,6 +89,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_root, scale):
     assert sum(abs(row.forecast_count - row.actual_count) for row in rows) < 0.9 * baseline
 
 
+def test_a_flood_of_copies_does_not_move_the_forecast(spark, data_root):
+    postings, accounts = read_tables(spark, str(data_root / "sf0.01"), POSTINGS, ACCOUNTS)
+    flood = frame(spark, POSTINGS, [postings.where("oper_date = date '2018-02-20'").first()] * 15_000)
+    calm, flooded = (
+        forecast.forecast_volumes(known, accounts, models.LAST_FORTNIGHT).select(F.sum("forecast_count")).first()[0]
+        for known in (postings, postings.unionByName(flood))
+    )
+    assert flooded == pytest.approx(calm, rel=0.01)
+
+
 def test_the_forecast_does_not_look_ahead(spark, awkward_dir):
     postings, accounts = read_tables(spark, awkward_dir, POSTINGS, ACCOUNTS)
     horizon = models.LAST_FORTNIGHT
