@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import Period, day_array, day_literal, each_day
+from ledgerspark.functions.dates import Period, day_array, day_literal, each_day, on_days
 from ledgerspark.operators.dedup import keep_last
 from ledgerspark.operators.merge import union_all
 from ledgerspark.operators.skew import HotKeys, salted_join
@@ -156,8 +156,11 @@ def _attributes(rows: DataFrame, entity: str) -> list[str]:
 
 def per_day(rows: DataFrame, days: Sequence[date], day_column: str) -> DataFrame:
     """One row for each of `days` that a version covers. For dimensions with few entities and many versions."""
-    covered = F.filter(day_array(days), lambda day: day.between(F.col(VALID_FROM), F.col(VALID_TO)))
-    return rows.withColumn(day_column, F.explode(covered)).drop(VALID_FROM, VALID_TO)
+    # Go through whichever is shorter: an open version lasts for centuries, and a daily one needs no search.
+    is_short = F.datediff(VALID_TO, VALID_FROM) < len(days)
+    candidates = F.when(is_short, F.sequence(VALID_FROM, VALID_TO)).otherwise(day_array(days))
+    expanded = ever_valid(rows).withColumn(day_column, F.explode(candidates))
+    return expanded.where(on_days(day_column, days) & _covers(day_column)).drop(VALID_FROM, VALID_TO)
 
 
 def join_versions(
@@ -167,5 +170,8 @@ def join_versions(
 
     The facts of `hot` entities are spread over many tasks, each of which gets a copy of those entities' versions.
     """
-    covers = F.col(day_column).between(F.col(VALID_FROM), F.col(VALID_TO))
-    return salted_join(facts, rows, hot or HotKeys(entity, {}), how, covers).drop(VALID_FROM, VALID_TO)
+    return salted_join(facts, rows, hot or HotKeys(entity, {}), how, _covers(day_column)).drop(VALID_FROM, VALID_TO)
+
+
+def _covers(day_column: str) -> Column:
+    return F.col(day_column).between(F.col(VALID_FROM), F.col(VALID_TO))

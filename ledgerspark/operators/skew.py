@@ -63,7 +63,8 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     The counts come from a sample of the key column. They only choose a plan; no result depends on them.
     """
     settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    before_coalescing = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(before_coalescing or settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sizes = (
