@@ -276,8 +276,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerspark").setLevel(logging.INFO)
     try:
         result = args.run(args)
-    except loading.FileRefused as refusal:
-        print(refusal, file=sys.stderr)
+    except (ValueError, OSError) as error:
+        print(f"error: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
         if args.output:

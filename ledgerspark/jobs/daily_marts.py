@@ -109,6 +109,7 @@ def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _balance_inputs(warehouse: Warehouse, period: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
+    warehouse.require_days(BALANCE_MART, [period.eve])
     previous = warehouse.read(BALANCE_MART, [period.eve])
     return previous, warehouse.read(TURNOVER_MART, period.days()), warehouse.read(ACCOUNTS)
 

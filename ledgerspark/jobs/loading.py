@@ -6,9 +6,8 @@ what is left. A stop between a table's change and its log entry repeats that one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import product
 
@@ -62,18 +61,18 @@ class StagedFeed:
 def load_deliveries(
     warehouse: Warehouse, deliveries: Deliveries, feeds: Sequence[Feed], on_start: StepListener | None = None
 ) -> list[int]:
-    """Load each delivery's feeds in order, oldest delivery first, and return the deliveries that failed.
+    """Load the feeds of each unfinished delivery in order, oldest delivery first, and return those that failed.
 
     A refused file ends its delivery: earlier loads stay, later feeds are skipped and the next delivery starts afresh.
     A refusal is final, so a corrected file comes with a new delivery. Any other error ends the whole run, so that no
     later file overtakes the one that a rerun will try again. `on_start` is told of each step once it is logged.
     """
-    return _load(warehouse, deliveries, deliveries.numbers(), feeds, on_start)
+    return _Load(warehouse, feeds, on_start).run(deliveries, deliveries.numbers())
 
 
 def load_feed(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> list[int]:
-    """Load every file of one feed, oldest first, and return the numbers of those that were refused."""
-    return _load(warehouse, deliveries, deliveries.numbers(feed), [feed], None)
+    """Load the new files of one feed, oldest first, and return the numbers of those that were refused."""
+    return _Load(warehouse, [feed]).run(deliveries, deliveries.numbers(feed))
 
 
 def load_file(warehouse: Warehouse, feed: Feed, file: str) -> None:
@@ -99,7 +98,7 @@ def finished_steps(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
         "bigint(details.table_rows) as table_rows",
     )
     # A step that was interrupted or broke down has not recorded its table's size.
-    return steps.where(F.col("table_rows").isNotNull())
+    return steps.where(F.col("table_rows").isNotNull() & F.col("feed").isin([feed.name for feed in feeds]))
 
 
 def quarantine_bad_records(
@@ -108,79 +107,74 @@ def quarantine_bad_records(
     """Keep the bytes and the reason of the bad records in some or all deliveries, in place of earlier findings."""
     numbers = numbers or deliveries.numbers()
     with warehouse.log.run(QUARANTINE.process_name) as run:
+        warehouse.create(QUARANTINE)
         checked_now = F.col("feed").isin([feed.name for feed in feeds]) & F.col("delivery_no").isin(list(numbers))
         others = warehouse.read(QUARANTINE).where(~checked_now)
         found = (bad_records(deliveries.records(feed, numbers), feed) for feed in feeds)
         run.rows_loaded = warehouse.replace(QUARANTINE, union_all([others, *found]))
 
 
-def _load(
-    warehouse: Warehouse,
-    deliveries: Deliveries,
-    numbers: Sequence[int],
-    feeds: Sequence[Feed],
-    on_start: StepListener | None,
-) -> list[int]:
-    for feed in feeds:
-        warehouse.create(feed.table)
-    outcomes = {(step.delivery_no, step.feed): step.status for step in finished_steps(warehouse, feeds).collect()}
-    pending = [number for number in numbers if any((number, feed.name) not in outcomes for feed in feeds)]
-    for start in range(0, len(pending), DELIVERIES_PER_PASS):
-        this_pass = pending[start : start + DELIVERIES_PER_PASS]
-        with _loaders(warehouse, deliveries, this_pass, feeds) as loaders:
-            for number, (place, loader) in product(this_pass, enumerate(loaders)):
-                step = (number, loader.feed.name)
-                if step not in outcomes:
-                    stopped = any(outcomes[number, earlier.name] != SUCCESS for earlier in feeds[:place])
-                    outcomes[step] = loader.skip(number) if stopped else loader.load(number, on_start)
-    return [number for number in numbers if any(outcomes[number, feed.name] == ERROR for feed in feeds)]
-
-
-@contextmanager
-def _loaders(
-    warehouse: Warehouse, deliveries: Deliveries, numbers: Sequence[int], feeds: Sequence[Feed]
-) -> Iterator[list[_FeedLoader]]:
-    """Start validating all feeds side by side; only the changes to the tables have to keep their order."""
-    with Scratch(warehouse.spark) as scratch, ThreadPoolExecutor(len(feeds)) as pool:
-
-        def stage(feed: Feed) -> StagedFeed:
-            return StagedFeed.prepare(deliveries.records(feed, numbers), feed, scratch)
-
-        in_this_job_group = inheritable_thread_target(warehouse.spark)
-        yield [_FeedLoader(warehouse, feed, pool.submit(in_this_job_group(stage), feed)) for feed in feeds]
-
-
-class _FeedLoader:
-    """Runs and logs the steps of one feed, and keeps track of its table's size."""
-
-    def __init__(self, warehouse: Warehouse, feed: Feed, staging: Future[StagedFeed]) -> None:
-        self.feed = feed
-        self._warehouse = warehouse
-        self._staging = staging
-        self._known_rows: int | None = None
+class _Load:
+    """One call's way through the steps that the log does not show as finished."""
 
-    def skip(self, delivery_no: int) -> str:
-        details = {"feed": self.feed.name, "delivery_no": delivery_no, "table_rows": self._table_rows()}
-        self._warehouse.log.skip(self.feed.table.process_name, **details)
+    def __init__(self, warehouse: Warehouse, feeds: Sequence[Feed], on_start: StepListener | None = None) -> None:
+        for feed in feeds:
+            warehouse.create(feed.table)
+        self._warehouse = warehouse
+        self._feeds = feeds
+        self._on_start = on_start
+        self._table_rows: dict[str, int | None] = {}
+        self._outcomes: dict[str, dict[int, str]] = {feed.name: {} for feed in feeds}
+        for step in finished_steps(warehouse, feeds).collect():
+            self._outcomes[step.feed][step.delivery_no] = step.status
+
+    def run(self, deliveries: Deliveries, numbers: Sequence[int]) -> list[int]:
+        pending = [number for number in numbers if None in self._statuses(number)]
+        for start in range(0, len(pending), DELIVERIES_PER_PASS):
+            self._run_pass(deliveries, pending[start : start + DELIVERIES_PER_PASS])
+        return [number for number in pending if ERROR in self._statuses(number)]
+
+    def _run_pass(self, deliveries: Deliveries, numbers: Sequence[int]) -> None:
+        """Feeds are validated side by side; only the changes to the tables have to keep their order."""
+        spark = self._warehouse.spark
+        with Scratch(spark) as scratch, ThreadPoolExecutor(len(self._feeds)) as pool:
+
+            def stage(feed: Feed) -> StagedFeed:
+                return StagedFeed.prepare(deliveries.records(feed, numbers), feed, scratch)
+
+            staging = {feed.name: pool.submit(inheritable_thread_target(spark)(stage), feed) for feed in self._feeds}
+            for number, feed in product(numbers, self._feeds):
+                if number in self._outcomes[feed.name]:
+                    continue
+                stopped = ERROR in self._statuses(number)
+                status = self._skip(number, feed) if stopped else self._load(number, feed, staging[feed.name])
+                self._outcomes[feed.name][number] = status
+
+    def _skip(self, number: int, feed: Feed) -> str:
+        details = {"feed": feed.name, "delivery_no": number, "table_rows": self._size(feed)}
+        self._warehouse.log.skip(feed.table.process_name, **details)
         return SKIPPED
 
-    def load(self, delivery_no: int, on_start: StepListener | None) -> str:
-        feed = self.feed
-        with self._warehouse.log.run(feed.table.process_name, feed=feed.name, delivery_no=delivery_no) as run:
-            if on_start:
-                on_start(delivery_no, feed)
-            staged = self._staging.result()
-            if refusal := staged.refusal(delivery_no):
+    def _load(self, number: int, feed: Feed, staging: Future[StagedFeed]) -> str:
+        with self._warehouse.log.run(feed.table.process_name, feed=feed.name, delivery_no=number) as run:
+            if self._on_start:
+                self._on_start(number, feed)
+            staged = staging.result()
+            overtaken = any(other > number and status == SUCCESS for other, status in self._outcomes[feed.name].items())
+            if refusal := "a later delivery is already loaded" if overtaken else staged.refusal(number):
                 run.error_message = f"the file is refused: {refusal}"
             else:
-                self._known_rows = _apply_file(self._warehouse, staged, delivery_no, run)
-            run.details.update(table_rows=self._table_rows())
+                self._table_rows[feed.name] = _apply_file(self._warehouse, staged, number, run)
+            run.details.update(table_rows=self._size(feed))
         return run.status
 
-    def _table_rows(self) -> int:
-        if self._known_rows is None:
-            self._known_rows = self._warehouse.read(self.feed.table).count()
-        return self._known_rows
+    def _statuses(self, number: int) -> list[str | None]:
+        return [outcomes.get(number) for outcomes in self._outcomes.values()]
+
+    def _size(self, feed: Feed) -> int:
+        if self._table_rows.get(feed.name) is None:
+            self._table_rows[feed.name] = self._warehouse.read(feed.table).count()
+        return self._table_rows[feed.name]
 
 
 def _apply_file(warehouse: Warehouse, staged: StagedFeed, delivery_no: int, run: Run) -> int | None:

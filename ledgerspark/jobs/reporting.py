@@ -22,7 +22,9 @@ def fill_form_101(warehouse: Warehouse, reporting_dates: Sequence[date]) -> None
     """Compute the report for the month before each date from the stored marts, and replace only those months."""
     periods = [Period.month_before(reporting_date) for reporting_date in reporting_dates]
     with warehouse.log.run(FORM_101.process_name, periods=" ".join(map(str, periods))) as run:
-        balances = warehouse.read(BALANCE_MART, {day for period in periods for day in (period.eve, period.last)})
+        balance_days = {day for period in periods for day in (period.eve, period.last)}
+        warehouse.require_days(BALANCE_MART, balance_days)
+        balances = warehouse.read(BALANCE_MART, balance_days)
         turnover = warehouse.read(TURNOVER_MART, [day for period in periods for day in period.days()])
         accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART)
         rows = form_101(classified_amounts(accounts, chart, balances, turnover, periods))

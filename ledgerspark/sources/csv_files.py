@@ -32,6 +32,8 @@ def write_report_file(report: DataFrame, file: str, order: Sequence[str]) -> Non
     """
     storage = Storage(report.sparkSession, file)
     file = storage.absolute(file)
+    if storage.exists(file) and not storage.is_file(file):
+        raise IsADirectoryError(f"{file} is a folder")
     lines = report.repartition(1).sortWithinPartitions(*ascending(order)).select(*map(_as_text, report.schema))
     with Scratch(report.sparkSession, parent=posixpath.dirname(file)) as draft:
         folder = f"{draft.folder}/report"

@@ -31,11 +31,13 @@ def open_deliveries(spark: SparkSession, location: str) -> Deliveries:
     """Open a folder of numbered deliveries, or a Parquet table into which their records were landed."""
     storage = Storage(spark, location)
     if not storage.exists(location):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"there are no deliveries at {location}")
     entries = storage.names(location)
-    if entries and not any(name.isdecimal() for name in entries):
-        return LandedRecords(spark.read.schema(FEED_RECORDS.ddl).parquet(location))
-    return DeliveryFolder(spark, location)
+    if not entries or any(name.isdecimal() for name in entries):
+        return DeliveryFolder(spark, location)
+    if any(name.endswith(".csv") for name in entries):
+        raise ValueError(f"the files in {location} must lie in a folder named by their delivery's number")
+    return LandedRecords(spark.read.schema(FEED_RECORDS.ddl).parquet(location))
 
 
 class LandedRecords:

@@ -96,7 +96,8 @@ class RunLog:
     def _finish(self, run: Run, status: str) -> None:
         run.status, run.end_time = status, max(run.start_time, _utc_now())
         self._store(run)
-        logger.info("%s %s %s: %s", run.process_name, run.details, status, run.error_message or run.rows_loaded)
+        details = ", ".join(f"{name}={value}" for name, value in run.details.items())
+        logger.info("%s (%s) %s: %s", run.process_name, details, status, run.error_message or f"{run.rows_loaded} rows")
 
     def _store(self, run: Run) -> None:
         entry = asdict(run) | {"details": {name: str(value) for name, value in run.details.items()}}

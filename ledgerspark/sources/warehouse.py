@@ -64,6 +64,8 @@ class Warehouse:
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table as it stands now, or only some of its days. Later writes don't affect the result."""
         contents = self._contents(table)
+        if contents.version == 0:
+            raise FileNotFoundError(f"there is no table {table.name} in {self.root}")
         wanted = None if days is None else _day_names(days)
         rows = self._scan(table, [folder for folder in contents.folders if wanted is None or _day_of(folder) in wanted])
         if not contents.adopted:
@@ -78,7 +80,7 @@ class Warehouse:
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make the tables, as they stand now, and the run log available to `spark.sql`."""
-        for table in tables:
+        for table in filter(self.exists, tables):
             self.read(table).createOrReplaceTempView(table.name)
         self.log.runs().createOrReplaceTempView("etl_log")
 
@@ -86,6 +88,13 @@ class Warehouse:
         """The days that `replace_days` has written, including those that turned out to have no rows."""
         return {date.fromisoformat(day) for day in self._contents(table).replaced_days}
 
+    def require_days(self, table: Table, days: Collection[date]) -> None:
+        """Raise an error for days that were never filled. Adopted data is taken to be complete."""
+        contents = self._contents(table)
+        missing = sorted(_day_names(days).difference(contents.replaced_days, map(_day_of, contents.folders)))
+        if missing and not contents.adopted:
+            raise ValueError(f"{table.name} has not been filled for {', '.join(missing)}")
+
     def progress(self, table: Table) -> Progress:
         return self._contents(table).progress
 
@@ -126,6 +135,7 @@ class Warehouse:
 
     def upsert(self, table: Table, updates: DataFrame) -> int:
         """Merge rows in by the table's key. Of a partitioned table, only the days in `updates` are rewritten."""
+        self.create(table)
         if table.day_column not in table.key:
             return self.replace(table, upsert(self.read(table), updates, table.key))
         days = distinct_days(updates, table.day_column)

@@ -29,6 +29,8 @@ def keep_breaks_current(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQu
     on. Before that date only an account's last row matters, as the first neighbour. Rows and findings are stored by
     month, and of the months before the batch's, only each account's last row is read.
     """
+    for table in (ARRIVED_BALANCES, MONTH_END_BALANCES, CURRENT_BREAKS):
+        warehouse.create(table)
 
     def apply(batch: Batch) -> int:
         arrived = _with_month(batch.rows)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.dates import Period, hour_start
 from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.checks import distinct_days
+from ledgerspark.operators.conform import empty_table
 from ledgerspark.operators.merge import union_all, update_from
 from ledgerspark.plans.balances import MOVED_BY, balance_spans, balances_on, closing_changes, opening_balances
 from ledgerspark.plans.turnover import convert_sums, daily_sums, turnover_changes
@@ -36,6 +37,7 @@ AMOUNTS = ("credit_amount", "debet_amount")
 
 def keep_turnover_current(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Add arriving postings to the turnover mart. The grown sums are converted anew, so each is rounded only once."""
+    warehouse.create(TURNOVER_MART)
 
     def apply(batch: Batch) -> int:
         if not batch.is_new_to(warehouse, TURNOVER_MART):
@@ -55,9 +57,10 @@ def keep_balances_current(warehouse: Warehouse, arrivals: Arrivals, period: Peri
     reading any other day. That relies on accounts, rates and the period staying the same while the stream lives.
     """
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
+    warehouse.create(BALANCED_SUMS)
     if not warehouse.progress(CURRENT_BALANCES):
         seed = opening_balances(warehouse.read(SNAPSHOTS, [period.eve]), accounts, rates, period.eve)
-        spans = balance_spans(seed, warehouse.read(TURNOVER_MART, days=[]), accounts, period)
+        spans = balance_spans(seed, empty_table(warehouse.spark, TURNOVER_MART), accounts, period)
         warehouse.replace(CURRENT_BALANCES, balances_on(spans, period.last).drop("on_date"))
 
     def apply(batch: Batch) -> int:
@@ -87,6 +90,7 @@ def _grown_sums(warehouse: Warehouse, table: Table, batch: Batch, days: Sequence
 
 def keep_postings_distinct(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Keep one row per distinct posting, with its number of copies and its first arrival, however late a copy comes."""
+    warehouse.create(DISTINCT_POSTINGS)
 
     def apply(batch: Batch) -> int:
         if not batch.is_new_to(warehouse, DISTINCT_POSTINGS):
@@ -110,6 +114,7 @@ def monitor_arrivals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
     The state is one small row per hour, so here Spark's own streaming aggregation holds it. It emits whole totals,
     which can be upserted twice without harm.
     """
+    warehouse.create(HOURLY_ARRIVALS)
     delay = F.datediff(F.col("received_at").cast("date"), "oper_date")
     hourly = (
         arrivals.read(warehouse.spark, POSTINGS)

@@ -27,6 +27,8 @@ def upsert_arriving_records(warehouse: Warehouse, arrivals: Arrivals, feed: Feed
     if feed.mode is not LoadMode.UPSERT:
         raise ValueError(f"{feed.name} replaces its table as a whole, so it cannot be loaded record by record")
     origins = value_origins(feed)
+    for table in (feed.table, origins, QUARANTINE):
+        warehouse.create(table)
 
     def apply(batch: Batch) -> int:
         with Scratch(warehouse.spark) as scratch:

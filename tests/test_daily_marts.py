@@ -89,7 +89,8 @@ def test_a_backfill_survives_stops_anywhere_and_writes_no_day_twice(spark, wareh
     ever_in_use = set()
 
     def files_in_use():
-        return {*warehouse.read(TURNOVER_MART).inputFiles(), *warehouse.read(BALANCE_MART).inputFiles()}
+        marts = filter(warehouse.exists, (TURNOVER_MART, BALANCE_MART))
+        return {file for mart in marts for file in warehouse.read(mart).inputFiles()}
 
     def resume():
         ever_in_use.update(files_in_use())

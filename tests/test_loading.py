@@ -68,6 +68,15 @@ def test_a_delivery_stops_at_its_first_error_and_the_next_starts_afresh(warehous
     assert warehouse.log.history(POSTINGS.process_name).collect()[-1].details["duplicates_dropped"] == "1"
 
 
+def test_an_overtaken_delivery_is_refused_and_reported_once(warehouse, deliver, delivered):
+    deliver(2, feeds.SNAPSHOT_FEED, SNAPSHOT_HEADER + "1.1.2018;1;5;20\n")
+    assert loading.load_feed(warehouse, delivered(), feeds.SNAPSHOT_FEED) == []
+    deliver(1, feeds.SNAPSHOT_FEED, SNAPSHOT_HEADER + "1.1.2018;1;5;10\n")
+    assert loading.load_feed(warehouse, delivered(), feeds.SNAPSHOT_FEED) == [1]
+    assert loading.load_feed(warehouse, delivered(), feeds.SNAPSHOT_FEED) == []
+    assert_rows(warehouse.read(SNAPSHOTS), [("2018-01-01", 1, 5, 20)])
+
+
 def test_the_last_record_wins_across_the_blocks_of_a_file(spark, warehouse, deliver):
     text = SNAPSHOT_HEADER + "".join(f"1.1.2018;{line % 3};5;{line}\n" for line in range(600))
     file = deliver(1, feeds.SNAPSHOT_FEED, text)

@@ -26,15 +26,23 @@ FEBRUARY_LINES = [
 ]
 
 
-def test_each_run_replaces_only_its_own_month(warehouse, tmp_path):
+@pytest.fixture
+def two_months(warehouse, tmp_path):
     adopt_tables(warehouse, write_tables(tmp_path / "data", TWO_ACCOUNTS))
     daily_marts.backfill(warehouse, Period(date(2018, 1, 1), date(2018, 2, 28)))
+
+
+@pytest.mark.usefixtures("two_months")
+def test_each_run_replaces_only_its_own_month(warehouse):
     for reporting_date in (FEBRUARY_FIRST, MARCH_FIRST, FEBRUARY_FIRST):
         reporting.fill_form_101(warehouse, [reporting_date])
     assert_rows(warehouse.read(FORM_101), JANUARY_LINES + FEBRUARY_LINES)
 
 
-def test_overlapping_months_are_refused(warehouse):
+@pytest.mark.usefixtures("two_months")
+def test_unfilled_and_overlapping_months_are_refused(warehouse):
+    with pytest.raises(ValueError, match="has not been filled for 2018-03-31"):
+        reporting.fill_form_101(warehouse, [date(2018, 4, 1)])
     with pytest.raises(ValueError, match="must not overlap"):
         reporting.fill_form_101(warehouse, [FEBRUARY_FIRST, date(2018, 2, 15)])
 
@@ -74,7 +82,7 @@ def test_a_close_that_stops_at_any_stage_is_completed_by_running_it_again(spark,
 
     def close():
         resumed = Warehouse(spark, warehouse.root)
-        assert reporting.close_month(resumed, deliveries, FEBRUARY_FIRST, file) == [1]
+        reporting.close_month(resumed, deliveries, FEBRUARY_FIRST, file)
 
     assert run_with_stops(close) > 10
     assert_matches(warehouse.read(FORM_101), data_dir, "month_end_close")

@@ -35,6 +35,11 @@ def test_a_new_table_is_empty_and_typed(warehouse):
     assert warehouse.read(copy).dtypes == [(field.name, field.type) for field in SNAPSHOTS.fields]
 
 
+def test_a_table_that_was_never_created_is_not_taken_for_an_empty_one(warehouse):
+    with pytest.raises(FileNotFoundError, match="no table ft_balance_f"):
+        warehouse.read(SNAPSHOTS)
+
+
 def test_creating_again_keeps_the_rows(spark, filled):
     filled.create(SNAPSHOTS)
     assert_rows(Warehouse(spark, filled.root).read(SNAPSHOTS), STORED)
