@@ -60,20 +60,21 @@ def timeline(rows: DataFrame, entity: str, period: Period | None = None) -> Data
     """Resolve overlaps, so that at most one row per entity covers a day: the version with the latest start.
 
     Each version answers for the days until the next one starts. If it ends before that, older versions that outlast
-    it resume, newest first. Only a version that outlasts its own successor can ever resume, so only those are kept
-    in mind, and a clean history costs one sort.
+    it resume, newest first. Few have to be kept in mind for that: only a version that outlasts its successor can ever
+    resume, and a version that outlasts all earlier ones hides them for good and so starts a new nest.
     """
-    attributes = _attributes(rows, entity)
     by_start = Window.partitionBy(entity).orderBy(VALID_FROM)
     slots = ever_valid(valid_during(rows, period) if period else rows).select(
         entity,
-        F.struct(VALID_FROM, VALID_TO, *attributes).alias("own"),
+        VALID_FROM,
+        F.struct(VALID_FROM, VALID_TO, *_attributes(rows, entity)).alias("own"),
         F.date_sub(F.lead(VALID_FROM).over(by_start), 1).alias("slot_end"),
         (F.col(VALID_TO) > F.lead(VALID_TO).over(by_start)).alias("may_resume"),
-        VALID_FROM,
+        F.when(F.col(VALID_TO) >= reach([entity]), F.col(VALID_FROM)).alias("new_nest"),
     )
-    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    slots = slots.withColumn("waiting", F.collect_list(F.when(F.col("may_resume"), F.col("own"))).over(earlier))
+    in_nest = Window.partitionBy(entity, "nest").orderBy(VALID_FROM).rowsBetween(Window.unboundedPreceding, -1)
+    waiting = F.collect_list(F.when(F.col("may_resume"), F.col("own"))).over(in_nest)
+    slots = slots.withColumn("nest", F.max("new_nest").over(by_start)).withColumn("waiting", waiting)
 
     def resume(stretches: Column, older: Column) -> Column:
         covered_to = F.element_at(stretches, -1)[VALID_TO]

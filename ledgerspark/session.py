@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM doesn't compile longer methods, so for those, Spark's separate operators are the faster choice.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loads, streams and iterations run the same plans again and again, so keep their compiled code, and share it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Wide decimals take few bytes but much computing, so small shuffles are still worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every expression dominates the time spent building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -47,6 +47,14 @@ def test_timeline_gives_each_day_its_latest_starting_version(spark, tangled, per
     assert_rows(covered(history.timeline(frame(spark, VERSIONS, tangled), "id", period).collect()), wanted)
 
 
+def test_a_century_of_daily_overlapping_versions_resolves(spark):
+    days = Period(date(1918, 1, 1), date(2018, 1, 1)).days()
+    rows = [(1, day, day if index % 2 else date.max, index) for index, day in enumerate(days[::2])]
+    stretches = history.timeline(frame(spark, VERSIONS, rows), "id")
+    assert stretches.count() == len(rows) + len(rows) // 2
+    assert history.valid_at(stretches, days[4003]).first().value == 2000
+
+
 def test_merged_runs_cover_the_same_days_and_never_touch(spark, tangled):
     rows = history.ever_valid(frame(spark, VERSIONS, tangled + tangled[:50]))
     runs = history.merge_adjacent(rows, ["id"], F.lit(0)).collect()
