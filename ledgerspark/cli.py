@@ -22,8 +22,8 @@ from ledgerspark.sources.deliveries import Deliveries, open_deliveries
 from ledgerspark.sources.feeds import DETAIL_LAYER, FEEDS
 from ledgerspark.sources.jdbc import Database
 from ledgerspark.sources.parquet import table_location
-from ledgerspark.sources.storage import Storage
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.storage import Storage
 from ledgerspark.streaming import continuity, postings, records
 from ledgerspark.streaming.batches import Arrivals
 from ledgerspark.streaming.state import STATE_TABLES

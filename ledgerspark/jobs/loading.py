@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.checks import require_key
 from ledgerspark.operators.merge import SUPPLIED, union_all
 from ledgerspark.plans.records import bad_records, deduplicate, file_summaries, is_good, parse_records
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.deliveries import Deliveries, read_delivered_file
 from ledgerspark.sources.feeds import Feed, LoadMode
 from ledgerspark.sources.run_log import ERROR, SKIPPED, SUCCESS, Run
-from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import QUARANTINE
 
@@ -79,9 +79,7 @@ def load_file(warehouse: Warehouse, feed: Feed, file: str) -> None:
     """Load one CSV file that belongs to no delivery, such as an edited report. A refusal is raised as an error."""
     table, unnumbered = feed.table, 0
     with warehouse.log.run(table.process_name, feed=feed.name, file=file) as run, Scratch(warehouse.spark) as scratch:
-        warehouse.create(table)
-        if feed.mode is LoadMode.UPSERT and not table.has_enforced_key:
-            require_key(warehouse.read(table), table.key)
+        _prepare_table(warehouse, feed)
         staged = StagedFeed.prepare(read_delivered_file(warehouse.spark, file, feed, unnumbered), feed, scratch)
         if refusal := staged.refusal(unnumbered):
             raise FileRefused(f"{file} is refused: {refusal}")
@@ -119,7 +117,7 @@ class _Load:
 
     def __init__(self, warehouse: Warehouse, feeds: Sequence[Feed], on_start: StepListener | None = None) -> None:
         for feed in feeds:
-            warehouse.create(feed.table)
+            _prepare_table(warehouse, feed)
         self._warehouse = warehouse
         self._feeds = feeds
         self._on_start = on_start
@@ -177,6 +175,13 @@ class _Load:
         return self._table_rows[feed.name]
 
 
+def _prepare_table(warehouse: Warehouse, feed: Feed) -> None:
+    """Create a feed's table if it is absent, and check the key that an upsert relies on unless it is enforced."""
+    warehouse.create(feed.table)
+    if feed.mode is LoadMode.UPSERT and not feed.table.has_enforced_key:
+        require_key(warehouse.read(feed.table), feed.table.key)
+
+
 def _apply_file(warehouse: Warehouse, staged: StagedFeed, delivery_no: int, run: Run) -> int | None:
     """Store an accepted file. Return its table's new size, if that is known without counting."""
     feed, file = staged.feed, staged.files[delivery_no]

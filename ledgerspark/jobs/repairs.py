@@ -8,9 +8,9 @@ from ledgerspark.jobs.loading import load_deliveries
 from ledgerspark.operators.checks import distinct_days, has_null, repeated_keys, require_key
 from ledgerspark.operators.dedup import keep_any
 from ledgerspark.plans import continuity, loan_checks, loans
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.deliveries import Deliveries
 from ledgerspark.sources.feeds import LOAN_LAYER
-from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import (
     ACCOUNTS,
@@ -59,6 +59,7 @@ def diagnose_loan_sources(warehouse: Warehouse) -> None:
 
 
 def rebuild_loan_holiday_mart(warehouse: Warehouse) -> None:
+    """Replace the whole mart, even with no rows."""
     with warehouse.log.run(LOAN_HOLIDAY_MART.process_name) as run:
         run.rows_loaded = warehouse.replace(LOAN_HOLIDAY_MART, loans.loan_holiday_info(*_loan_sources(warehouse)))
 

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerspark.models import propensity
-from ledgerspark.sources.scratch import Scratch
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import DEALS, HOLIDAY_SCORES, HOLIDAYS
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import Period
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.plans.lookups import with_account
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.scratch import materialize
 
 WEEKDAYS = range(7)
 HISTORY_DAYS = 77

@@ -53,6 +53,7 @@ def fit(training: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, described: DataFrame) -> DataFrame:
+    """The probability of a holiday for each described deal."""
     return model.transform(described).select("deal_rk", "had_holiday", vector_to_array("probability")[1].alias("score"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerspark.plans.turnover import CREDIT, DEBIT, posting_legs
-from ledgerspark.sources.scratch import Scratch, materialize
+from ledgerspark.scratch import Scratch, materialize
 
 MEASURES = ("debet_count", "credit_count", "active_days")
 # Iteration ends when fewer than this share of the accounts would still change their segment.
@@ -24,6 +24,7 @@ Centres = Sequence[Sequence[float]]
 
 
 def posting_behaviour(postings: DataFrame) -> DataFrame:
+    """Each account's numbers of debits, of credits and of days with either."""
     return (
         posting_legs(postings)
         .groupBy("account_rk")

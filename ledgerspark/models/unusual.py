@@ -14,7 +14,7 @@ from ledgerspark.functions.money import in_roubles
 from ledgerspark.operators.skew import find_hot_keys, salted_join
 from ledgerspark.plans.lookups import PostingLookups
 from ledgerspark.schema import TOTAL
-from ledgerspark.sources.scratch import Scratch, materialize
+from ledgerspark.scratch import Scratch, materialize
 from ledgerspark.tables import DISTINCT_POSTINGS
 
 # The bank's habits count as this many postings in every account's profile.

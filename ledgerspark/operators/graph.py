@@ -9,14 +9,14 @@ from __future__ import annotations
 from datetime import date
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import day_literal
 from ledgerspark.operators.dedup import keep_first
 from ledgerspark.operators.merge import union_all
 from ledgerspark.operators.skew import HotKeys, find_hot_keys, salted_join
-from ledgerspark.sources.scratch import Scratch, materialize
+from ledgerspark.scratch import Scratch, materialize
 
 RANK_STEPS_PER_SAVE = 10
 TRACE_STEPS_PER_PRUNING = 3
@@ -66,49 +66,53 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Every `node`'s `score` after exactly `steps` steps from equal scores. Repeated edges and loops all count.
 
-    Dead ends spread their score over all nodes. As they all behave alike, they are lumped into one `pool` node with
-    an edge to every node until the last step, so a step is one join and one aggregation and needs no global sum.
+    Dead ends spread their score over all nodes. As they all behave alike, they are lumped into one node until the
+    last step, so a step is one join and one aggregation and needs no global sum.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.save(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
-        ends = links.selectExpr("stack(2, source, weight, target, 0L) as (node, weight)")
-        nodes = scratch.save(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-        is_dead_end = F.col("outgoing") == 0
-        first_dead_end = F.min(F.when(is_dead_end, F.col("node")))
-        size, any_node, pool = nodes.select(F.count("*"), F.min("node"), first_dead_end).first()
-        equal_share = 1 / max(size, 1)
-        nodes = nodes.withColumn("lumped", F.when(is_dead_end, pool).otherwise(F.col("node")))
-
-        followed = (
-            links.join(nodes.selectExpr("node as source", "outgoing"), "source")
-            .join(nodes.selectExpr("node as target", "lumped"), "target")
-            .selectExpr("source", "target", "lumped", "weight / outgoing as share", "0D as base")
-        )
-        # These edges also deliver every node's base score, so they hang on an arbitrary node if there is no pool.
-        spread = nodes.select(
-            F.lit(any_node if pool is None else pool).cast("bigint").alias("source"),
-            F.col("node").alias("target"),
-            "lumped",
-            F.lit(0.0 if pool is None else equal_share).alias("share"),
-            F.lit((1 - damping) * equal_share).alias("base"),
-        )
-        flows = scratch.save(followed.unionByName(spread))
-        hot = find_hot_keys(flows, "source")
 
-        def holder(step: int) -> str:
-            return "target" if step == steps else "lumped"
+    def collected(passed_on: DataFrame, amount: Column, step: int) -> DataFrame:
+        return passed_on.groupBy("target" if step == steps else "lumped").agg(F.sum(amount)).toDF("source", "score")
 
-        received = F.sum(F.col("base") + damping * F.col("share") * F.col("score"))
-        scores = spread.groupBy(holder(0)).agg(F.count("*") * equal_share).toDF("source", "score")
+    with Scratch(edges.sparkSession) as scratch:
+        flows = scratch.save(_flows(edges, scratch))
+        hot = find_hot_keys(flows, "source")
+        scores = collected(flows.where(F.col("base") > 0), F.col("base"), step=0)
+        received = (1 - damping) * F.col("base") + damping * F.col("share") * F.col("score")
         for step in range(1, steps + 1):
             # Hashing a partition's scores, one per node, spares sorting its many more edges in every step.
             passed_on = salted_join(flows, scores.hint("shuffle_hash"), hot, spread_by=F.hash("target"))
-            scores = passed_on.groupBy(holder(step)).agg(received).toDF("source", "score")
+            scores = collected(passed_on, received, step)
             if step % RANK_STEPS_PER_SAVE == 0 and step < steps:
                 scores = scratch.save(scores)
         return materialize(scores.toDF("node", "score"))
 
 
+def _flows(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `share` of its score that each source passes to each target, and the `lumped` node that holds it there.
+
+    The lumped dead ends get one more edge to every node. Those edges also carry each node's equal `base` score, so in
+    a graph without dead ends they hang on an arbitrary node, with a share of 0.
+    """
+    links = scratch.save(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    ends = links.selectExpr("stack(2, source, weight, target, 0L) as (node, weight)")
+    nodes = scratch.save(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    size, any_node, lump = nodes.selectExpr("count(*)", "min(node)", "min(node) filter (where outgoing = 0)").first()
+    nodes = nodes.withColumn("lumped", F.when(F.col("outgoing") == 0, lump).otherwise(F.col("node")))
+    followed = (
+        links.join(nodes.selectExpr("node as source", "outgoing"), "source")
+        .join(nodes.selectExpr("node as target", "lumped"), "target")
+        .selectExpr("source", "target", "lumped", "weight / outgoing as share", "0D as base")
+    )
+    spread = nodes.select(
+        F.lit(any_node if lump is None else lump).alias("source"),
+        F.col("node").alias("target"),
+        "lumped",
+        F.lit(0.0 if lump is None else 1 / size).alias("share"),
+        F.lit(1 / max(size, 1)).alias("base"),
+    )
+    return followed.unionByName(spread)
+
+
 def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The earliest `day` on which each other `node` is reached from `origins`, along edges whose `day` never falls.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.skew import find_hot_keys
-from ledgerspark.sources.scratch import Scratch
+from ledgerspark.scratch import Scratch
 
 PIECE = "_piece"
 

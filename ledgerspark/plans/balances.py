@@ -62,6 +62,7 @@ def unconverted_openings(snapshots: DataFrame, accounts: DataFrame, rates: DataF
 
 
 def net_debits(turnover: DataFrame) -> DataFrame:
+    """Debits minus credits per account and day in both currencies, with nulls as 0."""
     return turnover.select(
         "account_rk",
         "on_date",

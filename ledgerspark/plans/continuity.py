@@ -17,7 +17,7 @@ from ledgerspark.operators.merge import union_all
 from ledgerspark.operators.sequence import Sequences
 from ledgerspark.operators.skew import HotKeys
 from ledgerspark.plans.lookups import account_versions
-from ledgerspark.sources.scratch import Scratch
+from ledgerspark.scratch import Scratch
 from ledgerspark.tables import CONTINUITY_BREAKS, CURRENCIES, DAILY_BALANCES
 
 ROW_ORDER = ("effective_date", "account_out_sum", "account_in_sum")
@@ -25,6 +25,7 @@ UNKNOWN_CURRENCY = "-1"
 
 
 def in_order(balances: DataFrame, scratch: Scratch | None = None) -> Sequences:
+    """Each account's rows as a chain; rows without an account form one more."""
     return Sequences(balances, "account_rk", ROW_ORDER, scratch)
 
 

@@ -9,7 +9,7 @@ from ledgerspark.functions.dates import month_start
 from ledgerspark.plans.lookups import PostingLookups
 from ledgerspark.plans.turnover import DEBIT, posting_legs
 from ledgerspark.schema import MONEY
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.scratch import materialize
 
 # HyperLogLog sketches with 2^14 and 2^12 registers have standard errors of 0.8% and 1.6%.
 PERIOD_SKETCH_BITS = 14

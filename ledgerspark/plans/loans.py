@@ -36,6 +36,7 @@ def clean_deal_columns(deals: DataFrame, *columns: str) -> DataFrame:
 
 
 def deal_versions(deals: DataFrame, *attributes: str) -> DataFrame:
+    """The cleaned deal versions, with their validity and the chosen attributes."""
     return versions(clean_deal_columns(deals, "effective_to_date", *attributes), DEALS, *attributes)
 
 

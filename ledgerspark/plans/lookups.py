@@ -29,6 +29,7 @@ def rate_versions(rates: DataFrame) -> DataFrame:
 
 
 def account_timeline(accounts: DataFrame, period: Period | None, *attributes: str) -> DataFrame:
+    """Account versions without overlaps, cut down to the period if there is one."""
     return timeline(account_versions(accounts, *attributes), "account_rk", period)
 
 
@@ -62,6 +63,7 @@ class PostingLookups:
         self._days = distinct_days(postings, "oper_date")
 
     def with_account(self, rows: DataFrame, side: str, *attributes: str) -> DataFrame:
+        """Add attributes of the version in force on `oper_date`; null without one."""
         account = f"{side}_account_rk"
         in_force = account_timeline(self._accounts, Period.spanning(self._days), *attributes)
         prefixed = in_force.withColumnsRenamed({name: f"{side}_{name}" for name in ("account_rk", *attributes)})

@@ -10,6 +10,7 @@ from ledgerspark.plans.turnover import posting_legs
 
 
 def payments(postings: DataFrame) -> DataFrame:
+    """One dated edge per posting."""
     return postings.selectExpr("debet_account_rk as source", "credit_account_rk as target", "oper_date as day")
 
 

@@ -94,15 +94,33 @@ def reversals(postings: DataFrame, within_days: int) -> DataFrame:
     if not 0 <= within_days <= MAX_REVERSAL_DAYS:
         raise ValueError(f"within_days must lie between 0 and {MAX_REVERSAL_DAYS}")
     block_days = DAY_BITS - within_days
+    directed = _two_way_days(postings, block_days, within_days).selectExpr(
+        "block_start",
+        """stack(2, high_account_rk, low_account_rk, high_amount, low_amount, up_days, down_days,
+                    low_account_rk, high_account_rk, low_amount, high_amount, down_days, up_days)
+           as (credit_account_rk, debet_account_rk, credit_amount, debet_amount, own_days, mirror_days)""",
+    )
+    offset = F.col("offset")
+    delay = F.coalesce(*(F.when(F.getbit("mirror_days", offset + lag) == 1, lag) for lag in range(within_days + 1)))
+    return (
+        directed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_days - 1))))
+        .where((F.getbit("own_days", offset) == 1) & delay.isNotNull())
+        .withColumn("oper_date", F.date_from_unix_date(F.col("block_start") + offset))
+        .select(*DISTINCT_POSTINGS.key, F.date_add("oper_date", delay).alias("reversed_on"))
+    )
+
+
+def _two_way_days(postings: DataFrame, block_days: int, overlap: int) -> DataFrame:
+    """The pairs of legs that were posted in both directions in a block, with the days counted from `block_start`."""
     up, day = F.col("debet_account_rk") < F.col("credit_account_rk"), F.unix_date("oper_date")
     legs = (
         F.when(up, F.col(f"{one}_{part}")).otherwise(F.col(f"{other}_{part}")).alias(f"{end}_{part}")
         for end, one, other in (("low", "debet", "credit"), ("high", "credit", "debet"))
         for part in ("account_rk", "amount")
     )
-    blocks = F.explode(F.sequence(F.floor((day - within_days) / block_days), F.floor(day / block_days)))
+    blocks = F.explode(F.sequence(F.floor((day - overlap) / block_days), F.floor(day / block_days)))
     day_bit = F.expr("shiftleft(1L, unix_date(oper_date) - block_start)")
-    two_way = (
+    return (
         postings.where("debet_account_rk != credit_account_rk")
         .where("debet_amount is not null and credit_amount is not null")
         .withColumn("block", blocks)
@@ -111,20 +129,6 @@ def reversals(postings: DataFrame, within_days: int) -> DataFrame:
         .agg(F.bit_or(F.when(up, day_bit)).alias("up_days"), F.bit_or(F.when(~up, day_bit)).alias("down_days"))
         .where("up_days is not null and down_days is not null")
     )
-    directed = two_way.selectExpr(
-        "block_start",
-        """stack(2, high_account_rk, low_account_rk, high_amount, low_amount, up_days, down_days,
-                    low_account_rk, high_account_rk, low_amount, high_amount, down_days, up_days)
-           as (credit_account_rk, debet_account_rk, credit_amount, debet_amount, own_days, mirror_days)""",
-    )
-    offset = F.col("offset")
-    delay = F.coalesce(*(F.when(F.getbit("mirror_days", offset + lag) == 1, lag) for lag in range(within_days + 1)))
-    return (
-        directed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_days - 1))))
-        .where((F.getbit("own_days", offset) == 1) & delay.isNotNull())
-        .withColumn("oper_date", F.date_from_unix_date(F.col("block_start") + offset))
-        .select(*DISTINCT_POSTINGS.key, F.date_add("oper_date", delay).alias("reversed_on"))
-    )
 
 
 def unmatched_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:

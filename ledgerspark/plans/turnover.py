@@ -17,7 +17,7 @@ from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.money import applied_rate, in_roubles, or_zero, to_money, total
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.plans.lookups import daily_rates, with_account, with_rate
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.scratch import materialize
 
 DEBIT = "D"
 CREDIT = "C"

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 from ledgerspark.functions.dates import Period
 from ledgerspark.schema import Table
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.deliveries import Deliveries, open_deliveries
 from ledgerspark.sources.parquet import table_location
-from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import FEED_RECORDS
 

@@ -12,10 +12,10 @@ from ledgerspark.plans import balances, trial_balance, turnover
 from ledgerspark.queries.common import QUARTER, REPORTING_DATE, delivered, sandbox
 from ledgerspark.queries.loading import DETAIL_TABLES
 from ledgerspark.queries.marts import LEDGER_TABLES
+from ledgerspark.scratch import Scratch, materialize
 from ledgerspark.sources.csv_files import read_report_file
 from ledgerspark.sources.feeds import FORM_101_FEED
 from ledgerspark.sources.parquet import read_tables
-from ledgerspark.sources.scratch import Scratch, materialize
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import CHART, FORM_101, FORM_101_COPY
 

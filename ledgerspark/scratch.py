@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.sources.storage import Storage
+from ledgerspark.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

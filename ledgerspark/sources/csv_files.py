@@ -12,8 +12,8 @@ from pyspark.sql.types import DecimalType, StructField
 from ledgerspark.operators.conform import lower_headers, require_columns
 from ledgerspark.operators.sequence import ascending
 from ledgerspark.schema import Table
-from ledgerspark.sources.scratch import Scratch
-from ledgerspark.sources.storage import Storage
+from ledgerspark.scratch import Scratch
+from ledgerspark.storage import Storage
 
 DIALECT = {
     "sep": ";",

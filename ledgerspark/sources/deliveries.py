@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.conform import empty_table
 from ledgerspark.operators.merge import union_all
 from ledgerspark.sources.feeds import Feed
-from ledgerspark.sources.storage import Storage
+from ledgerspark.storage import Storage
 from ledgerspark.tables import FEED_RECORDS
 
 # The lower 33 bits of `monotonically_increasing_id` count the rows that a task has read.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.dedup import keep_last
-from ledgerspark.sources.storage import Storage
+from ledgerspark.storage import Storage
 
 STARTED = "STARTED"
 SUCCESS = "SUCCESS"

@@ -24,7 +24,7 @@ from ledgerspark.operators.conform import align, empty_table
 from ledgerspark.operators.merge import upsert
 from ledgerspark.schema import Table
 from ledgerspark.sources.run_log import RunLog
-from ledgerspark.sources.storage import Storage
+from ledgerspark.storage import Storage
 
 Progress = Mapping[str, int]
 
@@ -99,6 +99,7 @@ class Warehouse:
         return self._contents(table).progress
 
     def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> int:
+        """Add rows to those that are stored."""
         before = self._contents(table)
         folders, row_count = self._write(table, rows)
         self._publish(table, replace(before, folders=before.folders + folders), progress)

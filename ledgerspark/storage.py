@@ -37,6 +37,7 @@ class Storage:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self, file: str) -> bytes:
+        """The bytes before a file's first line end."""
         java_io = self._jvm.java.io
         with closing(self.fs.open(self.path(file))) as stream:
             line = java_io.BufferedReader(java_io.InputStreamReader(stream, "ISO-8859-1")).readLine()

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.schema import Table
-from ledgerspark.sources.storage import Storage
 from ledgerspark.sources.warehouse import Progress, Warehouse
+from ledgerspark.storage import Storage
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class Arrivals:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The arriving files as a stream with the table's declared schema."""
         storage = Storage(spark, self.location)
         location = storage.absolute(self.location)
         if storage.is_file(location):

@@ -15,7 +15,7 @@ from ledgerspark.operators.merge import delete_matching, keep_matching, union_al
 from ledgerspark.operators.sequence import position
 from ledgerspark.operators.skew import find_hot_keys
 from ledgerspark.plans.continuity import ROW_ORDER, continuity_breaks, in_order
-from ledgerspark.sources.scratch import Scratch
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
 from ledgerspark.streaming.state import ARRIVED_BALANCES, MONTH_END_BALANCES

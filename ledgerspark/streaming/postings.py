@@ -17,7 +17,7 @@ from ledgerspark.operators.merge import union_all, update_from
 from ledgerspark.plans.balances import MOVED_BY, balance_spans, balances_on, closing_changes, opening_balances
 from ledgerspark.plans.turnover import convert_sums, daily_sums, turnover_changes
 from ledgerspark.schema import Table
-from ledgerspark.sources.scratch import Scratch
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
 from ledgerspark.streaming.state import BALANCED_SUMS

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.merge import SUPPLIED, union_all
 from ledgerspark.plans.records import is_bad, is_good, parse_records
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.feeds import Feed, LoadMode
-from ledgerspark.sources.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
 from ledgerspark.streaming.state import value_origins

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
+from ledgerspark.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import PRODUCTS, SNAPSHOTS
 from tests.support import Stop, assert_rows, frame, stopping_after, write_file
