@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.functions.dates import Period
 from ledgerspark.jobs import daily_marts, extract, loading, repairs, reporting, scoring
-from ledgerspark.queries.catalog import QUERIES
+from ledgerspark.queries.catalog import QUERIES, parameters, read_parameters
 from ledgerspark.session import build_session
+from ledgerspark.sources.data_folder import table_location
 from ledgerspark.sources.deliveries import Deliveries, open_deliveries
 from ledgerspark.sources.feeds import DETAIL_LAYER, FEEDS
 from ledgerspark.sources.jdbc import Database
-from ledgerspark.sources.parquet import table_location
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.storage import Storage
 from ledgerspark.streaming import continuity, postings, records
@@ -50,7 +50,8 @@ ARGUMENTS = {
     "warehouse": {"help": "the warehouse's root folder"},
     "deliveries": {"help": "a folder of <delivery number>/<feed>.csv files, or a Parquet table of raw records"},
     "arrivals": {"help": "the folder in which Parquet files arrive"},
-    "data_dir": {"help": "a folder of <table>.parquet files"},
+    "data_dir": {"help": "a warehouse, or a folder of <table>.parquet files"},
+    "parameters": {"nargs": "*", "help": "such as day=2018-04-30 or period=2018-04-01..2018-06-30"},
     "file": {"help": "a CSV file"},
     "day": DAY,
     "first": DAY,
@@ -62,7 +63,7 @@ ARGUMENTS = {
     "target": {"choices": REPAIRS},
     "stream": {"choices": STREAMS},
     "table": {"choices": TABLES, "metavar": "table", "help": "one of: %(choices)s"},
-    "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name that the queries command lists"},
     "process": {"help": "a process name such as DS.FT_BALANCE_F"},
     "statement": {"help": "Spark SQL, in which every table is a view of its name"},
     "url": {"help": f"a JDBC URL; the login comes from {' and '.join(LOGIN_VARIABLES.values())}"},
@@ -253,10 +254,20 @@ def sql(args: Namespace) -> DataFrame:
     return warehouse.spark.sql(args.statement)
 
 
-@command("query", "query", "data_dir", "--output")
+@command("queries")
+def list_queries(args: Namespace) -> None:
+    """List the queries with their parameters."""
+    for name, function in QUERIES.items():
+        print(name, *(f"{parameter}={default}" for parameter, default in parameters(function).items()))
+        print(f"    {function.__doc__}")
+
+
+@command("query", "query", "data_dir", "parameters", "--output")
 def query(args: Namespace) -> DataFrame:
-    """Run a job or report on a folder of Parquet tables, which stays unchanged."""
-    return QUERIES[args.query](build_session(), args.data_dir)
+    """Run a report, or try out a job, on a warehouse or a folder of Parquet tables, which stays unchanged."""
+    function = QUERIES[args.query]
+    arguments = read_parameters(function, args.parameters)
+    return function(build_session(), args.data_dir, **arguments)
 
 
 def build_parser() -> ArgumentParser:

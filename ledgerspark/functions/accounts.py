@@ -18,6 +18,11 @@ def ledger_account(account_number: Column | str) -> Column:
     return F.substring(account_number, 1, LEDGER_ACCOUNT_LENGTH)
 
 
+def chart_key(ledger_text: str) -> Column:
+    """The number under which the chart lists a ledger account; null if the text has anything but digits."""
+    return F.regexp_extract(ledger_text, r"\A[0-9]+\z", 0).try_cast("int")
+
+
 def is_rouble(currency_code: str = "currency_code") -> Column:
     return F.col(currency_code).isin(*ROUBLE_CODES)
 

@@ -74,6 +74,9 @@ def backfill(warehouse: Warehouse, period: Period, days_per_step: int = 92) -> N
         seed_balances(warehouse, period.eve)
     unfinished = [day for day in period.days() if day not in with_turnover or day not in with_balances]
     remaining = Period(unfinished[0], period.last).days() if unfinished else []
+    if with_balances.intersection(remaining):
+        # After a stop between two steps, the outdated later balances would pass for finished ones.
+        days_per_step = len(remaining)
     for start in range(0, len(remaining), days_per_step):
         step = remaining[start : start + days_per_step]
         if lacking := [day for day in step if day not in with_turnover]:

@@ -8,6 +8,7 @@ balance accumulates rouble turnover and is never revalued.
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from ledgerspark.schema import TOTAL
 
 # Each balance column and the column of debits minus credits that moves it.
 MOVED_BY = {"balance_out": "net_debit", "balance_out_rub": "net_debit_rub"}
+AGE_LIMITS = (7, 30, 60)
 
 
 def opening_balances(snapshots: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:
@@ -195,6 +197,27 @@ def dropped_balances(spans: DataFrame, period: Period) -> DataFrame:
     return dropped.where(F.col("last_date") < period.last)
 
 
+def aged_balances(spans: DataFrame, turnover: DataFrame, day: date) -> DataFrame:
+    """Split each positive balance on a day by age, on the view that the oldest money leaves an account first.
+
+    What is left then consists of the latest inflows, so the part younger than some age is the lesser of the balance
+    and the inflows since. Inflows are an asset's debits or a liability's credits, on days when their sum is positive.
+    """
+    age = F.datediff(F.lit(day), "on_date")
+
+    def inflows(amount: str) -> Column:
+        return F.array(*(F.sum(F.when((age < days) & (F.col(amount) > 0), F.col(amount))) for days in AGE_LIMITS))
+
+    recent = turnover.where(age.between(0, AGE_LIMITS[-1] - 1)).groupBy("account_rk")
+    received = recent.agg(inflows("debet_amount").alias("debits"), inflows("credit_amount").alias("credits"))
+    own = F.when(F.col("char_type") == ASSET, F.col("debits")).otherwise(F.col("credits"))
+    younger = [F.least("balance_out", or_zero(own[index])) for index in range(len(AGE_LIMITS))]
+    parts = (to_money(upper - lower) for lower, upper in pairwise([F.lit(0), *younger, F.col("balance_out")]))
+    names = [*(f"days_{lower}_{upper - 1}" for lower, upper in pairwise((0, *AGE_LIMITS))), "older"]
+    positive = valid_at(spans, day).where(F.col("balance_out") > 0).join(received, "account_rk", "left")
+    return positive.select("account_rk", "balance_out", *(part.alias(name) for part, name in zip(parts, names)))
+
+
 def currency_positions(spans: DataFrame) -> DataFrame:
     """Assets, liabilities and their difference per day and currency. The spans must carry `currency_rk`."""
     balance = F.col("balance_out")

@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.accounts import chart_key, has_known_type
 from ledgerspark.operators.checks import key_violations
-from ledgerspark.operators.history import VALID_FROM, VALID_TO, ever_valid, merge_adjacent, reach, versions
+from ledgerspark.operators.history import VALID_FROM, VALID_TO, ever_valid, in_force_at, merge_adjacent, reach, versions
 from ledgerspark.operators.merge import union_all
-from ledgerspark.plans.lookups import account_timeline
+from ledgerspark.plans.lookups import account_timeline, account_versions
 from ledgerspark.schema import Table
-from ledgerspark.tables import ACCOUNTS, CLIENTS
+from ledgerspark.tables import ACCOUNTS, CHART, CLIENTS
 
 # The end date with which the source systems mark a version as still open.
 OPEN_END = date(2999, 12, 31)
@@ -57,6 +58,20 @@ def compacted_accounts(accounts: DataFrame) -> DataFrame:
     return dated.select(*ACCOUNTS.columns)
 
 
+def chart_conflicts(accounts: DataFrame, chart: DataFrame, day: date) -> DataFrame:
+    """The accounts in force on a day whose type is unknown, or that the chart lacks or gives the other type."""
+    stated = in_force_at(account_versions(accounts, "ledger_account", "char_type"), "account_rk", day)
+    charted = in_force_at(versions(chart, CHART, "characteristic", F.lit(True).alias("listed")), "ledger_account", day)
+    charted = charted.withColumnRenamed("ledger_account", "chart_key")
+    reason = (
+        F.when(~has_known_type(), "unknown_type")
+        .when(F.isnull("listed"), "not_in_chart")
+        .when(has_known_type("characteristic") & (F.col("characteristic") != F.col("char_type")), "opposite_type")
+    )
+    compared = stated.join(charted, chart_key("ledger_account") == F.col("chart_key"), "left")
+    return compared.select(*stated.columns, "characteristic", reason.alias("reason")).dropna(subset="reason")
+
+
 def rebuilt_client_periods(clients: DataFrame) -> DataFrame:
     """End each client version on the day before the next starts, and flag those whose stored end was different."""
     stored = (

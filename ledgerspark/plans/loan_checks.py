@@ -13,6 +13,12 @@ from ledgerspark.tables import DEALS, HOLIDAYS, PRODUCTS
 
 START = "effective_from_date"
 END = "effective_to_date"
+HOLIDAY_CONFLICTS = {
+    "planned_before_start": "loan_holiday_finish_date < loan_holiday_start_date",
+    "finished_before_start": "loan_holiday_fact_finish_date < loan_holiday_start_date",
+    "flagged_without_finish": "loan_holiday_finish_flg and loan_holiday_fact_finish_date is null",
+    "finished_without_flag": "not loan_holiday_finish_flg and loan_holiday_fact_finish_date is not null",
+}
 
 
 def date_profile(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,6 +67,13 @@ def mart_coverage(mart: DataFrame) -> DataFrame:
     )
 
 
+def holiday_conflicts(holidays: DataFrame) -> DataFrame:
+    """The holiday versions whose dates and flag contradict each other, with the number of rows per broken rule."""
+    broken = F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in HOLIDAY_CONFLICTS.items())))
+    findings = holidays.select(*HOLIDAYS.key, F.explode(broken).alias("conflict"))
+    return key_counts(findings, findings.columns)
+
+
 def lost_holidays(deals: DataFrame, holidays: DataFrame) -> DataFrame:
     """The holiday versions that no deal version starts with, and the reason why.
 

@@ -44,10 +44,9 @@ def with_account(account_days: DataFrame, accounts: DataFrame, days: Sequence[da
     return join_versions(account_days, in_force, "account_rk", "on_date")
 
 
-def with_rate(facts: DataFrame, rates: DataFrame, days: Sequence[date], name: str = "reduced_cource") -> DataFrame:
-    """Add the stored rate for the facts' `currency_rk` and `on_date` under `name`; null if there is none."""
-    in_force = daily_rates(rates, days).withColumnRenamed("reduced_cource", name)
-    return facts.join(in_force, ["currency_rk", "on_date"], "left")
+def with_rate(facts: DataFrame, rates: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add `reduced_cource`, the stored rate for the facts' `currency_rk` and `on_date`; null if there is none."""
+    return facts.join(daily_rates(rates, days), ["currency_rk", "on_date"], "left")
 
 
 class PostingLookups:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.accounts import is_rouble, signed_movement
+from ledgerspark.functions.accounts import chart_key, is_rouble, signed_movement
 from ledgerspark.functions.dates import Period, on_days
 from ledgerspark.functions.money import or_zero, to_money, total
 from ledgerspark.operators.history import VALID_FROM, VALID_TO, valid_during, versions
@@ -31,7 +31,7 @@ def account_classes(accounts: DataFrame, chart: DataFrame, periods: Sequence[Per
         _each_period(periods, lambda period: (start <= period.last) & (end >= period.first)),
         "account_rk",
         "ledger_account",
-        F.regexp_extract("ledger_account", r"\A[0-9]+\z", 0).try_cast("int").alias("chart_key"),
+        chart_key("ledger_account").alias("chart_key"),
         F.col("char_type").alias("characteristic"),
         is_rouble().alias("is_rub"),
     )

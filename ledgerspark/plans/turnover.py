@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounts import is_rouble
-from ledgerspark.functions.dates import month_start
+from ledgerspark.functions.dates import month_start, on_days
 from ledgerspark.functions.money import applied_rate, in_roubles, or_zero, to_money, total
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.plans.lookups import daily_rates, with_account, with_rate
@@ -25,12 +25,14 @@ CREDIT = "C"
 
 def posting_legs(postings: DataFrame) -> DataFrame:
     """Split each posting, in one scan, into a leg per `side` with `account_rk`, `counter_account_rk` and `amount`."""
-    legs = f"""
-        stack(2, '{DEBIT}', debet_account_rk, credit_account_rk, debet_amount,
-                 '{CREDIT}', credit_account_rk, debet_account_rk, credit_amount)
-        as (side, account_rk, counter_account_rk, amount)
-    """
-    return postings.selectExpr("*", legs).drop("debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount")
+    # Exploding only the side, and choosing the values afterwards, lets Spark prune the columns that nobody uses.
+    legs = postings.withColumn("side", F.explode(F.lit([DEBIT, CREDIT]))).selectExpr(
+        "*",
+        f"if(side = '{DEBIT}', debet_account_rk, credit_account_rk) as account_rk",
+        f"if(side = '{DEBIT}', credit_account_rk, debet_account_rk) as counter_account_rk",
+        f"if(side = '{DEBIT}', debet_amount, credit_amount) as amount",
+    )
+    return legs.drop("debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount")
 
 
 def amount_on(side: str) -> Column:
@@ -130,19 +132,27 @@ def rate_fallbacks(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
 def rate_correction_impact(
     postings: DataFrame, accounts: DataFrame, old_rates: DataFrame, new_rates: DataFrame
 ) -> DataFrame:
-    """The account-days whose rouble turnover differs between two rate tables. Postings are summed only once."""
-    days = distinct_days(postings, "oper_date")
-    sums = with_account(_as_money(daily_sums(postings)), accounts, days, "currency_rk")
-    rated = with_rate(with_rate(sums, old_rates, days, "old_rate"), new_rates, days, "new_rate")
+    """The account-days whose rouble turnover differs between two rate tables.
 
-    def change(amount: str) -> Column:
-        return to_money(in_roubles(amount, "new_rate") - in_roubles(amount, "old_rate"))
+    The rates are compared first, so only the postings of days with a correction are summed.
+    """
+    posting_days, rate_key = distinct_days(postings, "oper_date"), ["currency_rk", "on_date"]
+    old, new = (
+        daily_rates(rates, posting_days).withColumnRenamed("reduced_cource", name)
+        for name, rates in (("old_rate", old_rates), ("new_rate", new_rates))
+    )
+    applied = {name: applied_rate(name) for name in ("old_rate", "new_rate")}
+    corrections = materialize(old.join(new, rate_key, "full").withColumns(applied).where("old_rate != new_rate"))
+    days = distinct_days(corrections, "on_date")
+    sums = _as_money(daily_sums(postings.where(on_days("oper_date", days))))
 
-    return rated.select(
-        "on_date",
-        "account_rk",
-        applied_rate("old_rate").alias("old_rate"),
-        applied_rate("new_rate").alias("new_rate"),
-        change("credit_amount").alias("credit_change_rub"),
-        change("debet_amount").alias("debet_change_rub"),
-    ).where("old_rate != new_rate and (credit_change_rub != 0 or debet_change_rub != 0)")
+    def change(side: str) -> Column:
+        amount = f"{side}_amount"
+        return to_money(in_roubles(amount, "new_rate") - in_roubles(amount, "old_rate")).alias(f"{side}_change_rub")
+
+    return (
+        with_account(sums, accounts, days, "currency_rk")
+        .join(corrections, rate_key)
+        .select("on_date", "account_rk", "old_rate", "new_rate", change("credit"), change("debet"))
+        .where("credit_change_rub != 0 or debet_change_rub != 0")
+    )

@@ -1,4 +1,4 @@
-"""Every job and report, ready to run on a folder of Parquet tables as `query(spark, data_dir)`.
+"""Every job and report, ready to run on a folder of Parquet tables or on a warehouse as `query(spark, data_dir)`.
 
 The folder is only read. A query that stores tables does so in a sandbox warehouse in the shared checkpoint folder,
 which lasts until the application exits. Dates are keyword arguments that default to the first quarter of 2018.

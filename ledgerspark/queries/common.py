@@ -1,32 +1,45 @@
-"""Default dates, the sandbox warehouse and the deliveries."""
+"""What queries of several topics start from."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions.dates import Period
+from ledgerspark.plans.balances import opening_balances
+from ledgerspark.plans.turnover import account_turnover
 from ledgerspark.schema import Table
 from ledgerspark.scratch import Scratch
+from ledgerspark.sources.data_folder import read_tables, start_from, table_location
 from ledgerspark.sources.deliveries import Deliveries, open_deliveries
-from ledgerspark.sources.parquet import table_location
+from ledgerspark.sources.feeds import DETAIL_LAYER
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import FEED_RECORDS
+from ledgerspark.tables import ACCOUNTS, FEED_RECORDS, POSTINGS, RATES, SNAPSHOTS
 
 REPORTING_DATE = date(2018, 2, 1)
 MONTH = Period.month_before(REPORTING_DATE)
 QUARTER = Period(date(2018, 1, 1), date(2018, 3, 31))
 
+LEDGER_TABLES = (SNAPSHOTS, POSTINGS, ACCOUNTS, RATES)
+DETAIL_TABLES = tuple(feed.table for feed in DETAIL_LAYER)
+
 
 def sandbox(spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None) -> Warehouse:
-    """A warehouse whose tables start out as those in `data_dir`, uncopied. It is only kept if `root` is given."""
+    """A warehouse whose tables start out as those in `data_dir`. It is only kept if `root` is given."""
     warehouse = Warehouse(spark, root or Scratch(spark).folder)
     for table in tables:
-        warehouse.create(table, adopt=table_location(data_dir, table))
+        start_from(warehouse, data_dir, table)
     return warehouse
 
 
 def delivered(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> Deliveries:
     """The CSV files in `deliveries_dir`, or else those that were landed in `data_dir` as `feed_records`."""
     return open_deliveries(spark, deliveries_dir or table_location(data_dir, FEED_RECORDS))
+
+
+def balance_inputs(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Opening balances, daily turnover and accounts, straight from the ledger for reports that need no stored mart."""
+    snapshots, postings, accounts, rates = read_tables(spark, data_dir, *LEDGER_TABLES)
+    turnover = account_turnover(postings.where(period.holds("oper_date")), accounts, rates, period.days())
+    return opening_balances(snapshots, accounts, rates, period.eve), turnover, accounts

@@ -9,7 +9,7 @@ from ledgerspark.operators.checks import repeated_keys
 from ledgerspark.operators.sequence import sort_rows
 from ledgerspark.plans import continuity
 from ledgerspark.queries.common import sandbox
-from ledgerspark.sources.parquet import read_table, read_tables
+from ledgerspark.sources.data_folder import read_table, read_tables
 from ledgerspark.tables import ACCOUNTS, BALANCE_TURNOVER_MART, CURRENCIES, DAILY_BALANCES, SNAPSHOTS
 
 REPORT_TABLES = (DAILY_BALANCES, ACCOUNTS, CURRENCIES)

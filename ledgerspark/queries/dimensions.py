@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.jobs import repairs
 from ledgerspark.operators.dedup import surplus_rows
 from ledgerspark.plans import dimensions
-from ledgerspark.queries.common import sandbox
-from ledgerspark.sources.parquet import read_table
+from ledgerspark.queries.common import MONTH, sandbox
+from ledgerspark.sources.data_folder import read_table, read_tables
 from ledgerspark.tables import ACCOUNTS, CHART, CLIENTS, CURRENCIES, DAILY_BALANCES, DEALS, HOLIDAYS, PRODUCTS, RATES
 
 UNKEYED_TABLES = (CLIENTS, DEALS, HOLIDAYS, PRODUCTS, DAILY_BALANCES)
@@ -30,6 +32,11 @@ def account_version_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.compacted_accounts(read_table(spark, data_dir, ACCOUNTS))
 
 
+def account_chart_conflicts(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:
+    """The accounts that would misreport in the trial balance, because their type or number doesn't fit the chart."""
+    return dimensions.chart_conflicts(*read_tables(spark, data_dir, ACCOUNTS, CHART), day)
+
+
 def client_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clients after repeated versions have been reported and removed."""
     warehouse = sandbox(spark, data_dir, CLIENTS)

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from ledgerspark.jobs import loading, repairs
 from ledgerspark.operators.checks import row_counts
 from ledgerspark.plans.records import delivery_summary, upsert_changes
-from ledgerspark.queries.common import delivered, sandbox
+from ledgerspark.queries.common import DETAIL_TABLES, delivered, sandbox
 from ledgerspark.scratch import Scratch
 from ledgerspark.sources import feeds
-from ledgerspark.sources.parquet import read_table
+from ledgerspark.sources.data_folder import read_table
 from ledgerspark.sources.run_log import SUCCESS
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import ACCOUNTS, DEALS, FEED_RECORDS, PRODUCTS, QUARANTINE, SNAPSHOTS
 
-DETAIL_TABLES = tuple(feed.table for feed in feeds.DETAIL_LAYER)
-
 
 def _loaded(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = sandbox(spark, data_dir, feed.table)

@@ -11,7 +11,7 @@ from ledgerspark.jobs import repairs
 from ledgerspark.operators.sequence import sort_rows
 from ledgerspark.plans import loan_checks, loans
 from ledgerspark.queries.common import MONTH, QUARTER, delivered, sandbox
-from ledgerspark.sources.parquet import read_table, read_tables
+from ledgerspark.sources.data_folder import read_table, read_tables
 from ledgerspark.tables import CLIENTS, DEALS, HOLIDAYS, LOAN_HOLIDAY_MART, PRODUCTS
 
 LOAN_TABLES = (DEALS, HOLIDAYS, PRODUCTS)
@@ -69,6 +69,11 @@ def holiday_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.holiday_overruns(read_table(spark, data_dir, HOLIDAYS))
 
 
+def holiday_term_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holiday versions that finish before they start, or whose finish flag disagrees with their finish date."""
+    return loan_checks.holiday_conflicts(read_table(spark, data_dir, HOLIDAYS))
+
+
 def holiday_exposure_daily(spark: SparkSession, data_dir: str, period: Period = FIVE_QUARTERS) -> DataFrame:
     """The daily size of the loan book per product, and the part of it that is on payment holiday."""
     return loans.daily_exposure(*read_tables(spark, data_dir, DEALS, HOLIDAYS), period)

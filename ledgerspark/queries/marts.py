@@ -10,14 +10,13 @@ from ledgerspark.functions.dates import ONE_DAY, Period
 from ledgerspark.jobs import daily_marts
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.plans import balances, turnover
-from ledgerspark.queries.common import MONTH, QUARTER, sandbox
+from ledgerspark.queries.common import LEDGER_TABLES, MONTH, QUARTER, balance_inputs, sandbox
 from ledgerspark.queries.loading import load_exchange_rates
-from ledgerspark.sources.parquet import read_table, read_tables
+from ledgerspark.scratch import materialize
+from ledgerspark.sources.data_folder import read_table, read_tables
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, SNAPSHOTS, TURNOVER_MART
 
-LEDGER_TABLES = (SNAPSHOTS, POSTINGS, ACCOUNTS, RATES)
-
 
 def seed_opening_balances(spark: SparkSession, data_dir: str, day: date = MONTH.eve) -> DataFrame:
     """Seed the balance mart from a snapshot, with rouble equivalents."""
@@ -93,10 +92,7 @@ def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _balance_spans(spark: SparkSession, data_dir: str, period: Period, *attributes: str) -> DataFrame:
-    snapshots, postings, accounts, rates = read_tables(spark, data_dir, *LEDGER_TABLES)
-    seed = balances.opening_balances(snapshots, accounts, rates, period.eve)
-    daily = turnover.account_turnover(postings.where(period.holds("oper_date")), accounts, rates, period.days())
-    return balances.balance_spans(seed, daily, accounts, period, *attributes)
+    return balances.balance_spans(*balance_inputs(spark, data_dir, period), period, *attributes)
 
 
 def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
@@ -114,6 +110,13 @@ def dropped_balances(spark: SparkSession, data_dir: str, period: Period = QUARTE
     return balances.dropped_balances(_balance_spans(spark, data_dir, period), period)
 
 
+def balance_aging(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """How long the money in each positive closing balance has lain there. What the period opened with is `older`."""
+    seed, daily, accounts = balance_inputs(spark, data_dir, period)
+    daily = materialize(daily)
+    return balances.aged_balances(balances.balance_spans(seed, daily, accounts, period), daily, period.last)
+
+
 def currency_position_daily(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The bank's assets, liabilities and net position per day and currency."""
     return balances.currency_positions(_balance_spans(spark, data_dir, period, "currency_rk"))

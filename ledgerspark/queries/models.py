@@ -10,7 +10,7 @@ from ledgerspark.functions.dates import Period
 from ledgerspark.jobs.scoring import score_holiday_propensity
 from ledgerspark.models import forecast, segments, unusual
 from ledgerspark.queries.common import QUARTER, sandbox
-from ledgerspark.sources.parquet import read_table, read_tables
+from ledgerspark.sources.data_folder import read_table, read_tables
 from ledgerspark.tables import ACCOUNTS, DEALS, HOLIDAY_SCORES, HOLIDAYS, POSTINGS, RATES
 
 LAST_FORTNIGHT = Period(date(2018, 3, 18), QUARTER.last)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.functions.dates import Period
 from ledgerspark.plans import estimates, payment_graph, postings
 from ledgerspark.queries.common import QUARTER
-from ledgerspark.sources.parquet import read_table, read_tables
+from ledgerspark.sources.data_folder import read_table, read_tables
 from ledgerspark.tables import ACCOUNTS, POSTINGS, RATES
 
 LAST_MONTH = QUARTER.months()[-1]

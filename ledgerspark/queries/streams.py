@@ -8,8 +8,8 @@ from ledgerspark import tables
 from ledgerspark.functions.dates import Period
 from ledgerspark.queries.common import QUARTER, sandbox
 from ledgerspark.schema import Table
+from ledgerspark.sources.data_folder import table_location
 from ledgerspark.sources.feeds import SNAPSHOT_FEED
-from ledgerspark.sources.parquet import table_location
 from ledgerspark.streaming import continuity, postings, records
 from ledgerspark.streaming.batches import Arrivals
 

@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions.dates import ONE_DAY, Period
 from ledgerspark.jobs import daily_marts, loading, reporting
-from ledgerspark.plans import balances, trial_balance, turnover
-from ledgerspark.queries.common import QUARTER, REPORTING_DATE, delivered, sandbox
-from ledgerspark.queries.loading import DETAIL_TABLES
-from ledgerspark.queries.marts import LEDGER_TABLES
+from ledgerspark.plans import balances, trial_balance
+from ledgerspark.queries.common import (
+    DETAIL_TABLES,
+    LEDGER_TABLES,
+    QUARTER,
+    REPORTING_DATE,
+    balance_inputs,
+    delivered,
+    sandbox,
+)
 from ledgerspark.scratch import Scratch, materialize
 from ledgerspark.sources.csv_files import read_report_file
+from ledgerspark.sources.data_folder import read_table
 from ledgerspark.sources.feeds import FORM_101_FEED
-from ledgerspark.sources.parquet import read_tables
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import CHART, FORM_101, FORM_101_COPY
 
@@ -75,10 +81,8 @@ def month_end_close(
 def _classified_amounts(spark: SparkSession, data_dir: str, reporting_date: date) -> DataFrame:
     """The report's input straight from the ledger, with balances only for the two days that it needs."""
     period = Period.month_before(reporting_date)
-    snapshots, postings, accounts, rates, chart = read_tables(spark, data_dir, *LEDGER_TABLES, CHART)
-    seed = balances.opening_balances(snapshots, accounts, rates, period.eve)
-    in_period = postings.where(period.holds("oper_date"))
-    daily = materialize(turnover.account_turnover(in_period, accounts, rates, period.days()))
+    seed, daily, accounts = balance_inputs(spark, data_dir, period)
+    daily, chart = materialize(daily), read_table(spark, data_dir, CHART)
     closing = balances.balances_on(balances.balance_spans(seed, daily, accounts, period), period.last)
     return trial_balance.classified_amounts(accounts, chart, seed.unionByName(closing), daily, [period])
 

@@ -26,9 +26,15 @@ from ledgerspark.schema import Table
 from ledgerspark.sources.run_log import RunLog
 from ledgerspark.storage import Storage
 
+LOG_FOLDER = "logs/etl_log"
+
 Progress = Mapping[str, int]
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return Storage(spark, folder).exists(f"{folder}/{LOG_FOLDER}")
+
+
 @dataclass(frozen=True)
 class Contents:
     """What a table consists of. Rows of the `adopted` location are hidden on the days that were since replaced."""
@@ -51,7 +57,7 @@ class Warehouse:
         self.spark = spark
         self._storage = Storage(spark, root)
         self.root = self._storage.absolute(root)
-        self.log = RunLog(spark, f"{self.root}/logs/etl_log")
+        self.log = RunLog(spark, f"{self.root}/{LOG_FOLDER}")
 
     def exists(self, table: Table) -> bool:
         return self._contents(table).version > 0

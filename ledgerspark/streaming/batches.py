@@ -57,7 +57,10 @@ class Batch:
         return {self.stream_name: self.number}
 
     def is_new_to(self, warehouse: Warehouse, table: Table) -> bool:
-        return self.number > warehouse.progress(table).get(self.stream_name, -1)
+        applied = warehouse.progress(table).get(self.stream_name, -1)
+        if self.number < applied:
+            raise RuntimeError(f"{table.name} already holds batch {applied}, so the stream has lost its checkpoint")
+        return self.number > applied
 
 
 def start_stream(

@@ -54,14 +54,10 @@ def keep_balances_current(warehouse: Warehouse, arrivals: Arrivals, period: Peri
     """Keep every account's balance on the period's last day in `dm.current_balances`.
 
     The table starts as if there were no postings. A batch then moves it by the change in its days' turnover, without
-    reading any other day. That relies on accounts, rates and the period staying the same while the stream lives.
+    reading any other day. That relies on accounts and rates staying the same while the stream lives.
     """
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
-    warehouse.create(BALANCED_SUMS)
-    if not warehouse.progress(CURRENT_BALANCES):
-        seed = opening_balances(warehouse.read(SNAPSHOTS, [period.eve]), accounts, rates, period.eve)
-        spans = balance_spans(seed, empty_table(warehouse.spark, TURNOVER_MART), accounts, period)
-        warehouse.replace(CURRENT_BALANCES, balances_on(spans, period.last).drop("on_date"))
+    _open_current_balances(warehouse, period)
 
     def apply(batch: Batch) -> int:
         days = distinct_days(batch.rows, "oper_date")
@@ -81,6 +77,20 @@ def keep_balances_current(warehouse: Warehouse, arrivals: Arrivals, period: Peri
     return start_stream(warehouse, "balances", postings, arrivals, apply)
 
 
+def _open_current_balances(warehouse: Warehouse, period: Period) -> None:
+    """Fill the table on the stream's first start, and tie it to its period."""
+    bounds = {"first_day": period.first.toordinal(), "last_day": period.last.toordinal()}
+    if progress := warehouse.progress(CURRENT_BALANCES):
+        if not bounds.items() <= progress.items():
+            raise ValueError(f"{CURRENT_BALANCES.name} was started for another period than {period}")
+        return
+    warehouse.create(BALANCED_SUMS)
+    accounts = warehouse.read(ACCOUNTS)
+    seed = opening_balances(warehouse.read(SNAPSHOTS, [period.eve]), accounts, warehouse.read(RATES), period.eve)
+    spans = balance_spans(seed, empty_table(warehouse.spark, TURNOVER_MART), accounts, period)
+    warehouse.replace(CURRENT_BALANCES, balances_on(spans, period.last).drop("on_date"), bounds)
+
+
 def _grown_sums(warehouse: Warehouse, table: Table, batch: Batch, days: Sequence[date]) -> DataFrame:
     """The stored daily sums plus the batch's, with the stored ones alone as `old_credit_amount` and so on."""
     stored = warehouse.read(table, days).withColumns({f"old_{name}": F.col(name) for name in AMOUNTS})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.queries.sql import read_sql
 from ledgerspark.schema import MONEY, RATE, Table
-from ledgerspark.sources.parquet import table_location
+from ledgerspark.sources.data_folder import table_location
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.storage import Storage
 from ledgerspark.tables import FEED_RECORDS, SOURCE_TABLES

@@ -50,6 +50,24 @@ def test_the_nightly_commands_and_sql(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("11111", 140), ("22222", 540)])
 
 
+def test_queries_take_parameters_and_leave_a_warehouse_unchanged(spark, warehouse, run, tmp_path, capsys):
+    def query(name, *parameters):
+        assert main(["query", name, warehouse.root, *parameters, "--output", str(tmp_path / name)]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    run("create", "--adopt", write_tables(tmp_path / "data", TWO_ACCOUNTS))
+    dormant = query("dormant_accounts", "period=2018-02-01..2018-02-28")
+    assert_rows(dormant.drop("account_number"), [(1, "2018-01-03", 56)])
+    turnover = query("account_turnover_mart", "period=2018-01-03")
+    assert_rows(turnover, [("2018-01-03", 1, 60, 60, 0, 0), ("2018-01-03", 2, 0, 0, 1, 60)])
+    assert warehouse.read(tables.TURNOVER_MART).isEmpty() and warehouse.log.runs().isEmpty()
+
+    assert main(["query", "dormant_accounts", warehouse.root, "day=2018-02-01"]) == 1
+    assert "it takes: period" in capsys.readouterr().err
+    assert main(["queries"]) == 0
+    assert "dormant_accounts period=2018-03-01..2018-03-31" in capsys.readouterr().out
+
+
 def test_a_refused_file_is_explained(run, tmp_path, capsys):
     # The impossible date is made up for the test.
     (tmp_path / "rates.csv").write_text("data_actual_date;currency_rk\n2018-01-01;1\n2018-02-30;1\n")

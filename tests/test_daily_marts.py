@@ -102,6 +102,13 @@ def test_a_backfill_survives_stops_anywhere_and_writes_no_day_twice(spark, wareh
     assert ever_in_use <= files_in_use()
 
 
+def test_backfilling_earlier_days_restates_the_later_ones_despite_stops(warehouse, awkward_dir):
+    adopt_tables(warehouse, awkward_dir)
+    daily_marts.backfill(warehouse, Period(date(2018, 1, 11), MONTH.last))
+    assert run_with_stops(lambda: daily_marts.backfill(warehouse, MONTH, days_per_step=10))
+    assert_matches(warehouse.read(BALANCE_MART, MONTH.days()), awkward_dir, "account_balance_mart")
+
+
 def test_a_late_posting_rewrites_nothing_before_its_day(spark, warehouse, fill):
     cutoff = datetime(2018, 1, 4)
     fill(TWO_ACCOUNTS, FIRST_DAYS)

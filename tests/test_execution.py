@@ -44,6 +44,11 @@ def test_a_month_is_pushed_down_to_the_posting_scan(spark, data_root, capsys):
     assert "received_at" not in plan
 
 
+@pytest.mark.parametrize("name", ["approx_active_accounts", "approx_counterparties", "dormant_accounts"])
+def test_amounts_are_not_read_where_they_do_not_matter(spark, data_root, capsys, name):
+    assert "_amount" not in plan_of(QUERIES[name](spark, str(data_root / "sf0.001")), capsys)
+
+
 def test_one_day_of_a_mart_is_read_from_its_own_files(warehouse, awkward_dir):
     adopt_tables(warehouse, awkward_dir)
     daily_marts.backfill(warehouse, MONTH)

@@ -14,7 +14,7 @@ from ledgerspark.plans.payment_graph import payments
 from ledgerspark.queries.postings import account_flow_rank
 from ledgerspark.schema import Field, Table, fields
 from ledgerspark.scratch import Scratch
-from ledgerspark.sources.parquet import read_table
+from ledgerspark.sources.data_folder import read_table
 from ledgerspark.tables import POSTINGS
 from tests.support import assert_rows, frame
 

@@ -12,8 +12,8 @@ from ledgerspark.jobs import loading
 from ledgerspark.operators.checks import KeyViolation
 from ledgerspark.queries.loading import run_history
 from ledgerspark.sources import feeds
+from ledgerspark.sources.data_folder import read_table
 from ledgerspark.sources.deliveries import LandedRecords, open_deliveries, read_delivered_file
-from ledgerspark.sources.parquet import read_table
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import DEALS, FEED_RECORDS, FORM_101, FORM_101_COPY, POSTINGS, PRODUCTS, QUARANTINE, SNAPSHOTS
 from tests.support import adopt_tables, assert_matches, assert_rows, frame, run_with_stops, settings, write_tables

@@ -16,7 +16,7 @@ from ledgerspark.jobs.scoring import score_holiday_propensity
 from ledgerspark.models import forecast, propensity, segments
 from ledgerspark.queries import models
 from ledgerspark.queries.sql import read_sql
-from ledgerspark.sources.parquet import read_tables
+from ledgerspark.sources.data_folder import read_tables
 from ledgerspark.tables import ACCOUNTS, DEALS, HOLIDAY_SCORES, HOLIDAYS, POSTINGS
 from tests.support import adopt_tables, assert_rows, frame, run_sql, write_tables
 

@@ -10,8 +10,8 @@ from ledgerspark.jobs import repairs
 from ledgerspark.operators.checks import has_null
 from ledgerspark.plans import loans
 from ledgerspark.queries.continuity import corrected_closing_report, corrected_opening_report
+from ledgerspark.sources.data_folder import read_table
 from ledgerspark.sources.deliveries import LandedRecords
-from ledgerspark.sources.parquet import read_table
 from ledgerspark.sources.warehouse import Warehouse
 from tests.support import adopt_tables, assert_matches, assert_rows, frame, run_with_stops
 

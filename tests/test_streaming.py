@@ -5,15 +5,25 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerspark import tables
-from ledgerspark.queries.common import QUARTER
+from ledgerspark.queries.common import MONTH, QUARTER
 from ledgerspark.queries.sql import read_sql
 from ledgerspark.sources.feeds import POSTING_FEED, SNAPSHOT_FEED
 from ledgerspark.streaming import continuity, postings, records
 from ledgerspark.streaming.batches import Arrivals
 from tests.awkward_bank import awkward_bank
-from tests.support import adopt_tables, assert_matches, assert_rows, run_sql, run_with_stops, write_file, write_tables
+from tests.support import (
+    adopt_tables,
+    assert_matches,
+    assert_rows,
+    frame,
+    run_sql,
+    run_with_stops,
+    write_file,
+    write_tables,
+)
 
 BANK = awkward_bank(seed=2)
 STREAMS = {
@@ -71,6 +81,21 @@ def test_a_reloaded_feed_cannot_be_streamed(warehouse, tmp_path):
         records.upsert_arriving_records(warehouse, Arrivals(str(tmp_path)), POSTING_FEED)
 
 
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_files(spark, warehouse, tmp_path):
+    warehouse.replace(tables.DISTINCT_POSTINGS, frame(spark, tables.DISTINCT_POSTINGS, []), {"distinct_postings": 5})
+    write_file(tmp_path / "inbox" / "a.parquet", tables.POSTINGS, [("2018-01-01", 1, 2)])
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        postings.keep_postings_distinct(warehouse, Arrivals(str(tmp_path / "inbox"))).awaitTermination()
+
+
+def test_current_balances_stay_with_their_period(warehouse, data_dir, tmp_path):
+    adopt_tables(warehouse, data_dir)
+    (tmp_path / "inbox").mkdir()
+    postings.keep_balances_current(warehouse, Arrivals(str(tmp_path / "inbox")), QUARTER).awaitTermination()
+    with pytest.raises(ValueError, match="another period"):
+        postings.keep_balances_current(warehouse, Arrivals(str(tmp_path / "inbox")), MONTH)
+
+
 def test_late_rows_add_and_withdraw_findings(warehouse, tmp_path):
     other_account = (2, "2018-01-09", 9, 1)
     steps = [
