@@ -17,6 +17,7 @@ ACCOUNT_SKETCH_BITS = 12
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 10_000
+TIE_STEPS = 2_000
 
 
 def active_accounts(postings: DataFrame) -> DataFrame:
@@ -66,11 +67,21 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
             F.bool_and(F.col("rounded").try_cast(MONEY).eqNullSafe(F.col("amount"))).alias("lossless"),
         )
     )
-    estimates = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
-    if sketched.where(~F.col("lossless")).isEmpty():
-        quantiles = sketched.withColumns({name: estimate.cast(MONEY) for name, estimate in estimates.items()})
-    else:
-        amount, rounded = F.col("amount"), F.col("rounded")
-        behind = (F.min(F.when(rounded == estimate, amount)).alias(name) for name, estimate in estimates.items())
-        quantiles = amounts.join(sketched, "key").groupBy("key", "posting_count").agg(*behind)
-    return quantiles.select("key.*", "posting_count", *QUANTILES)
+    estimated = sketched.withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)})
+    if not sketched.where(~F.col("lossless")).isEmpty():
+        exact = (_amount_behind(F.col(name), share).alias(name) for name, share in QUANTILES.items())
+        estimated = amounts.join(estimated, "key").groupBy("key", "posting_count").agg(*exact)
+    return estimated.select("key.*", "posting_count", *(F.col(name).cast(MONEY) for name in QUANTILES))
+
+
+def _amount_behind(estimate: Column, share: float) -> Column:
+    """Aggregate: of the amounts that all become the double `estimate`, the one nearest to the wanted rank.
+
+    Their distances from that double have few digits, so a sketch of the distances loses none.
+    """
+    tied, anchor = F.col("rounded") == estimate, estimate.cast("decimal(24,8)")
+    distance = F.when(tied, (F.col("amount") - anchor).cast("double"))
+    grid = F.expr(f"array({', '.join(f'{step / TIE_STEPS}D' for step in range(TIE_STEPS + 1))})")
+    place = (share * F.count("*") - F.count_if(F.col("rounded") < estimate)) / F.count_if(tied)
+    step = F.greatest(F.least(F.floor(place * TIE_STEPS), F.lit(TIE_STEPS)), F.lit(0)).cast("int")
+    return F.max(anchor) + F.percentile_approx(distance, grid, QUANTILE_ACCURACY)[step].cast(MONEY)

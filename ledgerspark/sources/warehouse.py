@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -27,6 +28,7 @@ from ledgerspark.sources.run_log import RunLog
 from ledgerspark.storage import Storage
 
 LOG_FOLDER = "logs/etl_log"
+MAX_APPENDS = 100
 
 Progress = Mapping[str, int]
 
@@ -105,10 +107,12 @@ class Warehouse:
         return self._contents(table).progress
 
     def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Add rows to those that are stored."""
+        """Add rows to those that are stored. Once many appends have piled up, they are rewritten as one."""
         before = self._contents(table)
-        folders, row_count = self._write(table, rows)
-        self._publish(table, replace(before, folders=before.folders + folders), progress)
+        added, row_count = self._write(table, rows)
+        folders = before.folders + added if row_count else before.folders
+        self._publish(table, replace(before, folders=folders), progress)
+        self._compact(table, folders)
         return row_count
 
     def replace(
@@ -154,6 +158,14 @@ class Warehouse:
         written = (folder for write in self._storage.names(home) for folder in self._folders_of(table, write))
         return [f"{home}/{folder}" for folder in written if folder not in in_use]
 
+    def _compact(self, table: Table, folders: list[str]) -> None:
+        if table.day_column:
+            per_day = Counter(map(_day_of, folders))
+            if crowded := [date.fromisoformat(day) for day, size in per_day.items() if size > MAX_APPENDS]:
+                self.replace_days(table, self.read(table, crowded), crowded)
+        elif len(folders) > MAX_APPENDS:
+            self.replace(table, self.read(table))
+
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 

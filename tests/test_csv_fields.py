@@ -1,3 +1,5 @@
+"""Reading bytes, fields and values. The invalid ones are made up for the tests."""
+
 from __future__ import annotations
 
 import csv

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from ledgerspark.queries import postings
 from ledgerspark.queries.sql import read_sql
-from tests.support import run_sql
+from ledgerspark.tables import POSTINGS
+from tests.support import run_sql, write_tables
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, awkward_dir, empty_dir):
+@pytest.fixture(params=["sample", "awkward", "empty", "beyond doubles"])
+def data_dir(request, data_root, awkward_dir, empty_dir, tmp_path):
+    if request.param == "beyond doubles":
+        amounts = [Decimal(10**15) - step * Decimal("0.00000007") for step in range(1, 6000)] + [Decimal(-1)] * 1000
+        days = ["2018-01-01"] * 5 + ["2018-02-01"] * len(amounts)
+        return write_tables(tmp_path, {POSTINGS: [(day, 1, 2, amount, amount) for day, amount in zip(days, amounts)]})
     return {"sample": str(data_root / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
 
 

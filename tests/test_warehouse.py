@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -75,6 +76,17 @@ def test_appended_rows_and_their_progress_appear_together(spark, filled):
     assert len(filled.unused_folders(SNAPSHOTS)) == 1
 
 
+@pytest.mark.parametrize("table", [SNAPSHOTS, SNAPSHOTS.clone("unpartitioned")], ids=lambda table: table.name)
+@patch("ledgerspark.sources.warehouse.MAX_APPENDS", 2)
+def test_appends_do_not_pile_up(spark, warehouse, table):
+    rows = [(FIRST, account, 5, 1) for account in range(5)]
+    for row in rows:
+        warehouse.append(table, frame(spark, table, [row]), {"batch": row[1]})
+    assert_rows(warehouse.read(table), rows)
+    assert len({Path(file).parent for file in warehouse.read(table).inputFiles()}) <= 2
+    assert warehouse.progress(table) == {"batch": 4}
+
+
 def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(filled):
     before = filled.read(SNAPSHOTS)
     filled.replace(SNAPSHOTS, before.where("balance_out > 15"))
