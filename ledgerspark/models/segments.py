@@ -1,17 +1,20 @@
 """Segmenting accounts by how much and how often they post, with k-means on a logarithmic scale.
 
 Most accounts share their three counts with many others, so the clustering runs on the distinct points, weighted by
-their number of accounts. It starts from bands of debit activity and not from random centres, which makes segments
-repeatable and keeps them ordered roughly from quiet to busy.
+their number of accounts. It starts from bands of debit activity and not from random centres, so segments are
+repeatable, ordered roughly from quiet to busy, and never looser than those bands.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.sequence import Sequences
 from ledgerspark.plans.turnover import CREDIT, DEBIT, posting_legs
 from ledgerspark.scratch import Scratch, materialize
 
@@ -40,11 +43,13 @@ def segment_accounts(postings: DataFrame, segments: int) -> DataFrame:
     """Each account's behaviour and its `segment`, numbered from 0."""
     accounts = materialize(posting_behaviour(postings))
     with Scratch(postings.sparkSession) as scratch:
+        centres = _band_centres(accounts, segments, scratch)
+        if not centres:
+            return accounts.withColumn("segment", F.lit(0))
         points = scratch.save(accounts.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
-        cuts = accounts.approxQuantile("debet_count", [band / segments for band in range(1, segments)], 0.001)
-        assignment = sum(((F.col("debet_count") > cut).cast("int") for cut in cuts), F.lit(0))
+        assignment = _nearest(centres)["segment"]
         clusters = _summarize(points, assignment, assignment)
-        for _ in range(MAX_ITERATIONS if clusters else 0):
+        for _ in range(MAX_ITERATIONS):
             centres = _refilled(points, [cluster.centre for cluster in clusters], segments)
             proposal = _nearest(centres)["segment"]
             proposed = _summarize(points, proposal, assignment)
@@ -55,6 +60,24 @@ def segment_accounts(postings: DataFrame, segments: int) -> DataFrame:
     return accounts.withColumn("segment", assignment)
 
 
+def _band_centres(accounts: DataFrame, bands: int, scratch: Scratch) -> Centres:
+    """The means of equally large bands of accounts, in order of their number of debits and then of their key."""
+    # Different numbers of debits add up quickly: there are at most the square root of twice the postings.
+    histogram = sorted(accounts.groupBy("debet_count").count().collect())
+    if not histogram:
+        return []
+    before = [0, *accumulate(size for _, size in histogram)]
+    band_size, larger_bands = divmod(before[-1], bands)
+    band = F.lit(0)
+    for cut in range(1, bands):
+        last_place = cut * band_size + min(cut, larger_bands)
+        index = bisect_left(before, last_place) - 1
+        debits, place = histogram[index].debet_count, last_place - before[index]
+        band += F.expr(f"int(debet_count > {debits} or (debet_count = {debits} and place > {place}))")
+    placed = Sequences(accounts, "debet_count", ["account_rk"], scratch).with_running_totals({"place": F.lit(1)})
+    return [cluster.centre for cluster in _summarize(placed.withColumn("weight", F.lit(1)), band, band)]
+
+
 def _nearest(centres: Centres) -> Column:
     """The squared `distance` to the nearest centre, and that centre's number as `segment`."""
     candidates = []

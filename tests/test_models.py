@@ -119,7 +119,17 @@ def test_segments_are_settled_and_tighter_than_bands_of_debits(spark, data_root,
     """
     rows = models.account_segments(spark, str(data_root / scale)).orderBy("debet_count", "account_rk").collect()
     assert_rows([row[:4] for row in rows], run_sql(data_root / scale, statement)[1])
+    assert_good_segments(rows)
 
+
+def test_segments_are_no_looser_than_bands_that_are_already_ideal(spark):
+    credits = np.exp(np.linspace(1, 6, 900)).astype(int).tolist()
+    postings = [("2018-01-01", payee, payee) for payee, count in enumerate(credits) for _ in range(count)]
+    accounts = segments.segment_accounts(frame(spark, POSTINGS, postings), 6)
+    assert_good_segments(accounts.orderBy("debet_count", "account_rk").collect())
+
+
+def assert_good_segments(rows):
     points, labels = np.log1p([row[1:4] for row in rows]), np.array([row.segment for row in rows])
     assert set(labels) == set(range(6))
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(6)])
