@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import day_literal
 from ledgerspark.operators.dedup import keep_first
 from ledgerspark.operators.merge import union_all
-from ledgerspark.operators.skew import HotKeys, find_hot_keys, salted_join
+from ledgerspark.operators.skew import HotKeys, find_hot_keys, hot_keys_by_size, salted_join
 from ledgerspark.scratch import Scratch, materialize
 
+OTHER_END = {"source": "target", "target": "source"}
 RANK_STEPS_PER_SAVE = 10
 TRACE_STEPS_PER_PRUNING = 3
 TRACE_STEPS_PER_SHORTCUTS = 12
@@ -35,14 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions = []
         while not contractions or not edges.isEmpty():
             leaders = scratch.save(_choose_leaders(edges, seed=len(contractions)))
-            contractions.append(leaders)
-            for end in ("source", "target"):
-                edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-            edges = scratch.save(_simple_graph(edges))
-
-        labels = contractions.pop()
-        for leaders in reversed(contractions):
-            followed = leaders.join(labels.toDF("leader", "root"), "leader", "left")
+            leaders, hubs = leaders.drop("degree"), hot_keys_by_size(leaders, "node", "degree")
+            contractions.append((leaders, hubs))
+            edges = scratch.save(_simple_graph(_between_leaders(edges, leaders, hubs)))
+
+        labels, _ = contractions.pop()
+        for leaders, hubs in reversed(contractions):
+            # A leader's followers are its neighbours, so only a hub can have many.
+            roots = labels.toDF("leader", "root")
+            followed = salted_join(leaders, roots, hubs.named("leader"), "left", spread_by=F.hash("node"))
             labels = followed.select("node", F.coalesce("root", "leader").alias("leader"))
         labels = materialize(labels)
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -60,7 +62,19 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("source", "target")).alias("node"),
         F.when(source_wins, F.col("source")).otherwise(F.col("target")).alias("leader"),
     )
-    return candidates.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+    leader = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
+    return candidates.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("degree"))
+
+
+def _between_leaders(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    for end in OTHER_END:
+        edges = _join_at(end, edges, leaders, hubs).drop(end).withColumnRenamed("leader", end)
+    return edges
+
+
+def _join_at(end: str, edges: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Add the columns of the node at one end of each edge. A hub's edges are spread by their other ends."""
+    return salted_join(edges, nodes.withColumnRenamed("node", end), hubs.named(end), spread_by=F.hash(OTHER_END[end]))
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -95,14 +109,13 @@ def _flows(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     links = scratch.save(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
     ends = links.selectExpr("stack(2, source, weight, target, 0L) as (node, weight)")
-    nodes = scratch.save(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    nodes = scratch.save(ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), F.count("*").alias("degree")))
+    hubs = hot_keys_by_size(nodes, "node", "degree")
     size, any_node, lump = nodes.selectExpr("count(*)", "min(node)", "min(node) filter (where outgoing = 0)").first()
     nodes = nodes.withColumn("lumped", F.when(F.col("outgoing") == 0, lump).otherwise(F.col("node")))
-    followed = (
-        links.join(nodes.selectExpr("node as source", "outgoing"), "source")
-        .join(nodes.selectExpr("node as target", "lumped"), "target")
-        .selectExpr("source", "target", "lumped", "weight / outgoing as share", "0D as base")
-    )
+    links = _join_at("source", links, nodes.select("node", "outgoing"), hubs)
+    links = _join_at("target", links, nodes.select("node", "lumped"), hubs)
+    followed = links.selectExpr("source", "target", "lumped", "weight / outgoing as share", "0D as base")
     spread = nodes.select(
         F.lit(any_node if lump is None else lump).alias("source"),
         F.col("node").alias("target"),

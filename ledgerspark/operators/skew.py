@@ -7,10 +7,10 @@ it leaves a join alone when either side reuses an earlier shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MIN_ROWS_SETTING = "spark.ledgerspark.hotKey.minRows"
@@ -31,6 +31,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def named(self, column: str) -> HotKeys:
+        """The same keys in another column."""
+        return HotKeys(column, self.pieces)
+
     def match(self) -> Column:
         """True or false, never null: a null key can be hot too."""
         named = F.col(self.column).isin([value for value in self.pieces if value is not None])
@@ -62,22 +66,40 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
 
     The counts come from a sample of the key column. They only choose a plan; no result depends on them.
     """
-    settings = rows.sparkSession.conf
-    before_coalescing = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(before_coalescing or settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    spark = rows.sparkSession
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / _min_rows(spark))
     sizes = (
         rows.select(column)
         .sample(fraction, seed=1)
         .rollup(column)
         .agg((F.count("*") / fraction).alias("size"), F.grouping(column).alias("is_total"))
     )
-    largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(partitions + 1)
-    if not largest:
-        return HotKeys(column, {})
-    limit = max(min_rows, largest[0]["size"] / partitions)
-    hot = (key for key in largest[1:] if key["size"] > limit)
+    # Without this filter, every task would report its own largest keys, however small they are.
+    notable = sizes.where((F.col("is_total") == 1) | (F.col("size") > _min_rows(spark)))
+    largest = notable.orderBy(F.desc("is_total"), F.desc("size")).take(shuffle_partitions(spark) + 1)
+    return _outweighing(spark, column, largest[1:], total=largest[0]["size"] if largest else 0)
+
+
+def hot_keys_by_size(sizes: DataFrame, column: str, size: str) -> HotKeys:
+    """Like `find_hot_keys`, for keys that are already counted: one row per key, with its number of rows in `size`."""
+    spark = sizes.sparkSession
+    notable = sizes.select(column, F.col(size).alias("size")).where(F.col("size") > _min_rows(spark))
+    largest = notable.orderBy(F.desc("size")).take(shuffle_partitions(spark))
+    return _outweighing(spark, column, largest, total=sizes.agg(F.sum(size)).first()[0] if largest else 0)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _min_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+
+
+def _outweighing(spark: SparkSession, column: str, largest: Sequence[Row], total: float) -> HotKeys:
+    limit = max(_min_rows(spark), total / shuffle_partitions(spark))
+    hot = (key for key in largest if key["size"] > limit)
     return HotKeys(column, {key[column]: math.ceil(PIECES_PER_PARTITION * key["size"] / limit) for key in hot})
 
 
