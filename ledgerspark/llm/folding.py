@@ -1,4 +1,7 @@
-"""Undoing the spellings that hide a word from a lexicon: look-alike letters, digits, accents and invisible marks."""
+"""Undoing the spellings that hide a word from a lexicon: look-alike and styled letters, digits and invisible marks.
+
+Accented letters stay as they are, because in many languages they tell an insult from a harmless word.
+"""
 
 from __future__ import annotations
 
@@ -40,7 +43,7 @@ def folding_table() -> np.ndarray:
     table = np.full(sys.maxunicode + 1, SPACE, np.uint32)
     for code, character in enumerate(map(chr, range(len(table)))):
         if character.isalnum():
-            plain = unicodedata.normalize("NFKD", character).lower()[0]
+            plain = unicodedata.normalize("NFKC", character).lower()[0]
             table[code] = ord(look_alikes.get(plain, plain))
         elif unicodedata.category(character) in INVISIBLE_CATEGORIES:
             table[code] = DELETED
@@ -50,7 +53,7 @@ def folding_table() -> np.ndarray:
 
 def fold(texts: list[str], table: np.ndarray) -> list[str]:
     """Each text as plain words between single spaces, also at its ends: "St0p!t, 100" becomes " stopit 100 "."""
-    codes, bounds = code_points(texts)
+    codes, bounds = code_points([unicodedata.normalize("NFC", text) for text in texts])
     codes = table.take(codes)
     codes, bounds = without(codes, bounds, codes == DELETED)
     _read_as_letters(codes)
@@ -60,7 +63,7 @@ def fold(texts: list[str], table: np.ndarray) -> list[str]:
 
 
 def _read_as_letters(codes: np.ndarray) -> None:
-    """Digits are letters where their run touches a letter. Symbols are letters only inside a word, `$` also in front."""
+    """Digits are letters where their run touches a letter; symbols only inside a word, and `$` also in front."""
     readings = np.arange(128, dtype=np.uint32)
     readings[_codes(DIGITS[0] + SYMBOLS[0])] = _codes(DIGITS[1] + SYMBOLS[1])
     unusual = np.flatnonzero((codes > SPACE) & (codes < ord("a")))

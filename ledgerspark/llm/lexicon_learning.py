@@ -19,23 +19,22 @@ from ledgerspark.scratch import Scratch
 
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_WORD = 40
-# An entry or exception needs this many documents behind it.
-MIN_DOCUMENTS = 3
+# An entry needs this many toxic documents behind it, and an exception this many clean ones.
+MIN_TOXIC, MIN_CLEAN = 2, 3
 # An entry is at least this many times as frequent in toxic text as in clean text.
 MIN_LIFT = 10
-# The log-likelihood ratio that an entry must reach, which chance alone does about once in e ** 8 tries.
-MIN_EVIDENCE = 8
-# A toxic document with this many matches is explained, and no longer speaks for its other words.
-EXPLAINING_MATCHES = 2
+# The log-likelihood ratio that an entry must reach.
+MIN_EVIDENCE = 5
+# A toxic document with this many different matched words is explained.
+EXPLAINING_WORDS = 3
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_entries: int = 5_000) -> Lexicon:
     """Learn entries, weights, exceptions and the threshold from at most `max_rows` of `labels` (doc_id, label).
 
     Spark counts every word and word stem by label, and offers the `max_entries` that lean most to toxic documents.
-    From those, entries are picked one by one for the toxic documents that earlier picks leave unexplained, so that
-    innocent words of a much-copied toxic text stay out. Null labels are ignored, and equal texts count once. Without
-    both toxic and clean examples the lexicon is empty, and every text scores 0.
+    From those, entries are picked one by one for what they add to the earlier picks. Null labels are ignored, and
+    equal texts count once. Without both toxic and clean examples the lexicon is empty, and every text scores 0.
     """
     table = docs.sparkSession.sparkContext.broadcast(folding_table())
     folded = text_function(lambda texts: pa.array(fold(as_strings(texts), table.value), pa.string()), "string")
@@ -60,7 +59,7 @@ def _mass() -> Column:
 
 
 def _by_label(examples: DataFrame, entries: Column) -> DataFrame:
-    listed = examples.select("label", F.explode(F.array_distinct(entries)).alias("entry"))
+    listed = examples.select("label", F.explode(entries).alias("entry"))
     return listed.groupBy("entry").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
 
 
@@ -71,57 +70,67 @@ def _candidates(examples: DataFrame, odds: float, limit: int) -> list[str]:
 
     counts = _by_label(examples, F.flatten(F.transform(_words(), with_stems))).where(F.length("entry") <= LONGEST_WORD)
     surplus = F.col("toxic") - MIN_LIFT * odds * F.col("clean")
-    leaning = counts.where((F.col("toxic") >= MIN_DOCUMENTS) & (surplus > 0))
+    leaning = counts.where((F.col("toxic") >= MIN_TOXIC) & (surplus > 0))
     return [row.entry for row in leaning.orderBy(surplus.desc(), "entry").take(limit)]
 
 
 def _pick_entries(examples: DataFrame, candidates: list[str]) -> dict[str, float]:
-    """Greedy choice by evidence. An entry's weight is the log of how much more frequent it is in toxic text."""
-    # Ties go to the narrowest entry.
-    candidates = sorted(candidates, key=lambda entry: (entry.endswith(WILDCARD), -len(entry), entry))
+    """A greedy choice by evidence. An entry's weight is the log of how much more frequent it is in toxic text.
+
+    Matches that a candidate shares with the documents of one earlier pick are no evidence, so the innocent words of a
+    much-copied toxic text stay out. Once no candidate convinces that way, those are tried that explain the few toxic
+    documents which are still unexplained.
+    """
     if not candidates:
         return {}
-    counted = examples.select("label", "mass", _occurrences(examples, candidates).alias("found"))
+    # Ties go to the narrowest entry.
+    candidates = sorted(candidates, key=lambda entry: (entry.endswith(WILDCARD), -len(entry), entry))
+    counted = examples.select("label", "mass", _matched_words(examples, candidates).alias("found"))
     counted = counted.select("label", "mass", "found.*").toArrow()
     is_toxic, mass = counted["label"].to_numpy() == 1, counted["mass"].to_numpy().astype(np.float64)
-    (entries, bounds), (repeats, _) = from_lists(counted["entries"]), from_lists(counted["repeats"])
+    (entries, bounds), (words, _) = from_lists(counted["entries"]), from_lists(counted["words"])
     documents = row_numbers(bounds)
 
     def support(among: np.ndarray) -> np.ndarray:
-        return np.bincount(entries[among[documents]], minlength=len(candidates))
+        return np.bincount(entries, words * among[documents], len(candidates))
+
+    def odds(among: np.ndarray) -> float:
+        return mass[among].sum() / mass[~is_toxic].sum()
 
-    clean, clean_mass = support(~is_toxic), mass[~is_toxic].sum()
-    lifts = (support(is_toxic) / mass[is_toxic].sum()) / ((clean + 0.5) / clean_mass)
-    matches, picked = np.zeros(len(is_toxic)), []
-    while (unexplained := is_toxic & (matches < EXPLAINING_MATCHES)).any():
-        evidence = _evidence(support(unexplained), clean, odds=mass[unexplained].sum() / clean_mass)
-        evidence[picked] = 0
-        if evidence.max() < MIN_EVIDENCE:
-            break
-        picked.append(evidence.argmax())
-        matches[documents[entries == picked[-1]]] += repeats[entries == picked[-1]]
-    return {candidates[entry]: float(np.log1p(lifts[entry])) for entry in picked}
+    toxic, clean = support(is_toxic), support(~is_toxic)
+    is_open = np.bincount(entries, is_toxic[documents], len(candidates)) >= MIN_TOXIC
+    unshared, matched_words, weights = toxic, np.zeros(len(is_toxic)), {}
+    while True:
+        evidence = is_open * _evidence(unshared, clean, odds(is_toxic))
+        if evidence.max() < MIN_EVIDENCE and (unexplained := is_toxic & (matched_words < EXPLAINING_WORDS)).any():
+            evidence = is_open * _evidence(np.minimum(unshared, support(unexplained)), clean, odds(unexplained))
+        if evidence[best := evidence.argmax()] < MIN_EVIDENCE:
+            return weights
+        weights[candidates[best]] = float(np.log1p(toxic[best] / odds(is_toxic) / (clean[best] + 0.5)))
+        new_words = np.bincount(documents, words * (entries == best), len(is_toxic))
+        unshared, matched_words = np.minimum(unshared, support(is_toxic & (new_words == 0))), matched_words + new_words
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, odds: float) -> np.ndarray:
-    """The log-likelihood ratio against entries falling into toxic rather than clean documents at mere `odds`."""
+    """The log-likelihood ratio against matches falling into toxic rather than clean documents at mere `odds`."""
     expected_clean = np.maximum(toxic + clean, 1) / (1 + odds)
     ratio = toxic * np.log(np.maximum(toxic, 1) / (odds * expected_clean))
     ratio += clean * np.log(np.maximum(clean, 1) / expected_clean)
-    return np.where((toxic >= MIN_DOCUMENTS) & (toxic > clean), ratio, 0)
+    return np.where((toxic >= MIN_TOXIC) & (toxic > clean), ratio, 0)
 
 
-def _occurrences(examples: DataFrame, candidates: list[str]) -> Column:
-    """The numbers of the candidates in a folded text as `entries`, and their `repeats`."""
+def _matched_words(examples: DataFrame, candidates: list[str]) -> Column:
+    """The numbers of the candidates in a folded text as `entries`, and how many different `words` each matches."""
     automaton = examples.sparkSession.sparkContext.broadcast(build_automaton(Lexicon(dict.fromkeys(candidates, 1))))
     numbers = {entry: number for number, entry in enumerate(candidates)}
-    kind = pa.struct({"entries": pa.list_(pa.int32()), "repeats": pa.list_(pa.int32())})
+    kind = pa.struct({"entries": pa.list_(pa.int32()), "words": pa.list_(pa.int32())})
 
     def count(texts: pa.Array) -> pa.Array:
-        found = (Counter(numbers[hit[1]] for _, hit in automaton.value.iter(text)) for text in texts.to_pylist())
+        vocabularies = (f" {' '.join(set(text.split()))} " for text in texts.to_pylist())
+        found = (Counter(numbers[hit[1]] for _, hit in automaton.value.iter(words)) for words in vocabularies)
         return pa.array([(list(counts), list(counts.values())) for counts in found], kind)
 
-    return text_function(count, "entries array<int>, repeats array<int>")
+    return text_function(count, "entries array<int>, words array<int>")
 
 
 def _exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
@@ -139,8 +148,8 @@ def _exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
     def phrases(texts: pa.Array) -> pa.Array:
         return pa.array([phrases_in(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    counts = _by_label(examples, text_function(phrases, "array<string>"))
-    harmless = counts.where((F.col("clean") >= MIN_DOCUMENTS) & (F.col("clean") > 2 * F.col("toxic")))
+    counts = _by_label(examples, F.array_distinct(text_function(phrases, "array<string>")))
+    harmless = counts.where((F.col("clean") >= MIN_CLEAN) & (F.col("clean") > 2 * F.col("toxic")))
     return [row.entry for row in harmless.orderBy(F.desc("clean"), "entry").take(limit)]
 
 

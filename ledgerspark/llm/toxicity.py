@@ -15,7 +15,7 @@ from ledgerspark.llm.text import as_strings
 
 WILDCARD = "*"
 # Added to every text's length, so that one word does not condemn a very short text far more than a short one.
-PRIOR_WORDS = 50
+PRIOR_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Lexicon:
 
     weights: Mapping[str, float]
     exceptions: Collection[str] = ()
-    threshold: float = 0.01
+    threshold: float = 0.005
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
