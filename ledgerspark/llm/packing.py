@@ -47,7 +47,7 @@ def pack_documents(
     Returns one row per piece: `doc_id`, its `start` in the document, `length`, `doc_tokens`, `sequence_id`, its
     `offset` there, and its `ids` as little-endian unsigned 32-bit integers. A document is cut where it exceeds a
     sequence, or where it would cause more padding than `tolerance` times its length. `by_word` is several times
-    faster, and gives the same ids for vocabularies that drop white space.
+    faster, and gives the same ids for the vocabularies that `WordEncoder` describes.
 
     A null or empty text is the end token alone, and a text of any length is packed whole. Every row is packed, also
     a repeated one or one without an id. Other columns are ignored; an empty table gives an empty result. Pieces of one

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,9 @@ from ledgerspark.llm.text import as_strings, slices
 SLICE_BYTES = 2**21
 WORDS_PER_CALL = 2_000
 MAX_REMEMBERED_WORDS = 500_000
+# The letters of Latin-1, and the marks that often follow a word.
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+MARKS = "!#$%&*,.:;?"
 
 
 def load_tokenizer(file: str) -> Tokenizer:
@@ -39,34 +42,65 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """Encodes each distinct word once, for vocabularies that drop white space and never merge across it."""
+    """Encodes each distinct word once, for vocabularies that mark the end of every word.
+
+    They must also ignore case, drop white space, and end a word where its letters end.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        suffix = tokenizer.model.end_of_word_suffix
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for rows in slices(texts, SLICE_BYTES):
-            split = pc.ascii_split_whitespace(texts[rows].cast(pa.large_string()).fill_null(""))
-            words = split.flatten().dictionary_encode()
-            ids, word_bounds = from_lists(self._look_up(words.dictionary).take(words.indices))
-            yield from (ids[start:stop] for start, stop in pairwise(word_bounds[split.offsets.to_numpy()]))
+            encoded = _by_word(texts[rows].cast(pa.string()).fill_null(""), self._encode_spellings)
+            ids, bounds = from_lists(encoded)
+            yield from (ids[start:stop] for start, stop in pairwise(bounds))
+
+    def _encode_spellings(self, words: pa.Array) -> pa.ListArray:
+        """All spellings of a word share the work, because "Word," is encoded as "word" and a comma."""
+        is_simple = pc.match_substring_regex(words, f"^{LETTERS}[{MARKS}]*$")
+        marks = pc.ascii_ltrim(words, bytes(set(range(256)) - set(MARKS.encode())))
+        simplified = pc.binary_join_element_wise(pc.ascii_lower(pc.ascii_rtrim(words, MARKS)), marks, " ")
+        return _by_word(pc.if_else(is_simple, simplified, words), self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode(new[at : at + WORDS_PER_CALL]) for at in range(0, len(new), WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
-
-    def _encode(self, words: pa.Array) -> pa.ListArray:
+        is_wanted = pc.is_in(self._words, words)
+        known = self._words.filter(is_wanted)
+        new = words.filter(pc.invert(pc.is_in(words, known)))
+        is_plain = pc.match_substring_regex(new, f"^{LETTERS}$")
+        plain, other = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        new_ids = [*map(self._encode_plain, _chunks(plain)), *map(self._encode_any, _chunks(other))]
+
+        found = pa.concat_arrays([self._ids.filter(is_wanted), *new_ids])
+        self._words, self._ids = pa.concat_arrays([self._words, plain, other]), pa.concat_arrays([self._ids, *new_ids])
+        return found.take(pc.index_in(words, pa.concat_arrays([known, plain, other])))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """A run of letters has exactly one word end, which spares the tokenizer its costly tracking of offsets."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words.to_numpy(False))], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        return to_lists(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(as_strings(words), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return to_lists(np.array(encoding.ids, np.uint32), bounds_of(lengths))
+
+
+def _by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Each text's ids, put together from those of its distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids, word_bounds = from_lists(encode(words.dictionary).take(words.indices))
+    return to_lists(ids, word_bounds[split.offsets.to_numpy()])
+
+
+def _chunks(words: pa.Array) -> Iterator[pa.Array]:
+    return (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))

@@ -74,6 +74,14 @@ def test_forgetting_words_changes_no_id():
     assert [ids.tolist() for ids in by_word] == [ids.tolist() for ids in whole]
 
 
+def test_words_are_encoded_like_whole_texts_whatever_their_characters():
+    random, parts = Random(1), [*"aZÉßÿ×İΣ漢9'.,!$-_ \n\x1c\x85\xa0\u0301", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = pa.array(["".join(random.choices(parts, k=random.randint(0, 6))) for _ in range(20_000)])
+    tokenizer = tokens.load_tokenizer(vocabulary())
+    by_word, whole = (kind(tokenizer).encode(texts) for kind in (tokens.WordEncoder, tokens.TextEncoder))
+    assert [ids.tolist() for ids in by_word] == [ids.tolist() for ids in whole]
+
+
 def test_a_sequence_of_class_k_takes_k_pieces():
     pieces = [Piece(0, 0, length, length, b"") for length in (50, 30, 34, 100, 26, 33, 40, 10)]
     sequences = [[piece.length for piece in sequence] for sequence in fill_sequences(pieces, capacity=100)]
