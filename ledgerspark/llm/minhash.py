@@ -134,7 +134,9 @@ class _Members:
         self.nodes, self.groups, self.sizes, self.probes = (
             members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "component", "size", "probes")
         )
-        self.signatures, self.bitmaps = to_matrix(members.field("signature")), to_matrix(members.field("bitmap"))
+        self.signatures = to_matrix(members.field("signature"))
+        # Of a signed number, numpy would count the bits of the absolute value.
+        self.bitmaps = to_matrix(members.field("bitmap")).view(np.uint64)
         self.earlier, self.earlier_bounds = from_lists(members.field("earlier"))
 
     def partners(self, member: int, others: np.ndarray, similarity: Similarity) -> np.ndarray:
