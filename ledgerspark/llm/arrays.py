@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import ArrayLike
+from numpy.typing import ArrayLike, DTypeLike
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -59,6 +59,16 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return pc.list_flatten(column).to_numpy(), bounds_of(pc.list_value_length(column).to_numpy())
 
 
+def to_blobs(values: np.ndarray, bounds: ArrayLike | None = None) -> pa.BinaryArray:
+    """A binary column, of one row by default. Spark moves it in one piece, and an array value by value."""
+    offsets = (np.asarray([0, len(values)] if bounds is None else bounds) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def from_blobs(column: pa.Array | pa.ChunkedArray, kind: DTypeLike = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, with one row each."""
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)

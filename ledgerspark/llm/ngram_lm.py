@@ -18,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.arrays import from_lists, from_matrix, row_numbers, row_sums, run_bounds, to_lists
+from ledgerspark.llm.arrays import bounds_of, from_blobs, row_numbers, row_sums, run_bounds, to_blobs
 from ledgerspark.llm.frames import texts_of
 from ledgerspark.llm.text import ngram_hashes, slices, word_hashes
 from ledgerspark.operators.merge import union_all
@@ -29,8 +30,13 @@ from ledgerspark.scratch import Scratch
 
 BLOCK_BYTES = 2**22
 NGRAMS_PER_BUCKET = 2**20
-BLOCK_COLUMNS = "doc_ids array<long>, bounds array<long>, vocabulary array<long>, words array<int>, size long"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BLOCK_COLUMNS = "doc_ids array<long>, bounds binary, vocabulary binary, words binary, size long"
+WORKING_SETTINGS = {
+    # Drop a wave's shuffle files when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Most counts are tiny, which the default compression makes little of.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def score_documents(
@@ -49,7 +55,7 @@ def score_documents(
     gives an empty result.
     """
     spark, is_own = docs.sparkSession, corpus is None
-    with Scratch(spark) as scratch, _discarding_shuffles(spark):
+    with Scratch(spark) as scratch, _working_settings(spark):
         blocks = scratch.save(_blocks(docs))
         counted_blocks = blocks if is_own else scratch.save(_blocks(corpus))
         corpus_words = _size(counted_blocks)
@@ -63,7 +69,7 @@ def score_documents(
             # An n-gram that occurs once in `docs` occurs in no other document, so the table can do without it.
             table = _count_table(ngrams, at_least=2) if is_own else _count_table(explode(counted_blocks), at_least=1)
             looked_up = ngrams.cogroup(table.groupBy("bucket"))
-            joined.append(scratch.save(looked_up.applyInArrow(_look_up, "block long, bucket long, counts array<long>")))
+            joined.append(scratch.save(looked_up.applyInArrow(_look_up, "block long, bucket long, counts binary")))
 
         def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
             return _sum_scores(block, counts, order, backoff, corpus_words, is_own)
@@ -77,14 +83,15 @@ def score_documents(
 
 
 @contextmanager
-def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+def _working_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in WORKING_SETTINGS}
     try:
+        for name, value in WORKING_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _size(blocks: DataFrame) -> int:
@@ -99,18 +106,25 @@ def _blocks(docs: DataFrame) -> DataFrame:
             for rows in slices(batch["text"], BLOCK_BYTES):
                 hashes, bounds = word_hashes(batch["text"][rows])
                 words = pa.array(hashes.view(np.int64)).dictionary_encode()
-                arrays = batch["doc_id"][rows], pa.array(bounds), words.dictionary, words.indices
-                row = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
-                yield pa.record_batch([*row, [len(hashes)]], ["doc_ids", "bounds", "vocabulary", "words", "size"])
+                yield pa.record_batch(
+                    {
+                        "doc_ids": pa.ListArray.from_arrays([0, len(bounds) - 1], batch["doc_id"][rows]),
+                        "bounds": to_blobs(bounds),
+                        "vocabulary": to_blobs(words.dictionary.to_numpy()),
+                        "words": to_blobs(words.indices.to_numpy()),
+                        "size": [len(hashes)],
+                    }
+                )
 
     return texts_of(docs).mapInArrow(encode, BLOCK_COLUMNS).withColumn("block", F.monotonically_increasing_id())
 
 
 def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n from 1 to `order`: the positions at which an n-gram ends within one document, and its hashes."""
-    vocabulary, words, bounds = (from_lists(block[name])[0] for name in ("vocabulary", "words", "bounds"))
+    words = from_blobs(block["vocabulary"], np.uint64).take(from_blobs(block["words"], np.int32))
+    bounds = from_blobs(block["bounds"])
     before = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-    for context, hashes in enumerate(ngram_hashes(vocabulary.view(np.uint64)[words], order)):
+    for context, hashes in enumerate(ngram_hashes(words, order)):
         ends = np.flatnonzero(before >= context)
         yield ends, hashes[ends - context].view(np.int64)
 
@@ -130,12 +144,12 @@ def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int
                 {
                     "bucket": part_of(hashes[bounds[:-1]], buckets),
                     "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                    "hashes": to_lists(hashes, bounds),
-                    "counts": to_lists(counts.astype(np.int32), bounds),
+                    "hashes": to_blobs(hashes, bounds),
+                    "counts": to_blobs(counts.astype(np.int32), bounds),
                 }
             )
 
-    exploded = blocks.mapInArrow(explode, "bucket long, block long, hashes array<long>, counts array<int>")
+    exploded = blocks.mapInArrow(explode, "bucket long, block long, hashes binary, counts binary")
     return exploded.groupBy("bucket")
 
 
@@ -143,34 +157,35 @@ def _count_table(ngrams: GroupedData, at_least: int) -> DataFrame:
     """One row per bucket, with its n-grams in order and their counts in the whole corpus."""
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        hashes, counts = from_lists(bucket["hashes"])[0], from_lists(bucket["counts"])[0]
+        hashes, counts = from_blobs(bucket["hashes"]), from_blobs(bucket["counts"], np.int32)
         in_order = np.argsort(hashes)
         hashes = hashes[in_order]
         starts = run_bounds(hashes)[:-1]
         totals = np.add.reduceat(counts[in_order], starts, dtype=np.int64)
         kept = totals >= at_least
-        row = {"hashes": from_matrix(hashes[None, starts[kept]]), "counts": from_matrix(totals[None, kept])}
+        row = {"hashes": to_blobs(hashes[starts[kept]]), "counts": to_blobs(totals[kept])}
         return pa.table({"bucket": bucket["bucket"][:1], **row})
 
-    return ngrams.applyInArrow(add_up, "bucket long, hashes array<long>, counts array<long>")
+    return ngrams.applyInArrow(add_up, "bucket long, hashes binary, counts binary")
 
 
 def _look_up(ngrams: pa.Table, table: pa.Table) -> pa.Table:
     """A left join of one bucket's n-grams with its count table; 0 where there is no match."""
-    (wanted, bounds), (hashes, _), (counts, _) = map(from_lists, (ngrams["hashes"], table["hashes"], table["counts"]))
+    wanted, hashes, counts = map(from_blobs, (ngrams["hashes"], table["hashes"], table["counts"]))
+    bounds = bounds_of(pc.binary_length(ngrams["hashes"]).to_numpy() // wanted.itemsize)
     places = np.searchsorted(hashes, wanted)
     found = np.where(np.append(hashes, 0)[places] == wanted, np.append(counts, 0)[places], 0)
-    return pa.table({"block": ngrams["block"], "bucket": ngrams["bucket"], "counts": to_lists(found, bounds)})
+    return pa.table({"block": ngrams["block"], "bucket": ngrams["bucket"], "counts": to_blobs(found, bounds)})
 
 
 def _sum_scores(
     block: pa.Table, counts: pa.Table, order: int, backoff: float, corpus_words: int, is_own: bool
 ) -> pa.Table:
-    bounds = from_lists(block["bounds"])[0]
+    bounds = from_blobs(block["bounds"])
     lengths, documents = np.diff(bounds), row_numbers(bounds)
     ends, hashes = zip(*_ngrams(block, order))
     owners = np.concatenate([documents[at] for at in ends]) if is_own else None
-    seen = _spread(from_lists(counts.sort_by("bucket")["counts"])[0], np.concatenate(hashes), owners)
+    seen = _spread(from_blobs(counts.sort_by("bucket")["counts"]), np.concatenate(hashes), owners)
     unigrams, *longer = np.split(seen, np.cumsum([len(at) for at in ends[:-1]]))
 
     scores = np.maximum(unigrams, backoff) / np.maximum(corpus_words - is_own * lengths, 1)[documents]
@@ -184,11 +199,13 @@ def _sum_scores(
 
 def _spread(counts: np.ndarray, hashes: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
     """Give each n-gram its count, less its occurrences in its own document. `counts` follow the distinct hashes."""
-    in_order = np.argsort(hashes, kind="stable")
-    hashes = hashes[in_order]
-    seen = np.repeat(counts, np.diff(run_bounds(hashes)))
+    in_order = np.argsort(hashes)
+    ranks = row_numbers(run_bounds(hashes[in_order]))
+    seen = counts[ranks]
     if owners is not None:
-        own = np.diff(run_bounds(hashes, owners[in_order]))
+        # This brings each document's occurrences together, several times faster than a stable sort would have.
+        in_order = np.sort(ranks << 32 | in_order) % 2**32
+        own = np.diff(run_bounds(ranks, owners[in_order]))
         seen -= np.repeat(own, own)
     spread = np.empty_like(seen)
     spread[in_order] = seen

@@ -52,7 +52,7 @@ def test_the_sample_documents_match_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     texts = [row.text for row in queries.read(spark, data_dir, "documents").orderBy("doc_id").collect()]
     assert_scores(queries.lm_scores(spark, data_dir), texts)
-    assert spark.conf.get(ngram_lm.SHUFFLE_CLEANUP_SETTING) == "false"
+    assert all(spark.conf.get(name) != value for name, value in ngram_lm.WORKING_SETTINGS.items())
 
 
 @patch.multiple(ngram_lm, BLOCK_BYTES=300, NGRAMS_PER_BUCKET=20_000)
