@@ -2,13 +2,14 @@
 
 The bank's whole volume follows the calendar far more steadily than any one ledger account does. So the model
 forecasts that volume first, from the weekday and from recurring days of the month such as paydays, and then gives each
-ledger account its recent share of it.
+ledger account its recent share of it. All of history takes part, and a day's weight fades with its age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from itertools import accumulate
 from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +21,10 @@ from ledgerspark.plans.lookups import with_account
 from ledgerspark.scratch import materialize
 
 WEEKDAYS = range(7)
-HISTORY_DAYS = 77
-# A day's weight in a ledger account's share halves at this age.
+# A day's weight halves at this age.
 HALF_LIFE_DAYS = 28
+# Bursts are judged within seasons of this many weeks, so that years of growth don't pass for one.
+SEASON_WEEKS = 12
 # A day of the month, or a ledger account's weekday, departs halfway from the norm after this many expected postings.
 MONTH_DAY_PRIOR = 500
 WEEKDAY_PRIOR = 200
@@ -33,11 +35,10 @@ def forecast_volumes(postings: DataFrame, accounts: DataFrame, horizon: Period)
     postings = postings.where(F.col("oper_date") <= horizon.last)
     days = distinct_days(postings, "oper_date")
     counts = materialize(daily_counts(postings, accounts, days))
-    recent_days = [day for day in days if horizon.first - timedelta(HISTORY_DAYS) <= day < horizon.first]
-    history = Period(min(recent_days, default=horizon.eve), horizon.eve)
+    history = Period(min([*days, horizon.eve]), horizon.eve)
 
     training = _usual_counts(counts.where(F.col("on_date") <= history.last), history)
-    volumes = dict(training.where(history.holds("on_date")).groupBy("on_date").sum("usual_count").collect())
+    volumes = dict(training.groupBy("on_date").sum("usual_count").collect())
     forecasts = (
         F.struct(F.lit(day).alias("on_date"), _forecast(volumes, history, day).alias("forecast_count"))
         for day in horizon.days()
@@ -58,15 +59,12 @@ def daily_counts(postings: DataFrame, accounts: DataFrame, days: Sequence[date])
 
 
 def _usual_counts(counts: DataFrame, history: Period) -> DataFrame:
-    """Add `usual_count`: 0 before the history, and the weekday's median for a burst such as a file sent many times."""
-    count = F.when(history.holds("on_date"), F.col("actual_count")).otherwise(0)
-    same_weekday = (
-        Window.partitionBy("ledger_account", F.weekday("on_date"))
-        .orderBy(count.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    """Add `usual_count`, which for a burst such as a file sent many times is the weekday's median in that season."""
+    count, season = F.col("actual_count"), F.floor(F.datediff(F.lit(history.last), "on_date") / (7 * SEASON_WEEKS))
+    peers = F.collect_list(count).over(Window.partitionBy("ledger_account", F.weekday("on_date"), season))
+    weeks = F.least(F.lit(SEASON_WEEKS), ((history.last - history.first).days + 1) // 7 - season * SEASON_WEEKS)
     # Days without postings have no row, so the median is counted from the top.
-    typical = F.coalesce(F.nth_value(count, len(history.days()) // 14 + 1).over(same_weekday), F.lit(0))
+    typical = F.coalesce(F.get(F.sort_array(peers, asc=False), (weeks / 2).cast("int")), F.lit(0))
     is_burst = count > 2 * typical + 4 * F.sqrt(typical) + 5
     return counts.withColumn("usual_count", F.when(is_burst, typical).otherwise(count))
 
@@ -79,7 +77,7 @@ def _weekday_profiles(training: DataFrame, history: Period) -> DataFrame:
 
 
 def _forecast(volumes: Mapping[date, int], history: Period, day: date) -> Column:
-    weighted = {past: volumes[past] * 0.5 ** ((history.last - past).days / HALF_LIFE_DAYS) for past in volumes}
+    weighted = {past: volumes[past] * _weight(past, history) for past in volumes}
     on_weekday = sum(volume for past, volume in weighted.items() if past.weekday() == day.weekday())
     share = F.col("overall") / (sum(weighted.values()) or 1)
     habit = (F.col("weekdays")[day.weekday()] + WEEKDAY_PRIOR) / (share * on_weekday + WEEKDAY_PRIOR)
@@ -88,12 +86,26 @@ def _forecast(volumes: Mapping[date, int], history: Period, day: date) -> Column
 
 def expected_volume(volumes: Mapping[date, int], history: Period, day: date) -> float:
     """The bank's postings on a future day: the median of that weekday, scaled by how that day of the month has run."""
-    observed = history.days()
-
-    def norm(like: date) -> float:
-        peers = [other for other in observed if other.weekday() == like.weekday()] or observed
-        return median(volumes.get(other, 0) for other in peers)
-
-    same_day = [other for other in observed if other.day == day.day]
-    actual, usual = sum(volumes.get(other, 0) for other in same_day), sum(map(norm, same_day))
-    return norm(day) * (actual + MONTH_DAY_PRIOR) / (usual + MONTH_DAY_PRIOR)
+    # A week without any posting is a gap in the records, such as the one after a mistyped year.
+    ages = {(history.last - past).days // 7 for past in volumes} or {0}
+    oldest = (history.last - history.first).days
+    weeks = [[history.last - timedelta(back) for back in range(7 * age, min(7 * age + 7, oldest + 1))] for age in ages]
+    observed = {past: volumes.get(past, 0) for week in weeks for past in week}
+
+    def weighted_median(weekday: int) -> int:
+        peers = sorted([past for past in observed if past.weekday() == weekday] or observed, key=observed.get)
+        reached = list(accumulate(_weight(past, history) for past in peers))
+        return observed[next(past for past, weight in zip(peers, reached) if weight >= reached[-1] / 2)]
+
+    norms = [weighted_median(weekday) for weekday in WEEKDAYS]
+    actual = usual = MONTH_DAY_PRIOR
+    for week in weeks:
+        # A day is compared with its own week, so that a slow start is not taken for a quiet day of the month.
+        level = median([observed[past] / norms[past.weekday()] for past in week if norms[past.weekday()]] or [1])
+        for past in (past for past in week if past.day == day.day):
+            actual, usual = actual + observed[past], usual + level * norms[past.weekday()]
+    return norms[day.weekday()] * actual / usual
+
+
+def _weight(day: date, history: Period) -> float:
+    return 0.5 ** ((history.last - day).days / HALF_LIFE_DAYS)

@@ -21,7 +21,7 @@ from ledgerspark.scratch import Scratch, materialize
 MEASURES = ("debet_count", "credit_count", "active_days")
 # Iteration ends when fewer than this share of the accounts would still change their segment.
 SETTLED_SHARE = 0.01
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 
 Centres = Sequence[Sequence[float]]
 
@@ -40,7 +40,7 @@ def posting_behaviour(postings: DataFrame) -> DataFrame:
 
 
 def segment_accounts(postings: DataFrame, segments: int) -> DataFrame:
-    """Each account's behaviour and its `segment`, numbered from 0."""
+    """Each account's behaviour and its `segment`, numbered from 0. Segments that don't settle raise an error."""
     accounts = materialize(posting_behaviour(postings))
     with Scratch(postings.sparkSession) as scratch:
         centres = _band_centres(accounts, segments, scratch)
@@ -55,9 +55,9 @@ def segment_accounts(postings: DataFrame, segments: int) -> DataFrame:
             proposed = _summarize(points, proposal, assignment)
             moved, everyone = sum(cluster.moved for cluster in proposed), sum(cluster.size for cluster in proposed)
             if len(centres) == len(clusters) and moved < SETTLED_SHARE * everyone:
-                break
+                return accounts.withColumn("segment", assignment)
             assignment, clusters = proposal, proposed
-    return accounts.withColumn("segment", assignment)
+    raise RuntimeError(f"the segments have not settled after {MAX_ITERATIONS} iterations")
 
 
 def _band_centres(accounts: DataFrame, bands: int, scratch: Scratch) -> Centres:

@@ -7,14 +7,15 @@ posting that it judges, and leans on the whole bank's habits for as long as the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import in_roubles
+from ledgerspark.operators.sequence import number_rows
 from ledgerspark.operators.skew import find_hot_keys, salted_join
 from ledgerspark.plans.lookups import PostingLookups
 from ledgerspark.schema import TOTAL
-from ledgerspark.scratch import Scratch, materialize
+from ledgerspark.scratch import Scratch
 from ledgerspark.tables import DISTINCT_POSTINGS
 
 # The bank's habits count as this many postings in every account's profile.
@@ -32,8 +33,8 @@ TIMING_WEIGHT = 0.5
 HABITS = ("one_off_payee", *TIMING_HABITS)
 
 
-def rank_unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, places: int) -> DataFrame:
-    """Score every distinct posting and return the highest `places`, each with the main `reason` for its score."""
+def rank_unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every distinct posting with its `score`, the main `reason` for it, and its `place` from the highest score down."""
     with Scratch(postings.sparkSession) as scratch:
         # Re-sent copies are collapsed first, so that they cannot vouch for each other.
         distinct = scratch.save(postings.groupBy(*DISTINCT_POSTINGS.key).agg(F.min("received_at").alias("received_at")))
@@ -41,10 +42,7 @@ def rank_unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataF
         described = scratch.save(_describe(distinct, accounts, rates))
         profiles = scratch.save(_profiles(described))
         scored = _with_surprises(salted_join(described, profiles, hot), _bank_habits(profiles))
-        order = [F.desc("score"), *DISTINCT_POSTINGS.key]
-        leaders = scored.orderBy(*order).limit(places)
-        # This window has no partitions, but it only sees the leaders.
-        return materialize(leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*"))
+        return number_rows(scored, [F.desc("score"), *DISTINCT_POSTINGS.key], "place")
 
 
 def _describe(distinct: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.skew import find_hot_keys
-from ledgerspark.scratch import Scratch
+from ledgerspark.operators.skew import HotKeys, find_hot_keys
+from ledgerspark.scratch import Scratch, materialize
 
 PIECE = "_piece"
+# The lower 33 bits of `monotonically_increasing_id` count the rows that a task has read.
+ROW_COUNTER_MASK = (1 << 33) - 1
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -28,16 +32,40 @@ def sort_rows(rows: DataFrame, *order: str) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*ascending(full_order)).drop("_origin")
 
 
+def row_in_task() -> Column:
+    """Counts a task's rows from 1."""
+    return F.monotonically_increasing_id().bitwiseAND(ROW_COUNTER_MASK) + 1
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in a new first column. Each task sorts one range and adds the sizes of those before."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The cuts are sampled, so they are written down before they are counted.
+    pieces = materialize(ranges.withColumns({PIECE: F.spark_partition_id(), name: row_in_task()}))
+    sizes = dict(pieces.groupBy(PIECE).count().collect())
+    before = [0, *accumulate(sizes.get(piece, 0) for piece in range(max(sizes, default=0)))]
+    offset = F.get(F.from_json(F.lit(json.dumps(before)), "array<bigint>"), PIECE)
+    return pieces.select((F.col(name) + offset).alias(name), *rows.columns)
+
+
 class Sequences:
     """Each key's rows in order, ready for window functions.
 
     A plain window sends all rows of a key to one task. Here the rows of hot keys are first cut into consecutive
     pieces, the window runs per piece, and one summary row per piece carries values across the cuts. The pieces are
-    kept in `scratch`, or else until the application exits. Without hot keys the plan is the plain window.
+    kept in `scratch`, or else until the application exits. Without hot keys the plan is the plain window. They are
+    searched for unless they are given as `hot`.
     """
 
-    def __init__(self, rows: DataFrame, key: str, order: Sequence[str], scratch: Scratch | None = None) -> None:
-        self.hot = find_hot_keys(rows, key)
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        scratch: Scratch | None = None,
+        hot: HotKeys | None = None,
+    ) -> None:
+        self.hot = find_hot_keys(rows, key) if hot is None else hot
         self._key, self._order = key, order
         self._rows, self._window = rows, _window([key], order)
         if self.hot:

@@ -33,6 +33,7 @@ def account_segments(spark: SparkSession, data_dir: str, segment_count: int = 6)
     return segments.segment_accounts(read_table(spark, data_dir, POSTINGS), segment_count)
 
 
-def unusual_postings(spark: SparkSession, data_dir: str, places: int = 1000) -> DataFrame:
-    """The postings whose amount, payee and timing are least like their account's other postings."""
-    return unusual.rank_unusual_postings(*read_tables(spark, data_dir, POSTINGS, ACCOUNTS, RATES), places)
+def unusual_postings(spark: SparkSession, data_dir: str, places: int | None = None) -> DataFrame:
+    """All postings, or the first `places`, ranked by how unlike their account's others they are."""
+    ranked = unusual.rank_unusual_postings(*read_tables(spark, data_dir, POSTINGS, ACCOUNTS, RATES))
+    return ranked if places is None else ranked.where(ranked["place"] <= places)

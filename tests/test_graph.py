@@ -16,7 +16,7 @@ from ledgerspark.schema import Field, Table, fields
 from ledgerspark.scratch import Scratch
 from ledgerspark.sources.data_folder import read_table
 from ledgerspark.tables import POSTINGS
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, largest_partition
 
 EDGES = Table("test", "edges", (*fields("bigint", "source", "target"), Field("day", "date")))
 START = date(2018, 1, 1)
@@ -71,6 +71,22 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, saves):
     assert saves.call_count < 40
 
 
+@pytest.mark.usefixtures("small_hot_keys", "plain_shuffles")
+def test_no_join_leaves_the_hub_of_a_star_in_one_task(spark):
+    salted_join, largest = graph.salted_join, []
+
+    def measured(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        largest.append(largest_partition(joined))
+        return joined
+
+    star = spark.range(-1_000, 1_000, 1, 8).selectExpr("least(id, 0) as source", "greatest(id, 0) as target")
+    with patch.object(graph, "salted_join", measured):
+        assert_rows(graph.connected_components(star).drop("node").distinct(), [(-1_000, 2_000)])
+        assert graph.page_rank(star, steps=1, damping=0.85).count() == 2_000
+    assert len(largest) >= 6 and max(largest) < 1_000
+
+
 def test_money_cannot_travel_back_in_time(spark):
     edges = [(0, 1, 5), (1, 2, 4), (1, 3, 5), (3, 4, 9), (0, 5, 1), (5, 6, 2), (6, 7, 2), (7, 4, 3), (4, 0, 9)]
     dated = frame(spark, EDGES, [(source, target, START + timedelta(day)) for source, target, day in edges])

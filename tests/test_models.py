@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
 from random import Random
 from statistics import mean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from ledgerspark.queries import models
 from ledgerspark.queries.sql import read_sql
 from ledgerspark.sources.data_folder import read_tables
 from ledgerspark.tables import ACCOUNTS, DEALS, HOLIDAY_SCORES, HOLIDAYS, POSTINGS
-from tests.support import adopt_tables, assert_rows, frame, run_sql, write_tables
+from tests.support import adopt_tables, assert_rows, frame, run_sql, settings, write_tables
 
 CUTOFF = date(2017, 10, 1)
 
@@ -99,6 +100,15 @@ def test_a_flood_of_copies_does_not_move_the_forecast(spark, data_root):
     assert flooded == pytest.approx(calm, rel=0.01)
 
 
+def test_a_posting_of_half_a_year_ago_still_moves_the_forecast(spark):
+    accounts = frame(spark, ACCOUNTS, [("2017-01-01", "2018-12-31", key, f"{key}" * 5, "А", 1, "643") for key in (1, 2)])
+    recent = [(date(2018, 3, day), 9, 1) for day in range(1, 18)]
+    postings = frame(spark, POSTINGS, [*recent, ("2017-09-20", 9, 2)])
+    forecasts = forecast.forecast_volumes(postings, accounts, models.LAST_FORTNIGHT)
+    totals = dict(forecasts.groupBy("ledger_account").sum("forecast_count").collect())
+    assert 0 < totals["22222"] < 0.1 and 13.9 < totals["11111"] < 14
+
+
 def test_the_forecast_does_not_look_ahead(spark, awkward_dir):
     postings, accounts = read_tables(spark, awkward_dir, POSTINGS, ACCOUNTS)
     horizon = models.LAST_FORTNIGHT
@@ -144,6 +154,20 @@ def test_segments_are_all_used_even_if_debits_tell_no_accounts_apart(spark, paye
     assert segments.segment_accounts(frame(spark, POSTINGS, postings), 6).select("segment").distinct().count() == in_use
 
 
+@patch.multiple(segments, SETTLED_SHARE=0, MAX_ITERATIONS=2)
+def test_unsettled_segments_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.segment_accounts(frame(spark, POSTINGS, [("2018-01-01", 1, 2)]), 2)
+
+
+def test_every_distinct_posting_is_ranked_by_several_tasks(spark, data_root):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        ranked = models.unusual_postings(spark, str(data_root / "sf0.001"))
+    places, scores = zip(*sorted(ranked.select("place", "score").collect()))
+    assert list(places) == list(range(1, len(run_sql(data_root / "sf0.001", read_sql("stream_posting_dedup"))[1]) + 1))
+    assert list(scores) == sorted(scores, reverse=True) and len(ranked.inputFiles()) > 4
+
+
 def test_planted_oddities_lead_the_unusual_postings(spark, tmp_path):
     random = Random(11)
     weekdays = [day for day in (date(2018, 1, 1) + timedelta(offset) for offset in range(84)) if day.weekday() < 5]
