@@ -53,18 +53,26 @@ def update_from(
     return joined.withColumns(updated).select(*target.columns)
 
 
-def keep_matching(target: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The rows whose values occur in `keys`, compared on its columns with null equal to null."""
-    return _match(target, keys, hot, "left_semi")
+def keep_matching(
+    target: DataFrame, keys: DataFrame, hot: HotKeys | None = None, where: Column | None = None
+) -> DataFrame:
+    """The rows whose values occur in `keys`, compared on the columns that both have, with null equal to null.
+
+    `where` is a further condition, which may use the other columns of `keys`.
+    """
+    return _match(target, keys, hot, where, "left_semi")
 
 
-def delete_matching(target: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def delete_matching(
+    target: DataFrame, keys: DataFrame, hot: HotKeys | None = None, where: Column | None = None
+) -> DataFrame:
     """The rows that `keep_matching` leaves out."""
-    return _match(target, keys, hot, "left_anti")
+    return _match(target, keys, hot, where, "left_anti")
 
 
-def _match(target: DataFrame, keys: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
+def _match(target: DataFrame, keys: DataFrame, hot: HotKeys | None, where: Column | None, how: str) -> DataFrame:
     if hot:
         target, keys = target.withColumn("_salt", hot.salt()), keys.withColumn("_salt", hot.every_salt())
-    equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
-    return target.join(keys.toDF(*(f"_{name}" for name in keys.columns)), equal, how).drop("_salt")
+    renamed = {name: f"_{name}" for name in keys.columns if name in target.columns}
+    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return target.join(keys.withColumnsRenamed(renamed), equal if where is None else [*equal, where], how).drop("_salt")

@@ -10,11 +10,11 @@ from __future__ import annotations
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounts import ASSET, LIABILITY, has_known_type, is_rouble, signed_movement
-from ledgerspark.functions.dates import Period, day_count, each_day, month_start
+from ledgerspark.functions.dates import ONE_DAY, Period, day_count, each_day, month_start
 from ledgerspark.functions.money import in_roubles, or_zero, to_money
 from ledgerspark.operators.history import (
     VALID_FROM,
@@ -35,6 +35,18 @@ MOVED_BY = {"balance_out": "net_debit", "balance_out_rub": "net_debit_rub"}
 AGE_LIMITS = (7, 30, 60)
 
 
+def since_last_snapshot(snapshots: DataFrame, period: Period) -> Period:
+    """Extend a period back until its eve has a snapshot, from which the balances can be rolled forward.
+
+    A year opens with its year-end snapshot alone, and with 0 where that lacks a balance, so the search ends there.
+    """
+    candidates = Period(period.first.replace(month=1, day=1) - ONE_DAY, period.eve)
+    if candidates.first == candidates.last:
+        return period
+    (latest,) = snapshots.where(candidates.holds("on_date")).select(F.max("on_date")).first()
+    return Period((latest or candidates.first) + ONE_DAY, period.last)
+
+
 def opening_balances(snapshots: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """A day's snapshot as rows of the balance mart.
 

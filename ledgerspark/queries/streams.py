@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has caught up with a table's files."""
+"""The streaming jobs, each run until it has caught up with the files in `arrivals_dir`, or else of a table."""
 
 from __future__ import annotations
 
@@ -10,52 +10,62 @@ from ledgerspark.queries.common import QUARTER, sandbox
 from ledgerspark.schema import Table
 from ledgerspark.sources.data_folder import table_location
 from ledgerspark.sources.feeds import SNAPSHOT_FEED
+from ledgerspark.sources.warehouse import is_warehouse
 from ledgerspark.streaming import continuity, postings, records
 from ledgerspark.streaming.batches import Arrivals
 
 
-def _arrivals(data_dir: str, table: Table) -> Arrivals:
-    return Arrivals(table_location(data_dir, table))
+def _arrivals(spark: SparkSession, data_dir: str, arrivals_dir: str | None, table: Table) -> Arrivals:
+    if not arrivals_dir and is_warehouse(spark, data_dir):
+        raise ValueError("no files arrive in a warehouse; name their folder as arrivals_dir")
+    return Arrivals(arrivals_dir or table_location(data_dir, table))
 
 
-def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_turnover(spark: SparkSession, data_dir: str, arrivals_dir: str | None = None) -> DataFrame:
     """The turnover mart, kept current from arriving postings."""
     warehouse = sandbox(spark, data_dir, tables.ACCOUNTS, tables.RATES)
-    postings.keep_turnover_current(warehouse, _arrivals(data_dir, tables.POSTINGS)).awaitTermination()
+    arrivals = _arrivals(spark, data_dir, arrivals_dir, tables.POSTINGS)
+    postings.keep_turnover_current(warehouse, arrivals).awaitTermination()
     return warehouse.read(tables.TURNOVER_MART)
 
 
-def stream_account_balances(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def stream_account_balances(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER, arrivals_dir: str | None = None
+) -> DataFrame:
     """Every account's balance at the end of a period, kept current from arriving and back-dated postings."""
     warehouse = sandbox(spark, data_dir, tables.SNAPSHOTS, tables.ACCOUNTS, tables.RATES)
-    postings.keep_balances_current(warehouse, _arrivals(data_dir, tables.POSTINGS), period).awaitTermination()
+    arrivals = _arrivals(spark, data_dir, arrivals_dir, tables.POSTINGS)
+    postings.keep_balances_current(warehouse, arrivals, period).awaitTermination()
     return warehouse.read(tables.CURRENT_BALANCES)
 
 
-def stream_posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posting_dedup(spark: SparkSession, data_dir: str, arrivals_dir: str | None = None) -> DataFrame:
     """The distinct postings among those that arrive, with their number of copies."""
     warehouse = sandbox(spark, data_dir)
-    postings.keep_postings_distinct(warehouse, _arrivals(data_dir, tables.POSTINGS)).awaitTermination()
+    arrivals = _arrivals(spark, data_dir, arrivals_dir, tables.POSTINGS)
+    postings.keep_postings_distinct(warehouse, arrivals).awaitTermination()
     return warehouse.read(tables.DISTINCT_POSTINGS)
 
 
-def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_monitor(spark: SparkSession, data_dir: str, arrivals_dir: str | None = None) -> DataFrame:
     """How many postings arrive each hour, and how many of them are back-dated."""
     warehouse = sandbox(spark, data_dir)
-    postings.monitor_arrivals(warehouse, _arrivals(data_dir, tables.POSTINGS)).awaitTermination()
+    arrivals = _arrivals(spark, data_dir, arrivals_dir, tables.POSTINGS)
+    postings.monitor_arrivals(warehouse, arrivals).awaitTermination()
     return warehouse.read(tables.HOURLY_ARRIVALS)
 
 
-def stream_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_balance_upsert(spark: SparkSession, data_dir: str, arrivals_dir: str | None = None) -> DataFrame:
     """The snapshot table, with arriving balance records merged in and bad ones set aside one by one."""
     warehouse = sandbox(spark, data_dir, tables.SNAPSHOTS)
-    arrivals = _arrivals(data_dir, tables.FEED_RECORDS)
+    arrivals = _arrivals(spark, data_dir, arrivals_dir, tables.FEED_RECORDS)
     records.upsert_arriving_records(warehouse, arrivals, SNAPSHOT_FEED).awaitTermination()
     return warehouse.read(tables.SNAPSHOTS)
 
 
-def stream_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_continuity_breaks(spark: SparkSession, data_dir: str, arrivals_dir: str | None = None) -> DataFrame:
     """The broken balance chains, kept current while daily balances arrive out of order."""
     warehouse = sandbox(spark, data_dir)
-    continuity.keep_breaks_current(warehouse, _arrivals(data_dir, tables.DAILY_BALANCES)).awaitTermination()
+    arrivals = _arrivals(spark, data_dir, arrivals_dir, tables.DAILY_BALANCES)
+    continuity.keep_breaks_current(warehouse, arrivals).awaitTermination()
     return warehouse.read(tables.CURRENT_BREAKS).drop("month")

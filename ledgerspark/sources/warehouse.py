@@ -8,6 +8,7 @@ make up the table. Until that file exists readers see the old rows. A table has
 from __future__ import annotations
 
 import json
+import posixpath
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import on_days
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.conform import align, empty_table
-from ledgerspark.operators.merge import upsert
+from ledgerspark.operators.merge import keep_matching, upsert
 from ledgerspark.schema import Table
 from ledgerspark.sources.run_log import RunLog
 from ledgerspark.storage import Storage
@@ -30,7 +31,7 @@ from ledgerspark.storage import Storage
 LOG_FOLDER = "logs/etl_log"
 MAX_APPENDS = 100
 
-Progress = Mapping[str, int]
+Progress = Mapping[str, int | str]
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
@@ -39,13 +40,16 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 
 @dataclass(frozen=True)
 class Contents:
-    """What a table consists of. Rows of the `adopted` location are hidden on the days that were since replaced."""
+    """What a table consists of. Rows of the `adopted` location are hidden on the days that were since replaced.
+
+    Once some of a folder's files have been rewritten, the remaining ones are listed in its place.
+    """
 
     version: int = 0
     adopted: str | None = None
     folders: list[str] = field(default_factory=list)
     replaced_days: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
+    progress: dict[str, int | str] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -96,12 +100,15 @@ class Warehouse:
         """The days that `replace_days` has written, including those that turned out to have no rows."""
         return {date.fromisoformat(day) for day in self._contents(table).replaced_days}
 
-    def require_days(self, table: Table, days: Collection[date]) -> None:
-        """Raise an error for days that were never filled. Adopted data is taken to be complete."""
+    def unfilled_days(self, table: Table, days: Collection[date]) -> list[date]:
+        """Those of `days` that were never written. Adopted data is taken to be complete."""
         contents = self._contents(table)
-        missing = sorted(_day_names(days).difference(contents.replaced_days, map(_day_of, contents.folders)))
-        if missing and not contents.adopted:
-            raise ValueError(f"{table.name} has not been filled for {', '.join(missing)}")
+        missing = _day_names(days).difference(contents.replaced_days, map(_day_of, contents.folders))
+        return [] if contents.adopted else sorted(map(date.fromisoformat, missing))
+
+    def require_days(self, table: Table, days: Collection[date]) -> None:
+        if missing := self.unfilled_days(table, days):
+            raise ValueError(f"{table.name} has not been filled for {', '.join(map(str, missing))}")
 
     def progress(self, table: Table) -> Progress:
         return self._contents(table).progress
@@ -152,13 +159,62 @@ class Warehouse:
         days = distinct_days(updates, table.day_column)
         return self.replace_days(table, upsert(self.read(table, days), updates, table.key), days)
 
+    def rewrite_matching(
+        self,
+        table: Table,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        days: Collection[date] | None = None,
+        progress: Progress | None = None,
+    ) -> int:
+        """Rewrite only the files, among those of `days`, that hold a row with one of the `keys`.
+
+        `change` turns all rows of those files into the rows that take their place, among which may be new ones.
+        """
+        before = self._contents(table)
+        wanted = None if days is None else _day_names(days)
+        if before.adopted and wanted is None:
+            return self.replace(table, change(self.read(table)), progress)
+        if before.adopted and not wanted.issubset(before.replaced_days):
+            return self.replace_days(table, change(self.read(table, days)), days, progress)
+
+        searched = [entry for entry in before.folders if wanted is None or _day_of(entry) in wanted]
+        touched = self._files_with(table, searched, keys) if searched else set()
+        added, row_count = self._write(table, change(self._scan(table, sorted(touched))))
+        broken_up = set(map(_folder_of, touched))
+        kept = [
+            file
+            for entry in before.folders
+            for file in (self._files_in(table, entry) if entry in broken_up else [entry])
+            if file not in touched
+        ]
+        folders = kept + added if row_count else kept
+        filled = sorted({*before.replaced_days, *(wanted or ())})
+        self._publish(table, replace(before, folders=folders, replaced_days=filled), progress)
+        self._compact(table, folders)
+        return row_count
+
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders of superseded or failed writes. Readers may still use them, so removal is left to the operator."""
+        """What superseded or failed writes left. Readers may still use it, so removal is left to the operator."""
         in_use, home = set(self._contents(table).folders), self._home(table)
+        partly_used = set(map(_folder_of, in_use)) - in_use
         written = (folder for write in self._storage.names(home) for folder in self._folders_of(table, write))
-        return [f"{home}/{folder}" for folder in written if folder not in in_use]
-
-    def _compact(self, table: Table, folders: list[str]) -> None:
+        entries = (self._files_in(table, folder) if folder in partly_used else [folder] for folder in written)
+        return [f"{home}/{entry}" for listed in entries for entry in listed if entry not in in_use]
+
+    def _files_with(self, table: Table, entries: list[str], keys: DataFrame) -> set[str]:
+        file = F.substring_index("_metadata.file_path", "/", -3 if table.day_column else -2).alias("_file")
+        located = self._scan(table, entries).select(*keys.columns, file)
+        if not table.key:
+            # Without a key, one value may fill many files.
+            located = located.distinct()
+        return {file for (file,) in keep_matching(located, keys).select("_file").distinct().collect()}
+
+    def _files_in(self, table: Table, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._storage.names(f"{self._home(table)}/{folder}")]
+
+    def _compact(self, table: Table, entries: list[str]) -> None:
+        folders = set(map(_folder_of, entries))
         if table.day_column:
             per_day = Counter(map(_day_of, folders))
             if crowded := [date.fromisoformat(day) for day, size in per_day.items() if size > MAX_APPENDS]:
@@ -214,5 +270,9 @@ def _day_names(days: Collection[date]) -> set[str]:
     return {day.isoformat() for day in days}
 
 
-def _day_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _folder_of(entry: str) -> str:
+    return posixpath.dirname(entry) if entry.endswith(".parquet") else entry
+
+
+def _day_of(entry: str) -> str:
+    return _folder_of(entry).rpartition("=")[2]

@@ -1,11 +1,12 @@
 """Running a stream of arriving files against the warehouse, so that every file counts exactly once.
 
 No posting is ever too late, so a watermark could never release state. Results per account are therefore not held in
-Spark's state store but merged into their warehouse table, of which a batch rewrites only the days that it touches.
+Spark's state store but merged into their warehouse table, of which a batch rewrites only the files with its keys.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -46,19 +47,24 @@ class Arrivals:
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a stop Spark delivers the last one again, so each table remembers the last it took in."""
+    """A micro-batch. After a stop Spark delivers the last one again, so each table remembers the last it took in.
+
+    A new checkpoint counts from 0 again, so the table also remembers the id of the checkpoint that the number is from.
+    """
 
     rows: DataFrame
     stream_name: str
+    checkpoint_id: str
     number: int
 
     @property
     def progress(self) -> Progress:
-        return {self.stream_name: self.number}
+        return {self.stream_name: self.number, f"{self.stream_name}.checkpoint": self.checkpoint_id}
 
     def is_new_to(self, warehouse: Warehouse, table: Table) -> bool:
-        applied = warehouse.progress(table).get(self.stream_name, -1)
-        if self.number < applied:
+        progress = warehouse.progress(table)
+        applied, origin = progress.get(self.stream_name, -1), progress.get(f"{self.stream_name}.checkpoint")
+        if self.number < applied or origin not in (None, self.checkpoint_id):
             raise RuntimeError(f"{table.name} already holds batch {applied}, so the stream has lost its checkpoint")
         return self.number > applied
 
@@ -70,15 +76,17 @@ def start_stream(
 
     The checkpoint lives in the warehouse, because batch numbers only mean something together with its tables.
     """
+    checkpoint = f"{warehouse.root}/streams/{name}"
 
     def run_batch(batch_rows: DataFrame, number: int) -> None:
         with warehouse.log.run(f"STREAM {name.upper()}", batch=number) as run:
-            run.rows_loaded = apply(Batch(batch_rows, name, number))
+            metadata = json.loads(Storage(warehouse.spark, checkpoint).first_line(f"{checkpoint}/metadata"))
+            run.rows_loaded = apply(Batch(batch_rows, name, metadata["id"], number))
 
     return (
         rows.writeStream.outputMode("update")
         .foreachBatch(run_batch)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**arrivals.trigger)
         .start()
     )

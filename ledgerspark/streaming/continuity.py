@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.functions.dates import day_literal, month_start
+from ledgerspark.functions.dates import month_start
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.dedup import keep_last
-from ledgerspark.operators.merge import delete_matching, keep_matching, union_all
+from ledgerspark.operators.merge import delete_matching, keep_matching
 from ledgerspark.operators.sequence import position
 from ledgerspark.operators.skew import find_hot_keys
 from ledgerspark.plans.continuity import ROW_ORDER, continuity_breaks, in_order
@@ -21,12 +22,15 @@ from ledgerspark.streaming.batches import Arrivals, Batch, start_stream
 from ledgerspark.streaming.state import ARRIVED_BALANCES, MONTH_END_BALANCES
 from ledgerspark.tables import CURRENT_BREAKS, DAILY_BALANCES
 
+# Whether a row sorts at or after its account's `first_new_day`. Null dates come last.
+IS_UNSETTLED = "effective_date is null or effective_date >= first_new_day"
+
 
 def keep_breaks_current(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Add and withdraw findings in `audit.current_breaks`, so that they always match the rows seen so far.
 
-    A late row can fall between two others, so the batch's accounts are checked again from the batch's earliest date
-    on. Before that date only an account's last row matters, as the first neighbour. Rows and findings are stored by
+    A late row can fall between two others, so each of the batch's accounts is checked again from its own earliest new
+    date on. Before that date only its last row matters, as the first neighbour. Rows and findings are stored by
     month, and of the months before the batch's, only each account's last row is read.
     """
     for table in (ARRIVED_BALANCES, MONTH_END_BALANCES, CURRENT_BREAKS):
@@ -39,17 +43,21 @@ def keep_breaks_current(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQu
             return 0
         if batch.is_new_to(warehouse, ARRIVED_BALANCES):
             warehouse.append(ARRIVED_BALANCES, arrived, batch.progress)
-        candidates = warehouse.read(MONTH_END_BALANCES, months).unionByName(arrived)
-        month_ends = keep_last(candidates, MONTH_END_BALANCES.key, position(ROW_ORDER))
-        warehouse.replace_days(MONTH_END_BALANCES, month_ends, months)
+
+        def month_ends(stored: DataFrame) -> DataFrame:
+            return keep_last(stored.unionByName(arrived), MONTH_END_BALANCES.key, position(ROW_ORDER))
+
+        account_months = arrived.select(*MONTH_END_BALANCES.key).distinct()
+        warehouse.rewrite_matching(MONTH_END_BALANCES, account_months, month_ends, months)
 
         known = warehouse.filled_days(MONTH_END_BALANCES)
         recent = {month for month in known if month >= months[0]}
         older_ends = warehouse.read(MONTH_END_BALANCES, known - recent)
         history = warehouse.read(ARRIVED_BALANCES, recent).unionByName(older_ends)
         with Scratch(warehouse.spark) as scratch:
-            findings = _rechecked(warehouse.read(CURRENT_BREAKS, recent), history, arrived, scratch)
-            return warehouse.replace_days(CURRENT_BREAKS, findings, recent)
+            first_days = scratch.save(arrived.groupBy("account_rk").agg(F.min("effective_date").alias("first_new_day")))
+            recheck = _rechecker(history, first_days, scratch)
+            return warehouse.rewrite_matching(CURRENT_BREAKS, first_days.select("account_rk"), recheck, recent)
 
     return start_stream(warehouse, "continuity", arrivals.read(warehouse.spark, DAILY_BALANCES), arrivals, apply)
 
@@ -59,17 +67,11 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.coalesce(month_start("effective_date"), F.lit(date.max)))
 
 
-def _rechecked(findings: DataFrame, history: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
-    first_days = scratch.save(arrived.groupBy("account_rk").agg(F.min("effective_date").alias("day")))
-    accounts, settled = first_days.select("account_rk"), _sorts_before(first_days)
-    hot = find_hot_keys(history.where(~settled), "account_rk")
-    neighbours = keep_last(history.where(settled), ["account_rk"], position(ROW_ORDER))
-    to_check = scratch.save(keep_matching(neighbours.unionByName(history.where(~settled)), accounts, hot))
-    standing = [findings.where(settled), delete_matching(findings.where(~settled), accounts, hot)]
-    return union_all([*standing, _with_month(continuity_breaks(in_order(to_check, scratch)))])
-
-
-def _sorts_before(first_days: DataFrame) -> Column:
-    (earliest,) = first_days.select(F.min("day")).first()
-    dated = F.col("effective_date").isNotNull()
-    return dated if earliest is None else dated & (F.col("effective_date") < day_literal(earliest))
+def _rechecker(history: DataFrame, first_days: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """A function that exchanges the unsettled ones among stored findings for those that hold now."""
+    hot, is_unsettled = find_hot_keys(history, "account_rk"), F.expr(IS_UNSETTLED)
+    settled = keep_matching(history, first_days, hot, ~is_unsettled.eqNullSafe(True))
+    neighbours = keep_last(settled, ["account_rk"], position(ROW_ORDER))
+    to_check = scratch.save(neighbours.unionByName(keep_matching(history, first_days, hot, is_unsettled)))
+    current = _with_month(continuity_breaks(in_order(to_check, scratch)))
+    return lambda findings: delete_matching(findings, first_days, hot, is_unsettled).unionByName(current)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,15 @@ from ledgerspark.functions.dates import Period, hour_start
 from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.conform import empty_table
-from ledgerspark.operators.merge import union_all, update_from
-from ledgerspark.plans.balances import MOVED_BY, balance_spans, balances_on, closing_changes, opening_balances
+from ledgerspark.operators.merge import delete_matching, keep_matching, union_all, update_from
+from ledgerspark.plans.balances import (
+    MOVED_BY,
+    balance_spans,
+    balances_on,
+    closing_changes,
+    opening_balances,
+    since_last_snapshot,
+)
 from ledgerspark.plans.turnover import convert_sums, daily_sums, turnover_changes
 from ledgerspark.schema import Table
 from ledgerspark.scratch import Scratch
@@ -43,9 +51,10 @@ def keep_turnover_current(warehouse: Warehouse, arrivals: Arrivals) -> Streaming
         if not batch.is_new_to(warehouse, TURNOVER_MART):
             return 0
         days = distinct_days(batch.rows, "oper_date")
-        sums = _grown_sums(warehouse, TURNOVER_MART, batch, days)
-        rows = convert_sums(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), days)
-        return warehouse.replace_days(TURNOVER_MART, rows, days, batch.progress)
+        with Scratch(warehouse.spark) as scratch:
+            sums = _grown_sums(warehouse.read(TURNOVER_MART, days), batch)
+            rows = scratch.save(convert_sums(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), days))
+            return _store(warehouse, TURNOVER_MART, rows, days, batch)
 
     return start_stream(warehouse, "turnover", arrivals.read(warehouse.spark, POSTINGS), arrivals, apply)
 
@@ -54,8 +63,10 @@ def keep_balances_current(warehouse: Warehouse, arrivals: Arrivals, period: Peri
     """Keep every account's balance on the period's last day in `dm.current_balances`.
 
     The table starts as if there were no postings. A batch then moves it by the change in its days' turnover, without
-    reading any other day. That relies on accounts and rates staying the same while the stream lives.
+    reading any other day. That relies on accounts and rates staying the same while the stream lives. If the period's
+    eve has no snapshot, the postings since the last one count too.
     """
+    period = since_last_snapshot(warehouse.read(SNAPSHOTS), period)
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
     _open_current_balances(warehouse, period)
 
@@ -64,14 +75,12 @@ def keep_balances_current(warehouse: Warehouse, arrivals: Arrivals, period: Peri
         if not days or not batch.is_new_to(warehouse, BALANCED_SUMS):
             return 0
         with Scratch(warehouse.spark) as scratch:
-            sums = scratch.save(_grown_sums(warehouse, BALANCED_SUMS, batch, days))
+            sums = scratch.save(_grown_sums(warehouse.read(BALANCED_SUMS, days), batch))
             # Balances go first: if the stream stops in between, the old sums are still there to be grown again.
             if batch.is_new_to(warehouse, CURRENT_BALANCES):
                 changes = closing_changes(turnover_changes(sums, accounts, rates, days), accounts, period)
-                moved = {name: F.col(name) + or_zero(net) for name, net in MOVED_BY.items()}
-                balances = update_from(warehouse.read(CURRENT_BALANCES), changes, ["account_rk"], moved)
-                warehouse.replace(CURRENT_BALANCES, balances, batch.progress)
-            return warehouse.replace_days(BALANCED_SUMS, sums.select(*BALANCED_SUMS.columns), days, batch.progress)
+                _move_balances(warehouse, scratch.save(changes), batch)
+            return _store(warehouse, BALANCED_SUMS, sums.select(*BALANCED_SUMS.columns), days, batch)
 
     postings = arrivals.read(warehouse.spark, POSTINGS).where(period.holds("oper_date"))
     return start_stream(warehouse, "balances", postings, arrivals, apply)
@@ -91,11 +100,28 @@ def _open_current_balances(warehouse: Warehouse, period: Period) -> None:
     warehouse.replace(CURRENT_BALANCES, balances_on(spans, period.last).drop("on_date"), bounds)
 
 
-def _grown_sums(warehouse: Warehouse, table: Table, batch: Batch, days: Sequence[date]) -> DataFrame:
-    """The stored daily sums plus the batch's, with the stored ones alone as `old_credit_amount` and so on."""
-    stored = warehouse.read(table, days).withColumns({f"old_{name}": F.col(name) for name in AMOUNTS})
+def _move_balances(warehouse: Warehouse, changes: DataFrame, batch: Batch) -> None:
+    moved = {name: F.col(name) + or_zero(net) for name, net in MOVED_BY.items()}
+    move = partial(update_from, changes=changes, key=CURRENT_BALANCES.key, assignments=moved)
+    warehouse.rewrite_matching(CURRENT_BALANCES, changes.select(*CURRENT_BALANCES.key), move, progress=batch.progress)
+
+
+def _grown_sums(stored: DataFrame, batch: Batch) -> DataFrame:
+    """The batch's daily sums plus the stored ones of their keys, which are also kept as `old_credit_amount` etc."""
+    key, arrived = TURNOVER_MART.key, daily_sums(batch.rows)
+    known = keep_matching(stored, arrived.select(*key)).withColumns({f"old_{name}": F.col(name) for name in AMOUNTS})
     sums = (F.sum(f"{prefix}{name}").alias(f"{prefix}{name}") for prefix in ("", "old_") for name in AMOUNTS)
-    return union_all([stored, daily_sums(batch.rows)]).groupBy(*table.key).agg(*sums)
+    return union_all([known, arrived]).groupBy(*key).agg(*sums)
+
+
+def _store(warehouse: Warehouse, table: Table, rows: DataFrame, days: Sequence[date], batch: Batch) -> int:
+    """Put `rows` in the place of the stored rows with their keys."""
+    keys = rows.select(*table.key)
+
+    def exchanged(stored: DataFrame) -> DataFrame:
+        return delete_matching(stored, keys).unionByName(rows)
+
+    return warehouse.rewrite_matching(table, keys, exchanged, days, batch.progress)
 
 
 def keep_postings_distinct(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -106,14 +132,15 @@ def keep_postings_distinct(warehouse: Warehouse, arrivals: Arrivals) -> Streamin
         if not batch.is_new_to(warehouse, DISTINCT_POSTINGS):
             return 0
         days = distinct_days(batch.rows, "oper_date")
-        arrived = batch.rows.selectExpr(*DISTINCT_POSTINGS.key, "1L as copy_count", "received_at as first_received_at")
-        merged = (
-            warehouse.read(DISTINCT_POSTINGS, days)
-            .unionByName(arrived)
-            .groupBy(*DISTINCT_POSTINGS.key)
-            .agg(F.sum("copy_count").alias("copy_count"), F.min("first_received_at").alias("first_received_at"))
-        )
-        return warehouse.replace_days(DISTINCT_POSTINGS, merged, days, batch.progress)
+        key = DISTINCT_POSTINGS.key
+        arrived = batch.rows.selectExpr(*key, "1L as copy_count", "received_at as first_received_at")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            totals = F.sum("copy_count").alias("copy_count"), F.min("first_received_at").alias("first_received_at")
+            return stored.unionByName(arrived).groupBy(*key).agg(*totals)
+
+        keys = arrived.select(*key).distinct()
+        return warehouse.rewrite_matching(DISTINCT_POSTINGS, keys, merged, days, batch.progress)
 
     return start_stream(warehouse, "distinct_postings", arrivals.read(warehouse.spark, POSTINGS), arrivals, apply)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerspark import tables
+from ledgerspark.queries import streams
 from ledgerspark.queries.common import MONTH, QUARTER
 from ledgerspark.queries.sql import read_sql
 from ledgerspark.sources.feeds import POSTING_FEED, SNAPSHOT_FEED
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import continuity, postings, records
 from ledgerspark.streaming.batches import Arrivals
 from tests.awkward_bank import awkward_bank
@@ -21,6 +24,7 @@ from tests.support import (
     frame,
     run_sql,
     run_with_stops,
+    settings,
     write_file,
     write_tables,
 )
@@ -88,6 +92,48 @@ def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_files(s
         postings.keep_postings_distinct(warehouse, Arrivals(str(tmp_path / "inbox"))).awaitTermination()
 
 
+@pytest.mark.parametrize("name", [*sorted(STREAMS.keys() - {"stream_arrival_monitor"}), "stream_balance_upsert"])
+def test_losing_the_checkpoint_after_a_single_batch_is_noticed(spark, warehouse, data_dir, tmp_path, name):
+    upsert = partial(records.upsert_arriving_records, feed=SNAPSHOT_FEED), tables.FEED_RECORDS
+    start, source, *_ = STREAMS.get(name, upsert)
+    adopt_tables(warehouse, data_dir)
+    arrivals = Arrivals(str(tmp_path / "inbox"))
+    write_file(tmp_path / "inbox" / "a.parquet", source, BANK[source][::2])
+    start(warehouse, arrivals).awaitTermination()
+
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "restored", ignore=shutil.ignore_patterns("streams"))
+    write_file(tmp_path / "inbox" / "b.parquet", source, BANK[source][1::2])
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        start(Warehouse(spark, str(tmp_path / "restored")), arrivals).awaitTermination()
+
+
+@pytest.mark.parametrize("name", ["stream_account_turnover", "stream_account_balances", "stream_posting_dedup"])
+def test_a_few_late_postings_leave_most_files_untouched(spark, warehouse, tmp_path, name):
+    start, _, target = STREAMS[name]
+    early = [("2018-01-01", account, account + 1, 5, 5) for account in range(200)]
+    late = [early[7], ("2018-01-01", 300, 301, 1, 1)]
+    accounts = [("2018-01-01", "2018-12-31", account, "11111", "А", 1, "643") for account in range(200)]
+    data_dir = write_tables(tmp_path / "data", {tables.POSTINGS: early + late, tables.ACCOUNTS: accounts})
+    adopt_tables(warehouse, data_dir)
+    files = []
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 10}):
+        for number, arriving in enumerate((early, late)):
+            write_file(tmp_path / "inbox" / f"{number}.parquet", tables.POSTINGS, arriving)
+            start(warehouse, Arrivals(str(tmp_path / "inbox"))).awaitTermination()
+            files.append(set(warehouse.read(target).inputFiles()))
+    superseded = [entry for entry in warehouse.unused_folders(target) if entry.endswith(".parquet")]
+    assert len(files[0]) >= 20 and 1 <= len(files[0] - files[1]) == len(superseded) <= 2
+    assert_matches(warehouse.read(target), data_dir, name)
+
+
+def test_a_stream_query_on_a_warehouse_is_told_where_files_arrive(spark, warehouse, data_dir):
+    adopt_tables(warehouse, data_dir)
+    with pytest.raises(ValueError, match="arrivals_dir"):
+        streams.stream_account_turnover(spark, warehouse.root)
+    turnover = streams.stream_account_turnover(spark, warehouse.root, arrivals_dir=f"{data_dir}/ft_posting_f.parquet")
+    assert_matches(turnover, data_dir, "stream_account_turnover")
+
+
 def test_current_balances_stay_with_their_period(warehouse, data_dir, tmp_path):
     adopt_tables(warehouse, data_dir)
     (tmp_path / "inbox").mkdir()
