@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import Period, each_day
+from ledgerspark.functions.dates import ONE_DAY, Period, each_day
 from ledgerspark.functions.money import total
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.merge import union_all
@@ -18,6 +18,7 @@ from ledgerspark.plans.balances import (
     changed_balances,
     daily_balances,
     opening_balances,
+    since_last_snapshot,
 )
 from ledgerspark.plans.turnover import account_turnover
 from ledgerspark.sources.warehouse import Warehouse
@@ -25,13 +26,34 @@ from ledgerspark.tables import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, SNAPSHOT
 
 
 def seed_balances(warehouse: Warehouse, day: date) -> None:
-    """Start the balance mart from the snapshot of `day`."""
+    """Start the balance mart from the snapshot of `day`. A missing snapshot never replaces stored balances."""
     with warehouse.log.run(BALANCE_MART.process_name, seed=day) as run:
         warehouse.create(BALANCE_MART)
-        rows = opening_balances(warehouse.read(SNAPSHOTS, [day]), warehouse.read(ACCOUNTS), warehouse.read(RATES), day)
+        snapshot = warehouse.read(SNAPSHOTS, [day])
+        is_stored = not warehouse.unfilled_days(BALANCE_MART, [day])
+        if is_stored and snapshot.isEmpty() and not warehouse.read(BALANCE_MART, [day]).isEmpty():
+            raise ValueError(f"there is no snapshot of {day} to replace that day's stored balances with")
+        rows = opening_balances(snapshot, warehouse.read(ACCOUNTS), warehouse.read(RATES), day)
         run.rows_loaded = warehouse.replace_days(BALANCE_MART, rows, [day])
 
 
+def open_period(warehouse: Warehouse, period: Period) -> None:
+    """See to it that the balance mart holds the day before a period.
+
+    Balances that were computed for that day are carried over, and a mere seed is renewed, as its snapshot may have
+    been corrected. A day without either is reached by filling both marts from the latest snapshot or stored day.
+    """
+    stored = warehouse.filled_days(BALANCE_MART)
+    if {period.eve - ONE_DAY, period.eve} <= stored:
+        return
+    snapshot_day = since_last_snapshot(warehouse.read(SNAPSHOTS), period).eve
+    start = max([snapshot_day, *(day for day in stored if day <= period.eve)])
+    if start == snapshot_day and not {start - ONE_DAY, start} <= stored:
+        seed_balances(warehouse, start)
+    if start < period.eve:
+        backfill(warehouse, Period(start + ONE_DAY, period.eve))
+
+
 def fill_turnover(warehouse: Warehouse, days: Sequence[date], received_before: datetime | None = None) -> None:
     """Compute the turnover of some days, from all their postings or from those known at a cut-off."""
     with warehouse.log.run(TURNOVER_MART.process_name, period=Period.spanning(days), days=len(days)) as run:
@@ -66,12 +88,12 @@ def fill_period(warehouse: Warehouse, period: Period, received_before: datetime
 def backfill(warehouse: Warehouse, period: Period, days_per_step: int = 92) -> None:
     """Fill whatever the marts still lack of a period, so a stop costs at most one step of `days_per_step` days.
 
-    Balances are seeded unless the day before is stored. Stored turnover is kept, and so are the balances up to the
+    The period is opened unless the day before is stored. Stored turnover is kept, and so are the balances up to the
     first day that is missing from either mart; the later ones depend on that day.
     """
+    if period.eve not in warehouse.filled_days(BALANCE_MART):
+        open_period(warehouse, period)
     with_turnover, with_balances = warehouse.filled_days(TURNOVER_MART), warehouse.filled_days(BALANCE_MART)
-    if period.eve not in with_balances:
-        seed_balances(warehouse, period.eve)
     unfinished = [day for day in period.days() if day not in with_turnover or day not in with_balances]
     remaining = Period(unfinished[0], period.last).days() if unfinished else []
     if with_balances.intersection(remaining):
@@ -111,10 +133,20 @@ def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
     return union_all(parts).groupBy("on_date").agg(*counts, *sums)
 
 
+def read_turnover(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """The stored turnover of some days. A day for which it was never computed is an error, not a day of zeros."""
+    unfilled = warehouse.unfilled_days(TURNOVER_MART, days)
+    if unfilled and warehouse.progress(TURNOVER_MART):
+        # A stream writes no day without arrivals, so here only days with postings in the ledger can be missing.
+        unfilled = distinct_days(warehouse.read(POSTINGS, unfilled), "oper_date") if warehouse.exists(POSTINGS) else []
+    warehouse.require_days(TURNOVER_MART, unfilled)
+    return warehouse.read(TURNOVER_MART, days)
+
+
 def _balance_inputs(warehouse: Warehouse, period: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
     warehouse.require_days(BALANCE_MART, [period.eve])
     previous = warehouse.read(BALANCE_MART, [period.eve])
-    return previous, warehouse.read(TURNOVER_MART, period.days()), warehouse.read(ACCOUNTS)
+    return previous, read_turnover(warehouse, period.days()), warehouse.read(ACCOUNTS)
 
 
 def _received_since(moment: datetime) -> Column:

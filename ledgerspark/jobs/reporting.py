@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from ledgerspark.functions.dates import Period
-from ledgerspark.jobs.daily_marts import fill_period, seed_balances
+from ledgerspark.jobs.daily_marts import fill_period, open_period, read_turnover, seed_balances
 from ledgerspark.jobs.loading import load_deliveries
 from ledgerspark.plans.trial_balance import classified_amounts, form_101
 from ledgerspark.sources.csv_files import write_report_file
 from ledgerspark.sources.deliveries import Deliveries
 from ledgerspark.sources.feeds import DETAIL_LAYER
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import ACCOUNTS, BALANCE_MART, CHART, FORM_101, TURNOVER_MART
+from ledgerspark.tables import ACCOUNTS, BALANCE_MART, CHART, FORM_101
 
 EXPORT_ORDER = ("ledger_account", "characteristic", "from_date", "chapter")
 
@@ -25,7 +25,7 @@ def fill_form_101(warehouse: Warehouse, reporting_dates: Sequence[date]) -> None
         balance_days = {day for period in periods for day in (period.eve, period.last)}
         warehouse.require_days(BALANCE_MART, balance_days)
         balances = warehouse.read(BALANCE_MART, balance_days)
-        turnover = warehouse.read(TURNOVER_MART, [day for period in periods for day in period.days()])
+        turnover = read_turnover(warehouse, [day for period in periods for day in period.days()])
         accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART)
         rows = form_101(classified_amounts(accounts, chart, balances, turnover, periods))
         run.rows_loaded = warehouse.replace_days(FORM_101, rows, [period.first for period in periods])
@@ -40,19 +40,23 @@ def export_form_101(warehouse: Warehouse, file: str) -> None:
 
 
 def close_month(
-    warehouse: Warehouse, deliveries: Deliveries, reporting_date: date, file: str, seed: bool = True
+    warehouse: Warehouse, deliveries: Deliveries, reporting_date: date, file: str, reseed: bool = False
 ) -> list[int]:
     """Load the deliveries, fill both marts, store and export the report; return the deliveries that failed.
 
-    With `seed`, the month opens with the snapshot of the day before, and otherwise with that day's stored balances.
+    The month opens with the previous close's balances if there are any; see `open_period`. With `reseed`, the
+    snapshot of the day before replaces them.
+
     Finished loads are remembered and every later stage replaces its own output, so a rerun completes a stopped close.
     """
     period = Period.month_before(reporting_date)
     with warehouse.log.run("MONTH-END CLOSE", period=period) as run:
         failed = load_deliveries(warehouse, deliveries, DETAIL_LAYER)
         run.details.update(failed_deliveries=failed)
-        if seed:
+        if reseed:
             seed_balances(warehouse, period.eve)
+        else:
+            open_period(warehouse, period)
         fill_period(warehouse, period)
         fill_form_101(warehouse, [reporting_date])
         export_form_101(warehouse, file)

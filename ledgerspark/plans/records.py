@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -156,9 +156,9 @@ def file_summaries(deduplicated: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def delivery_summary(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The summaries of all files of the given feeds, without loading any."""
-    return union_all(file_summaries(deduplicate(parse_records(records, feed), feed), feed) for feed in feeds)
+def delivery_summary(records: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The summaries of all files among each feed's raw records, without loading any."""
+    return union_all(file_summaries(deduplicate(parse_records(raw, feed), feed), feed) for feed, raw in records.items())
 
 
 def upsert_changes(stored: DataFrame, delivered: DataFrame, feed: Feed) -> DataFrame:

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions.dates import Period
-from ledgerspark.plans.balances import opening_balances
+from ledgerspark.plans.balances import balance_spans, balances_on, opening_balances, since_last_snapshot
 from ledgerspark.plans.turnover import account_turnover
 from ledgerspark.schema import Table
-from ledgerspark.scratch import Scratch
+from ledgerspark.scratch import Scratch, materialize
 from ledgerspark.sources.data_folder import read_tables, start_from, table_location
 from ledgerspark.sources.deliveries import Deliveries, open_deliveries
 from ledgerspark.sources.feeds import DETAIL_LAYER
-from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.sources.warehouse import Warehouse, is_warehouse
 from ledgerspark.tables import ACCOUNTS, FEED_RECORDS, POSTINGS, RATES, SNAPSHOTS
 
 REPORTING_DATE = date(2018, 2, 1)
@@ -33,13 +33,23 @@ def sandbox(spark: SparkSession, data_dir: str, *tables: Table, root: str | None
     return warehouse
 
 
-def delivered(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> Deliveries:
+def delivered(spark: SparkSession, data_dir: str, deliveries_dir: str | None) -> Deliveries:
     """The CSV files in `deliveries_dir`, or else those that were landed in `data_dir` as `feed_records`."""
+    if not deliveries_dir and is_warehouse(spark, data_dir):
+        raise ValueError("a warehouse holds no deliveries; name their folder as deliveries_dir")
     return open_deliveries(spark, deliveries_dir or table_location(data_dir, FEED_RECORDS))
 
 
 def balance_inputs(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Opening balances, daily turnover and accounts, straight from the ledger for reports that need no stored mart."""
     snapshots, postings, accounts, rates = read_tables(spark, data_dir, *LEDGER_TABLES)
-    turnover = account_turnover(postings.where(period.holds("oper_date")), accounts, rates, period.days())
-    return opening_balances(snapshots, accounts, rates, period.eve), turnover, accounts
+
+    def turnover(days: Period) -> DataFrame:
+        return account_turnover(postings.where(days.holds("oper_date")), accounts, rates, days.days())
+
+    extended = since_last_snapshot(snapshots, period)
+    opening = opening_balances(snapshots, accounts, rates, extended.eve)
+    if extended != period:
+        lead_in = Period(extended.first, period.eve)
+        opening = materialize(balances_on(balance_spans(opening, turnover(lead_in), accounts, lead_in), period.eve))
+    return opening, turnover(period), accounts

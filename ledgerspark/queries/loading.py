@@ -16,55 +16,55 @@ from ledgerspark.sources import feeds
 from ledgerspark.sources.data_folder import read_table
 from ledgerspark.sources.run_log import SUCCESS
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import ACCOUNTS, DEALS, FEED_RECORDS, PRODUCTS, QUARANTINE, SNAPSHOTS
+from ledgerspark.tables import ACCOUNTS, DEALS, PRODUCTS, QUARANTINE, SNAPSHOTS
 
 
-def _loaded(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
+def _loaded(spark: SparkSession, data_dir: str, deliveries_dir: str | None, feed: feeds.Feed) -> DataFrame:
     warehouse = sandbox(spark, data_dir, feed.table)
-    loading.load_feed(warehouse, delivered(spark, data_dir), feed)
+    loading.load_feed(warehouse, delivered(spark, data_dir, deliveries_dir), feed)
     return warehouse.read(feed.table).select(*feed.columns)
 
 
-def load_balance_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_balance_snapshots(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The month-end snapshots after every accepted balance file has been upserted, oldest first."""
-    return _loaded(spark, data_dir, feeds.SNAPSHOT_FEED)
+    return _loaded(spark, data_dir, deliveries_dir, feeds.SNAPSHOT_FEED)
 
 
-def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_postings(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The postings after reloading: they have no key, so a file replaces them with its distinct records."""
-    return _loaded(spark, data_dir, feeds.POSTING_FEED)
+    return _loaded(spark, data_dir, deliveries_dir, feeds.POSTING_FEED)
 
 
-def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_accounts(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The account versions after upserting. Departments are in no file and keep their stored value."""
-    return _loaded(spark, data_dir, feeds.ACCOUNT_FEED)
+    return _loaded(spark, data_dir, deliveries_dir, feeds.ACCOUNT_FEED)
 
 
-def load_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_currencies(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The currency versions after upserting the Latin-1 files, with delivered codes respelled as whole numbers."""
-    return _loaded(spark, data_dir, feeds.CURRENCY_FEED)
+    return _loaded(spark, data_dir, deliveries_dir, feeds.CURRENCY_FEED)
 
 
-def load_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_exchange_rates(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The rate versions after upserting new and corrected rates."""
-    return _loaded(spark, data_dir, feeds.RATE_FEED)
+    return _loaded(spark, data_dir, deliveries_dir, feeds.RATE_FEED)
 
 
-def load_ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ledger_accounts(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The chart of accounts after upserting files that carry only some of its columns."""
-    return _loaded(spark, data_dir, feeds.CHART_FEED)
+    return _loaded(spark, data_dir, deliveries_dir, feeds.CHART_FEED)
 
 
-def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_products(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The loan products after reloading, with the last record of each version in a file."""
-    return _loaded(spark, data_dir, feeds.PRODUCT_FEED)
+    return _loaded(spark, data_dir, deliveries_dir, feeds.PRODUCT_FEED)
 
 
-def load_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_deals(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The deal versions after the stored ones were given a unique key and the delivered ones were upserted."""
     warehouse = sandbox(spark, data_dir, DEALS)
     repairs.clean_deals(warehouse)
-    loading.load_feed(warehouse, delivered(spark, data_dir), feeds.DEAL_FEED)
+    loading.load_feed(warehouse, delivered(spark, data_dir, deliveries_dir), feeds.DEAL_FEED)
     return warehouse.read(DEALS).select(*feeds.DEAL_FEED.columns)
 
 
@@ -90,14 +90,14 @@ class _DrillStop(BaseException):
     """Ends a load the way a killed process would: no error handler gets to record an outcome."""
 
 
-def load_detail_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_detail_layer_restart(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop the ledger load in its first posting step, resume it, and total the loads per feed."""
 
     def stop_at_postings(_: int, feed: feeds.Feed) -> None:
         if feed is feeds.POSTING_FEED:
             raise _DrillStop
 
-    deliveries = delivered(spark, data_dir)
+    deliveries = delivered(spark, data_dir, deliveries_dir)
     stopped = sandbox(spark, data_dir, *DETAIL_TABLES)
     with suppress(_DrillStop):
         loading.load_deliveries(stopped, deliveries, feeds.DETAIL_LAYER, on_start=stop_at_postings)
@@ -110,28 +110,29 @@ def load_detail_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(loads, "feed", "left").fillna(0).select("feed", "files_loaded", "rows_loaded", "table_rows")
 
 
-def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """Load the balance files, and list the runs that this leaves in the log, newest first."""
     warehouse = sandbox(spark, data_dir, SNAPSHOTS)
-    loading.load_feed(warehouse, delivered(spark, data_dir), feeds.SNAPSHOT_FEED)
+    loading.load_feed(warehouse, delivered(spark, data_dir, deliveries_dir), feeds.SNAPSHOT_FEED)
     return warehouse.log.history(SNAPSHOTS.process_name).drop("details")
 
 
-def feed_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_bad_records(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """Validate the records of all feeds, quarantine the bad ones and list them with their reason."""
     warehouse = sandbox(spark, data_dir)
-    loading.quarantine_bad_records(warehouse, delivered(spark, data_dir), feeds.FEEDS)
+    loading.quarantine_bad_records(warehouse, delivered(spark, data_dir, deliveries_dir), feeds.FEEDS)
     return warehouse.read(QUARANTINE).select("line_id", "feed", "delivery_no", "reason")
 
 
-def feed_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_duplicate_counts(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """How many records deduplication removes from each acceptable ledger or loan file."""
-    files = delivery_summary(read_table(spark, data_dir, FEED_RECORDS), (*feeds.DETAIL_LAYER, *feeds.LOAN_LAYER))
+    deliveries = delivered(spark, data_dir, deliveries_dir)
+    files = delivery_summary({feed: deliveries.records(feed) for feed in (*feeds.DETAIL_LAYER, *feeds.LOAN_LAYER)})
     return files.where(F.isnull("refusal")).drop("refusal")
 
 
-def account_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_feed_changes(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """An audit trail of the account versions that each accepted file inserts, and of the columns that it changes."""
-    feed = feeds.ACCOUNT_FEED
-    staged = loading.StagedFeed.prepare(delivered(spark, data_dir).records(feed), feed, Scratch(spark))
+    feed, deliveries = feeds.ACCOUNT_FEED, delivered(spark, data_dir, deliveries_dir)
+    staged = loading.StagedFeed.prepare(deliveries.records(feed), feed, Scratch(spark))
     return upsert_changes(read_table(spark, data_dir, ACCOUNTS), staged.good_records(*staged.accepted()), feed)

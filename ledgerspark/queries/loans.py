@@ -32,10 +32,10 @@ def loan_holiday_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LOAN_HOLIDAY_MART)
 
 
-def loan_holiday_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_holiday_restore(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """Diagnose and clean the loan sources, load their delivered files, and rebuild the mart."""
     warehouse = sandbox(spark, data_dir, *LOAN_TABLES)
-    repairs.restore_loan_holiday_mart(warehouse, delivered(spark, data_dir))
+    repairs.restore_loan_holiday_mart(warehouse, delivered(spark, data_dir, deliveries_dir))
     return warehouse.read(LOAN_HOLIDAY_MART)
 
 

@@ -39,9 +39,9 @@ def account_turnover_mart(spark: SparkSession, data_dir: str, period: Period | N
 
 
 def account_balance_day(spark: SparkSession, data_dir: str, day: date = MONTH.first) -> DataFrame:
-    """The nightly run: advance the balance mart by one day, here from the snapshot of the day before."""
+    """The nightly run: advance the balance mart by one day, from the balances of the day before."""
     warehouse = sandbox(spark, data_dir, *LEDGER_TABLES)
-    daily_marts.seed_balances(warehouse, day - ONE_DAY)
+    daily_marts.open_period(warehouse, Period.of_day(day))
     daily_marts.fill_turnover(warehouse, [day])
     daily_marts.fill_balance_day(warehouse, day)
     return warehouse.read(BALANCE_MART, [day])
@@ -50,7 +50,7 @@ def account_balance_day(spark: SparkSession, data_dir: str, day: date = MONTH.fi
 def account_balance_mart(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Fill both marts for a period, and return every account's closing balance on each of its days."""
     warehouse = sandbox(spark, data_dir, *LEDGER_TABLES)
-    daily_marts.seed_balances(warehouse, period.eve)
+    daily_marts.open_period(warehouse, period)
     daily_marts.fill_period(warehouse, period)
     return warehouse.read(BALANCE_MART, period.days())
 
@@ -70,7 +70,7 @@ def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period
     """Close a period on the postings known at its end, absorb the later arrivals, and list the changed balances."""
     cutoff = datetime.combine(period.last + ONE_DAY, time.min)
     warehouse = sandbox(spark, data_dir, *LEDGER_TABLES)
-    daily_marts.seed_balances(warehouse, period.eve)
+    daily_marts.open_period(warehouse, period)
     daily_marts.fill_period(warehouse, period, received_before=cutoff)
     return daily_marts.absorb_late_postings(warehouse, period, cutoff)
 
@@ -85,9 +85,9 @@ def rate_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.rate_fallbacks(*read_tables(spark, data_dir, POSTINGS, ACCOUNTS, RATES))
 
 
-def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_correction_impact(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """How the delivered exchange rates change each account's daily rouble turnover."""
-    corrected = load_exchange_rates(spark, data_dir)
+    corrected = load_exchange_rates(spark, data_dir, deliveries_dir)
     return turnover.rate_correction_impact(*read_tables(spark, data_dir, POSTINGS, ACCOUNTS, RATES), corrected)
 
 

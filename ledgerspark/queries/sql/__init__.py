@@ -16,5 +16,8 @@ def has_sql(name: str) -> bool:
 
 def read_sql(name: str) -> str:
     """A statement with all those that it includes written out."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return with_includes(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_includes(text: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{read_sql(included[1])})", text)

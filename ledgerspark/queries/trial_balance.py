@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions.dates import ONE_DAY, Period
 from ledgerspark.jobs import daily_marts, loading, reporting
-from ledgerspark.plans import balances, trial_balance
+from ledgerspark.plans import balances, reconciliation, trial_balance
 from ledgerspark.queries.common import (
     DETAIL_TABLES,
     LEDGER_TABLES,
@@ -29,7 +29,7 @@ from ledgerspark.tables import CHART, FORM_101, FORM_101_COPY
 def _reported(spark: SparkSession, data_dir: str, *reporting_dates: date) -> Warehouse:
     period = Period(Period.month_before(min(reporting_dates)).first, max(reporting_dates) - ONE_DAY)
     warehouse = sandbox(spark, data_dir, *LEDGER_TABLES, CHART)
-    daily_marts.seed_balances(warehouse, period.eve)
+    daily_marts.open_period(warehouse, period)
     daily_marts.fill_period(warehouse, period)
     reporting.fill_form_101(warehouse, reporting_dates)
     return warehouse
@@ -97,21 +97,28 @@ def form_101_rollup(spark: SparkSession, data_dir: str, reporting_date: date = R
     return trial_balance.rollup(trial_balance.form_101(_classified_amounts(spark, data_dir, reporting_date)))
 
 
-def form_101_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_101_reconciliation(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """Why each monthly line's closing balance differs from its opening balance plus turnover, cause by cause."""
+    seed, daily, accounts = balance_inputs(spark, data_dir, period)
+    chart = read_table(spark, data_dir, CHART)
+    return reconciliation.explained_lines(seed, materialize(daily), accounts, chart, period)
+
+
+def form_101_import(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """Import the hand-edited report files into a copy of the report table; the last accepted file stays."""
     warehouse = sandbox(spark, data_dir)
-    loading.load_feed(warehouse, delivered(spark, data_dir), FORM_101_FEED)
+    loading.load_feed(warehouse, delivered(spark, data_dir, deliveries_dir), FORM_101_FEED)
     return warehouse.read(FORM_101_COPY)
 
 
-def form_101_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_101_control_totals(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The lines of the imported report whose totals no longer add up."""
-    return trial_balance.broken_totals(form_101_import(spark, data_dir))
+    return trial_balance.broken_totals(form_101_import(spark, data_dir, deliveries_dir))
 
 
-def form_101_edit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_101_edit_diff(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
     """The cells that differ between the first and the last accepted report file."""
-    records = delivered(spark, data_dir).records(FORM_101_FEED)
+    records = delivered(spark, data_dir, deliveries_dir).records(FORM_101_FEED)
     staged = loading.StagedFeed.prepare(records, FORM_101_FEED, Scratch(spark))
     accepted = staged.accepted()
     first, last = staged.good_records(*accepted[:1]), staged.good_records(*accepted[-1:])

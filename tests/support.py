@@ -89,8 +89,8 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
 def run_sql(data_dir: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB returns for a statement over a data folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

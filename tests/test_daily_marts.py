@@ -104,6 +104,7 @@ def test_a_backfill_survives_stops_anywhere_and_writes_no_day_twice(spark, wareh
 
 def test_backfilling_earlier_days_restates_the_later_ones_despite_stops(warehouse, awkward_dir):
     adopt_tables(warehouse, awkward_dir)
+    daily_marts.seed_balances(warehouse, date(2018, 1, 10))
     daily_marts.backfill(warehouse, Period(date(2018, 1, 11), MONTH.last))
     assert run_with_stops(lambda: daily_marts.backfill(warehouse, MONTH, days_per_step=10))
     assert_matches(warehouse.read(BALANCE_MART, MONTH.days()), awkward_dir, "account_balance_mart")
@@ -120,3 +121,22 @@ def test_a_late_posting_rewrites_nothing_before_its_day(spark, warehouse, fill):
 
     assert_rows(changes, [("2018-01-02", 1, 200, 205, 200, 205), ("2018-01-03", 1, 140, 145, 140, 145)])
     assert warehouse.read(BALANCE_MART, [FIRST_DAYS.first]).inputFiles() == first_day
+
+
+def test_a_missing_snapshot_does_not_erase_stored_balances(warehouse, fill):
+    fill(TWO_ACCOUNTS, FIRST_DAYS)
+    with pytest.raises(ValueError, match="no snapshot of 2018-01-03"):
+        daily_marts.seed_balances(warehouse, FIRST_DAYS.last)
+    assert warehouse.read(BALANCE_MART, [FIRST_DAYS.last]).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("snapshot_days", "opening"),
+    [(["2017-12-31"], 140), (["2017-12-31", "2018-01-02"], 40), (["2018-01-04"], 100), (["2017-11-30"], 40)],
+)
+def test_a_period_opens_from_the_latest_snapshot_since_the_year_end(warehouse, tmp_path, snapshot_days, opening):
+    snapshots = [(day, 1, 1, 100) for day in snapshot_days]
+    adopt_tables(warehouse, write_tables(tmp_path / "data", {**TWO_ACCOUNTS, SNAPSHOTS: snapshots}))
+    period = Period.of_day(date(2018, 1, 5))
+    daily_marts.open_period(warehouse, period)
+    assert warehouse.read(BALANCE_MART, [period.eve]).where("account_rk = 1").first().balance_out == opening
