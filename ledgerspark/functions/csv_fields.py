@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NaN", "NULL")
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+OPEN_QUOTE_PATTERN = '"[^"]*+(?:""[^"]*+)*+'
 ISO_DATES = "year-month-day"
 DATE_PARTS = {"year": "((?!0000)[0-9]{4})", "month": "([0-9]{1,2})", "day": "([0-9]{1,2})"}
 
@@ -39,7 +40,7 @@ def decode_text(raw: Column, encoding: str) -> Column:
 def split_fields(line: Column, separator: str) -> Column:
     """Split a line into unquoted fields. A quoted field that is not closed properly makes the result null."""
     escaped = re.escape(separator)
-    field = f'{escaped}("[^"]*+(?:""[^"]*+)*+"|(?!")[^{escaped}]*+)'
+    field = _field_pattern(separator)
     delimited = F.concat(F.lit(separator), line)
     return F.when(~line.contains('"'), F.split(line, escaped)).when(
         delimited.rlike(rf"\A(?:{field})*+\z"),
@@ -47,6 +48,17 @@ def split_fields(line: Column, separator: str) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column, separator: str) -> Column:
+    """Whether a line's last field opens a quote and does not close it, so that the record goes on in the next line."""
+    pattern = rf"\A(?:{_field_pattern(separator)})*+{re.escape(separator)}{OPEN_QUOTE_PATTERN}\z"
+    return line.contains('"') & F.concat(F.lit(separator), line).rlike(pattern)
+
+
+def _field_pattern(separator: str) -> str:
+    escaped = re.escape(separator)
+    return f'{escaped}({OPEN_QUOTE_PATTERN}"|(?!")[^{escaped}]*+)'
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -6,7 +6,7 @@ what is left. A stop between a table's change and its log entry repeats that one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
@@ -86,6 +86,12 @@ def load_file(warehouse: Warehouse, feed: Feed, file: str) -> None:
         _apply_file(warehouse, staged, unnumbered, run)
 
 
+def load_files(warehouse: Warehouse, folder: str, file_names: Mapping[Feed, str]) -> None:
+    """Load one named file per feed from a folder, in the given order. A refusal is raised, and earlier loads stay."""
+    for feed, name in file_names.items():
+        load_file(warehouse, feed, f"{folder}/{name}")
+
+
 def finished_steps(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """One row per finished step, from the run log: its status, the rows loaded and the table's size after it."""
     steps = warehouse.log.runs(*(feed.table.process_name for feed in feeds)).selectExpr(

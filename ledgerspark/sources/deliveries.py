@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.conform import empty_table
 from ledgerspark.operators.merge import union_all
+from ledgerspark.sources.csv_records import read_records
 from ledgerspark.sources.feeds import Feed
 from ledgerspark.storage import Storage
 from ledgerspark.tables import FEED_RECORDS
 
-# The lower 33 bits of `monotonically_increasing_id` count the rows that a task has read.
-ROW_COUNTER_MASK = (1 << 33) - 1
-
 
 class Deliveries(Protocol):
     def numbers(self, feed: Feed | None = None) -> list[int]:
@@ -56,7 +54,7 @@ class LandedRecords:
 
 
 class DeliveryFolder:
-    """Files named `<location>/<delivery number>/<feed name>.csv`. Only those that are asked for are opened."""
+    """Files in `<location>/<delivery number>/`, under their feeds' file names. Only those that are asked for are opened."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
@@ -74,24 +72,20 @@ class DeliveryFolder:
         return union_all(scans) if scans else empty_table(self._spark, FEED_RECORDS)
 
     def _file(self, number: int, feed: Feed) -> str | None:
-        file = f"{self._folders[number]}/{feed.name}.csv"
-        return file if self._storage.exists(file) else None
+        files = (f"{self._folders[number]}/{name}" for name in feed.file_names)
+        return next(filter(self._storage.exists, files), None)
 
 
 def read_delivered_file(spark: SparkSession, file: str, feed: Feed, delivery_no: int) -> DataFrame:
-    """Read a file with a header and one record per line, split over as many tasks as its size asks for.
+    """Read a CSV file with a header, split over as many tasks as its size asks for.
 
-    `line_id` is the line's number within its block plus the block's position, so it rises through the file and is
-    the plain line number in a file of one block. The header becomes an empty record, so that a file without records
-    can be told from a missing one.
+    The header becomes an empty record, so that a file without records can be told from a missing one.
     """
     header = Storage(spark, file).first_line(file).removeprefix(codecs.BOM_UTF8).decode(feed.encoding, "replace")
-    line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_COUNTER_MASK) + 1
-    lines = spark.read.text(file).select(line_id.alias("line_id"), F.col("value").cast("binary"))
-    return lines.select(
+    return read_records(spark, file, feed.separator).select(
         "line_id",
         F.lit(feed.name).alias("feed"),
         F.lit(delivery_no).alias("delivery_no"),
         F.lit(header).alias("header_line"),
-        F.when(F.col("line_id") > 1, F.col("value")).alias("raw_record"),
+        F.when(F.col("line_id") > 1, F.col("raw_record")).alias("raw_record"),
     )

@@ -29,7 +29,8 @@ class Feed:
     """One kind of delivered file.
 
     `numeric_text` lists text columns that must spell a number. `transform` may rewrite the typed records; it runs
-    before required values and lengths are checked and before duplicates are removed.
+    before required values and lengths are checked and before duplicates are removed. A delivery holds the feed's
+    file under `file_name`, or else as `<name>.csv`.
     """
 
     name: str
@@ -40,6 +41,11 @@ class Feed:
     date_form: str = ISO_DATES
     numeric_text: tuple[str, ...] = ()
     transform: Callable[[DataFrame], DataFrame] | None = None
+    file_name: str | None = None
+
+    @property
+    def file_names(self) -> list[str]:
+        return [name for name in (self.file_name, f"{self.name}.csv") if name]
 
     @property
     def fields(self) -> list[Field]:
@@ -80,8 +86,10 @@ CURRENCY_FEED = Feed(
 )
 RATE_FEED = Feed("md_exchange_rate_d", tables.RATES, encoding="latin-1")
 CHART_FEED = Feed("md_ledger_account_s", tables.CHART)
-DEAL_FEED = Feed("rd_deal_info", tables.DEALS, separator=",", encoding="windows-1252")
-PRODUCT_FEED = Feed("rd_product", tables.PRODUCTS, LoadMode.RELOAD, separator=",", encoding="windows-1252")
+DEAL_FEED = Feed("rd_deal_info", tables.DEALS, separator=",", encoding="windows-1252", file_name="deal_info.csv")
+PRODUCT_FEED = Feed(
+    "rd_product", tables.PRODUCTS, LoadMode.RELOAD, separator=",", encoding="windows-1252", file_name="product_info.csv"
+)
 FORM_101_FEED = Feed("f101", tables.FORM_101_COPY, LoadMode.MIRROR)
 
 # A layer's feeds, in the order in which a delivery loads them.

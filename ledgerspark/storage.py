@@ -43,6 +43,11 @@ class Storage:
             line = java_io.BufferedReader(java_io.InputStreamReader(stream, "ISO-8859-1")).readLine()
         return (line or "").encode("latin-1")
 
+    def bytes_at(self, file: str, start: int, length: int) -> bytes:
+        """A few bytes of a file; fewer where it ends."""
+        with closing(self.fs.open(self.path(file))) as stream:
+            return bytes(stream.readNBytes(start + length))[start:]
+
     def write_line(self, file: str, line: str) -> None:
         """Create a one-line file. It appears under its name only when it is complete, and never replaces another."""
         draft, final = self.path(f"{posixpath.dirname(file)}/_{uuid4().hex}"), self.path(file)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.jobs import loading
 from ledgerspark.operators.checks import KeyViolation
-from ledgerspark.queries.loading import run_history
-from ledgerspark.sources import feeds
+from ledgerspark.queries.loading import load_products, run_history
+from ledgerspark.sources import csv_records, feeds
 from ledgerspark.sources.data_folder import read_table
 from ledgerspark.sources.deliveries import LandedRecords, open_deliveries, read_delivered_file
 from ledgerspark.sources.warehouse import Warehouse
@@ -89,6 +90,36 @@ def test_the_last_record_wins_across_the_blocks_of_a_file(spark, warehouse, deli
             assert_rows(warehouse.read(SNAPSHOTS).select("account_rk", "balance_out"), [(0, 597), (1, 598), (2, 599)])
 
 
+@pytest.mark.parametrize(("block_bytes", "line_end"), [(150, "\n"), (333, "\r\n"), (10**6, "\r")])
+def test_quoted_line_breaks_are_kept_wherever_the_blocks_end(spark, warehouse, deliver, block_bytes, line_end):
+    random, names, lines = Random(block_bytes), {}, [PRODUCT_HEADER.strip()]
+    parts = ["\n", "\r\n", "\r", '"', ",", "€", " ", "\n7,2018-01-01,x\n"]
+    for number in range(150):
+        name = "".join(random.choices(parts, k=200 if number == 140 else random.randint(1, 6)))
+        names[number % 100], field = ('5" nail',) * 2 if number % 7 == 1 else (name, '"' + name.replace('"', '""') + '"')
+        lines.append(f"{number % 100},2018-01-01,{field}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        loading.load_file(warehouse, feeds.PRODUCT_FEED, deliver(1, feeds.PRODUCT_FEED, line_end.join(lines)))
+    assert_rows(warehouse.read(PRODUCTS).select("product_rk", "product_name"), names.items())
+
+
+@pytest.mark.parametrize("max_lines", [3, 100])
+def test_an_unclosed_quote_refuses_its_file(warehouse, deliver, max_lines):
+    text = PRODUCT_HEADER + '1,2018-01-01,"a\nb"\n2,2018-01-01,"open\n' + "3,2018-01-01,c\n" * 9
+    with patch.object(csv_records, "MAX_RECORD_LINES", max_lines):
+        with pytest.raises(loading.FileRefused, match=r"1 bad, the first at line 4 \(shape\)"):
+            loading.load_file(warehouse, feeds.PRODUCT_FEED, deliver(1, feeds.PRODUCT_FEED, text))
+
+
+def test_a_query_on_a_warehouse_finds_files_under_their_delivered_names(spark, warehouse, tmp_path):
+    warehouse.create(PRODUCTS)
+    (tmp_path / "deliveries" / "1").mkdir(parents=True)
+    (tmp_path / "deliveries" / "1" / "product_info.csv").write_text(PRODUCT_HEADER + "1,2018-01-01,loan\n")
+    with pytest.raises(ValueError, match="deliveries_dir"):
+        load_products(spark, warehouse.root)
+    assert_rows(load_products(spark, warehouse.root, str(tmp_path / "deliveries")), [(1, "loan", "2018-01-01", None)])
+
+
 def test_text_keeps_its_characters(warehouse, deliver):
     file = deliver(1, feeds.PRODUCT_FEED, PRODUCT_HEADER + '1,2018-01-01," Šé, ""€"" "\n')
     loading.load_file(warehouse, feeds.PRODUCT_FEED, file)

@@ -7,12 +7,16 @@ import pytest
 from ledgerspark.functions.dates import Period
 from ledgerspark.jobs import daily_marts, loading, reporting
 from ledgerspark.plans.trial_balance import broken_totals
+from ledgerspark.queries import trial_balance
+from ledgerspark.queries.common import MONTH
 from ledgerspark.sources.csv_files import read_report_file, write_report_file
 from ledgerspark.sources.deliveries import LandedRecords
 from ledgerspark.sources.feeds import FORM_101_FEED
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import FEED_RECORDS, FORM_101, FORM_101_COPY
-from tests.support import adopt_tables, assert_matches, assert_rows, frame, run_with_stops, write_tables
+from ledgerspark.streaming.batches import Arrivals
+from ledgerspark.streaming.postings import keep_turnover_current
+from ledgerspark.tables import BALANCE_MART, FEED_RECORDS, FORM_101, FORM_101_COPY, POSTINGS, TURNOVER_MART
+from tests.support import adopt_tables, assert_matches, assert_rows, frame, run_with_stops, write_file, write_tables
 from tests.two_accounts import TWO_ACCOUNTS
 
 FEBRUARY_FIRST, MARCH_FIRST = date(2018, 2, 1), date(2018, 3, 1)
@@ -65,13 +69,15 @@ def test_an_export_can_be_edited_and_imported(spark, warehouse, tmp_path):
     assert_rows(findings, [("2018-01-01", "А", "11111", "А", "balance_in", 100, 99.5)])
 
 
-def test_awkward_text_and_amounts_survive_the_file(spark, tmp_path):
+def test_awkward_text_and_amounts_survive_the_file(spark, warehouse, tmp_path):
     texts = [" pad ", '";"', "NULL", "a\\", "a\nb", "#"]
     report = frame(spark, FORM_101, [(None, None, " ", text, None, "-999999999999999.00000001") for text in texts])
     write_report_file(report, str(tmp_path / "form.csv"), ["ledger_account"])
     lines = read_report_file(spark, str(tmp_path / "form.csv"), FORM_101)
     assert_rows(lines.drop("line_no"), report)
     assert_rows(lines.select("line_no", "ledger_account"), enumerate(sorted(texts), 1))
+    loading.load_file(warehouse, FORM_101_FEED, str(tmp_path / "form.csv"))
+    assert_rows(warehouse.read(FORM_101_COPY), report.replace("NULL", None))
 
 
 def test_a_close_that_stops_at_any_stage_is_completed_by_running_it_again(spark, warehouse, tmp_path):
@@ -87,3 +93,44 @@ def test_a_close_that_stops_at_any_stage_is_completed_by_running_it_again(spark,
     assert run_with_stops(close) > 10
     assert_matches(warehouse.read(FORM_101), data_dir, "month_end_close")
     assert_rows(read_report_file(spark, file, FORM_101).drop("line_no"), warehouse.read(FORM_101))
+
+
+def test_closing_month_after_month_equals_the_quarter_and_leaves_january_alone(spark, warehouse, awkward_dir, tmp_path):
+    adopt_tables(warehouse, awkward_dir)
+    nothing, january_files = LandedRecords(frame(spark, FEED_RECORDS, [])), set()
+    for reporting_date in (FEBRUARY_FIRST, MARCH_FIRST, date(2018, 4, 1)):
+        reporting.close_month(warehouse, nothing, reporting_date, str(tmp_path / "form.csv"))
+        january_files.add(frozenset(warehouse.read(BALANCE_MART, MONTH.days()).inputFiles()))
+    assert_matches(warehouse.read(FORM_101), awkward_dir, "form_101_quarter")
+    assert len(january_files) == 1
+
+
+def test_a_month_without_a_snapshot_opens_where_the_last_one_closed(spark, tmp_path):
+    data_dir = write_tables(tmp_path, TWO_ACCOUNTS)
+    assert_rows(trial_balance.form_101(spark, data_dir, MARCH_FIRST), FEBRUARY_LINES)
+    sheet = trial_balance.account_period_sheet(spark, data_dir, MARCH_FIRST)
+    assert_rows(sheet.select("account_rk", "balance_in"), [(1, 140), (2, 540)])
+
+
+def test_turnover_that_was_never_computed_is_not_taken_for_zero(warehouse, tmp_path):
+    adopt_tables(warehouse, write_tables(tmp_path / "data", TWO_ACCOUNTS))
+    warehouse.create(TURNOVER_MART)
+    for day in (MONTH.eve, MONTH.last):
+        daily_marts.seed_balances(warehouse, day)
+    for posting, first_missing in zip(TWO_ACCOUNTS[POSTINGS], ("2018-01-01, 2018-01-02", "2018-01-03$")):
+        with pytest.raises(ValueError, match=f"turnover_f has not been filled for {first_missing}"):
+            daily_marts.fill_balances(warehouse, MONTH)
+        with pytest.raises(ValueError, match=f"turnover_f has not been filled for {first_missing}"):
+            reporting.fill_form_101(warehouse, [FEBRUARY_FIRST])
+        write_file(tmp_path / "inbox" / f"{posting[0]}.parquet", POSTINGS, [posting])
+        keep_turnover_current(warehouse, Arrivals(str(tmp_path / "inbox"))).awaitTermination()
+    daily_marts.fill_balances(warehouse, MONTH)
+    reporting.fill_form_101(warehouse, [FEBRUARY_FIRST])
+    assert_rows(warehouse.read(FORM_101), JANUARY_LINES)
+
+
+def test_the_causes_explain_every_line_exactly(spark, awkward_dir):
+    lines = trial_balance.form_101_reconciliation(spark, awkward_dir).collect()
+    for *_, opening, net, dropped, lost, flipped, closing in lines:
+        assert closing == opening + net - dropped - lost - 2 * flipped
+    assert all(any(line[cause] for line in lines) for cause in ("dropped_rub", "lost_turnover", "flipped_turnover"))
