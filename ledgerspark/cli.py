@@ -27,7 +27,7 @@ from ledgerspark.storage import Storage
 from ledgerspark.streaming import continuity, postings, records
 from ledgerspark.streaming.batches import Arrivals
 from ledgerspark.streaming.state import STATE_TABLES
-from ledgerspark.tables import TABLES
+from ledgerspark.tables import LOAN_MART_FINDINGS, TABLES
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 LOGIN_VARIABLES = {"user": "LEDGERSPARK_DB_USER", "password": "LEDGERSPARK_DB_PASSWORD"}
@@ -53,6 +53,8 @@ ARGUMENTS = {
     "data_dir": {"help": "a warehouse, or a folder of <table>.parquet files"},
     "parameters": {"nargs": "*", "help": "such as day=2018-04-30 or period=2018-04-01..2018-06-30"},
     "file": {"help": "a CSV file"},
+    "folder": {"help": "a folder of CSV files"},
+    "file_names": {"nargs": "+", "metavar": "feed=file", "help": "such as rd_product=product_info.csv"},
     "day": DAY,
     "first": DAY,
     "last": {**DAY, "nargs": "?", "help": "the period's last day; the first one by default"},
@@ -70,7 +72,8 @@ ARGUMENTS = {
     "--adopt": {"help": "a folder of <table>.parquet files to start from, without copying them"},
     "--only": {"type": int, "nargs": "+", "help": "the delivery numbers to look at"},
     "--closed-at": {"type": datetime.fromisoformat, "required": True, "help": "when the marts were filled"},
-    "--carry-over": {"action": "store_true", "help": "open with the stored balances instead of a snapshot"},
+    "--reseed": {"action": "store_true", "help": "open with the snapshot instead of the previous close's balances"},
+    "--copy-name": {"help": "a table of its own to copy into, which has only the chosen columns"},
     "--source": {"help": "the table's name in the database, if it is not <layer>.<table>"},
     "--columns": {"nargs": "+", "help": "the columns to copy"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
@@ -129,18 +132,27 @@ def load_file(args: Namespace) -> None:
     loading.load_file(_warehouse(args), FEEDS_BY_NAME[args.feed], args.file)
 
 
+@command("load-files", "warehouse", "folder", "file_names")
+def load_files(args: Namespace) -> None:
+    """Load one named file per feed from a folder, in the given order."""
+    named = dict(assignment.partition("=")[::2] for assignment in args.file_names)
+    if unknown := sorted(named.keys() - FEEDS_BY_NAME.keys()):
+        raise ValueError(f"there are no feeds named: {', '.join(unknown)}")
+    loading.load_files(_warehouse(args), args.folder, {FEEDS_BY_NAME[feed]: file for feed, file in named.items()})
+
+
 @command("quarantine", "warehouse", "deliveries", "--only")
 def quarantine(args: Namespace) -> None:
     """Validate the deliveries and store their bad records in the table bad_records."""
     loading.quarantine_bad_records(_warehouse(args), _deliveries(args), FEEDS, args.only)
 
 
-@command("extract", "warehouse", "table", "url", "--source", "--columns")
+@command("extract", "warehouse", "table", "url", "--source", "--columns", "--copy-name")
 def extract_table(args: Namespace) -> None:
     """Copy a table out of a relational database."""
     login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
     database = Database(args.url, login, names={args.table: args.source} if args.source else {})
-    extract.extract_table(_warehouse(args), database, TABLES[args.table], args.columns)
+    extract.extract_table(_warehouse(args), database, TABLES[args.table], args.columns, args.copy_name)
 
 
 @command("seed", "warehouse", "day")
@@ -188,11 +200,11 @@ def export(args: Namespace) -> None:
     reporting.export_form_101(_warehouse(args), args.file)
 
 
-@command("close-month", "warehouse", "deliveries", "reporting_date", "file", "--carry-over")
+@command("close-month", "warehouse", "deliveries", "reporting_date", "file", "--reseed")
 def close_month(args: Namespace) -> list[int]:
     """Load the ledger, fill the daily marts, and store and export the trial balance."""
     warehouse, delivered = _warehouse(args), _deliveries(args)
-    return reporting.close_month(warehouse, delivered, args.reporting_date, args.file, seed=not args.carry_over)
+    return reporting.close_month(warehouse, delivered, args.reporting_date, args.file, args.reseed)
 
 
 @command("repair", "warehouse", "target")
@@ -201,6 +213,14 @@ def repair(args: Namespace) -> None:
     REPAIRS[args.target](_warehouse(args))
 
 
+@command("audit-loans", "warehouse", "--output")
+def audit_loans(args: Namespace) -> DataFrame:
+    """List the stored loan holiday mart's size and dates, and the dates and products that its sources lack."""
+    warehouse = _warehouse(args)
+    repairs.audit_loan_holiday_mart(warehouse)
+    return warehouse.read(LOAN_MART_FINDINGS)
+
+
 @command("restore-loans", "warehouse", "deliveries")
 def restore_loans(args: Namespace) -> list[int]:
     """Diagnose, clean and reload the loan sources, and rebuild the loan holiday mart."""

@@ -24,6 +24,7 @@ from ledgerspark.tables import (
     KEYLESS_DEALS,
     LOAN_FINDINGS,
     LOAN_HOLIDAY_MART,
+    LOAN_MART_FINDINGS,
     PRODUCTS,
     REPEATED_CLIENTS,
 )
@@ -58,6 +59,13 @@ def diagnose_loan_sources(warehouse: Warehouse) -> None:
         run.rows_loaded = warehouse.replace(LOAN_FINDINGS, loan_checks.diagnosis(*_loan_sources(warehouse)))
 
 
+def audit_loan_holiday_mart(warehouse: Warehouse) -> None:
+    """Store in `audit.loan_mart_findings` how far the mart has drifted from its sources. Neither is changed."""
+    with warehouse.log.run(LOAN_MART_FINDINGS.process_name) as run:
+        findings = loan_checks.mart_findings(warehouse.read(LOAN_HOLIDAY_MART), *_loan_sources(warehouse))
+        run.rows_loaded = warehouse.replace(LOAN_MART_FINDINGS, findings)
+
+
 def rebuild_loan_holiday_mart(warehouse: Warehouse) -> None:
     """Replace the whole mart, even with no rows."""
     with warehouse.log.run(LOAN_HOLIDAY_MART.process_name) as run:
@@ -65,11 +73,13 @@ def rebuild_loan_holiday_mart(warehouse: Warehouse) -> None:
 
 
 def restore_loan_holiday_mart(warehouse: Warehouse, deliveries: Deliveries) -> list[int]:
-    """Diagnose, clean and reload the sources, rebuild the mart and log its size and start dates.
+    """Audit the old mart, diagnose, clean and reload the sources, rebuild the mart and log its size and start dates.
 
     Returns the deliveries that failed. Every stage can be repeated, so a rerun completes a stopped restore.
     """
     with warehouse.log.run(f"RESTORE {LOAN_HOLIDAY_MART.process_name}") as run:
+        if warehouse.exists(LOAN_HOLIDAY_MART):
+            audit_loan_holiday_mart(warehouse)
         diagnose_loan_sources(warehouse)
         failed = load_loan_layer(warehouse, deliveries)
         rebuild_loan_holiday_mart(warehouse)
@@ -83,9 +93,11 @@ def restore_loan_holiday_mart(warehouse: Warehouse, deliveries: Deliveries) -> l
 def repair_opening_balances(warehouse: Warehouse) -> None:
     """Open every day with the previous closing, and list the breaks that remain in `audit.continuity_breaks`."""
     with warehouse.log.run(DAILY_BALANCES.process_name) as run, Scratch(warehouse.spark) as scratch:
-        repaired = continuity.repaired_openings(continuity.in_order(warehouse.read(DAILY_BALANCES), scratch))
-        run.rows_loaded = warehouse.replace(DAILY_BALANCES, repaired)
-        remaining = continuity.continuity_breaks(continuity.in_order(warehouse.read(DAILY_BALANCES), scratch))
+        chains = continuity.in_order(warehouse.read(DAILY_BALANCES), scratch)
+        run.rows_loaded = warehouse.replace(DAILY_BALANCES, continuity.repaired_openings(chains))
+        # The repair moves no row to another account, so the same ones are hot.
+        repaired = continuity.in_order(warehouse.read(DAILY_BALANCES), scratch, chains.hot)
+        remaining = continuity.continuity_breaks(repaired)
         run.details.update(remaining_breaks=warehouse.replace(CONTINUITY_BREAKS, remaining))
 
 

@@ -24,9 +24,9 @@ ROW_ORDER = ("effective_date", "account_out_sum", "account_in_sum")
 UNKNOWN_CURRENCY = "-1"
 
 
-def in_order(balances: DataFrame, scratch: Scratch | None = None) -> Sequences:
+def in_order(balances: DataFrame, scratch: Scratch | None = None, hot: HotKeys | None = None) -> Sequences:
     """Each account's rows as a chain; rows without an account form one more."""
-    return Sequences(balances, "account_rk", ROW_ORDER, scratch)
+    return Sequences(balances, "account_rk", ROW_ORDER, scratch, hot)
 
 
 def continuity_breaks(chains: Sequences) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.checks import has_null, key_counts, known_absent, row_counts
 from ledgerspark.operators.merge import union_all
 from ledgerspark.plans.dimensions import violated_keys
 from ledgerspark.plans.loans import clean_deal_columns
+from ledgerspark.scratch import materialize
 from ledgerspark.tables import DEALS, HOLIDAYS, PRODUCTS
 
 START = "effective_from_date"
@@ -60,6 +62,31 @@ def diagnosis(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> Dat
     return union_all(rows.withColumn("finding", F.lit(finding)) for finding, rows in findings.items())
 
 
+def mart_findings(mart: DataFrame, deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
+    """A stored mart's size and dates, and the dates and named products in it that its sources are known to lack.
+
+    Each finding has its number of mart rows, in the shape of `LOAN_MART_FINDINGS`. The mart is scanned once.
+    """
+    product = ["product_rk", "product_name"]
+    profile = materialize(key_counts(mart, [START, END, *product]))
+
+    def rows_per(*columns: str) -> DataFrame:
+        return profile.groupBy(*columns).agg(or_zero(F.sum("row_count")).alias("row_count"))
+
+    findings = {
+        "size": rows_per(),
+        "start_date": rows_per(START),
+        "end_date": rows_per(END),
+        "date_not_in_deals": known_absent(rows_per(START), deals, START),
+        "date_not_in_holidays": known_absent(rows_per(START), holidays, START),
+        "orphan_product": known_absent(rows_per(*product), products, "product_rk"),
+    }
+    return union_all(
+        rows.select(F.lit(finding).alias("finding"), "*").withColumnsRenamed({START: "date_value", END: "date_value"})
+        for finding, rows in findings.items()
+    )
+
+
 def mart_coverage(mart: DataFrame) -> DataFrame:
     """The mart's rows per start date, null for deals without a holiday, and how many of them lack a product name."""
     return mart.groupBy(START).agg(

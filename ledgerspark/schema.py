@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 MONEY = "decimal(23,8)"
@@ -66,9 +67,10 @@ class Table:
         """Whether the source system guarantees the key. Where its columns may be null, the key is only intended."""
         return bool(self.key) and all(field.required for field in self.fields if field.name in self.key)
 
-    def clone(self, name: str) -> Table:
-        """Describe another table with the same columns, but without key or partitions."""
-        return replace(self, name=name, key=(), day_column=None)
+    def clone(self, name: str, columns: Collection[str] | None = None) -> Table:
+        """Describe another table with the same columns, or some of them, but without key or partitions."""
+        kept = tuple(field for field in self.fields if columns is None or field.name in columns)
+        return replace(self, name=name, fields=kept, key=(), day_column=None)
 
 
 def fields(type_name: str, *names: str, required: bool = False, max_length: int | None = None) -> tuple[Field, ...]:

@@ -316,6 +316,18 @@ LOAN_FINDINGS = Table(
     ),
 )
 
+LOAN_MART_FINDINGS = Table(
+    "audit",
+    "loan_mart_findings",
+    (
+        Field("finding", "string"),
+        Field("date_value", "date"),
+        Field("product_rk", "bigint"),
+        Field("product_name", "string"),
+        Field("row_count", "bigint"),
+    ),
+)
+
 SOURCE_TABLES = (
     SNAPSHOTS,
     POSTINGS,
@@ -347,6 +359,7 @@ DERIVED_TABLES = (
     CONTINUITY_BREAKS,
     CURRENT_BREAKS,
     LOAN_FINDINGS,
+    LOAN_MART_FINDINGS,
 )
 
 TABLES = {table.name: table for table in (*SOURCE_TABLES, *DERIVED_TABLES)}

@@ -87,3 +87,30 @@ def test_a_stopped_restore_is_completed_by_running_it_again(spark, dirty, awkwar
     assert run_with_stops(lambda: repairs.restore_loan_holiday_mart(Warehouse(spark, dirty.root), deliveries)) > 5
     assert_matches(dirty.read(tables.LOAN_HOLIDAY_MART), awkward_dir, "loan_holiday_restore")
     assert {"row_count", "key_violation"} <= {row.finding for row in dirty.read(tables.LOAN_FINDINGS).collect()}
+
+
+def test_a_restore_first_records_how_stale_the_mart_was(spark, warehouse):
+    def line(start, product, name):
+        return {"effective_from_date": start, "product_rk": product, "product_name": name}
+
+    contents = {
+        tables.LOAN_HOLIDAY_MART: [*[line("2018-01-01", 1, "a")] * 2, line("2018-02-01", 2, "b"), line(None, 2, None)],
+        tables.DEALS: [{"row_seq": 1, "deal_rk": 1, "effective_from_date": "2018-01-01"}],
+        tables.HOLIDAYS: [{"deal_rk": 1, "effective_from_date": "2018-02-01"}],
+        tables.PRODUCTS: [(1, "a", "2018-01-01")],
+    }
+    for table, rows in contents.items():
+        warehouse.replace(table, frame(spark, table, rows))
+    repairs.restore_loan_holiday_mart(warehouse, LandedRecords(frame(spark, tables.FEED_RECORDS, [])))
+    findings = [
+        ("size", None, None, None, 4),
+        ("start_date", "2018-01-01", None, None, 2),
+        ("start_date", "2018-02-01", None, None, 1),
+        ("start_date", None, None, None, 1),
+        ("end_date", None, None, None, 4),
+        ("date_not_in_deals", "2018-02-01", None, None, 1),
+        ("date_not_in_holidays", "2018-01-01", None, None, 2),
+        ("orphan_product", None, 2, "b", 1),
+        ("orphan_product", None, 2, None, 1),
+    ]
+    assert_rows(warehouse.read(tables.LOAN_MART_FINDINGS), findings)
