@@ -14,7 +14,7 @@ from ledgerspark.llm.arrays import from_lists, row_numbers
 from ledgerspark.llm.folding import fold, folding_table
 from ledgerspark.llm.frames import labelled_sample, text_function, texts_of
 from ledgerspark.llm.text import as_strings
-from ledgerspark.llm.toxicity import WILDCARD, Lexicon, build_automaton, find_matches, weight_per_word
+from ledgerspark.llm.toxicity import WILDCARD, Lexicon, all_hits, build_automaton, find_matches, weight_per_word
 from ledgerspark.scratch import Scratch
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -127,7 +127,8 @@ def _matched_words(examples: DataFrame, candidates: list[str]) -> Column:
 
     def count(texts: pa.Array) -> pa.Array:
         vocabularies = (f" {' '.join(set(text.split()))} " for text in texts.to_pylist())
-        found = (Counter(numbers[hit[1]] for _, hit in automaton.value.iter(words)) for words in vocabularies)
+        hits = (all_hits(automaton.value, words) for words in vocabularies)
+        found = (Counter(numbers[entry] for *_, entry, _ in own) for own in hits)
         return pa.array([(list(counts), list(counts.values())) for counts in found], kind)
 
     return text_function(count, "entries array<int>, words array<int>")

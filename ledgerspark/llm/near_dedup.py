@@ -40,7 +40,8 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A repeated row is returned each time, with the same verdict. A row without an id is linked like any other, and
     counts as kept only if its whole group has none. Other columns are ignored; an empty table gives an empty result.
     """
-    texts = texts_of(docs)
+    # Unlike an id, which may be null, this finds a row again without meeting many others.
+    texts = texts_of(docs).withColumn("row_hash", F.xxhash64("doc_id", "text"))
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(_sketches(texts, similarity, in_full=False))
         nodes = scratch.save(_distinct_sets(sketches))
@@ -72,8 +73,15 @@ def _sketches(texts: DataFrame, similarity: Similarity, in_full: bool) -> DataFr
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    summary = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
-    distinct = sketches.where("size > 0").groupBy("digest").agg(*summary)
+    distinct = (
+        sketches.where("size > 0")
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("row_hash", "signature")),
+        )
+    )
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -88,9 +96,9 @@ def _prefixes(shared_postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Shingle the texts of `nodes` again, which is cheaper than storing the sets of the whole corpus."""
-    wanted = scratch.save(nodes.select("doc_id", "node", F.col("digest").alias("wanted_digest")))
-    likely = texts.where(may_occur(wanted, F.col("doc_id")))
-    found = likely.join(wanted, likely["doc_id"].eqNullSafe(wanted["doc_id"])).select("node", "wanted_digest", "text")
+    wanted = scratch.save(nodes.select("row_hash", "node", F.col("digest").alias("wanted_digest")))
+    likely = texts.where(may_occur(wanted, F.col("row_hash")))
+    found = likely.select("row_hash", "text").distinct().join(wanted, "row_hash").drop("row_hash")
     return _sketches(found, similarity, in_full=True).where("digest = wanted_digest").drop("digest", "wanted_digest")
 
 
@@ -182,7 +190,7 @@ class _ListMerger:
         member = F.struct("node", "component", "size", "signature", "bitmap", "earlier", probes.alias("probes"))
         return (
             salted_join(postings, lists, self._hot_tokens, spread_by=F.hash("node"))
-            .join(self._sets.drop("shingles").dropDuplicates(["node"]), "node")
+            .join(self._sets.drop("shingles"), "node")
             .withColumn("chunk", chunk.otherwise(F.pmod(spread, open_chunks)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
             .groupBy("token", first, second)

@@ -119,7 +119,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, radius: int | None,
     shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _doubles(shard["embedding"])
     index, found = MultiIndex(shard["code"].to_numpy(), substring_bits), []
-    for query_id, code, query in zip(block["vec_id"].to_numpy(), block["code"].to_numpy(), _doubles(block["embedding"])):
+    queries = zip(block["vec_id"].to_numpy(), block["code"].to_numpy(), _doubles(block["embedding"]))
+    for query_id, code, query in queries:
         rows, reach = (np.arange(len(ids)) if radius is None else index.within(code, radius)), radius
         while len(rows) < min(k + 1, len(ids)):
             reach += 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
@@ -70,13 +70,16 @@ def build_automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     return automaton
 
 
+def all_hits(automaton: ahocorasick.Automaton, folded: str) -> Iterator[tuple[int, int, str, float | None]]:
+    """The start, stop, entry and weight of every pattern in a text. Exceptions have no weight."""
+    for last, (length, entry, weight) in automaton.iter(folded) if len(automaton) else ():
+        yield last + 1 - length, last + 1, entry, weight
+
+
 def find_matches(automaton: ahocorasick.Automaton, folded: str) -> list[tuple[int, str, float]]:
     """The start, entry and weight of each match that no exception covers. Of those with one start, the longest."""
-    found = automaton.iter(folded) if len(automaton) else ()
-    spans = sorted((last + 1 - length, -length, entry, weight) for last, (length, entry, weight) in found)
     matches, excepted_until = {}, 0
-    for start, negated_length, entry, weight in spans:
-        stop = start - negated_length
+    for start, stop, entry, weight in sorted(all_hits(automaton, folded), key=lambda hit: (hit[0], -hit[1])):
         if weight is None:
             excepted_until = max(excepted_until, stop)
         elif stop > excepted_until:

@@ -77,4 +77,5 @@ def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), LEXICON).isEmpty()
     docs = documents(spark, ["one", "other"])
     for labels in ([], [(0, 1)], [(0, 1), (1, 0)]):
-        assert {row.score for row in score_toxicity(docs, fit_lexicon(docs, table(spark, labels, LABELS))).collect()} == {0}
+        lexicon = fit_lexicon(docs, table(spark, labels, LABELS))
+        assert {row.score for row in score_toxicity(docs, lexicon).collect()} == {0}
