@@ -7,6 +7,7 @@ becomes of nulls, ties and repeated rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from ledgerspark.llm.near_dedup import drop_near_copies
 from ledgerspark.llm.queries import read, toxic_lexicon, training_pieces
 from ledgerspark.llm.toxicity import drop_toxic
 from ledgerspark.scratch import Scratch
+from ledgerspark.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.save(stage(spark, docs, sf_dir))
         stored.enter_context(scratch)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder to write the packed pieces to as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
