@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.checks import require_key
 from ledgerspark.operators.merge import SUPPLIED, union_all
-from ledgerspark.plans.records import bad_records, deduplicate, file_summaries, is_good, parse_records
+from ledgerspark.plans.records import bad_records, deduplicate, file_summaries, is_good, one_copy_each, parse_records
 from ledgerspark.scratch import Scratch
 from ledgerspark.sources.deliveries import Deliveries, read_delivered_file
 from ledgerspark.sources.feeds import Feed, LoadMode
@@ -27,6 +27,8 @@ from ledgerspark.tables import QUARANTINE
 
 # Validating several deliveries at once saves scans; a limit keeps the scratch space and the plans of a backlog small.
 DELIVERIES_PER_PASS = 10
+# Up to this many rows in a table and its file together, sharing out an upsert costs more than it saves.
+SMALL_UPSERT_ROWS = 100_000
 
 StepListener = Callable[[int, Feed], None]
 
@@ -37,7 +39,11 @@ class FileRefused(ValueError):
 
 @dataclass(frozen=True)
 class StagedFeed:
-    """A feed's files, parsed and deduplicated once, with a summary per delivery number."""
+    """A feed's files, parsed and deduplicated once, with a summary per delivery number.
+
+    The files of a keyless feed are the largest, and go into their table as they are. So they are only validated here,
+    and are not shuffled or written before they are accepted.
+    """
 
     feed: Feed
     records: DataFrame
@@ -45,7 +51,11 @@ class StagedFeed:
 
     @classmethod
     def prepare(cls, records: DataFrame, feed: Feed, scratch: Scratch) -> StagedFeed:
-        staged = scratch.save(deduplicate(parse_records(records, feed), feed), partition_by="delivery_no")
+        parsed = parse_records(records, feed)
+        if feed.is_keyless:
+            staged = one_copy_each(parsed, feed)
+        else:
+            staged = scratch.save(deduplicate(parsed, feed), partition_by="delivery_no")
         return cls(feed, staged, {file.delivery_no: file for file in file_summaries(staged, feed).collect()})
 
     def refusal(self, delivery_no: int) -> str | None:
@@ -83,7 +93,7 @@ def load_file(warehouse: Warehouse, feed: Feed, file: str) -> None:
         staged = StagedFeed.prepare(read_delivered_file(warehouse.spark, file, feed, unnumbered), feed, scratch)
         if refusal := staged.refusal(unnumbered):
             raise FileRefused(f"{file} is refused: {refusal}")
-        _apply_file(warehouse, staged, unnumbered, run)
+        _apply_file(warehouse, staged, unnumbered, run, warehouse.read(table).count())
 
 
 def load_files(warehouse: Warehouse, folder: str, file_names: Mapping[Feed, str]) -> None:
@@ -127,7 +137,7 @@ class _Load:
         self._warehouse = warehouse
         self._feeds = feeds
         self._on_start = on_start
-        self._table_rows: dict[str, int | None] = {}
+        self._table_rows: dict[str, int] | None = None
         self._outcomes: dict[str, dict[int, str]] = {feed.name: {} for feed in feeds}
         for step in finished_steps(warehouse, feeds).collect():
             self._outcomes[step.feed][step.delivery_no] = step.status
@@ -168,7 +178,8 @@ class _Load:
             if refusal := "a later delivery is already loaded" if overtaken else staged.refusal(number):
                 run.error_message = f"the file is refused: {refusal}"
             else:
-                self._table_rows[feed.name] = _apply_file(self._warehouse, staged, number, run)
+                size = _apply_file(self._warehouse, staged, number, run, self._size(feed))
+                self._table_rows[feed.name] = size
             run.details.update(table_rows=self._size(feed))
         return run.status
 
@@ -176,9 +187,11 @@ class _Load:
         return [outcomes.get(number) for outcomes in self._outcomes.values()]
 
     def _size(self, feed: Feed) -> int:
-        if self._table_rows.get(feed.name) is None:
-            self._table_rows[feed.name] = self._warehouse.read(feed.table).count()
-        return self._table_rows[feed.name]
+        """All tables are counted once, together; after that each step says how it has changed its own."""
+        if self._table_rows is None:
+            tables = (self._warehouse.read(one.table).select(F.lit(one.name).alias("feed")) for one in self._feeds)
+            self._table_rows = dict(union_all(tables).groupBy("feed").count().collect())
+        return self._table_rows.get(feed.name, 0)
 
 
 def _prepare_table(warehouse: Warehouse, feed: Feed) -> None:
@@ -188,15 +201,16 @@ def _prepare_table(warehouse: Warehouse, feed: Feed) -> None:
         require_key(warehouse.read(feed.table), feed.table.key)
 
 
-def _apply_file(warehouse: Warehouse, staged: StagedFeed, delivery_no: int, run: Run) -> int | None:
-    """Store an accepted file. Return its table's new size, if that is known without counting."""
-    feed, file = staged.feed, staged.files[delivery_no]
-    run.rows_loaded = file.kept_count
-    run.details.update(duplicates_dropped=file.duplicate_count)
+def _apply_file(warehouse: Warehouse, staged: StagedFeed, delivery_no: int, run: Run, table_rows: int) -> int:
+    """Store an accepted file in its table of `table_rows` rows, and return the table's new size."""
+    feed, file, records = staged.feed, staged.files[delivery_no], staged.good_records(delivery_no)
     if not file.kept_count and feed.mode is not LoadMode.MIRROR:
-        return None
-    records = staged.good_records(delivery_no)
-    if feed.mode is not LoadMode.UPSERT:
-        return warehouse.replace(feed.table, records.selectExpr(*feed.columns))
-    rewritten = warehouse.upsert(feed.table, records.selectExpr(*feed.columns, SUPPLIED))
-    return None if feed.table.day_column else rewritten
+        run.rows_loaded = 0
+    elif feed.mode is LoadMode.UPSERT:
+        run.rows_loaded, is_small = file.kept_count, table_rows + file.kept_count <= SMALL_UPSERT_ROWS
+        table_rows += warehouse.upsert(feed.table, records.selectExpr(*feed.columns, SUPPLIED), file.days, is_small)
+    else:
+        rows = records.selectExpr(*feed.columns)
+        run.rows_loaded = table_rows = warehouse.replace(feed.table, rows.distinct() if feed.is_keyless else rows)
+    run.details.update(duplicates_dropped=file.record_count - run.rows_loaded)
+    return table_rows

@@ -12,6 +12,8 @@ from ledgerspark.operators.skew import HotKeys
 
 # An optional struct of booleans in a frame of updates: for each column, whether this row carries a value for it.
 SUPPLIED = "supplied"
+# The column in which an upsert tells its new rows from the others.
+INSERTED = "_inserted"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,11 +21,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert new keys and overwrite the supplied columns of known ones, even with null.
+def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], is_small: bool = False) -> DataFrame:
+    """Insert new keys, marked as `INSERTED`, and overwrite the supplied columns of known ones, even with null.
 
     `updates` has one row per key. Columns that it lacks, or that a row's `supplied` struct marks false, keep their
-    value, or are null in an inserted row.
+    value, or are null in an inserted row. While Spark can broadcast the updates, the target is not shuffled. Where
+    the caller knows that both together are small, one task merges them without any exchange.
     """
     if not key:
         raise ValueError("an upsert needs a key")
@@ -37,8 +40,14 @@ def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFra
         return F.when(overwrite, F.col(f"_new.{name}")).otherwise(F.col(name)).alias(name)
 
     new = updates.select(*key, F.struct(F.lit(True).alias("matched"), *carried).alias("_new"))
-    joined = target.join(new, list(key), "full")
-    return joined.select(*(merged(name) if name in carried else name for name in target.columns))
+    key, known = list(key), target.withColumn("_known", F.lit(True))
+    if is_small:
+        joined = known.coalesce(1).join(new.coalesce(1), key, "full")
+    else:
+        matched_keys = target.select(*key).join(new, key, "left_semi")
+        joined = union_all([known.join(new, key, "left"), new.join(matched_keys, key, "left_anti")])
+    columns = (merged(name) if name in carried else name for name in target.columns)
+    return joined.select(*columns, F.isnull("_known").alias(INSERTED))
 
 
 def update_from(

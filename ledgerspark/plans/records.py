@@ -16,6 +16,7 @@ from ledgerspark.tables import QUARANTINE
 
 # The `reason` of a null or empty record, which is neither good nor bad but shows that its file exists.
 BLANK = "blank"
+VERDICT = ("delivery_no", "reason", "missing_columns")
 
 
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
@@ -118,11 +119,10 @@ def deduplicate(parsed: DataFrame, feed: Feed) -> DataFrame:
     `copies` says how many records a row stands for. Records that are not good only matter as a count, so each file
     keeps one row per reason. The files of a mirrored feed are left as they are.
     """
-    verdict = ["delivery_no", "reason", "missing_columns"]
     if feed.mode is LoadMode.MIRROR:
-        return parsed.selectExpr(*verdict, "1L as copies", "line_id as first_line_id", *feed.columns)
+        return one_copy_each(parsed, feed)
     identity = feed.table.key or feed.columns
-    grouped = parsed.groupBy(*verdict, *(F.expr(f"if(reason is null, {name}, null) as {name}") for name in identity))
+    grouped = parsed.groupBy(*VERDICT, *(F.expr(f"if(reason is null, {name}, null) as {name}") for name in identity))
     counts = [F.count("*").alias("copies"), F.min("line_id").alias("first_line_id")]
     if not feed.table.key:
         return grouped.agg(*counts)
@@ -130,8 +130,13 @@ def deduplicate(parsed: DataFrame, feed: Feed) -> DataFrame:
     return grouped.agg(*counts, last).select("*", "_last.*").drop("_last")
 
 
+def one_copy_each(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """All records in the shape that `deduplicate` returns, without a shuffle."""
+    return parsed.selectExpr(*VERDICT, "1L as copies", "line_id as first_line_id", *feed.columns)
+
+
 def file_summaries(deduplicated: DataFrame, feed: Feed) -> DataFrame:
-    """One row per file: its counts, and the `refusal` that says why it must not be loaded, if anything does."""
+    """One row per file: its counts, its `days`, and the `refusal` that says why it must not be loaded, if any."""
     copies = F.col("copies")
     first_fault = F.min(F.when(is_bad(), F.struct("first_line_id", "reason")))
     counted = deduplicated.groupBy("delivery_no").agg(
@@ -140,6 +145,7 @@ def file_summaries(deduplicated: DataFrame, feed: Feed) -> DataFrame:
         F.sum(F.when(is_bad(), copies).otherwise(0)).alias("bad_count"),
         first_fault.alias("fault"),
         F.max("missing_columns").alias("missing_columns"),
+        F.collect_set(F.when(is_good(), F.expr(feed.table.day_column or "date(null)"))).alias("days"),
     )
     has_bad_records = F.col("bad_count") > 0
     faults = F.format_string("%d bad, the first at line %d (%s)", "bad_count", "fault.first_line_id", "fault.reason")
@@ -153,6 +159,7 @@ def file_summaries(deduplicated: DataFrame, feed: Feed) -> DataFrame:
         "kept_count",
         (F.col("record_count") - F.col("bad_count") - F.col("kept_count")).alias("duplicate_count"),
         F.when(refused, F.concat_ws("; ", F.when(has_bad_records, faults), omissions)).alias("refusal"),
+        "days",
     )
 
 

@@ -128,7 +128,7 @@ def feed_duplicate_counts(spark: SparkSession, data_dir: str, deliveries_dir: st
     """How many records deduplication removes from each acceptable ledger or loan file."""
     deliveries = delivered(spark, data_dir, deliveries_dir)
     files = delivery_summary({feed: deliveries.records(feed) for feed in (*feeds.DETAIL_LAYER, *feeds.LOAN_LAYER)})
-    return files.where(F.isnull("refusal")).drop("refusal")
+    return files.where(F.isnull("refusal")).drop("refusal", "days")
 
 
 def account_feed_changes(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ def _joined(lines: DataFrame, line_end: str) -> DataFrame:
 
 
 def _block_starts(summaries: Iterable[Row]) -> Iterator[dict[str, int]]:
-    """For each block: the lines before it, whether it starts inside quotes, and the last line to have ended a record."""
+    """For each block: the lines before it, whether it starts inside quotes, and the last line that ended a record."""
     lines_before = starts_inside = last_end = 0
     for block, lines, last_ends in sorted(summaries):
         yield {"block": block, "lines_before": lines_before, "starts_inside": starts_inside, "last_end": last_end}

@@ -54,7 +54,7 @@ class LandedRecords:
 
 
 class DeliveryFolder:
-    """Files in `<location>/<delivery number>/`, under their feeds' file names. Only those that are asked for are opened."""
+    """Files in `<location>/<delivery number>/`, under their feeds' file names, opened only when asked for."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark

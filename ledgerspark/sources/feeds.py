@@ -47,6 +47,11 @@ class Feed:
     def file_names(self) -> list[str]:
         return [name for name in (self.file_name, f"{self.name}.csv") if name]
 
+    @property
+    def is_keyless(self) -> bool:
+        """Whether a file replaces its table with its distinct records."""
+        return self.mode is LoadMode.RELOAD and not self.table.key
+
     @property
     def fields(self) -> list[Field]:
         return [field for field in self.table.fields if field.name not in INTERNAL_COLUMNS]

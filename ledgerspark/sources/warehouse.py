@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import on_days
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.conform import align, empty_table
-from ledgerspark.operators.merge import keep_matching, upsert
-from ledgerspark.schema import Table
+from ledgerspark.operators.merge import INSERTED, keep_matching, upsert
+from ledgerspark.schema import Field, Table
 from ledgerspark.sources.run_log import RunLog
 from ledgerspark.storage import Storage
 
@@ -151,13 +151,18 @@ class Warehouse:
         self._publish(table, replace(before, folders=kept + folders, replaced_days=all_replaced), progress)
         return row_count
 
-    def upsert(self, table: Table, updates: DataFrame) -> int:
-        """Merge rows in by the table's key. Of a partitioned table, only the days in `updates` are rewritten."""
+    def upsert(
+        self, table: Table, updates: DataFrame, days: Collection[date] | None = None, is_small: bool = False
+    ) -> int:
+        """Merge rows in by the table's key, and return by how many rows the table has grown.
+
+        Of a partitioned table, only the days in `updates` are rewritten. They are looked up unless given as `days`.
+        """
         self.create(table)
         if table.day_column not in table.key:
-            return self.replace(table, upsert(self.read(table), updates, table.key))
-        days = distinct_days(updates, table.day_column)
-        return self.replace_days(table, upsert(self.read(table, days), updates, table.key), days)
+            return self.replace(table, upsert(self.read(table), updates, table.key, is_small))
+        days = distinct_days(updates, table.day_column) if days is None else days
+        return self.replace_days(table, upsert(self.read(table, days), updates, table.key, is_small), days)
 
     def rewrite_matching(
         self,
@@ -244,12 +249,13 @@ class Warehouse:
         self._storage.write_line(self._version_file(table, new.version), json.dumps(asdict(new)))
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
-        rows = align(rows, table)
+        """Write a new folder. If an upsert has marked the rows, only the inserted ones are counted."""
+        rows = align(rows, replace(table, fields=(*table.fields, Field(INSERTED, "boolean"))))
         if table.day_column:
             # Gathers a quiet day into one file and spreads a busy day over many tasks.
             rows = rows.hint("rebalance", table.day_column)
         write, written = f"write=w{uuid4().hex}", Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted = rows.observe(written, F.expr(f"count_if({INSERTED} is not false) as rows")).drop(INSERTED)
         counted.write.parquet(f"{self._home(table)}/{write}", partitionBy=table.day_column)
         return self._folders_of(table, write), written.get["rows"]
 

@@ -165,6 +165,6 @@ def monitor_arrivals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
     )
 
     def apply(batch: Batch) -> int:
-        return warehouse.upsert(HOURLY_ARRIVALS, batch.rows)
+        return warehouse.upsert(HOURLY_ARRIVALS, batch.rows, is_small=True)
 
     return start_stream(warehouse, "arrivals", hourly, arrivals, apply)

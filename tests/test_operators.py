@@ -29,15 +29,23 @@ def test_deduplication_keeps_whole_rows_however_they_are_stored(items, partition
     assert_rows(dedup.keep_any(rows, ["id"]), [(1, "b", 2), (None, "y", 5)])
 
 
-def test_upsert_overwrites_with_null_but_keeps_absent_columns(items):
+@pytest.mark.parametrize("is_small", [False, True])
+def test_upsert_overwrites_with_null_but_keeps_absent_columns(items, is_small):
     updates = items((1, None), (3, "c")).drop("n")
-    merged = merge.upsert(items((1, "a", 1), (2, "b", 2)), updates, ["id"])
-    assert_rows(merged, [(1, None, 1), (2, "b", 2), (3, "c", None)])
+    merged = merge.upsert(items((1, "a", 1), (2, "b", 2)), updates, ["id"], is_small)
+    assert_rows(merged, [(1, None, 1, False), (2, "b", 2, False), (3, "c", None, True)])
 
 
 def test_upsert_of_bare_keys_inserts_the_missing_ones(items):
     merged = merge.upsert(items((1, "a", 1)), items((1,), (2,)).select("id"), ["id"])
-    assert_rows(merged, [(1, "a", 1), (2, None, None)])
+    assert_rows(merged, [(1, "a", 1, False), (2, None, None, True)])
+
+
+def test_a_few_updates_do_not_shuffle_a_large_table(spark):
+    merged = merge.upsert(spark.range(10**9), spark.range(10), ["id"])
+    steps = merged._jdf.queryExecution().executedPlan().toString().splitlines()
+    readers = [reader for reader, step in zip(steps, steps[1:]) if "Range (0, 1000000000" in step]
+    assert readers and all("BroadcastHashJoin" in reader for reader in readers)
 
 
 def test_update_changes_only_matching_rows_and_inserts_none(items):
