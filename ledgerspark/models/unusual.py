@@ -34,7 +34,7 @@ HABITS = ("one_off_payee", *TIMING_HABITS)
 
 
 def rank_unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every distinct posting with its `score`, the main `reason` for it, and its `place` from the highest score down."""
+    """Every distinct posting with its `score`, the main `reason` for it, and its `place`, highest score first."""
     with Scratch(postings.sparkSession) as scratch:
         # Re-sent copies are collapsed first, so that they cannot vouch for each other.
         distinct = scratch.save(postings.groupBy(*DISTINCT_POSTINGS.key).agg(F.min("received_at").alias("received_at")))

@@ -96,7 +96,10 @@ def test_quoted_line_breaks_are_kept_wherever_the_blocks_end(spark, warehouse, d
     parts = ["\n", "\r\n", "\r", '"', ",", "€", " ", "\n7,2018-01-01,x\n"]
     for number in range(150):
         name = "".join(random.choices(parts, k=200 if number == 140 else random.randint(1, 6)))
-        names[number % 100], field = ('5" nail',) * 2 if number % 7 == 1 else (name, '"' + name.replace('"', '""') + '"')
+        field = '"' + name.replace('"', '""') + '"'
+        if number % 7 == 1:
+            name = field = '5" nail'
+        names[number % 100] = name
         lines.append(f"{number % 100},2018-01-01,{field}")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         loading.load_file(warehouse, feeds.PRODUCT_FEED, deliver(1, feeds.PRODUCT_FEED, line_end.join(lines)))

@@ -101,7 +101,7 @@ def test_a_flood_of_copies_does_not_move_the_forecast(spark, data_root):
 
 
 def test_a_posting_of_half_a_year_ago_still_moves_the_forecast(spark):
-    accounts = frame(spark, ACCOUNTS, [("2017-01-01", "2018-12-31", key, f"{key}" * 5, "А", 1, "643") for key in (1, 2)])
+    accounts = frame(spark, ACCOUNTS, [("2017-01-01", "2018-12-31", rk, f"{rk}" * 5, "А", 1, "643") for rk in (1, 2)])
     recent = [(date(2018, 3, day), 9, 1) for day in range(1, 18)]
     postings = frame(spark, POSTINGS, [*recent, ("2017-09-20", 9, 2)])
     forecasts = forecast.forecast_volumes(postings, accounts, models.LAST_FORTNIGHT)
