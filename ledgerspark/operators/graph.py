@@ -27,24 +27,24 @@ TRACE_STEPS_PER_SHORTCUTS = 12
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` with an edge to another node its `component`, named by the lowest node, and that one's `size`.
 
-    In each step, every node joins whichever of itself and its neighbours has the lowest hash, and the graph of the
-    resulting groups is contracted in turn. A fresh hash per step makes the expected number of steps logarithmic, even
-    for long chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each step, every node points to its neighbour with the lowest hash, and joins that node or the one to which that
+    one points, whichever hash is lower; so a star or a clique becomes one group at once. The graph of the groups is
+    contracted in turn. A fresh hash per step makes the expected number of steps logarithmic, even for long chains
+    (after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(_simple_graph(edges))
         contractions = []
         while not contractions or not edges.isEmpty():
-            leaders = scratch.save(_choose_leaders(edges, seed=len(contractions)))
-            leaders, hubs = leaders.drop("degree"), hot_keys_by_size(leaders, "node", "degree")
-            contractions.append((leaders, hubs))
-            edges = scratch.save(_simple_graph(_between_leaders(edges, leaders, hubs)))
-
-        labels, _ = contractions.pop()
-        for leaders, hubs in reversed(contractions):
-            # A leader's followers are its neighbours, so only a hub can have many.
-            roots = labels.toDF("leader", "root")
-            followed = salted_join(leaders, roots, hubs.named("leader"), "left", spread_by=F.hash("node"))
+            pointers = scratch.save(_pointers(edges, seed=len(contractions)))
+            hubs = hot_keys_by_size(pointers, "node", "degree")
+            contractions.append(scratch.save(_leaders(pointers, hubs)))
+            edges = scratch.save(_simple_graph(_between_leaders(edges, contractions[-1], hubs)))
+
+        labels = contractions.pop()
+        popular = find_hot_keys(union_all(contractions), "leader") if contractions else None
+        for leaders in reversed(contractions):
+            followed = salted_join(leaders, labels.toDF("leader", "root"), popular, "left", spread_by=F.hash("node"))
             labels = followed.select("node", F.coalesce("root", "leader").alias("leader"))
         labels = materialize(labels)
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -56,20 +56,25 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    source_wins = F.xxhash64("source", F.lit(seed)) < F.xxhash64("target", F.lit(seed))
-    candidates = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_wins, F.col("source")).otherwise(F.col("target")).alias("leader"),
-    )
-    leader = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
-    return candidates.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("degree"))
+def _pointers(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node`'s `degree`, and its `lowest` neighbour together with that one's hash."""
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) as (node, neighbour)")
+    hashed = F.xxhash64("neighbour", F.lit(seed))
+    lowest = F.struct(F.min(hashed).alias("hash"), F.min_by("neighbour", hashed).alias("neighbour"))
+    return both_ways.groupBy("node").agg(lowest.alias("lowest"), F.count("*").alias("degree"))
+
+
+def _leaders(pointers: DataFrame, hubs: HotKeys) -> DataFrame:
+    first_hops = pointers.withColumn("via", F.col("lowest.neighbour"))
+    second_hops = pointers.selectExpr("node as via", "lowest as beyond")
+    both = salted_join(first_hops, second_hops, hubs.named("via"), spread_by=F.hash("node"))
+    return both.select("node", F.least("lowest", "beyond")["neighbour"].alias("leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     for end in OTHER_END:
-        edges = _join_at(end, edges, leaders, hubs).drop(end).withColumnRenamed("leader", end)
-    return edges
+        edges = _join_at(end, edges, leaders, hubs).withColumnRenamed("leader", f"{end}_leader")
+    return edges.selectExpr("source_leader as source", "target_leader as target")
 
 
 def _join_at(end: str, edges: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
