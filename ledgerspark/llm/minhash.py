@@ -33,7 +33,7 @@ SKETCH_TYPES = {
     "shingles": "array<long>",
     "bitmap": "array<long>",
 }
-PAIR_SCHEMA = pa.schema({"source": pa.int64(), "target": pa.int64(), "has_more": pa.bool_()})
+PAIR_SCHEMA = pa.schema({"source": pa.int64(), "target": pa.int64(), "unfinished": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -112,20 +112,21 @@ def _bitmaps(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def merge_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity, quota: int) -> Iterator[pa.RecordBatch]:
     """Propose pairs from tiles of posting lists: for each probing member, its `quota` likeliest partners.
 
-    A tile's probing members are compared with its other members, or with each other if there are none. `has_more`
-    tells that a member had further partners, which must be asked for later.
+    A tile's probing members are compared with its other members, or with each other if there are none. Where a member
+    has further partners, which must be asked for later, `unfinished` is the list's token.
     """
     for batch in batches:
-        members = _Members(batch["members"].flatten())
+        members, bounds = _Members(batch["members"].flatten()), bounds_of(batch["members"].value_lengths().to_numpy())
         found = []
-        for start, stop in pairwise(bounds_of(batch["members"].value_lengths().to_numpy())):
+        for token, (start, stop) in zip(batch["token"].to_pylist(), pairwise(bounds)):
             tile = np.arange(start, stop)
             probing, others = tile[members.probes[tile]], tile[~members.probes[tile]]
             for place, member in enumerate(probing):
                 partners = members.partners(member, others if len(others) else probing[:place], similarity)
+                unfinished = token if len(partners) > quota else None
                 for partner in partners[:quota]:
                     source, target = sorted(members.nodes[[member, partner]])
-                    found.append({"source": source, "target": target, "has_more": len(partners) > quota})
+                    found.append({"source": source, "target": target, "unfinished": unfinished})
         yield pa.RecordBatch.from_pylist(found, PAIR_SCHEMA)
 
 

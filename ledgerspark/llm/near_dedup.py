@@ -5,8 +5,8 @@
    merged. The long lists, which is where boilerplate ends up, are skipped, and their collisions are counted from the
    signatures (Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string searches", 2008).
 3. Each node first tries the most typical node in its lists, which links even a huge group with one pair per member.
-4. Lists that still hold several groups are cut into bounded tiles, skipping all pairs inside one group. Each pass
-   takes on more tiles and partners than the last, until none is left out, so no link is lost to a limit.
+4. Lists that still hold several groups are cut into bounded tiles, skipping all pairs inside one group. Lists that
+   one pass leaves unfinished get more tiles and partners in the next, until none is left, so no limit loses a link.
 
 A pair is linked only after its full sets are compared, and the groups are the connected components of the links.
 Words are runs of anything but ASCII white space, with A to Z in lower case.
@@ -130,21 +130,21 @@ class _ListMerger:
         # Nodes with the same leader are known to be connected, which is all that skipping needs.
         groups = links.toDF("node", "component")
         tried = tried.selectExpr("least(source, target) as source", "greatest(source, target) as target")
-        effort = EFFORT_FACTOR
-        while True:
-            postings = self._postings(groups)
+        effort, unfinished = EFFORT_FACTOR, None
+        while unfinished is None or not unfinished.isEmpty():
+            postings = self._postings(groups, unfinished)
             lists = self._save(_open_lists(postings))
             merge = partial(merge_tiles, similarity=self._similarity, quota=effort)
             tiles = self._tiles(postings, lists, effort)
-            proposed = self._save(tiles.mapInArrow(merge, "source long, target long, has_more boolean"))
-            pairs = self._save(proposed.drop("has_more").subtract(tried))
+            proposed = self._save(tiles.mapInArrow(merge, "source long, target long, unfinished long"))
+            pairs = self._save(proposed.drop("unfinished").subtract(tried))
             new_links = pairs if pairs.isEmpty() else self._confirmed(pairs)
             tried, links = tried.union(pairs), links.union(new_links)
-            if effort == EFFORT_FACTOR or not new_links.isEmpty():
+            if unfinished is None or not new_links.isEmpty():
                 groups = self._save(connected_components(links).select("node", "component"))
-            if proposed.where("has_more").isEmpty() and lists.where(F.col("open_chunks") > effort).isEmpty():
-                return groups
-            effort *= EFFORT_FACTOR
+            too_long = lists.where(F.col("open_chunks") > effort).select("token")
+            effort, unfinished = effort * EFFORT_FACTOR, too_long.union(proposed.select("unfinished").dropna())
+        return groups
 
     def _with_leaders(self) -> DataFrame:
         """Pair each node with the most typical node in any of its lists."""
@@ -172,11 +172,13 @@ class _ListMerger:
         is_near = self._similarity.is_reached(shared("shingles"), F.col("at_source.size") + F.col("at_target.size"))
         return self._save(compared.where(collides & is_near).select("source", "target"))
 
-    def _postings(self, groups: DataFrame) -> DataFrame:
-        """Each node under each token of its prefix, with the coordinates that come `earlier` in that prefix."""
+    def _postings(self, groups: DataFrame, tokens: DataFrame | None) -> DataFrame:
+        """Each node under all or the given `tokens` of its prefix, with the coordinates that come `earlier` in it."""
         nodes = self._prefixes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         earlier = F.transform(F.slice("prefix", 1, "place"), lambda token: F.pmod(token, MAX_COORDINATES).cast("short"))
         posted = nodes.select("*", F.posexplode("prefix").alias("place", "token"))
+        if tokens is not None:
+            posted = salted_join(posted, tokens, self._hot_tokens, "left_semi", spread_by=F.hash("node"))
         return posted.select("token", "node", "component", earlier.alias("earlier"))
 
     def _tiles(self, postings: DataFrame, lists: DataFrame, effort: int) -> DataFrame:
@@ -195,7 +197,7 @@ class _ListMerger:
             .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
             .groupBy("token", first, second)
             .agg(F.collect_list(member).alias("members"))
-            .select("members")
+            .select("token", "members")
         )
 
 
