@@ -76,7 +76,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """One row per `sequence_id`, with its `length` before padding and its `ids`.
 
-    A sequence is padded to `capacity` unless its length is a power of two, which can be batched as it is.
+    A sequence is padded to `capacity` unless its length is a power of two, which can be batched as it is. Read
+    `pieces` from storage: on shuffled input, a packing task that runs again may fill its sequences differently.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda before, ids: F.concat(before, ids))
