@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,9 @@ SETTINGS = {
     # Recording the Python call site of every expression dominates the time spent building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+if sys.platform == "linux":
+    # On a local disk, Hadoop runs chmod for every new file and folder. This is the cheapest way to start it.
+    SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

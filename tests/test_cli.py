@@ -68,6 +68,16 @@ def test_queries_take_parameters_and_leave_a_warehouse_unchanged(spark, warehous
     assert "dormant_accounts period=2018-03-01..2018-03-31" in capsys.readouterr().out
 
 
+def test_named_files_are_loaded_and_the_mart_is_audited(warehouse, run, tmp_path, capsys):
+    # The product is made up for the test.
+    (tmp_path / "list.csv").write_text('product_rk,effective_from_date,product_name\n1,2018-01-01,"two\nlines"\n')
+    assert (run("create"), run("load-files", tmp_path, "rd_product=list.csv"), run("audit-loans")) == (0, 0, 0)
+    assert run("load-files", tmp_path, "products=list.csv") == 1
+    assert "no feeds named: products" in capsys.readouterr().err
+    assert_rows(warehouse.read(tables.PRODUCTS), [(1, "two\nlines", "2018-01-01", None)])
+    assert_rows(warehouse.read(tables.LOAN_MART_FINDINGS), [("size", None, None, None, 0)])
+
+
 def test_a_refused_file_is_explained(run, tmp_path, capsys):
     # The impossible date is made up for the test.
     (tmp_path / "rates.csv").write_text("data_actual_date;currency_rk\n2018-01-01;1\n2018-02-30;1\n")
