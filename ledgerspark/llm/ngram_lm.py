@@ -6,7 +6,8 @@ grows with the corpus and is never broadcast or collected.
 
 N-grams outnumber documents a thousand to one, so they don't travel as single rows. A block of documents sends each
 bucket one row with its distinct n-grams in order, and gets their counts back in the same order. No id or position is
-shuffled, and even the most frequent n-gram arrives only once per block.
+shuffled, and even the most frequent n-gram arrives only once per block. As blocks grow in number, buckets are salted
+by block and summed in two steps, so that no task has to hear from all of them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import bounds_of, from_blobs, row_numbers, row_sums, run_bounds, to_blobs
@@ -30,6 +32,7 @@ from ledgerspark.scratch import Scratch
 
 BLOCK_BYTES = 2**22
 NGRAMS_PER_BUCKET = 2**20
+BLOCKS_PER_SALT = 2**18
 BLOCK_COLUMNS = "doc_ids array<long>, bounds binary, vocabulary binary, words binary, size long"
 WORKING_SETTINGS = {
     # Drop a wave's shuffle files when it ends, and not at some later garbage collection.
@@ -58,18 +61,16 @@ def score_documents(
     with Scratch(spark) as scratch, _working_settings(spark):
         blocks = scratch.save(_blocks(docs))
         counted_blocks = blocks if is_own else scratch.save(_blocks(corpus))
-        corpus_words = _size(counted_blocks)
-        all_words = corpus_words if is_own else corpus_words + _size(blocks)
+        corpus_words, corpus_blocks = _size(counted_blocks)
+        all_words, all_blocks = (corpus_words, corpus_blocks) if is_own else _size(blocks.union(counted_blocks))
         buckets = waves * max(1, math.ceil(all_words * order / NGRAMS_PER_BUCKET / waves))
+        salts = max(1, math.ceil(all_blocks / BLOCKS_PER_SALT))
 
         joined = []
         for wave in range(waves):
             explode = partial(_exploded, order=order, buckets=buckets, wave=wave, waves=waves)
-            ngrams = explode(blocks)
-            # An n-gram that occurs once in `docs` occurs in no other document, so the table can do without it.
-            table = _count_table(ngrams, at_least=2) if is_own else _count_table(explode(counted_blocks), at_least=1)
-            looked_up = ngrams.cogroup(table.groupBy("bucket"))
-            joined.append(scratch.save(looked_up.applyInArrow(_look_up, "block long, bucket long, counts binary")))
+            counted = None if is_own else explode(counted_blocks)
+            joined.append(scratch.save(_corpus_counts(explode(blocks), counted, salts)))
 
         def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
             return _sum_scores(block, counts, order, backoff, corpus_words, is_own)
@@ -94,8 +95,10 @@ def _working_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def _size(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("size")).first()[0] or 0
+def _size(blocks: DataFrame) -> tuple[int, int]:
+    """The number of words and of blocks."""
+    words, count = blocks.agg(F.sum("size"), F.count("*")).first()
+    return words or 0, count
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[np.n
         yield ends, hashes[ends - context].view(np.int64)
 
 
-def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int) -> GroupedData:
+def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int) -> DataFrame:
     """Each block's distinct n-grams with their counts, for the buckets of one wave. Buckets are ranges of hashes."""
 
     def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -149,33 +152,52 @@ def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int
                 }
             )
 
-    exploded = blocks.mapInArrow(explode, "bucket long, block long, hashes binary, counts binary")
-    return exploded.groupBy("bucket")
+    return blocks.mapInArrow(explode, "bucket long, block long, hashes binary, counts binary")
 
 
-def _count_table(ngrams: GroupedData, at_least: int) -> DataFrame:
-    """One row per bucket, with its n-grams in order and their counts in the whole corpus."""
+def _corpus_counts(ngrams: DataFrame, counted: DataFrame | None, salts: int) -> DataFrame:
+    """For each `bucket` and `block` of `ngrams`, their `counts` in all of `counted`, or else of `ngrams`."""
+    # An n-gram that occurs once in `ngrams` occurs in no other document, so the table can do without it.
+    counted, at_least = (ngrams, 2) if counted is None else (counted, 1)
+    keys = ["bucket"]
+    if salts == 1:
+        table = _count_table(counted, keys, np.int32, at_least)
+    else:
+        ngrams, counted = (side.withColumn("salt", F.pmod(F.xxhash64("block"), salts)) for side in (ngrams, counted))
+        wanted, subtotals = (_count_table(side, [*keys, "salt"], np.int32) for side in (ngrams, counted))
+        # Each salt gets back the totals of its own n-grams only, so the table is not copied.
+        table = _look_up(wanted, _count_table(subtotals, keys, np.int64, at_least), keys, ["bucket", "salt", "hashes"])
+        keys = [*keys, "salt"]
+    return _look_up(ngrams, table, keys, ["block", "bucket"])
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        hashes, counts = from_blobs(bucket["hashes"]), from_blobs(bucket["counts"], np.int32)
+
+def _count_table(ngrams: DataFrame, keys: list[str], count_type: DTypeLike, at_least: int = 1) -> DataFrame:
+    """One row per value of `keys`, with its n-grams in order and their summed counts as 64-bit integers."""
+
+    def add_up(group: pa.Table) -> pa.Table:
+        hashes, counts = from_blobs(group["hashes"]), from_blobs(group["counts"], count_type)
         in_order = np.argsort(hashes)
         hashes = hashes[in_order]
         starts = run_bounds(hashes)[:-1]
         totals = np.add.reduceat(counts[in_order], starts, dtype=np.int64)
         kept = totals >= at_least
         row = {"hashes": to_blobs(hashes[starts[kept]]), "counts": to_blobs(totals[kept])}
-        return pa.table({"bucket": bucket["bucket"][:1], **row})
+        return pa.table({name: group[name][:1] for name in keys} | row)
+
+    return ngrams.groupBy(*keys).applyInArrow(add_up, ngrams.select(*keys, "hashes", "counts").schema)
+
 
-    return ngrams.applyInArrow(add_up, "bucket long, hashes binary, counts binary")
+def _look_up(ngrams: DataFrame, table: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
+    """The `kept` columns of `ngrams`, and their `counts` from a left join with `table`; 0 where there is no match."""
 
+    def join(asking: pa.Table, known: pa.Table) -> pa.Table:
+        wanted, hashes, counts = map(from_blobs, (asking["hashes"], known["hashes"], known["counts"]))
+        bounds = bounds_of(pc.binary_length(asking["hashes"]).to_numpy() // wanted.itemsize)
+        places = np.searchsorted(hashes, wanted)
+        found = np.where(np.append(hashes, 0)[places] == wanted, np.append(counts, 0)[places], 0)
+        return pa.table({name: asking[name] for name in kept} | {"counts": to_blobs(found, bounds)})
 
-def _look_up(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    """A left join of one bucket's n-grams with its count table; 0 where there is no match."""
-    wanted, hashes, counts = map(from_blobs, (ngrams["hashes"], table["hashes"], table["counts"]))
-    bounds = bounds_of(pc.binary_length(ngrams["hashes"]).to_numpy() // wanted.itemsize)
-    places = np.searchsorted(hashes, wanted)
-    found = np.where(np.append(hashes, 0)[places] == wanted, np.append(counts, 0)[places], 0)
-    return pa.table({"block": ngrams["block"], "bucket": ngrams["bucket"], "counts": to_blobs(found, bounds)})
+    return ngrams.groupBy(*keys).cogroup(table.groupBy(*keys)).applyInArrow(join, ngrams.select(*kept, "counts").schema)
 
 
 def _sum_scores(

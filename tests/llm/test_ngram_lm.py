@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from ledgerspark.llm import ngram_lm, queries
@@ -68,6 +69,22 @@ def test_a_separate_corpus(spark):
     assert_scores(score_documents(documents(spark, texts), documents(spark, corpus), waves=1), texts, corpus=corpus)
 
 
+@pytest.mark.parametrize("is_own", [True, False], ids=["own counts", "separate corpus"])
+def test_no_task_hears_from_all_blocks_about_a_word_that_they_share(spark, is_own):
+    random = Random(2)
+    texts, others = ([None, *(f"the {prose(random, 9, SYLLABLES[:2])}" for _ in range(120))] for _ in range(2))
+    corpus = None if is_own else others
+
+    def from_few_blobs(column, kind=np.int64):
+        if len(column) > 60:
+            raise MemoryError(f"one group holds {len(column)} rows")
+        return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+    with patch.multiple(ngram_lm, BLOCK_BYTES=1, BLOCKS_PER_SALT=20, from_blobs=from_few_blobs):
+        scored = score_documents(documents(spark, texts), corpus and documents(spark, corpus), waves=1)
+    assert_scores(scored, texts, corpus=corpus)
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["alone in here"]])
 def test_nothing_to_learn_from(spark, texts):
     assert_scores(score_documents(documents(spark, texts), waves=2), texts)
