@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.bloom import may_occur
 from ledgerspark.llm.frames import broadcast_if_small, texts_of
 from ledgerspark.llm.minhash import MAX_COORDINATES, SKETCH_TYPES, Similarity, merge_tiles, sketch
+from ledgerspark.llm.text import WHITE_SPACE
 from ledgerspark.operators.graph import connected_components
 from ledgerspark.operators.skew import HotKeys, find_hot_keys, hot_keys_by_size, salted_join
 from ledgerspark.scratch import Scratch, materialize
@@ -40,8 +41,42 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A repeated row is returned each time, with the same verdict. A row without an id is linked like any other, and
     counts as kept only if its whole group has none. Other columns are ignored; an empty table gives an empty result.
     """
-    # Unlike an id, which may be null, this finds a row again without meeting many others.
-    texts = texts_of(docs).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    name = F.col("keeper.doc_id")
+    verdict = (name.alias("component_id"), F.col("doc_id").eqNullSafe(name).alias("kept"))
+    return _with_keepers(docs, similarity).select("doc_id", F.col("size").alias("n_shingles"), *verdict)
+
+
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly one row of each group, with all its columns. Hardly any row that stays is shuffled.
+
+    The smallest id stays, and a null id comes last. Different texts under one id are judged apart, and tie by their
+    hashes; of rows with the same id and text, one stays. Texts without words are in no group, so they all stay.
+    """
+    identity = F.struct("doc_id", "row_hash")
+    judged = _with_keepers(docs, similarity).where("size > 0").groupBy("doc_id", "row_hash")
+    counted = judged.agg(F.count("*").alias("copies"), F.bool_or(F.col("keeper") != _rank()).alias("goes"))
+    contested = materialize(counted.where("goes or copies > 1"))
+
+    has_words = F.coalesce(F.col("text").cast("string").rlike(f"[^{WHITE_SPACE}]"), F.lit(False)).alias("has_words")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), _row_hash(), has_words)
+    is_suspect = F.col("has_words") & may_occur(contested, F.col("row_hash"))
+    suspects = rows.where(is_suspect).groupBy(identity.alias("identity")).agg(F.first("row").alias("row"))
+    cleared = suspects.join(contested.where("goes").select(identity.alias("identity")), "identity", "left_anti")
+    return rows.where(~is_suspect).select("row.*").union(cleared.select("row.*"))
+
+
+def _row_hash() -> Column:
+    """Unlike an id, which may be null or repeated, this finds a row again without meeting many others."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_hash")
+
+
+def _rank() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("is_anonymous"), "doc_id", "row_hash")
+
+
+def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For every row: `doc_id`, `row_hash`, the `size` of its set, and the lowest rank in its group as `keeper`."""
+    texts = texts_of(docs).select("*", _row_hash())
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(_sketches(texts, similarity, in_full=False))
         nodes = scratch.save(_distinct_sets(sketches))
@@ -54,17 +89,6 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
         return materialize(_verdicts(sketches, nodes, components, scratch))
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that `near_copy_groups` keeps, with all their columns. Hardly any of them is shuffled.
-
-    Documents are dropped by their id, so repeated rows stay or go together, and rows without an id stay.
-    """
-    dropped = near_copy_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    is_suspect = may_occur(dropped, F.col("doc_id").cast("long"))
-    suspects = docs.where(is_suspect)
-    return docs.where(~is_suspect).union(suspects.join(dropped, suspects["doc_id"] == dropped["doc_id"], "left_anti"))
-
-
 def _sketches(texts: DataFrame, similarity: Similarity, in_full: bool) -> DataFrame:
     added = SKETCH_TYPES if in_full else ("size", "digest", "signature")
     columns = [*texts.drop("text").dtypes, *((name, SKETCH_TYPES[name]) for name in added)]
@@ -76,11 +100,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     distinct = (
         sketches.where("size > 0")
         .groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("row_hash", "signature")),
-        )
+        .agg(F.min(_rank()).alias("rank"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     )
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
@@ -96,22 +116,20 @@ def _prefixes(shared_postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Shingle the texts of `nodes` again, which is cheaper than storing the sets of the whole corpus."""
-    wanted = scratch.save(nodes.select("row_hash", "node", F.col("digest").alias("wanted_digest")))
+    wanted = scratch.save(nodes.select("rank.row_hash", "node", F.col("digest").alias("wanted_digest")))
     likely = texts.where(may_occur(wanted, F.col("row_hash")))
     found = likely.select("row_hash", "text").distinct().join(wanted, "row_hash").drop("row_hash")
     return _sketches(found, similarity, in_full=True).where("digest = wanted_digest").drop("digest", "wanted_digest")
 
 
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    linked = nodes.join(components, "node").select("digest", "doc_id", "component")
-    names = scratch.save(linked.groupBy("component").agg(F.min("doc_id").alias("name"), F.count("*").alias("nodes")))
-    named = salted_join(components, names, hot_keys_by_size(names, "component", "nodes"))
-    groups = nodes.join(named, "node", "left").select("digest", F.coalesce("name", "doc_id").alias("name"))
+    linked = nodes.join(components, "node").groupBy("component")
+    keepers = scratch.save(linked.agg(F.min("rank").alias("keeper"), F.count("*").alias("nodes")))
+    led = salted_join(components, keepers, hot_keys_by_size(keepers, "component", "nodes"))
+    groups = nodes.join(led, "node", "left").select("digest", F.coalesce("keeper", "rank").alias("keeper"))
     placed = salted_join(sketches.where("size > 0"), groups, hot_keys_by_size(nodes, "digest", "copies"))
-    alone = sketches.where("size = 0").withColumn("name", F.col("doc_id"))
-    return placed.unionByName(alone).selectExpr(
-        "doc_id", "size as n_shingles", "name as component_id", "doc_id <=> name as kept"
-    )
+    alone = sketches.where("size = 0").withColumn("keeper", _rank())
+    return placed.unionByName(alone).select("doc_id", "row_hash", "size", "keeper")
 
 
 class _ListMerger:

@@ -83,13 +83,21 @@ def test_odd_rows(spark):
     odd_rows = [(50, f"{text} more"), (50, f"{text} more"), (None, f"{text} else"), (None, "no id")]
     docs = with_clashes(documents(spark, texts, *odd_rows), "node", "size", "digest", "kept", "component_id")
     expected = [*brute_force(texts), *[(50, 97, 19, False)] * 2, (None, 97, 19, False), (None, 1, None, True)]
-    groups = near_copy_groups(docs)
-    assert_rows(groups, expected)
-
-    with patch.object(near_dedup, "near_copy_groups", return_value=groups):
-        kept = drop_near_copies(docs)
+    assert_rows(near_copy_groups(docs), expected)
+    kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id"), [row[:1] for row in expected if row[3] or row[0] is None])
+    assert_rows(kept.select("doc_id"), [row[:1] for row in expected if row[3]])
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    random = Random(4)
+    copied, unrelated, repeated, anonymous, tied = (prose(random, 100) for _ in range(5))
+    staying = [(1, copied), (2, unrelated), (3, repeated), (5, " "), (5, " "), (None, None)]
+    going = [(2, f"{copied} more"), (None, copied), (3, repeated), (3, repeated)]
+    ties = [(None, anonymous), (None, f"{anonymous} more"), (4, tied), (4, f"{tied} more")]
+    docs = with_clashes(documents(spark, [], *staying, *going, *ties), "row", "row_hash", "identity", "goes")
+    kept = drop_near_copies(docs).selectExpr("doc_id", "replace(text, ' more')", "row")
+    assert_rows(kept, [(*row, "mine") for row in (*staying, (None, anonymous), (4, tied))])
 
 
 def test_an_empty_table_stays_empty(spark):
