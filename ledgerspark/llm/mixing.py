@@ -45,14 +45,16 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
     Without an expression for `tokens`, the words of the whole text are counted, plus one for its end.
 
     Every document has at least one token, also if its text or count is null. A null `source` is a source of its own.
-    Repeated rows all count, and rows of one source and `doc_id`, null included, are drawn together. Other columns
-    stay, but those with one of the four new names are replaced. An empty table gives an empty result.
+    Repeated rows all count, and rows of one source and `doc_id` are drawn together; a row without an id is drawn by
+    its text. Other columns stay, but those with one of the four new names are replaced. An empty table gives an empty
+    result.
     """
     if tokens is None:
         tokens = F.regexp_count(F.col("text").cast("string"), F.lit(f"[^{WHITE_SPACE}]+")) + 1
+    stand_in = F.when(F.col("doc_id").isNull(), F.col("text") if "text" in docs.columns else tokens)
     described = (
         F.col("source").cast("string").alias("source"),
-        F.xxhash64(F.lit(recipe.seed), "doc_id").alias("draw"),
+        F.xxhash64(F.lit(recipe.seed), "doc_id", stand_in).alias("draw"),
         F.greatest(tokens.cast("long"), F.lit(1)).alias("tokens"),
     )
     with Scratch(docs.sparkSession) as scratch:

@@ -70,5 +70,14 @@ def test_odd_rows_of_even_sources_are_all_drawn_once(spark):
     assert_rows(mixed.select("doc_id", "tokens", "epoch", "block"), expected)
 
 
+def test_a_third_of_the_rows_without_an_id_still_meet_the_budget(spark):
+    rows = [(doc_id if doc_id % 3 else None, source, f"{text}{doc_id}") for doc_id, source, text in ROWS]
+    mixed = mix_sources(table(spark, rows, DOCUMENTS)).collect()
+    total = tokens_by_source(rows).total()
+    assert tokens_by_source(mixed) == pytest.approx({row.source: row.weight * total for row in mixed}, abs=6)
+    anonymous = [row.doc_id is None for row in mixed if row.source == "web"]
+    assert sum(anonymous) / len(anonymous) == pytest.approx(1 / 3, abs=0.03)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mix_sources(table(spark, [], DOCUMENTS)).isEmpty()
