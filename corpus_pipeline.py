@@ -2,7 +2,7 @@
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with `documents.parquet` and `labels.parquet`,
 and all but the last return the columns that they were given. An empty table stays empty. The operators say what
-becomes of nulls, ties and repeated rows.
+becomes of nulls, ties and repeated rows. A stage can run on its own, so each sets the session to small batches.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.exact_dedup import drop_exact_copies
+from ledgerspark.llm.frames import use_small_batches
 from ledgerspark.llm.mixing import mix_sources
 from ledgerspark.llm.near_dedup import drop_near_copies
 from ledgerspark.llm.queries import read, toxic_lexicon, training_pieces
@@ -24,27 +25,32 @@ from ledgerspark.session import build_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learnt from the folder's labels, finds toxic. Null texts stay."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxic_lexicon(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, white space aside. All null and blank texts are copies of each other."""
+    use_small_batches(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies. Texts without words stay."""
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out dominant sources and repeat documents of small ones, under the same id, keeping the token total."""
+    use_small_batches(spark)
     # The rows travel as one value, so that the operator's own columns replace none of theirs.
     return mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("document"))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row, repeats included, in sequences of 2048. A null text is the end token alone."""
+    use_small_batches(spark)
     return training_pieces(docs)
 
 

@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.text import slices
 
 BROADCAST_BYTES = 2**23
+# Spark's own batch sizes suit numbers. With documents, a task holds several copies of tens of megabytes.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply `SMALL_BATCHES` for the rest of the session, except where it has a value of its own."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
+def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Like `mapInArrow`, but each task gives back its memory, which a reused Python worker would otherwise keep."""
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(releasing, schema)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

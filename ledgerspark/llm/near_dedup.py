@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.bloom import may_occur
-from ledgerspark.llm.frames import broadcast_if_small, texts_of
+from ledgerspark.llm.frames import broadcast_if_small, map_batches, texts_of
 from ledgerspark.llm.minhash import MAX_COORDINATES, SKETCH_TYPES, Similarity, merge_tiles, sketch
 from ledgerspark.llm.text import WHITE_SPACE
 from ledgerspark.operators.graph import connected_components
@@ -93,7 +93,7 @@ def _sketches(texts: DataFrame, similarity: Similarity, in_full: bool) -> DataFr
     added = SKETCH_TYPES if in_full else ("size", "digest", "signature")
     columns = [*texts.drop("text").dtypes, *((name, SKETCH_TYPES[name]) for name in added)]
     schema = ", ".join(f"{name} {kind}" for name, kind in columns)
-    return texts.mapInArrow(partial(sketch, similarity=similarity, in_full=in_full), schema)
+    return map_batches(texts, partial(sketch, similarity=similarity, in_full=in_full), schema)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ class _ListMerger:
             lists = self._save(_open_lists(postings))
             merge = partial(merge_tiles, similarity=self._similarity, quota=effort)
             tiles = self._tiles(postings, lists, effort)
-            proposed = self._save(tiles.mapInArrow(merge, "source long, target long, unfinished long"))
+            proposed = self._save(map_batches(tiles, merge, "source long, target long, unfinished long"))
             pairs = self._save(proposed.drop("unfinished").subtract(tried))
             new_links = pairs if pairs.isEmpty() else self._confirmed(pairs)
             tried, links = tried.union(pairs), links.union(new_links)

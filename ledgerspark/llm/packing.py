@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.frames import texts_of
+from ledgerspark.llm.frames import map_batches, texts_of
 from ledgerspark.llm.tokens import TextEncoder, WordEncoder, load_tokenizer
 
 NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -70,7 +70,7 @@ def pack_documents(
         while chunk := list(islice(rows, PIECES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    return texts_of(docs).mapInArrow(pack, ", ".join([*(f"{name} long" for name in NUMBERS), "ids binary"]))
+    return map_batches(texts_of(docs), pack, ", ".join([*(f"{name} long" for name in NUMBERS), "ids binary"]))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
