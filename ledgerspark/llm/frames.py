@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,27 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, spark.conf.get(name, value))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like `use_small_batches`, but only for the jobs that run inside a `with` block."""
+    return working_settings(spark, {name: spark.conf.get(name, value) for name, value in SMALL_BATCHES.items()})
+
+
+@contextmanager
+def working_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a `with` block. Those that had no value before have none afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Like `mapInArrow`, but each task gives back its memory, which a reused Python worker would otherwise keep."""
 

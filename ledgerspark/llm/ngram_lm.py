@@ -14,18 +14,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import bounds_of, from_blobs, row_numbers, row_sums, run_bounds, to_blobs
-from ledgerspark.llm.frames import texts_of
+from ledgerspark.llm.frames import texts_of, working_settings
 from ledgerspark.llm.text import ngram_hashes, slices, word_hashes
 from ledgerspark.operators.merge import union_all
 from ledgerspark.scratch import Scratch
@@ -58,7 +57,7 @@ def score_documents(
     gives an empty result.
     """
     spark, is_own = docs.sparkSession, corpus is None
-    with Scratch(spark) as scratch, _working_settings(spark):
+    with Scratch(spark) as scratch, working_settings(spark, WORKING_SETTINGS):
         blocks = scratch.save(_blocks(docs))
         counted_blocks = blocks if is_own else scratch.save(_blocks(corpus))
         corpus_words, corpus_blocks = _size(counted_blocks)
@@ -83,18 +82,6 @@ def score_documents(
     return union_all(scores).withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
-@contextmanager
-def _working_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in WORKING_SETTINGS}
-    try:
-        for name, value in WORKING_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _size(blocks: DataFrame) -> tuple[int, int]:
     """The number of words and of blocks."""
     words, count = blocks.agg(F.sum("size"), F.count("*")).first()

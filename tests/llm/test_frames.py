@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 
-from ledgerspark.llm.frames import map_batches, use_small_batches
+from ledgerspark.llm.frames import SMALL_BATCHES, map_batches, small_batches, use_small_batches
 
 
 def test_small_batches_carry_every_text_whole(spark):
@@ -21,3 +22,12 @@ def test_a_session_keeps_its_own_batch_size(spark):
     session.conf.set(name, "77")
     use_small_batches(session)
     assert session.conf.get(name) == "77"
+
+
+def test_a_block_leaves_the_session_as_it_was_even_if_it_fails(spark):
+    session, (unset, own) = spark.newSession(), SMALL_BATCHES
+    session.conf.set(own, "77")
+    with pytest.raises(InterruptedError), small_batches(session):
+        assert (session.conf.get(unset), session.conf.get(own)) == (SMALL_BATCHES[unset], "77")
+        raise InterruptedError
+    assert (session.conf.get(unset, None), session.conf.get(own)) == (None, "77")
