@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -43,6 +44,26 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, limit: float = 0.5) -> DataFra
     return docs.where(_score(docs.sparkSession, lexicon) < limit)
 
 
+def explain_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the `matches` behind each text's score: every matched `entry` with its `count` and summed `weight`.
+
+    The heaviest entry comes first, and ties are in alphabetical order. A text without a match has an empty list, also
+    a null one. All rows and other columns stay; a column named `matches` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((build_automaton(lexicon), folding_table()))
+    kind = pa.list_(pa.struct({"entry": pa.string(), "count": pa.int64(), "weight": pa.float64()}))
+
+    def tally(text: str) -> list[tuple[str, int, float]]:
+        counts = Counter((entry, weight) for _, entry, weight in find_matches(shared.value[0], text))
+        totals = ((entry, count, count * weight) for (entry, weight), count in counts.items())
+        return sorted(totals, key=lambda total: (-total[2], total[0]))
+
+    def explain(texts: pa.Array) -> pa.Array:
+        return pa.array([tally(text) for text in fold(as_strings(texts), shared.value[1])], kind)
+
+    return docs.withColumn("matches", text_function(explain, "array<struct<entry string, count long, weight double>>"))
+
+
 def weight_per_word(spark: SparkSession, lexicon: Lexicon) -> Column:
     """The summed weight of the matches in `text`, divided by its length."""
     shared = spark.sparkContext.broadcast((build_automaton(lexicon), folding_table()))

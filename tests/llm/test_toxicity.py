@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from ledgerspark.llm import queries
 from ledgerspark.llm.folding import fold, folding_table
 from ledgerspark.llm.lexicon_learning import fit_lexicon
-from ledgerspark.llm.toxicity import PRIOR_WORDS, Lexicon, build_automaton, drop_toxic, find_matches, score_toxicity
+from ledgerspark.llm.toxicity import (
+    PRIOR_WORDS,
+    Lexicon,
+    build_automaton,
+    drop_toxic,
+    explain_toxicity,
+    find_matches,
+    score_toxicity,
+)
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, shuffles, table, with_clashes
 
 LEXICON = Lexicon({"sorbat": 2, "grex*": 1, "grexlord": 5, "go vanish": 3}, ["sorbat soup", "the old grexmill"], 0.005)
@@ -50,6 +58,14 @@ def test_scores_of_odd_rows(spark):
     assert shuffles(scored) == shuffles(kept) == 0
 
 
+def test_explanations_list_what_counted_heaviest_first(spark):
+    texts = [None, "", "sorbat soup", "s0rbat grex grexes, go vanish", f"grex {LONG_TEXT} grexlord"]
+    explained = explain_toxicity(with_clashes(documents(spark, texts), "matches"), LEXICON).orderBy("doc_id")
+    tied, far_apart = [("go vanish", 1, 3), ("grex*", 2, 2), ("sorbat", 1, 2)], [("grexlord", 1, 5), ("grex*", 1, 1)]
+    assert [row.matches for row in explained.collect()] == [[], [], [], tied, far_apart]
+    assert explain_toxicity(documents(spark, []), LEXICON).collect() == []
+
+
 def test_learning_finds_stems_and_exceptions_but_not_the_words_of_a_copied_text(spark):
     random = Random(1)
     copied = "quux frob wibble zork " + prose(random, 80)
