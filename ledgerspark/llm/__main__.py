@@ -1,32 +1,4 @@
-"""Run one corpus operator on a folder of Parquet tables, and write its result as Parquet."""
-
-from __future__ import annotations
-
-from argparse import ArgumentParser
-
-from ledgerspark.llm import queries
-from ledgerspark.session import build_session
-
-QUERIES = (
-    queries.exact_dedup,
-    queries.near_dedup,
-    queries.language_id,
-    queries.toxicity_scores,
-    queries.quality_scores,
-    queries.lm_scores,
-    queries.embedding_neighbours,
-    queries.chat_formatting,
-    queries.source_mixing,
-    queries.sequence_packing,
-)
+from ledgerspark.llm.cli import main
 
 if __name__ == "__main__":
-    parser = ArgumentParser("ledgerspark.llm", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="query")
-    for query in QUERIES:
-        command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
-        command.add_argument("data_dir", help="a folder of <table>.parquet files")
-        command.add_argument("output", help="a new folder for the result")
-        command.set_defaults(query=query)
-    arguments = parser.parse_args()
-    arguments.query(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    main()

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.chat import format_chats
 from ledgerspark.llm.exact_dedup import exact_copy_groups
-from ledgerspark.llm.language import fit_languages, identify_languages
+from ledgerspark.llm.language import LanguageModel, fit_languages, identify_languages
 from ledgerspark.llm.lexicon_learning import fit_lexicon
 from ledgerspark.llm.mixing import mix_sources
 from ledgerspark.llm.near_dedup import near_copy_groups
 from ledgerspark.llm.neighbours import nearest_neighbours
 from ledgerspark.llm.ngram_lm import score_documents
 from ledgerspark.llm.packing import pack_documents
-from ledgerspark.llm.quality import fit_quality, score_quality
+from ledgerspark.llm.quality import QualityModel, fit_quality, score_quality
 from ledgerspark.llm.toxicity import Lexicon, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -47,9 +47,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language, learnt from three quarters of them."""
-    docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, of=4)
-    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = identify_languages(read(spark, data_dir, "documents"), language_model(spark, data_dir))
+    return predicted.select("doc_id", _in_fold(2, of=4).alias("held_out"), "lang_pred", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +92,22 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good text, learnt from four fifths of the labels."""
-    docs = read(spark, data_dir, "documents")
-    model = fit_quality(docs, _training_labels(spark, data_dir, "quality"), metadata=["n_chars"])
-    return _verdicts(score_quality(docs, model), cut=0.3)
+    return _verdicts(score_quality(read(spark, data_dir, "documents"), quality_model(spark, data_dir)), cut=0.3)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    return fit_languages(read(spark, data_dir, "documents").where(~_in_fold(2, of=4)))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    labels = _training_labels(spark, data_dir, "quality")
+    return fit_quality(read(spark, data_dir, "documents"), labels, metadata=["n_chars"])
+
+
 def toxic_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return fit_lexicon(read(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic"))
 
