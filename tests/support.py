@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.queries.sql import read_sql
@@ -139,6 +139,24 @@ def run_with_stops(job: Callable[[], object]) -> int:
             assert "stopped on purpose" in str(error)
 
 
+@contextmanager
+def lost_shuffle_output(result: DataFrame) -> Iterator[list[Row]]:
+    """Collect a result, and forget one task's output of each of its shuffles.
+
+    The block must collect it again, which mixes old and recomputed output.
+    """
+    context = result.sparkSession.sparkContext._jsc.sc()
+    outputs, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    first_shuffle = context.newShuffleId()
+    rows = result.collect()
+    shuffles = list(filter(outputs.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in shuffles:
+        outputs.unregisterMapOutput(shuffle, 0, executor)
+    remaining = outputs.getNumAvailableOutputs(shuffles[-1])
+    yield rows
+    assert outputs.getNumAvailableOutputs(shuffles[-1]) == remaining + 1
+
+
 def adopt_tables(warehouse: Warehouse, data_dir: str | Path, tables: Iterable[Table] = SOURCE_TABLES) -> None:
     for table in tables:
         warehouse.create(table, adopt=table_location(str(data_dir), table))

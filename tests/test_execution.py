@@ -10,7 +10,7 @@ from ledgerspark.jobs import daily_marts
 from ledgerspark.queries.catalog import QUERIES
 from ledgerspark.queries.common import MONTH
 from ledgerspark.tables import BALANCE_MART
-from tests.support import adopt_tables, assert_matches, settings
+from tests.support import adopt_tables, assert_matches, lost_shuffle_output, settings
 
 
 def plan_of(rows, capsys):
@@ -59,16 +59,6 @@ def test_one_day_of_a_mart_is_read_from_its_own_files(warehouse, awkward_dir):
 @pytest.mark.parametrize("name", ["account_statement", "corrected_closing_report", "ledger_correspondence"])
 @pytest.mark.usefixtures("small_hot_keys", "plain_shuffles")
 def test_salts_and_pieces_survive_the_loss_of_shuffle_output(spark, awkward_dir, name):
-    context = spark.sparkContext._jsc.sc()
-    outputs, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
     result = QUERIES[name](spark, awkward_dir)
-    first_shuffle = context.newShuffleId()
-    result.collect()
-
-    # Forgetting one task's output of every shuffle makes the second run mix old and recomputed output.
-    shuffles = list(filter(outputs.containsShuffle, range(first_shuffle, context.newShuffleId())))
-    for shuffle in shuffles:
-        outputs.unregisterMapOutput(shuffle, 0, executor)
-    remaining = outputs.getNumAvailableOutputs(shuffles[-1])
-    assert_matches(result, awkward_dir, name)
-    assert outputs.getNumAvailableOutputs(shuffles[-1]) == remaining + 1
+    with lost_shuffle_output(result):
+        assert_matches(result, awkward_dir, name)
