@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,15 @@ from ledgerspark.plans.balances import (
     opening_balances,
     since_last_snapshot,
 )
+from ledgerspark.plans.lookups import account_timeline
 from ledgerspark.plans.turnover import account_turnover
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, SNAPSHOTS, TURNOVER_MART
 
+# Gives the accounts or their timeline. It is called inside a logged run, so that its failures are logged too.
+AccountReader = Callable[[], DataFrame]
+
 
 def seed_balances(warehouse: Warehouse, day: date) -> None:
     """Start the balance mart from the snapshot of `day`. A missing snapshot never replaces stored balances."""
@@ -56,33 +62,25 @@ def open_period(warehouse: Warehouse, period: Period) -> None:
 
 def fill_turnover(warehouse: Warehouse, days: Sequence[date], received_before: datetime | None = None) -> None:
     """Compute the turnover of some days, from all their postings or from those known at a cut-off."""
-    with warehouse.log.run(TURNOVER_MART.process_name, period=Period.spanning(days), days=len(days)) as run:
-        postings = warehouse.read(POSTINGS, days)
-        if received_before:
-            postings = postings.where(~_received_since(received_before))
-        rows = account_turnover(postings, warehouse.read(ACCOUNTS), warehouse.read(RATES), days)
-        run.rows_loaded = warehouse.replace_days(TURNOVER_MART, rows, days)
+    _fill_turnover(warehouse, days, partial(warehouse.read, ACCOUNTS), received_before)
 
 
 def fill_balance_day(warehouse: Warehouse, day: date) -> None:
     """Advance the balance mart to `day` from the stored balances of the day before and the stored turnover."""
     period = Period.of_day(day)
     with warehouse.log.run(BALANCE_MART.process_name, period=period) as run:
-        rows = advance_one_day(*_balance_inputs(warehouse, period), day)
+        rows = advance_one_day(*_balance_inputs(warehouse, period), warehouse.read(ACCOUNTS), day)
         run.rows_loaded = warehouse.replace_days(BALANCE_MART, rows, [day])
 
 
 def fill_balances(warehouse: Warehouse, period: Period) -> None:
     """Give the same balances as `fill_balance_day` on each day of the period, in one Spark query."""
-    with warehouse.log.run(BALANCE_MART.process_name, period=period) as run:
-        rows = daily_balances(balance_spans(*_balance_inputs(warehouse, period), period))
-        run.rows_loaded = warehouse.replace_days(BALANCE_MART, rows, period.days())
+    _fill_balances(warehouse, period, partial(warehouse.read, ACCOUNTS))
 
 
 def fill_period(warehouse: Warehouse, period: Period, received_before: datetime | None = None) -> None:
     """Fill both marts for a period, continuing from the stored balances of the day before."""
-    fill_turnover(warehouse, period.days(), received_before)
-    fill_balances(warehouse, period)
+    _fill_both(warehouse, period.days(), period, received_before)
 
 
 def backfill(warehouse: Warehouse, period: Period, days_per_step: int = 92) -> None:
@@ -101,9 +99,7 @@ def backfill(warehouse: Warehouse, period: Period, days_per_step: int = 92) -> N
         days_per_step = len(remaining)
     for start in range(0, len(remaining), days_per_step):
         step = remaining[start : start + days_per_step]
-        if lacking := [day for day in step if day not in with_turnover]:
-            fill_turnover(warehouse, lacking)
-        fill_balances(warehouse, Period.spanning(step))
+        _fill_both(warehouse, [day for day in step if day not in with_turnover], Period.spanning(step))
 
 
 def absorb_late_postings(warehouse: Warehouse, period: Period, cutoff: datetime) -> DataFrame:
@@ -115,8 +111,7 @@ def absorb_late_postings(warehouse: Warehouse, period: Period, cutoff: datetime)
     affected = [day for day in period.days() if late_days and day >= late_days[0]]
     before = warehouse.read(BALANCE_MART, affected)
     if late_days:
-        fill_turnover(warehouse, late_days)
-        fill_balances(warehouse, Period.spanning(affected))
+        _fill_both(warehouse, late_days, Period.spanning(affected))
     return changed_balances(before, warehouse.read(BALANCE_MART, affected))
 
 
@@ -143,10 +138,41 @@ def read_turnover(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     return warehouse.read(TURNOVER_MART, days)
 
 
-def _balance_inputs(warehouse: Warehouse, period: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _fill_both(
+    warehouse: Warehouse, turnover_days: Sequence[date], period: Period, received_before: datetime | None = None
+) -> None:
+    """Fill the turnover of some days in a period and then all its balances, resolving the accounts' versions once."""
+    with Scratch(warehouse.spark) as scratch:
+
+        @cache
+        def resolved() -> DataFrame:
+            return scratch.save(account_timeline(warehouse.read(ACCOUNTS), period, "currency_rk", "char_type"))
+
+        if turnover_days:
+            _fill_turnover(warehouse, turnover_days, resolved, received_before)
+        _fill_balances(warehouse, period, resolved)
+
+
+def _fill_turnover(
+    warehouse: Warehouse, days: Sequence[date], accounts: AccountReader, received_before: datetime | None
+) -> None:
+    with warehouse.log.run(TURNOVER_MART.process_name, period=Period.spanning(days), days=len(days)) as run:
+        postings = warehouse.read(POSTINGS, days)
+        if received_before:
+            postings = postings.where(~_received_since(received_before))
+        rows = account_turnover(postings, accounts(), warehouse.read(RATES), days)
+        run.rows_loaded = warehouse.replace_days(TURNOVER_MART, rows, days)
+
+
+def _fill_balances(warehouse: Warehouse, period: Period, accounts: AccountReader) -> None:
+    with warehouse.log.run(BALANCE_MART.process_name, period=period) as run:
+        rows = daily_balances(balance_spans(*_balance_inputs(warehouse, period), accounts(), period))
+        run.rows_loaded = warehouse.replace_days(BALANCE_MART, rows, period.days())
+
+
+def _balance_inputs(warehouse: Warehouse, period: Period) -> tuple[DataFrame, DataFrame]:
     warehouse.require_days(BALANCE_MART, [period.eve])
-    previous = warehouse.read(BALANCE_MART, [period.eve])
-    return previous, read_turnover(warehouse, period.days()), warehouse.read(ACCOUNTS)
+    return warehouse.read(BALANCE_MART, [period.eve]), read_turnover(warehouse, period.days())
 
 
 def _received_since(moment: datetime) -> Column:

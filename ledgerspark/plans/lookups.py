@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions.accounts import ledger_account
 from ledgerspark.functions.dates import Period
 from ledgerspark.operators.checks import distinct_days
-from ledgerspark.operators.history import join_versions, per_day, timeline, versions
+from ledgerspark.operators.history import VALID_FROM, VALID_TO, clip, join_versions, per_day, timeline, versions
 from ledgerspark.operators.skew import find_hot_keys
 from ledgerspark.tables import ACCOUNTS, RATES
 
@@ -29,8 +29,14 @@ def rate_versions(rates: DataFrame) -> DataFrame:
 
 
 def account_timeline(accounts: DataFrame, period: Period | None, *attributes: str) -> DataFrame:
-    """Account versions without overlaps, cut down to the period if there is one."""
-    return timeline(account_versions(accounts, *attributes), "account_rk", period)
+    """Account versions without overlaps, cut down to the period if there is one.
+
+    `accounts` may itself be a timeline that covers the period and the attributes, and is then not resolved again.
+    """
+    if VALID_FROM not in accounts.columns:
+        return timeline(account_versions(accounts, *attributes), "account_rk", period)
+    resolved = accounts.select("account_rk", VALID_FROM, VALID_TO, *attributes)
+    return clip(resolved, period.first, period.last) if period else resolved
 
 
 def daily_rates(rates: DataFrame, days: Sequence[date]) -> DataFrame:

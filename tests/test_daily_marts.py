@@ -2,11 +2,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from ledgerspark.functions.dates import Period
 from ledgerspark.jobs import daily_marts
+from ledgerspark.plans import lookups
 from ledgerspark.queries.common import MONTH, QUARTER
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, SNAPSHOTS, TURNOVER_MART
@@ -42,6 +44,19 @@ def test_rouble_balances_are_never_revalued(warehouse, fill):
     assert_rows(warehouse.read(BALANCE_MART), expected)
 
 
+def test_both_marts_share_one_account_timeline(fill):
+    with patch.object(lookups, "account_versions", wraps=lookups.account_versions) as resolving:
+        fill(TWO_ACCOUNTS, FIRST_DAYS)
+    assert resolving.call_count == 1
+
+
+def test_missing_accounts_are_logged_as_a_failure_of_the_turnover(warehouse):
+    warehouse.create(POSTINGS)
+    with pytest.raises(FileNotFoundError, match=ACCOUNTS.name):
+        daily_marts.fill_period(warehouse, FIRST_DAYS)
+    assert_rows(warehouse.log.runs().select("process_name", "status"), [(TURNOVER_MART.process_name, "ERROR")])
+
+
 def test_a_balance_restarts_after_a_gap_or_an_unknown_type(warehouse, fill):
     days = MONTH.days()[:7]
     types = {0: "А", 1: "П", 3: "А", 4: "A", 5: "А", 6: "А"}
