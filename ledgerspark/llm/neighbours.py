@@ -20,15 +20,19 @@ from ledgerspark.llm.arrays import to_matrix
 from ledgerspark.llm.binary_codes import Coder, MultiIndex
 from ledgerspark.llm.frames import bounded_sample
 from ledgerspark.operators.dedup import keep_any
+from ledgerspark.operators.skew import shuffle_partitions
 from ledgerspark.scratch import Scratch, materialize
 
 RESULT_COLUMNS = "query_id long, rank int, vec_id long, score double, hamming int, sample_recall double"
+# Fewer queries than this are not worth another copy of every shard, and of its index.
+MIN_BLOCK_QUERIES = 1_024
 
 
 @dataclass(frozen=True)
 class SearchPlan:
     """The radius is the smallest that reaches `recall` on at most `sample_queries` queries. The rotation is learnt
     from at most `sample_rows` vectors. Substrings have 8 or 16 bits; 16 pays where neighbours are very close.
+    A task holds about `shard_rows` vectors and at most about `block_queries` queries.
     """
 
     recall: float = 0.97
@@ -36,7 +40,12 @@ class SearchPlan:
     sample_rows: int = 10_000
     substring_bits: int = 8
     shard_rows: int = 16_384
-    block_queries: int = 1_024
+    block_queries: int = 16_384
+
+    def block_count(self, queries: int, shards: int, partitions: int) -> int:
+        """All vectors are shuffled once per block, so blocks are as few as will still fill the `partitions`."""
+        worthwhile = min(math.ceil(partitions / shards), math.ceil(queries / MIN_BLOCK_QUERIES))
+        return max(1, math.ceil(queries / self.block_queries), worthwhile)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, plan: SearchPlan = SearchPlan()) -> DataFrame:
@@ -96,7 +105,7 @@ def _search(
     stored: DataFrame, shards: int, asked: DataFrame, k: int, radius: int | None, plan: SearchPlan
 ) -> DataFrame:
     """Without a `radius`, every vector is a candidate."""
-    blocks = max(1, math.ceil(asked.count() / plan.block_queries))
+    blocks = plan.block_count(asked.count(), shards, shuffle_partitions(asked.sparkSession))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), own_count))

@@ -49,6 +49,13 @@ def test_recall_across_shards_where_lengths_decide_the_inner_product(spark):
     assert_near_exact(nearest_neighbours(stored, stored.where("vec_id < 150"), 10, plan), vectors, range(150), k=10)
 
 
+@pytest.mark.parametrize(
+    ("query_count", "shards", "blocks"), [(0, 1, 1), (3_000, 1, 3), (100_000, 20, 10), (1_638_400, 2_000, 100)]
+)
+def test_blocks_are_small_only_where_partitions_would_stay_empty(query_count, shards, blocks):
+    assert SearchPlan().block_count(query_count, shards, partitions=200) == blocks
+
+
 def test_ties_and_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 0.0])]
