@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.exact_dedup import drop_exact_copies
-from ledgerspark.llm.frames import use_small_batches
+from ledgerspark.llm.frames import small_batches, use_small_batches
 from ledgerspark.llm.mixing import mix_sources
 from ledgerspark.llm.near_dedup import drop_near_copies
 from ledgerspark.llm.queries import read, toxic_lexicon, training_pieces
+from ledgerspark.llm.stages import run_stages
 from ledgerspark.llm.toxicity import drop_toxic
 from ledgerspark.scratch import Scratch
 from ledgerspark.session import build_session
@@ -67,11 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces.
 
     Each stage's result is written as Parquet to the shared checkpoint folder, and removed once the next is complete.
+    The session's settings end as they began. To be able to resume after a stop, pass `STAGES` to `run_stages` instead.
     """
     docs = read(spark, sf_dir, "documents")
     stored = ExitStack()
     for _, stage in STAGES:
-        with stored:
+        with stored, small_batches(spark):
             scratch = Scratch(spark)
             docs = scratch.save(stage(spark, docs, sf_dir))
         stored.enter_context(scratch)
@@ -81,6 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder to write the packed pieces to as Parquet")
+    parser.add_argument("work_dir", help="the folder for every stage's result; name it again to resume after a stop")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    for receipt in run_stages(build_session(), STAGES, arguments.data_dir, arguments.work_dir):
+        print(f"{receipt.stage}: {receipt.rows:,} rows in {receipt.location}")

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerspark.llm import queries
+from ledgerspark.llm.frames import SMALL_BATCHES
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 from tests.support import assert_rows
 
@@ -51,8 +52,9 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == inputs["packing"]
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_the_session_unchanged(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+    assert [spark.conf.get(name, None) for name in SMALL_BATCHES] == [None, None]
 
 
 @pytest.mark.parametrize(
