@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.frames import map_batches, texts_of
-from ledgerspark.llm.tokens import TextEncoder, WordEncoder, load_tokenizer
+from ledgerspark.llm.tokens import TextEncoder, WordEncoder, encodes_by_word, load_tokenizer
 
 NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 SEQUENCES_PER_TASK = 2**32
@@ -53,7 +53,12 @@ def pack_documents(
     a repeated one or one without an id. Other columns are ignored; an empty table gives an empty result. Pieces of one
     class keep their input order, so a task that runs again on stored input makes the same sequences.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    if capacity < 1 or tolerance < 0:
+        raise ValueError("the capacity must be positive, and the tolerance must not be negative")
+    vocabulary = load_tokenizer(tokenizer_file)
+    if by_word and not encodes_by_word(vocabulary):
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = (WordEncoder if by_word else TextEncoder)(tokenizer.value)

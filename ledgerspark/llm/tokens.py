@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,12 @@ def load_tokenizer(file: str) -> Tokenizer:
     return tokenizer
 
 
+def encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a vocabulary marks the ends of words, and treats a trial text in the way that `WordEncoder` relies on."""
+    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("One,\n two", "one", ",", "two"))
+    return bool(getattr(tokenizer.model, "end_of_word_suffix", None)) and whole == list(chain(*words))
+
+
 class TextEncoder:
     """Encodes each text in one piece, which is right for any vocabulary."""
 

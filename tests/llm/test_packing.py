@@ -82,6 +82,19 @@ def test_words_are_encoded_like_whole_texts_whatever_their_characters():
     assert [ids.tolist() for ids in by_word] == [ids.tolist() for ids in whole]
 
 
+def test_a_vocabulary_that_minds_case_is_not_applied_by_word():
+    tokenizer = tokens.load_tokenizer(vocabulary())
+    assert tokens.encodes_by_word(tokenizer)
+    tokenizer.normalizer = None
+    assert not tokens.encodes_by_word(tokenizer)
+
+
+@pytest.mark.parametrize("options", [{"by_word": True}, {"capacity": 0}, {"tolerance": -0.1}])
+def test_impossible_options_are_refused_before_any_task_runs(spark, options):
+    with pytest.raises(ValueError, match="word by word|capacity"):
+        pack_documents(spark.sql("select 1 as doc_id, 'x' as text"), vocabulary("byte_bpe_50k.json"), 7, **options)
+
+
 def test_a_sequence_of_class_k_takes_k_pieces():
     pieces = [Piece(0, 0, length, length, b"") for length in (50, 30, 34, 100, 26, 33, 40, 10)]
     sequences = [[piece.length for piece in sequence] for sequence in fill_sequences(pieces, capacity=100)]
