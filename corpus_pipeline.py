@@ -43,10 +43,15 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out dominant sources and repeat documents of small ones, under the same id, keeping the token total."""
+    """Thin out dominant sources and repeat documents of small ones, under the same id, keeping the token total.
+
+    The rows come in the order of the schedule. Otherwise a document's repeats would be packed into the same sequence.
+    """
     use_small_batches(spark)
     # The rows travel as one value, so that the operator's own columns replace none of theirs.
-    return mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("document"))).select("document.*")
+    drawn = mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("document")))
+    # Rows with one id share their position; the hash lets many tasks sort them.
+    return drawn.select("document", "position").orderBy("position", F.xxhash64("document.text")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 from unittest.mock import patch
 
@@ -10,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerspark.llm import queries
-from ledgerspark.llm.frames import SMALL_BATCHES
+from ledgerspark.llm.frames import SMALL_BATCHES, small_batches
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 from tests.support import assert_rows
 
@@ -52,6 +53,16 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == inputs["packing"]
 
 
+def test_mixing_interleaves_the_sources_and_separates_a_documents_repeats(spark):
+    rows = [(doc_id, "two words", None, "books" if doc_id < 100 else "web", None) for doc_id in range(1_000)]
+    with small_batches(spark):
+        mixed = corpus_pipeline.mix(spark, table(spark, rows, DOCUMENTS), "").collect()
+    assert max(Counter(row.doc_id for row in mixed).values()) == 4
+    assert sum(row.doc_id == following.doc_id for row, following in pairwise(mixed)) <= 3
+    books = [sum(row.source == "books" for row in mixed[start : start + 200]) for start in range(0, 1_000, 200)]
+    assert max(books) - min(books) <= 10
+
+
 def test_an_empty_corpus_stays_empty_and_the_session_unchanged(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
     assert [spark.conf.get(name, None) for name in SMALL_BATCHES] == [None, None]
