@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.bloom import may_occur
-from ledgerspark.llm.frames import broadcast_if_small, map_batches, texts_of
+from ledgerspark.llm.frames import broadcast_if_small, map_batches, small_batches, texts_of
 from ledgerspark.llm.minhash import MAX_COORDINATES, SKETCH_TYPES, Similarity, merge_tiles, sketch
 from ledgerspark.llm.text import WHITE_SPACE
 from ledgerspark.operators.graph import connected_components
@@ -77,7 +77,7 @@ def _rank() -> Column:
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For every row: `doc_id`, `row_hash`, the `size` of its set, and the lowest rank in its group as `keeper`."""
     texts = texts_of(docs).select("*", _row_hash())
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         sketches = scratch.save(_sketches(texts, similarity, in_full=False))
         nodes = scratch.save(_distinct_sets(sketches))
         postings = nodes.select("node", F.explode("signature").alias("token"))
