@@ -29,6 +29,10 @@ class Lexicon:
     exceptions: Collection[str] = ()
     threshold: float = 0.005
 
+    def __post_init__(self) -> None:
+        if not (self.threshold > 0 and all(weight >= 0 for weight in self.weights.values())):
+            raise ValueError("scores from 0 to 1 need a positive threshold, and weights that are not negative")
+
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add each `text`'s toxicity from 0 to 1 as `score`, without a shuffle.

@@ -46,6 +46,12 @@ def test_folding_keeps_numbers_accents_and_neighbouring_texts_apart():
     assert fold(["St0p!t, 100", "", "1", "é É"], folding_table()) == [" stopit 100 ", " ", " 1 ", " é é "]
 
 
+@pytest.mark.parametrize(("weight", "threshold"), [(-1, 0.1), (float("nan"), 0.1), (1, 0)])
+def test_a_lexicon_cannot_lead_to_scores_out_of_range(weight, threshold):
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        Lexicon({"sorbat": weight}, threshold=threshold)
+
+
 def test_scores_of_odd_rows(spark):
     texts = [*ODD_TEXTS, "sorbat grex", f"{LONG_TEXT} sorbat"]
     docs = with_clashes(documents(spark, texts, *[(None, "sorbat")] * 2), "score", "label")
