@@ -26,7 +26,8 @@ def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], is_small:
 
     `updates` has one row per key. Columns that it lacks, or that a row's `supplied` struct marks false, keep their
     value, or are null in an inserted row. While Spark can broadcast the updates, the target is not shuffled. Where
-    the caller knows that both together are small, one task merges them without any exchange.
+    the caller knows that both together are small, one task merges them without any exchange. That task also does all
+    work since their last shuffle, so save or shuffle updates that are costly to compute.
     """
     if not key:
         raise ValueError("an upsert needs a key")

@@ -165,6 +165,7 @@ def monitor_arrivals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
     )
 
     def apply(batch: Batch) -> int:
-        return warehouse.upsert(HOURLY_ARRIVALS, batch.rows, is_small=True)
+        # Without this shuffle, the one task that merges the hours would also work through every partition of the state.
+        return warehouse.upsert(HOURLY_ARRIVALS, batch.rows.repartition(1), is_small=True)
 
     return start_stream(warehouse, "arrivals", hourly, arrivals, apply)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerspark import tables
+from ledgerspark.operators.skew import shuffle_partitions
 from ledgerspark.queries import streams
 from ledgerspark.queries.common import MONTH, QUARTER
 from ledgerspark.queries.sql import read_sql
@@ -160,3 +161,14 @@ def test_late_rows_add_and_withdraw_findings(warehouse, tmp_path):
         write_file(tmp_path / "inbox" / f"{number}.parquet", tables.DAILY_BALANCES, arriving)
         continuity.keep_breaks_current(warehouse, Arrivals(str(tmp_path / "inbox"))).awaitTermination()
         assert_rows(warehouse.read(tables.CURRENT_BREAKS).drop("month"), [*findings, other_account])
+
+
+def test_each_partition_of_the_hourly_state_has_its_own_task(spark, warehouse, tmp_path):
+    arriving = [("2018-01-01", 1, 2, 5, 5, f"2018-01-02 {hour:02}:30") for hour in range(24)]
+    write_file(tmp_path / "inbox" / "a.parquet", tables.POSTINGS, arriving)
+    stream = postings.monitor_arrivals(warehouse, Arrivals(str(tmp_path / "inbox")))
+    stream.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(stream.runId) for stage in tracker.getJobInfo(job).stageIds]
+    assert shuffle_partitions(spark) in {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage}
+    assert_rows(warehouse.read(tables.HOURLY_ARRIVALS).drop("hour_start"), [(1, 1, 1)] * 24)
