@@ -14,7 +14,7 @@ from ledgerspark.functions.dates import Period, hour_start
 from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.conform import empty_table
-from ledgerspark.operators.merge import delete_matching, keep_matching, union_all, update_from
+from ledgerspark.operators.merge import delete_matching, keep_matching, update_from
 from ledgerspark.plans.balances import (
     MOVED_BY,
     balance_spans,
@@ -107,11 +107,16 @@ def _move_balances(warehouse: Warehouse, changes: DataFrame, batch: Batch) -> No
 
 
 def _grown_sums(stored: DataFrame, batch: Batch) -> DataFrame:
-    """The batch's daily sums plus the stored ones of their keys, which are also kept as `old_credit_amount` etc."""
+    """The batch's daily sums plus the stored ones of their keys, which are also kept as `old_credit_amount` etc.
+
+    The stored sums are joined on. Grouping both anew would hold each of the batch's keys in two more hash tables.
+    """
     key, arrived = TURNOVER_MART.key, daily_sums(batch.rows)
-    known = keep_matching(stored, arrived.select(*key)).withColumns({f"old_{name}": F.col(name) for name in AMOUNTS})
-    sums = (F.sum(f"{prefix}{name}").alias(f"{prefix}{name}") for prefix in ("", "old_") for name in AMOUNTS)
-    return union_all([known, arrived]).groupBy(*key).agg(*sums)
+    known = keep_matching(stored, arrived.select(*key)).groupBy(*key).agg(*map(F.sum, AMOUNTS))
+    old = known.toDF(*(f"old_{name}" for name in (*key, *AMOUNTS)))
+    both = old.join(arrived, [F.col(f"old_{name}").eqNullSafe(F.col(name)) for name in key], "right")
+    grown = (F.coalesce(F.col(name) + F.col(f"old_{name}"), name, f"old_{name}").alias(name) for name in AMOUNTS)
+    return both.select(*key, *grown, *(f"old_{name}" for name in AMOUNTS))
 
 
 def _store(warehouse: Warehouse, table: Table, rows: DataFrame, days: Sequence[date], batch: Batch) -> int:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.queries.sql import read_sql
 from ledgerspark.schema import MONEY, RATE, Table
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.data_folder import table_location
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.storage import Storage
@@ -172,3 +174,18 @@ def assert_matches(result: DataFrame, data_dir: str | Path, statement_name: str)
 def largest_partition(rows: DataFrame) -> int:
     placed = rows.select(F.spark_partition_id().alias("partition"), "*").collect()
     return max(Counter(row.partition for row in placed).values())
+
+
+@contextmanager
+def saved_plans() -> Iterator[list[str]]:
+    """Gather the plan of every intermediate result that is saved inside the block."""
+    save, plans = Scratch.save, []
+
+    def explained(scratch: Scratch, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain("formatted")
+        plans.append(plan.getvalue())
+        return save(scratch, rows, partition_by)
+
+    with patch.object(Scratch, "save", explained):
+        yield plans

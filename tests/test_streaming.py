@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from functools import partial
+from itertools import takewhile
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,6 +26,7 @@ from tests.support import (
     frame,
     run_sql,
     run_with_stops,
+    saved_plans,
     settings,
     write_file,
     write_tables,
@@ -172,3 +174,35 @@ def test_each_partition_of_the_hourly_state_has_its_own_task(spark, warehouse, t
     stages = [stage for job in tracker.getJobIdsForGroup(stream.runId) for stage in tracker.getJobInfo(job).stageIds]
     assert shuffle_partitions(spark) in {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage}
     assert_rows(warehouse.read(tables.HOURLY_ARRIVALS).drop("hour_start"), [(1, 1, 1)] * 24)
+
+
+def stream_in_two_batches(warehouse, tmp_path, name):
+    """Let null and other sums meet in either order, check the result, and return the plans that were saved."""
+    amounts = {1: (None, None), 2: (None, 5), 3: (5, None), 4: (5, 7)}
+    batches = [[("2018-01-01", key, 9, pair[turn], pair[turn]) for key, pair in amounts.items()] for turn in (0, 1)]
+    accounts = [("2018-01-01", "2018-12-31", account, "11111", "А", 1, "643") for account in (*amounts, 9)]
+    data_dir = write_tables(tmp_path / "data", {tables.POSTINGS: batches[0] + batches[1], tables.ACCOUNTS: accounts})
+    adopt_tables(warehouse, data_dir)
+    start, _, target = STREAMS[name]
+    with saved_plans() as plans:
+        for number, arriving in enumerate(batches):
+            write_file(tmp_path / "inbox" / f"{number}.parquet", tables.POSTINGS, arriving)
+            start(warehouse, Arrivals(str(tmp_path / "inbox"))).awaitTermination()
+    assert_matches(warehouse.read(target), data_dir, name)
+    return plans
+
+
+def aggregation_steps(plan):
+    """How many lie on the shortest way from a batch's rows to the result. One sum takes two: partial and final."""
+    above, counts = [], []
+    for line in takewhile(bool, plan.splitlines()):
+        depth = (len(line) - len(line.lstrip(" :+-"))) // 3
+        above[depth:] = ["Aggregate" in line]
+        if "Scan ExistingRDD" in line:
+            counts.append(sum(above))
+    return min(counts)
+
+
+def test_current_balances_sum_a_backlog_only_once(warehouse, tmp_path):
+    backlog, *_ = stream_in_two_batches(warehouse, tmp_path, "stream_account_balances")
+    assert aggregation_steps(backlog) == 2
