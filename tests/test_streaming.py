@@ -206,3 +206,8 @@ def aggregation_steps(plan):
 def test_current_balances_sum_a_backlog_only_once(warehouse, tmp_path):
     backlog, *_ = stream_in_two_batches(warehouse, tmp_path, "stream_account_balances")
     assert aggregation_steps(backlog) == 2
+
+
+def test_current_turnover_sums_a_backlog_only_once(warehouse, tmp_path):
+    backlog, *_ = stream_in_two_batches(warehouse, tmp_path, "stream_account_turnover")
+    assert aggregation_steps(backlog) == 2
