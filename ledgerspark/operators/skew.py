@@ -93,6 +93,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a key that is not hot, into all of the session's shuffle partitions, for several sorts in a row.
+
+    Adaptive execution would merge the partitions by their compressed size. Amounts take many times that in memory,
+    and do so again in every sort or aggregation that shares the shuffle.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def _min_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 

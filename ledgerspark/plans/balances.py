@@ -27,6 +27,7 @@ from ledgerspark.operators.history import (
     valid_at,
 )
 from ledgerspark.operators.merge import union_all
+from ledgerspark.operators.skew import deal_out
 from ledgerspark.plans.lookups import account_timeline, account_versions, rate_versions
 from ledgerspark.schema import TOTAL
 
@@ -128,7 +129,8 @@ def balance_spans(
     in_account = Window.partitionBy("account_rk").orderBy("on_date")
     in_chain = Window.partitionBy("account_rk", "chain_start").orderBy("on_date")
     covered = (
-        events.withColumn("version", F.last("version", ignorenulls=True).over(in_account))
+        deal_out(events, "account_rk")
+        .withColumn("version", F.last("version", ignorenulls=True).over(in_account))
         .select("*", "version.*")
         .where(F.col("on_date") <= F.col(VALID_TO))
     )

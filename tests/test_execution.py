@@ -9,8 +9,8 @@ import pytest
 from ledgerspark.jobs import daily_marts
 from ledgerspark.queries.catalog import QUERIES
 from ledgerspark.queries.common import MONTH
-from ledgerspark.tables import BALANCE_MART
-from tests.support import adopt_tables, assert_matches, lost_shuffle_output, settings
+from ledgerspark.tables import ACCOUNTS, BALANCE_MART, POSTINGS
+from tests.support import adopt_tables, assert_matches, largest_partition, lost_shuffle_output, settings, write_tables
 
 
 def plan_of(rows, capsys):
@@ -62,3 +62,13 @@ def test_salts_and_pieces_survive_the_loss_of_shuffle_output(spark, awkward_dir,
     result = QUERIES[name](spark, awkward_dir)
     with lost_shuffle_output(result):
         assert_matches(result, awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", ["dropped_balances", "negative_balance_spells"])
+def test_running_balances_are_not_merged_into_few_tasks(spark, tmp_path, name):
+    accounts = [("2018-01-01", "2018-01-31", account, "11111", "А", 1, "643") for account in range(200)]
+    postings = [("2018-01-09", account, 999, 5, 5) for account in range(200)]
+    data_dir = write_tables(tmp_path, {ACCOUNTS: accounts, POSTINGS: postings})
+    result = QUERIES[name](spark, data_dir)
+    assert largest_partition(result) <= 50
+    assert_matches(result, data_dir, name)
