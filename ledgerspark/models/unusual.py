@@ -7,12 +7,13 @@ posting that it judges, and leans on the whole bank's habits for as long as the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import in_roubles
+from ledgerspark.operators.checks import has_null
 from ledgerspark.operators.sequence import number_rows
-from ledgerspark.operators.skew import find_hot_keys, salted_join
+from ledgerspark.operators.skew import HotKeys, deal_out, find_hot_keys, salted_join
 from ledgerspark.plans.lookups import PostingLookups
 from ledgerspark.schema import TOTAL
 from ledgerspark.scratch import Scratch
@@ -31,46 +32,93 @@ TIMING_HABITS = {
 # Arrival times owe as much to the bank's own batch runs as to the payer, so they count for less.
 TIMING_WEIGHT = 0.5
 HABITS = ("one_off_payee", *TIMING_HABITS)
+SURPRISES = ("amount_surprise", "payee_surprise", "timing_surprise")
+PAYER = "debet_account_rk"
+PAYEE = "credit_account_rk"
 
 
 def rank_unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every distinct posting with its `score`, the main `reason` for it, and its `place`, highest score first."""
+    """Every distinct posting with its `score`, the main `reason` for it, and its `place`, highest score first.
+
+    Whatever follows from a row's other columns is computed where it is needed, and is neither shuffled nor saved.
+    """
+    hot, lookups = find_hot_keys(postings, PAYER), PostingLookups(postings, accounts)
+    score = sum(map(F.col, SURPRISES))
     with Scratch(postings.sparkSession) as scratch:
-        # Re-sent copies are collapsed first, so that they cannot vouch for each other.
-        distinct = scratch.save(postings.groupBy(*DISTINCT_POSTINGS.key).agg(F.min("received_at").alias("received_at")))
-        hot = find_hot_keys(distinct, "debet_account_rk")
-        described = scratch.save(_describe(distinct, accounts, rates))
-        profiles = scratch.save(_profiles(described))
-        scored = _with_surprises(salted_join(described, profiles, hot), _bank_habits(profiles))
-        return number_rows(scored, [F.desc("score"), *DISTINCT_POSTINGS.key], "place")
+        profiled = scratch.save(_profile_ordinary_payers(postings.where(~hot.match()), lookups, rates))
+        if hot:
+            busiest = _profile_hot_payers(postings.where(hot.match()), lookups, rates, hot, scratch)
+            profiled = profiled.unionByName(busiest)
+        scored = _with_surprises(profiled.where(F.isnotnull(PAYER)), _bank_habits(_profiles(profiled)))
+        ranked = number_rows(scored, [score.desc(), *DISTINCT_POSTINGS.key], "place")
+    reasons = (F.when(F.col(name) == F.greatest(*SURPRISES), name.removesuffix("_surprise")) for name in SURPRISES)
+    return ranked.select(
+        "place",
+        *DISTINCT_POSTINGS.key,
+        "received_at",
+        _amount_rub().cast(TOTAL).alias("amount_rub"),
+        *SURPRISES,
+        score.alias("score"),
+        F.coalesce(*reasons).alias("reason"),
+    )
+
 
+def _profile_ordinary_payers(postings: DataFrame, lookups: PostingLookups, rates: DataFrame) -> DataFrame:
+    """Distinct postings with their habits and their payer's profile. One shuffle by payer serves all the steps."""
+    distinct = _collapse_copies(deal_out(postings, PAYER))
+    rated = lookups.with_rate(distinct, "debet", rates, hot=HotKeys(PAYER, {}))
+    is_alone = F.count("*").over(Window.partitionBy(PAYER, PAYEE)) == 1
+    described = _describe(rated.withColumn("one_off_payee", is_alone & ~has_null([PAYER, PAYEE])))
+    profile = {name: total.over(Window.partitionBy(PAYER)) for name, total in _totals().items()}
+    return described.withColumn("size", _size()).withColumns(profile).drop("size")
 
-def _describe(distinct: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+
+def _profile_hot_payers(
+    postings: DataFrame, lookups: PostingLookups, rates: DataFrame, hot: HotKeys, scratch: Scratch
+) -> DataFrame:
+    """The same for payers that are too large for one task, by aggregations and joins that spread their postings."""
+    distinct = scratch.save(_collapse_copies(postings))
     # A one-off payee has a single posting, so the join can use that posting's hash and has no busy key.
-    pair = ["debet_account_rk", "credit_account_rk"]
     hashed = distinct.withColumn("hash", F.xxhash64(*DISTINCT_POSTINGS.key))
-    payees = hashed.groupBy(*pair).agg(F.min("hash").alias("hash"), (F.count("*") == 1).alias("one_off_payee"))
-    paired = hashed.join(payees.where("one_off_payee"), [*pair, "hash"], "left").fillna(False, "one_off_payee")
-    rated = PostingLookups(distinct, accounts).with_rate(paired, "debet", rates)
+    payees = hashed.groupBy(PAYER, PAYEE).agg(F.min("hash").alias("hash"), (F.count("*") == 1).alias("one_off_payee"))
+    paired = hashed.join(payees.where("one_off_payee"), [PAYER, PAYEE, "hash"], "left").fillna(False, "one_off_payee")
+    described = scratch.save(_describe(lookups.with_rate(paired, "debet", rates, hot=hot)))
+    return salted_join(described, scratch.save(_profiles(described)), hot, "left")
+
+
+def _collapse_copies(postings: DataFrame) -> DataFrame:
+    """Re-sent copies must not vouch for each other."""
+    return postings.groupBy(*DISTINCT_POSTINGS.key).agg(F.min("received_at").alias("received_at"))
+
+
+def _describe(rated: DataFrame) -> DataFrame:
     timing = F.coalesce(*(F.when(F.expr(rule), name) for name, rule in TIMING_HABITS.items()))
-    amount = in_roubles("debet_amount", "debet_rate")
-    return rated.select(
-        *distinct.columns,
-        amount.cast(TOTAL).alias("amount_rub"),
-        F.log1p(F.abs(amount.cast("double"))).alias("size"),
-        "one_off_payee",
-        *(timing.eqNullSafe(name).alias(name) for name in TIMING_HABITS),
-    )
+    habits = (timing.eqNullSafe(name).alias(name) for name in TIMING_HABITS)
+    return rated.select(*DISTINCT_POSTINGS.key, "received_at", "debet_rate", "one_off_payee", *habits)
+
+
+def _amount_rub() -> Column:
+    return in_roubles("debet_amount", "debet_rate")
+
+
+def _size() -> Column:
+    return F.log1p(F.abs(_amount_rub().cast("double")))
+
+
+def _totals() -> dict[str, Column]:
+    """The aggregates that make up a payer's profile."""
+    return {
+        "postings": F.count("*"),
+        "sizes": F.count("size"),
+        "size_sum": F.sum("size"),
+        "size_squares": F.sum(F.pow("size", 2)),
+        **{f"{habit}_count": F.count_if(habit) for habit in HABITS},
+    }
 
 
 def _profiles(described: DataFrame) -> DataFrame:
-    return described.groupBy("debet_account_rk").agg(
-        F.count("*").alias("postings"),
-        F.count("size").alias("sizes"),
-        F.sum("size").alias("size_sum"),
-        F.sum(F.pow("size", 2)).alias("size_squares"),
-        *(F.count_if(habit).alias(f"{habit}_count") for habit in HABITS),
-    )
+    totals = (total.alias(name) for name, total in _totals().items())
+    return described.withColumn("size", _size()).groupBy(PAYER).agg(*totals)
 
 
 def _bank_habits(profiles: DataFrame) -> Row:
@@ -85,21 +133,15 @@ def _bank_habits(profiles: DataFrame) -> Row:
 
 
 def _with_surprises(profiled: DataFrame, bank: Row) -> DataFrame:
-    surprises = {
-        "amount": _amount_surprise(bank),
-        "payee": _habit_surprise("one_off_payee", bank),
-        "timing": TIMING_WEIGHT * sum(_habit_surprise(habit, bank) for habit in TIMING_HABITS),
-    }
-    scored = profiled.select(
+    timing = TIMING_WEIGHT * sum(_habit_surprise(habit, bank) for habit in TIMING_HABITS)
+    surprises = _amount_surprise(bank), _habit_surprise("one_off_payee", bank), timing
+    return profiled.withColumn("size", _size()).select(
         *DISTINCT_POSTINGS.key,
         "received_at",
-        "amount_rub",
+        "debet_rate",
         # Rounding hides the last bits of sums of doubles, which vary with the order of the rows.
-        *(F.round(surprise, 6).alias(f"{name}_surprise") for name, surprise in surprises.items()),
+        *(F.round(surprise, 6).alias(name) for name, surprise in zip(SURPRISES, surprises)),
     )
-    parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    reason = F.coalesce(*(F.when(part == F.greatest(*parts.values()), name) for name, part in parts.items()))
-    return scored.withColumns({"score": sum(parts.values()), "reason": reason})
 
 
 def _amount_surprise(bank: Row) -> Column:

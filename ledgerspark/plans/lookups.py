@@ -15,7 +15,7 @@ from ledgerspark.functions.accounts import ledger_account
 from ledgerspark.functions.dates import Period
 from ledgerspark.operators.checks import distinct_days
 from ledgerspark.operators.history import VALID_FROM, VALID_TO, clip, join_versions, per_day, timeline, versions
-from ledgerspark.operators.skew import find_hot_keys
+from ledgerspark.operators.skew import HotKeys, find_hot_keys
 from ledgerspark.tables import ACCOUNTS, RATES
 
 
@@ -59,7 +59,7 @@ class PostingLookups:
     """Lookups for single postings, salted for the accounts that are hot among them.
 
     A `side` is "debet" or "credit", and becomes the prefix of the added columns. `rows` are the postings themselves
-    or rows derived from them.
+    or rows derived from them. The side's hot accounts are searched for unless they are given as `hot`.
     """
 
     def __init__(self, postings: DataFrame, accounts: DataFrame) -> None:
@@ -67,16 +67,19 @@ class PostingLookups:
         self._accounts = accounts
         self._days = distinct_days(postings, "oper_date")
 
-    def with_account(self, rows: DataFrame, side: str, *attributes: str) -> DataFrame:
+    def with_account(self, rows: DataFrame, side: str, *attributes: str, hot: HotKeys | None = None) -> DataFrame:
         """Add attributes of the version in force on `oper_date`; null without one."""
         account = f"{side}_account_rk"
         in_force = account_timeline(self._accounts, Period.spanning(self._days), *attributes)
         prefixed = in_force.withColumnsRenamed({name: f"{side}_{name}" for name in ("account_rk", *attributes)})
-        return join_versions(rows, prefixed, account, "oper_date", hot=find_hot_keys(self._postings, account))
+        hot = find_hot_keys(self._postings, account) if hot is None else hot
+        return join_versions(rows, prefixed, account, "oper_date", hot=hot)
 
-    def with_rate(self, rows: DataFrame, side: str, rates: DataFrame, *attributes: str) -> DataFrame:
+    def with_rate(
+        self, rows: DataFrame, side: str, rates: DataFrame, *attributes: str, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add `<side>_rate`, along with the account's currency and any further attributes."""
         names = {"currency_rk": f"{side}_currency_rk", "on_date": "oper_date", "reduced_cource": f"{side}_rate"}
         in_force = daily_rates(rates, self._days).withColumnsRenamed(names)
-        known = self.with_account(rows, side, "currency_rk", *attributes)
+        known = self.with_account(rows, side, "currency_rk", *attributes, hot=hot)
         return known.join(in_force, [f"{side}_currency_rk", "oper_date"], "left")

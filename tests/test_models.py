@@ -14,12 +14,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs.scoring import score_holiday_propensity
-from ledgerspark.models import forecast, propensity, segments
+from ledgerspark.models import forecast, propensity, segments, unusual
+from ledgerspark.operators.skew import MIN_ROWS_SETTING, find_hot_keys
 from ledgerspark.queries import models
 from ledgerspark.queries.sql import read_sql
 from ledgerspark.sources.data_folder import read_tables
-from ledgerspark.tables import ACCOUNTS, DEALS, HOLIDAY_SCORES, HOLIDAYS, POSTINGS
-from tests.support import adopt_tables, assert_rows, frame, run_sql, settings, write_tables
+from ledgerspark.tables import ACCOUNTS, DEALS, HOLIDAYS, HOLIDAY_SCORES, POSTINGS, RATES
+from tests.support import adopt_tables, assert_rows, frame, run_sql, saved_plans, settings, write_tables
 
 CUTOFF = date(2017, 10, 1)
 
@@ -201,3 +202,29 @@ def test_accounts_without_amounts_or_history_still_get_a_score(spark, tmp_path):
 )
 def test_models_of_an_empty_bank_are_empty(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_postings_are_shuffled_once_to_be_scored_and_once_to_be_ranked(spark):
+    postings = frame(spark, POSTINGS, [("2018-01-09", payee, payee % 3, 5, 5) for payee in range(12)])
+    accounts = frame(spark, ACCOUNTS, [("2018-01-01", "2018-12-31", 1, "11111", "А", 7, "840")])
+    rates = frame(spark, RATES, [("2018-01-01", "2018-12-31", 7, 60)]).hint("broadcast")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), saved_plans() as plans:
+        ranked = unusual.rank_unusual_postings(postings, accounts, rates)
+    steps = "".join(plans).split("\n\n")
+    assert sum(") Exchange\n" in step and "credit_amount" in step for step in steps) == 2
+    assert_rows(ranked.select("debet_account_rk", "amount_rub"), [(0, 5), (1, 300), (2, 5)] * 4)
+
+
+@pytest.mark.parametrize("busiest", [1, None])
+def test_hot_payers_are_scored_like_any_other(spark, busiest):
+    random = Random(5)
+    payers, payees = [busiest] * 60 + [1, 2, 3, None] * 8, [None, None, *range(40)]
+    days = [date(2018, 1, day) for day in range(1, 10)]
+    rows = [(random.choice(days), random.choice(payees), payer, 1, random.randint(1, 999)) for payer in payers]
+    postings = frame(spark, POSTINGS, rows + rows[::9])
+    accounts = frame(spark, ACCOUNTS, [("2018-01-03", "2018-12-31", 1, "11111", "А", 7, "840")])
+    rates = frame(spark, RATES, [("2018-01-01", "2018-12-31", 7, 60)])
+    with settings(spark, {MIN_ROWS_SETTING: 20}):
+        assert set(find_hot_keys(postings, "debet_account_rk").pieces) == {busiest}
+        split = unusual.rank_unusual_postings(postings, accounts, rates)
+    assert_rows(split, unusual.rank_unusual_postings(postings, accounts, rates))
