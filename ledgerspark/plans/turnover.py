@@ -16,6 +16,7 @@ from ledgerspark.functions.accounts import is_rouble
 from ledgerspark.functions.dates import month_start, on_days
 from ledgerspark.functions.money import applied_rate, in_roubles, or_zero, to_money, total
 from ledgerspark.operators.checks import distinct_days
+from ledgerspark.operators.skew import HotKeys, deal_out, find_hot_keys
 from ledgerspark.plans.lookups import daily_rates, with_account, with_rate
 from ledgerspark.scratch import materialize
 
@@ -40,16 +41,32 @@ def amount_on(side: str) -> Column:
     return F.when(F.col("side") == side, F.col("amount")).otherwise(0)
 
 
-def daily_sums(postings: DataFrame) -> DataFrame:
-    """Credits, debits and the number of legs per `on_date` and account. A sum of nothing but nulls is null."""
-    return (
-        posting_legs(postings)
-        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
-        .agg(
-            F.sum(amount_on(CREDIT)).alias("credit_amount"),
-            F.sum(amount_on(DEBIT)).alias("debet_amount"),
-            F.count("*").alias("leg_count"),
-        )
+def hot_accounts(postings: DataFrame) -> HotKeys:
+    """The accounts with too many legs for one task, both sides taken together."""
+    return find_hot_keys(posting_legs(postings), "account_rk")
+
+
+def daily_sums(postings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Credits, debits and the number of legs per `on_date` and account. A sum of nothing but nulls is null.
+
+    Most accounts have few legs a day, so a task that sums what it reads holds about as many sums as postings. Given
+    the `hot_accounts`, it sums only theirs. The other legs are dealt out by account first, and the result stays dealt
+    out, so that joining the accounts takes no further shuffle.
+    """
+    legs = posting_legs(postings)
+    if hot is None:
+        return _sum_legs(legs)
+    if not hot:
+        return _sum_legs(deal_out(legs, "account_rk"))
+    ordinary = _sum_legs(deal_out(legs.where(~hot.match()), "account_rk"))
+    return ordinary.unionByName(deal_out(_sum_legs(legs.where(hot.match())), "account_rk"))
+
+
+def _sum_legs(legs: DataFrame) -> DataFrame:
+    return legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(
+        F.sum(amount_on(CREDIT)).alias("credit_amount"),
+        F.sum(amount_on(DEBIT)).alias("debet_amount"),
+        F.count("*").alias("leg_count"),
     )
 
 

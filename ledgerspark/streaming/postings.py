@@ -23,7 +23,7 @@ from ledgerspark.plans.balances import (
     opening_balances,
     since_last_snapshot,
 )
-from ledgerspark.plans.turnover import convert_sums, daily_sums, turnover_changes
+from ledgerspark.plans.turnover import convert_sums, daily_sums, hot_accounts, turnover_changes
 from ledgerspark.schema import Table
 from ledgerspark.scratch import Scratch
 from ledgerspark.sources.warehouse import Warehouse
@@ -111,7 +111,7 @@ def _grown_sums(stored: DataFrame, batch: Batch) -> DataFrame:
 
     The stored sums are joined on. Grouping both anew would hold each of the batch's keys in two more hash tables.
     """
-    key, arrived = TURNOVER_MART.key, daily_sums(batch.rows)
+    key, arrived = TURNOVER_MART.key, daily_sums(batch.rows, hot_accounts(batch.rows))
     known = keep_matching(stored, arrived.select(*key)).groupBy(*key).agg(*map(F.sum, AMOUNTS))
     old = known.toDF(*(f"old_{name}" for name in (*key, *AMOUNTS)))
     both = old.join(arrived, [F.col(f"old_{name}").eqNullSafe(F.col(name)) for name in key], "right")

@@ -7,10 +7,20 @@ from datetime import date
 import pytest
 
 from ledgerspark.jobs import daily_marts
+from ledgerspark.plans.turnover import convert_sums, daily_sums, hot_accounts
 from ledgerspark.queries.catalog import QUERIES
 from ledgerspark.queries.common import MONTH
-from ledgerspark.tables import ACCOUNTS, BALANCE_MART, POSTINGS
-from tests.support import adopt_tables, assert_matches, largest_partition, lost_shuffle_output, settings, write_tables
+from ledgerspark.tables import ACCOUNTS, BALANCE_MART, POSTINGS, RATES
+from tests.support import (
+    adopt_tables,
+    assert_matches,
+    assert_rows,
+    frame,
+    largest_partition,
+    lost_shuffle_output,
+    settings,
+    write_tables,
+)
 
 
 def plan_of(rows, capsys):
@@ -72,3 +82,16 @@ def test_running_balances_are_not_merged_into_few_tasks(spark, tmp_path, name):
     result = QUERIES[name](spark, data_dir)
     assert largest_partition(result) <= 50
     assert_matches(result, data_dir, name)
+
+
+@pytest.mark.parametrize("payees, hot_ones", [(range(1, 41), {0}), ([None] * 40, {0, None})])
+@pytest.mark.usefixtures("small_hot_keys")
+def test_sums_of_hot_and_other_accounts_meet_their_versions_without_a_broadcast(spark, payees, hot_ones):
+    postings = frame(spark, POSTINGS, [("2018-01-09", payee, 0, None, "5.00000001") for payee in payees])
+    accounts = frame(spark, ACCOUNTS, [("2018-01-01", "2018-01-31", key, "11111", "А", 2, "840") for key in range(41)])
+    rates = frame(spark, RATES, [("2018-01-01", "2018-01-31", 2, "57.5")])
+    hot, days = hot_accounts(postings), [date(2018, 1, 9)]
+    assert set(hot.pieces) == hot_ones
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        dealt = convert_sums(daily_sums(postings, hot), accounts, rates, days, "currency_code")
+        assert_rows(dealt, convert_sums(daily_sums(postings), accounts, rates, days, "currency_code"))

@@ -5,15 +5,17 @@ from __future__ import annotations
 import shutil
 from functools import partial
 from itertools import takewhile
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerspark import tables
-from ledgerspark.operators.skew import shuffle_partitions
+from ledgerspark.operators.skew import MIN_ROWS_SETTING, shuffle_partitions
 from ledgerspark.queries import streams
 from ledgerspark.queries.common import MONTH, QUARTER
 from ledgerspark.queries.sql import read_sql
+from ledgerspark.scratch import Scratch
 from ledgerspark.sources.feeds import POSTING_FEED, SNAPSHOT_FEED
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import continuity, postings, records
@@ -24,6 +26,7 @@ from tests.support import (
     assert_matches,
     assert_rows,
     frame,
+    largest_partition,
     run_sql,
     run_with_stops,
     saved_plans,
@@ -211,3 +214,25 @@ def test_current_balances_sum_a_backlog_only_once(warehouse, tmp_path):
 def test_current_turnover_sums_a_backlog_only_once(warehouse, tmp_path):
     backlog, *_ = stream_in_two_batches(warehouse, tmp_path, "stream_account_turnover")
     assert aggregation_steps(backlog) == 2
+
+
+@pytest.mark.parametrize("name", ["stream_account_turnover", "stream_account_balances"])
+@pytest.mark.parametrize("min_hot_rows", [10, 1000], ids=["hot_payer", "ordinary_payer"])
+def test_the_sums_of_a_backlog_are_spread_over_all_tasks(spark, warehouse, tmp_path, name, min_hot_rows):
+    start, _, target = STREAMS[name]
+    arriving = [("2018-01-01", account, 0, "5.00000001", "5.00000001") for account in range(1, 200)]
+    accounts = [("2018-01-01", "2018-12-31", account, "11111", "А", 1, "643") for account in range(200)]
+    data_dir = write_tables(tmp_path / "data", {tables.POSTINGS: arriving * 2, tables.ACCOUNTS: accounts})
+    adopt_tables(warehouse, data_dir)
+    for file in ("a", "b"):
+        write_file(tmp_path / "inbox" / f"{file}.parquet", tables.POSTINGS, arriving)
+    save, largest = Scratch.save, []
+
+    def measured(scratch, rows):
+        largest.append(largest_partition(rows))
+        return save(scratch, rows)
+
+    with settings(spark, {MIN_ROWS_SETTING: min_hot_rows}), patch.object(Scratch, "save", measured):
+        start(warehouse, Arrivals(str(tmp_path / "inbox"), files_per_batch=1)).awaitTermination()
+    assert largest[0] <= 50
+    assert_matches(warehouse.read(target), data_dir, name)
